@@ -82,7 +82,7 @@ def _json_verdict(body: Column | str) -> Column:
     )
     return (
         F.when(F.isnull("document"), "invalid_json")
-        .when(F.to_json(document_value()).isin("null", "{}", "[]"), "empty_json")
+        .when(matches(body, r"\s*+(?:null|\{\s*+\}|\[\s*+\])\s*+"), "empty_json")
         .when(~F.to_json(error).isin(*NO_ERROR_VALUES), F.concat(F.lit("json_error:"), error_text))
         .otherwise("ok")
     )

@@ -36,7 +36,8 @@ def strip(value: Column | str) -> Column:
 
 def squeeze(value: Column | str) -> Column:
     """Turn each run of white space into one space and strip the ends."""
-    return F.trim(F.regexp_replace(value, r"(?U)\s{2,}|[\s&&[^ ]]", " "))
+    # A lone plain space, by far the commonest run, is passed over instead of being replaced.
+    return F.trim(F.regexp_replace(value, r"(?U)\s(?:\s+|(?<! ))", " "))
 
 
 def fold(value: Column | str) -> Column:
@@ -52,7 +53,7 @@ def words(value: Column | str) -> Column:
 
 def digits(value: Column | str) -> Column:
     """Keep only the ASCII digits."""
-    return F.regexp_replace(value, "[^0-9]+", "")
+    return F.regexp_replace(value, r"\D+", "")
 
 
 def matches(value: Column | str, pattern: str) -> Column:

@@ -1,23 +1,27 @@
 """Exact nearest-neighbour search on a grid that gets finer only where points are crowded.
 
-A point looks at the cells within its radius. A cell with few points is scanned at once. A crowded
-cell offers a few of its points, which shrinks the radius, and is then split; only the parts that
-are still within reach are looked at next. So no point is compared with more than a cell's
-capacity at a time, whether the crowd is a city centre, one address or one company's network.
+A glance at its neighbours in sort order tells each point how far it has to look at most. It then
+visits the cells within that reach. A cell with few points is scanned at once. A crowded cell
+offers a few of its points, which may shorten the reach, and is then split; only the parts still
+within reach are visited next. So no point is compared with more than a cell's capacity at a time,
+whether the crowd is a city centre, one address or one company's network.
 """
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from firmatlas.functions.documents import evaluated_once
 from firmatlas.operators.conform import union_all
 from firmatlas.operators.ranking import top_k_per_group
 from firmatlas.operators.skew import join_lookup
 from firmatlas.sources.storage import materialize, materialize_counted
 
-# Coordinates are whole numbers, so a cell of the finest side is never over capacity.
-FINEST_SIDE = 10
 CELL_CAPACITY = 128
-SPLIT = 4
+SPLIT = 8
+# Cells of this side are not split again. Coordinates are whole numbers, so they hold 400 places at most.
+FINEST_SIDE = 20
+# The glance sorts the places of one square by ever smaller squares, which keeps close places together.
+GLANCE_SIDES = (1024, 256, 64, 16, 1)
 
 _SPOT = ["kind", "x", "y"]
 _CELL = ["kind", "cell_x", "cell_y"]
@@ -32,7 +36,7 @@ def nearest_of_other_owner(points: DataFrame, radius: int) -> DataFrame:
     """
     points = materialize(points.selectExpr("id", "kind", "owner", "bigint(x) AS x", "bigint(y) AS y"))
     spots = materialize(_spots(points))
-    nearest = _search(spots.where("second_id IS NULL"), spots, radius)
+    nearest = _search(_with_reach(spots, radius).where("second_id IS NULL"), spots, radius)
     answers = spots.join(nearest, _SPOT, "left").selectExpr(
         *_SPOT, "id AS first_id", "owner AS first_owner", "second_id", "best"
     )
@@ -61,43 +65,61 @@ def _spots(points: DataFrame) -> DataFrame:
     )
 
 
+def _with_reach(spots: DataFrame, radius: int) -> DataFrame:
+    """Add the squared ``reach`` within which the answer lies: a nearby rival's distance, or the radius."""
+    squares = [F.expr(f"{axis} DIV {side}") for side in GLANCE_SIDES for axis in "xy"]
+    nearby = Window.partitionBy("kind", *squares[:2]).orderBy(*squares[2:])
+    glances = []
+    for offset in (-2, -1, 1, 2):
+        across, along, owner = (F.lead(name, offset).over(nearby) for name in ("x", "y", "owner"))
+        glances.append(F.when(owner != F.col("owner"), _squared(across - F.col("x"), along - F.col("y"))))
+    return spots.withColumn("reach", F.least(F.lit(radius * radius), *glances))
+
+
 def _search(seekers: DataFrame, spots: DataFrame, radius: int) -> DataFrame:
     """The ``best`` (squared distance, id) within the radius, for the seekers that have one."""
     side = FINEST_SIDE
     while side < 2 * radius:
         side *= SPLIT
-    probes = seekers.selectExpr(*_SPOT, "owner", f"{radius * radius}L AS reach")
-    for axis in "xy":
-        span = f"sequence(floor(({axis} - {radius}) / {side}), floor(({axis} + {radius}) / {side}))"
-        probes = probes.withColumn(f"cell_{axis}", F.expr(f"explode({span})"))
+    probes = _probes(seekers.select(*_SPOT, "owner", "reach"), side)
 
     found = []
     while True:
         spots = spots.withColumns({f"cell_{axis}": F.expr(f"floor({axis} / {side})") for axis in "xy"})
-        crowded, crowded_count = materialize_counted(_crowded_cells(spots))
+        crowded, crowded_count = materialize_counted(_crowded_cells(spots).where(F.lit(side > FINEST_SIDE)))
         roomy = join_lookup(spots, crowded.select(*_CELL), _CELL, "left_anti", spread_by=["id"])
         cells = roomy.groupBy(*_CELL).agg(F.collect_list(_member()).alias("members"), F.lit(False).alias("crowded"))
-        visits = _visit(probes, cells.unionByName(crowded), side)
+        visits = _visit(probes, cells.unionByName(crowded))
         if not crowded_count:
             found.append(visits.select(*_SPOT, "best"))
             break
 
-        unopened = F.collect_list(F.expr("IF(crowded AND best IS NOT NULL, struct(cell_x, cell_y), NULL)"))
-        reach = F.least(F.min("reach"), F.min("best.squared"))
-        state = materialize(
-            visits.groupBy(*_SPOT, "owner").agg(F.min("best").alias("best"), reach.alias("reach"), unopened.alias("open"))
-        )
-        found.append(state.select(*_SPOT, "best"))
-        probes = state.select(*_SPOT, "owner", "reach", F.inline("open")).where(_within_reach(side))
-        for name in ("cell_x", "cell_y"):
-            probes = probes.withColumn(name, F.expr(f"explode(sequence({name} * {SPLIT}, ({name} + 1) * {SPLIT} - 1))"))
+        visits = materialize(visits)
+        found.append(visits.select(*_SPOT, "best"))
+        # The window holds one row for each cell that one seeker visited.
+        reach = F.least("reach", F.min("best.squared").over(Window.partitionBy(*_SPOT)))
         spots = materialize(join_lookup(spots, crowded.select(*_CELL), _CELL, "left_semi", spread_by=["id"]))
         side //= SPLIT
+        probes = _probes(visits.where("crowded").select(*_SPOT, "owner", reach.alias("reach"), *_CELL[1:]), side)
 
     within = union_all(found).where(F.col("best.squared") <= radius * radius)
     return within.groupBy(*_SPOT).agg(F.min("best").alias("best"))
 
 
+def _probes(seekers: DataFrame, side: int) -> DataFrame:
+    """One row per seeker and cell within its reach. A seeker that has a cell gets only that cell's parts."""
+    gaps = []
+    for axis in "xy":
+        cell = f"cell_{axis}"
+        first, last = (f"floor(({axis} {sign} ceil(sqrt(reach))) / {side})" for sign in "-+")
+        if cell in seekers.columns:
+            first, last = f"greatest({first}, {cell} * {SPLIT})", f"least({last}, ({cell} + 1) * {SPLIT} - 1)"
+            seekers = seekers.where(f"{first} <= {last}")
+        seekers = seekers.withColumn(cell, F.expr(f"explode(sequence({first}, {last}))"))
+        gaps.append(F.expr(f"greatest({cell} * {side} - {axis}, {axis} - ({cell} + 1) * {side} + 1, 0)"))
+    return materialize(seekers.where(_squared(*gaps) <= F.col("reach")))
+
+
 def _member() -> Column:
     return F.struct("x", "y", "owner", "id", "second_id")
 
@@ -115,20 +137,16 @@ def _crowded_cells(spots: DataFrame) -> DataFrame:
     return cells.where("crowded")
 
 
-def _visit(probes: DataFrame, cells: DataFrame, side: int) -> DataFrame:
-    """Each probe's ``best`` rival among the members of its cell."""
+def _visit(probes: DataFrame, cells: DataFrame) -> DataFrame:
+    """The probes whose cell offers a rival, each with the ``best`` of them."""
     best = """
         array_min(transform(
             filter(members, m -> m.owner <> owner OR m.second_id IS NOT NULL),
             m -> struct((m.x - x) * (m.x - x) + (m.y - y) * (m.y - y) AS squared,
                         IF(m.owner <> owner, m.id, m.second_id) AS id)))"""
-    met = join_lookup(probes.where(_within_reach(side)), cells, _CELL, "inner", spread_by=["x", "y"])
-    return met.withColumn("best", F.expr(best)).drop("members")
+    met = join_lookup(probes, cells, _CELL, "inner", spread_by=["x", "y"])
+    return evaluated_once(met, "best", F.expr(best)).drop("members").where("best IS NOT NULL")
 
 
-def _within_reach(side: int) -> Column:
-    """Whether the nearest edge of the probe's cell is within its squared ``reach``."""
-    across, along = (
-        F.expr(f"greatest(cell_{axis} * {side} - {axis}, {axis} - (cell_{axis} + 1) * {side} + 1, 0)") for axis in "xy"
-    )
-    return across * across + along * along <= F.col("reach")
+def _squared(across: Column, along: Column) -> Column:
+    return across * across + along * along

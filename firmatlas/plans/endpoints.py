@@ -75,7 +75,8 @@ def availability_report(spark: SparkSession, tables_dir: str, out_dir: str | Non
         F.when(works, "ok").otherwise("no_success_on_samples").alias("reason"),
         render_url("url_template", "sample_siret").alias("sample_url"),
     )
-    report = sink_csv(report, f"{out_dir}/endpoint_report.csv")
+    # The report has one row per endpoint and is read by people, so it goes into a single file.
+    report = sink_csv(report.repartition(1).sortWithinPartitions("endpoint"), f"{out_dir}/endpoint_report.csv")
     working = report.where("works_without_api_key")
     sink_csv(working, f"{out_dir}/working_endpoints.csv")
     sink_delimited_lines(working, endpoints.columns, "|", f"{out_dir}/working_endpoints.txt")

@@ -10,6 +10,8 @@ RUNTIME_SETTINGS = {
     "spark.sql.variant.allowDuplicateKeys": "true",
     # Java's own case mapping is enough here, and ICU's takes seconds to load in every executor.
     "spark.sql.icu.caseMappings.enabled": "false",
+    # One generated method for all 68 columns of a record runs ten times slower than many short ones.
+    "spark.sql.codegen.hugeMethodLimit": "2500",
 }
 
 STARTUP_SETTINGS = {

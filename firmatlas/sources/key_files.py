@@ -1,6 +1,6 @@
 """Batch files of keys: plain text with one key per line, which is what lookup runners consume."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from firmatlas.operators.ordering import number_by_slices
@@ -22,8 +22,8 @@ def read_key_batches(spark: SparkSession, path: str) -> DataFrame:
     A file is no longer than the batch size, so it is read whole and numbered without a shuffle.
     """
     require_inputs(spark, [path])
-    files = spark.read.schema("value string, batch_id bigint").text(path, wholetext=True)
-    lines = files.select("batch_id", F.posexplode(F.split("value", "\n")).alias("place", "siret"))
+    files = spark.read.text(path, wholetext=True, recursiveFileLookup=True)
+    lines = files.select(_batch_id().alias("batch_id"), F.posexplode(F.split("value", "\n")).alias("place", "siret"))
     return lines.where("siret <> ''").selectExpr("siret", "batch_id", "place + 1L AS line_no")
 
 
@@ -34,8 +34,12 @@ def scan_key_batches(spark: SparkSession, path: str) -> DataFrame:
     """
     require_inputs(spark, [path])
     lines = spark.read.text(path, recursiveFileLookup=True, pathGlobFilter="*.txt")
-    batch_id = F.regexp_extract("_metadata.file_path", r"/batch_id=(\d+)/[^/]+$", 1).try_cast("bigint")
-    name = F.when(batch_id.isNull(), F.col("_metadata.file_name")).otherwise(F.format_string(BATCH_FILE_NAME, batch_id))
+    exported_name = F.when(_batch_id().isNotNull(), F.format_string(BATCH_FILE_NAME, _batch_id()))
+    name = F.coalesce(exported_name, "_metadata.file_name")
+    in_order = F.struct(name.alias("name"), "_metadata.file_path", "_metadata.file_block_start")
     named = lines.select(name.alias("file_name"), F.col("value").alias("line_text"))
-    in_order = F.struct("file_name", "_metadata.file_path", "_metadata.file_block_start")
     return number_by_slices(named, in_order, "row_no").select("row_no", "file_name", "line_text")
+
+
+def _batch_id() -> Column:
+    return F.regexp_extract("_metadata.file_path", r"/batch_id=(\d+)/[^/]+$", 1).try_cast("bigint")

@@ -1,5 +1,6 @@
 """Build small tables, and compare results as bags of rows."""
 
+import json
 import os
 from collections import Counter
 from collections.abc import Iterable, Mapping
@@ -32,9 +33,9 @@ def sample_tables(scale: str) -> str:
 def write_tables(folder: Path, **tables: Iterable[Mapping]) -> str:
     """Write a tables folder. Tables not given are empty, values not given null, and ``row_no`` counts up."""
     folder.mkdir(parents=True, exist_ok=True)
-    for name, schema in SCHEMAS.items():
+    for name in (SCHEMAS.keys() - {"delivered_leads"}) | tables.keys():
         rows = [{"row_no": number, **row} for number, row in enumerate(tables.get(name, ()), start=1)]
-        pq.write_table(pa.Table.from_pylist(rows, to_arrow_schema(schema)), table_path(str(folder), name))
+        pq.write_table(pa.Table.from_pylist(rows, to_arrow_schema(SCHEMAS[name])), table_path(str(folder), name))
     return str(folder)
 
 
@@ -78,3 +79,23 @@ def assert_matches_sql(actual: DataFrame, tables_dir: str, sql: str) -> None:
         columns = [(name, SPARK_TYPES[str(kind)]) for name, kind in zip(relation.columns, relation.types, strict=True)]
         assert actual.dtypes == columns, f"{actual.dtypes} instead of {columns}"
         assert_same_rows(actual, relation.fetchall())
+
+
+def text_of(folder: str | Path) -> str:
+    """The text of all the files that Spark wrote to a folder."""
+    return "".join(part.read_bytes().decode() for part in sorted(Path(folder).glob("part-*")))
+
+
+def report(out_dir: str, name: str) -> dict:
+    """The figures of one of a job's reports."""
+    return json.loads(Path(out_dir, f"{name}_report.json").read_text())
+
+
+def modification_times(folder: str) -> dict[Path, int]:
+    """When each file under a folder was written, to tell whether a rerun touched it."""
+    return {path: path.stat().st_mtime_ns for path in Path(folder).rglob("*") if path.is_file()}
+
+
+def failing(df: DataFrame) -> DataFrame:
+    """A table like the given one, whose computation raises an error with the word ``stopped``."""
+    return df.where("IF(rand() < 2, raise_error('stopped'), NULL) IS NULL")
