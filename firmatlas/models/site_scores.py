@@ -40,7 +40,8 @@ def predict_site_closure(spark: SparkSession, tables_dir: str, out_dir: str | No
     """Score how likely each site is to be closed, from its industry, staff and company's size."""
     sites = closure_features(read_table(spark, tables_dir, "establishments"))
     labelled = sites.where(F.col("state").isin(ACTIVE, CLOSED)).withColumn("closed", F.col("state") == CLOSED)
-    return _train_and_score(labelled, ["division", "staff", "network"], "closed", f"{workspace(spark, out_dir)}/closure")
+    features = ["division", "staff", "network"]
+    return _train_and_score(labelled, features, "closed", f"{workspace(spark, out_dir)}/closure")
 
 
 def certification_propensity(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:

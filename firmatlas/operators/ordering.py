@@ -18,6 +18,7 @@ def number_by_slices(df: DataFrame, slice_key: Column, name: str) -> DataFrame:
     # The written table fixes both marks, so that the offsets and the rows agree after any retry.
     marked = materialize(df.withColumns({"_slice": slice_key, "_seen": F.monotonically_increasing_id()}))
     sizes = marked.groupBy("_slice").agg(F.count("*").alias("rows"), F.min("_seen").alias("first_seen"))
+    # This window has no partitions, but it runs over one row per slice.
     rows_before = F.sum("rows").over(Window.orderBy("_slice")) - F.col("rows")
     offsets = sizes.select("_slice", (rows_before - F.col("first_seen") + 1).alias("_offset"))
     numbered = join_lookup(marked, materialize(offsets), "_slice", "inner", spread_by=["_seen"])
@@ -47,6 +48,7 @@ def along_groups(
     position: str | None = None,
     previous: Mapping[str, str] | None = None,
     following: Mapping[str, str] | None = None,
+    has_hot_group: bool | None = None,
 ) -> DataFrame:
     """Add each row's position in its group, and values from its neighbours in that group.
 
@@ -55,10 +57,13 @@ def along_groups(
     ``order`` columns must be unique within a group.
 
     This is a plain window unless a group is too large for one task. Then the table is cut by range
-    on keys and order together, so that a hot group spreads over as many slices as it needs.
+    on keys and order together, so that a hot group spreads over as many slices as it needs. Finding
+    that out reads the table, so pass ``has_hot_group`` if a cheaper table has already told.
     """
     previous, following = previous or {}, following or {}
-    if not hot_key_hashes(df, keys):
+    if has_hot_group is None:
+        has_hot_group = bool(hot_key_hashes(df, keys))
+    if not has_hot_group:
         return df.withColumns(_window_columns(keys, order, position, previous, following))
 
     sliced = materialize(df.repartitionByRange(*keys, *order).withColumn("_slice", F.spark_partition_id()))

@@ -24,7 +24,8 @@ def widen_json(df: DataFrame, column: str, max_columns: int = MAX_COLUMNS) -> Da
     """
     members = F.try_variant_get(F.try_parse_json(column), "$", "map<string, variant>")
     kind = F.regexp_extract(F.schema_of_variant("value"), "^[A-Z]+", 0)
-    seen = df.select(F.explode(members)).groupBy("key").agg(F.count("*").alias("rows"), F.collect_set(kind).alias("kinds"))
+    values = df.select(F.explode(members))
+    seen = values.groupBy("key").agg(F.count("*").alias("rows"), F.collect_set(kind).alias("kinds"))
     commonest = head(seen, max_columns + 1, largest_first("rows", "key")).collect()
     fields = {row["key"]: set(row["kinds"]) - {"VOID"} for row in commonest[:max_columns]}
 

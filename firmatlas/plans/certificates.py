@@ -28,9 +28,8 @@ def certified_leads(spark: SparkSession, tables_dir: str, day: str = "2026-01-01
     """List the leads that hold a valid certificate on a day, with their fields of work and contacts."""
     terms = certificate_terms(read_table(spark, tables_dir, "certifications"))
     valid = terms.where(F.lit(date.fromisoformat(day)).between(F.col("starts"), F.col("ends")))
-    # Both sets draw on short nomenclatures, so they stay small however many rows a site has.
     holders = valid.groupBy("siret").agg(
-        F.size(F.collect_set("code_qualification")).cast("bigint").alias("qualifications"),
+        F.count_distinct("code_qualification").alias("qualifications"),
         F.array_join(F.sort_array(F.collect_set("domaine")), "|").alias("domains"),
         F.min("ends").alias("next_expiry"),
         first_non_null("telephone"),

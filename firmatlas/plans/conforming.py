@@ -160,13 +160,15 @@ def stock_and_lead_records(establishments: DataFrame, legal_units: DataFrame) ->
 
 def postal_lookup(postal_lists: Sequence[DataFrame]) -> DataFrame:
     """One row per postal code. For each column, an earlier list wins over a later one."""
-    lists = union_sources([conform(rows.where("code_postal IS NOT NULL"), POSTAL_SPEC, ["row_no"]) for rows in postal_lists])
+    coded = [rows.where("code_postal IS NOT NULL") for rows in postal_lists]
+    lists = union_sources([conform(rows, POSTAL_SPEC, keep=["row_no"]) for rows in coded])
     return first_non_null_by_key(lists, "postal_code", ["source_rank", "row_no"])
 
 
 def industry_lookup(industries: DataFrame) -> DataFrame:
     """The nomenclature with normalised codes. A code that it repeats stays repeated."""
-    return rename_columns(industries, INDUSTRY_COLUMNS).withColumn("industry_code", normalize_industry_code("industry_code"))
+    labels = rename_columns(industries, INDUSTRY_COLUMNS)
+    return labels.withColumn("industry_code", normalize_industry_code("industry_code"))
 
 
 def build_registrations(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -23,6 +23,24 @@ def judged(attempts: DataFrame, endpoints: DataFrame) -> DataFrame:
     return parsed.withColumn("reason", validate_response("status_code", "body", "kind", "error_text")).drop("document")
 
 
+def first_success(endpoints: DataFrame, keys: DataFrame, responses: DataFrame) -> DataFrame:
+    """One row per endpoint, with the smallest of the keys whose first attempt there was usable."""
+    probes = join_lookup(responses, keys, "queried_siret", "left_semi", spread_by=["attempt_id"])
+    tries = first_row_by_key(probes, ["endpoint", "queried_siret"], ["attempt_id"])
+    successes = judged(tries, endpoints).where("reason = 'ok'")
+    smallest = successes.groupBy("endpoint").agg(F.min("queried_siret").alias("sample_siret"))
+
+    works = F.isnotnull("sample_siret")
+    return endpoints.join(smallest, "endpoint", "left").select(
+        *endpoints.columns,
+        works.alias("works_without_api_key"),
+        F.when(works, OK).alias("status_code"),
+        "sample_siret",
+        F.when(works, "ok").otherwise("no_success_on_samples").alias("reason"),
+        render_url("url_template", "sample_siret").alias("sample_url"),
+    )
+
+
 def render_request_urls(spark: SparkSession, tables_dir: str) -> DataFrame:
     """List the request address of every well-formed key at every endpoint."""
     key_lines, endpoints = read_tables(spark, tables_dir, "key_lines", "endpoints")
@@ -50,7 +68,9 @@ def validate_responses(spark: SparkSession, tables_dir: str) -> DataFrame:
     verdicts = judged(*read_tables(spark, tables_dir, "responses", "endpoints"))
     # Requests that were logged twice are dropped last, so that bodies never enter a shuffle.
     once = verdicts.select("attempt_id", "endpoint", "status_code", "reason").distinct()
-    return once.selectExpr("attempt_id", "endpoint", "reason = 'ok' AS ok", "coalesce(status_code, 0) AS status", "reason")
+    return once.selectExpr(
+        "attempt_id", "endpoint", "reason = 'ok' AS ok", "coalesce(status_code, 0) AS status", "reason"
+    )
 
 
 def availability_report(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -61,20 +81,7 @@ def availability_report(spark: SparkSession, tables_dir: str, out_dir: str | Non
     out_dir = workspace(spark, out_dir)
     endpoints, responses = read_tables(spark, tables_dir, "endpoints", "responses")
     samples = sample_keys(spark, tables_dir).selectExpr("siret AS queried_siret")
-    probes = join_lookup(responses, samples, "queried_siret", "left_semi", spread_by=["attempt_id"])
-    tries = first_row_by_key(probes, ["endpoint", "queried_siret"], ["attempt_id"])
-    successes = judged(tries, endpoints).where("reason = 'ok'")
-    first_success = successes.groupBy("endpoint").agg(F.min("queried_siret").alias("sample_siret"))
-
-    works = F.isnotnull("sample_siret")
-    report = endpoints.join(first_success, "endpoint", "left").select(
-        *endpoints.columns,
-        works.alias("works_without_api_key"),
-        F.when(works, OK).alias("status_code"),
-        "sample_siret",
-        F.when(works, "ok").otherwise("no_success_on_samples").alias("reason"),
-        render_url("url_template", "sample_siret").alias("sample_url"),
-    )
+    report = first_success(endpoints, samples, responses)
     # The report has one row per endpoint and is read by people, so it goes into a single file.
     report = sink_csv(report.repartition(1).sortWithinPartitions("endpoint"), f"{out_dir}/endpoint_report.csv")
     working = report.where("works_without_api_key")

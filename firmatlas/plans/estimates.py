@@ -27,11 +27,13 @@ def approx_coverage(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Estimate the distinct sites, companies and postal codes of each division, and of all together."""
     counted = {"sirets": "siret", "sirens": "siren", "postal_codes": Site.POSTAL_CODE}
     division = F.coalesce(division_of(normalize_industry_code(Site.INDUSTRY)), F.lit("unknown"))
+    sketch_of_each = [F.hll_sketch_agg(name, DISTINCT_SKETCH_BITS).alias(name) for name in counted]
+    estimate_of_each = [F.hll_sketch_estimate(F.hll_union_agg(name)).alias(name) for name in counted]
     sketches = (
         read_table(spark, tables_dir, "establishments")
         .select(division.alias("division"), *[_hashed(column).alias(name) for name, column in counted.items()])
         .groupBy("division")
-        .agg(F.count("*").alias("rows"), *[F.hll_sketch_agg(name, DISTINCT_SKETCH_BITS).alias(name) for name in counted])
+        .agg(F.count("*").alias("rows"), *sketch_of_each)
     )
     # The total merges the divisions' sketches. The empty row gives an empty table a total as well.
     levels = sketches.withColumn("division", F.explode(F.array("division", F.lit("total"))))
@@ -39,7 +41,7 @@ def approx_coverage(spark: SparkSession, tables_dir: str) -> DataFrame:
     return (
         levels.unionByName(nothing, allowMissingColumns=True)
         .groupBy("division")
-        .agg(F.sum("rows").alias("row_count"), *[F.hll_sketch_estimate(F.hll_union_agg(name)).alias(name) for name in counted])
+        .agg(F.sum("rows").alias("row_count"), *estimate_of_each)
     )
 
 
@@ -51,7 +53,7 @@ def key_sketches(sources: dict[str, DataFrame]) -> DataFrame:
 
 def sketch_overlaps(sketches: DataFrame, names: list[str]) -> DataFrame:
     """The estimated union and intersection for each two of the named sources' sketches."""
-    side_by_side = sketches.agg(*[F.max(F.when(F.col("source") == name, F.col("sketch"))).alias(name) for name in names])
+    side_by_side = sketches.groupBy().pivot("source", names).agg(F.max("sketch"))
     pairs = [
         F.struct(
             F.lit(a).alias("source_a"),

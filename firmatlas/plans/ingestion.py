@@ -15,7 +15,7 @@ from firmatlas.sources.storage import require_inputs
 from firmatlas.sources.tables import FILING_HEADERS, SCHEMAS, table_path
 
 
-def read_delivery(spark: SparkSession, table: str, path: str, multi_line: bool = False) -> DataFrame:
+def read_delivery(spark: SparkSession, table: str, path: str, **csv_options) -> DataFrame:
     """Read delivered Parquet, CSV or text files with the schema of a table, numbered in file order.
 
     Columns are found by name, whatever its case and underscores; those that the table lacks are
@@ -26,7 +26,7 @@ def read_delivery(spark: SparkSession, table: str, path: str, multi_line: bool =
     if table == "csv_lines":
         return scan_lines(spark, path)
 
-    scan = scan_table(spark, path, multi_line)
+    scan = scan_table(spark, path, **csv_options)
     delivered = {_comparable(name): name for name in reversed(scan.columns)}
     if table == "registrations":
         delivered |= {_comparable(name): header for name, header in FILING_HEADERS.items() if header in scan.columns}
@@ -35,21 +35,23 @@ def read_delivery(spark: SparkSession, table: str, path: str, multi_line: bool =
     if missing:
         raise ValueError(f"{path} lacks columns of {table}: {', '.join(missing)}")
 
-    typed = scan.select(
-        *[F.col(quoted(delivered[_comparable(field.name)])).try_cast(field.dataType).alias(field.name) for field in fields]
-    )
+    columns = {field: F.col(quoted(delivered[_comparable(field.name)])) for field in fields}
+    typed = scan.select([column.try_cast(field.dataType).alias(field.name) for field, column in columns.items()])
     return in_file_order(typed) if "row_no" in SCHEMAS[table].names else typed
 
 
-def ingest(spark: SparkSession, tables_dir: str, files: Mapping[str, str], multi_line: bool = False) -> DataFrame:
-    """Store delivered files as tables, and count their rows. ``files`` maps table names to paths."""
+def ingest(spark: SparkSession, tables_dir: str, files: Mapping[str, str], **csv_options) -> DataFrame:
+    """Store delivered files as tables, and count their rows.
+
+    ``files`` maps table names to paths. The options are those of `firmatlas.sources.readers.scan_csv`.
+    """
     unknown = sorted(set(files) - set(SCHEMAS))
     if unknown or not files:
         raise ValueError(f"Name one or more of the tables {', '.join(SCHEMAS)}; got {', '.join(unknown) or 'none'}")
     require_inputs(spark, files.values())
     counts = []
     for table, path in files.items():
-        stored = sink_parquet(read_delivery(spark, table, path, multi_line), table_path(tables_dir, table))
+        stored = sink_parquet(read_delivery(spark, table, path, **csv_options), table_path(tables_dir, table))
         counts.append(stored.agg(F.lit(table).alias("table_name"), F.count("*").alias("row_count")))
     return union_all(counts)
 

@@ -4,6 +4,7 @@ Every change commits a new version of a `VersionedTable`, so a stop leaves the l
 """
 
 from dataclasses import replace
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -15,7 +16,7 @@ from firmatlas.operators.deliveries import split_deliveries
 from firmatlas.operators.lookups import settled_searches
 from firmatlas.operators.merge import replace_keys, row_changes, upsert
 from firmatlas.operators.ordering import along_groups
-from firmatlas.operators.skew import join_lookup
+from firmatlas.operators.skew import hot_key_hashes, join_lookup
 from firmatlas.plans import conforming
 from firmatlas.plans.consolidation import INDUSTRY_LABELS, Sources, consolidate, read_sources, resolve
 from firmatlas.plans.enrichment import SUCCESS, extract_first_result
@@ -50,7 +51,8 @@ def upsert_establishments(
     for delivery in split_deliveries(read_table(spark, tables_dir, "establishments"), "row_no", deliveries):
         merge_establishments(table, delivery)
     table.drop_superseded()
-    return rename_columns(table.read(), {"siret": "siret", "row_no": "row_no", **TRACKED, Site.PROCESSED_AT: "processed_at"})
+    summary = {"siret": "siret", "row_no": "row_no", **TRACKED, Site.PROCESSED_AT: "processed_at"}
+    return rename_columns(table.read(), summary)
 
 
 def merge_lookup_results(table: VersionedTable, responses: DataFrame) -> DataFrame:
@@ -83,11 +85,12 @@ def site_versions(establishments: DataFrame) -> DataFrame:
     tracked = F.struct(*[F.col(column).alias(name) for column, name in TRACKED.items()])
     dated = _keyed_sites(establishments).where(F.isnotnull(Site.PROCESSED_AT))
     rows = dated.select("siret", F.col(Site.PROCESSED_AT).alias("valid_from"), "row_no", tracked.alias("tracked"))
-    states = materialize(last_row_by_key(rows, ["siret", "valid_from"], ["row_no"]).drop("row_no"))
+    states = last_row_by_key(rows, ["siret", "valid_from"], ["row_no"]).drop("row_no")
 
-    compared = along_groups(states, ["siret"], ["valid_from"], previous={"before": "tracked"})
-    changes = materialize(compared.where("NOT tracked <=> before").drop("before"))
-    versions = along_groups(changes, ["siret"], ["valid_from"], "version_no", following={"valid_to": "valid_from"})
+    has_hot_site = bool(hot_key_hashes(rows, ["siret"]))
+    over_time = partial(along_groups, keys=["siret"], order=["valid_from"], has_hot_group=has_hot_site)
+    changes = over_time(states, previous={"before": "tracked"}).where("NOT tracked <=> before").drop("before")
+    versions = over_time(changes, position="version_no", following={"valid_to": "valid_from"})
     return versions.selectExpr("siret", "int(version_no) AS version_no", "tracked.*", "valid_from", "valid_to")
 
 
@@ -100,7 +103,7 @@ def establishment_history(spark: SparkSession, tables_dir: str, out_dir: str | N
 def current_leads(establishments: DataFrame, legal_units: DataFrame) -> DataFrame:
     """At most one lead per raw siret: from the site's latest row and its company's first live row."""
     latest = last_row_by_key(establishments.where("siret IS NOT NULL"), ["siret"], _NEWEST_LAST)
-    return lead_table(materialize(latest), first_row_by_key(live_units(legal_units), ["siren"]))
+    return lead_table(materialize(live_sites(latest)), first_row_by_key(live_units(legal_units), ["siren"]))
 
 
 def apply_amendments(table: VersionedTable, amendments: DataFrame, legal_units: DataFrame) -> DataFrame:
@@ -109,7 +112,8 @@ def apply_amendments(table: VersionedTable, amendments: DataFrame, legal_units:
     before = table.read().join(amended, "siret", "left_semi")
     changes, count = materialize_counted(row_changes(before, current_leads(amendments, legal_units), "siret"))
     if count:
-        table.commit(replace_keys(table.read(), changes.select("siret"), changes.where("new IS NOT NULL").select("new.*")))
+        new_leads = changes.where("new IS NOT NULL").select("new.*")
+        table.commit(replace_keys(table.read(), changes.select("siret"), new_leads))
     return changes
 
 
@@ -141,7 +145,9 @@ def apply_filings(table: VersionedTable, delivery: DataFrame, sources: Sources)
     stored = table.read()
     named = materialize(conforming.keyed_filings(delivery).select("siret").distinct())
     before = materialize(stored.join(named, "siret", "left_semi").drop(*INDUSTRY_LABELS).distinct())
-    filings = conforming.registration_records(sources.registrations.unionByName(delivery)).join(named, "siret", "left_semi")
+
+    all_filings = sources.registrations.unionByName(delivery)
+    filings = conforming.registration_records(all_filings).join(named, "siret", "left_semi")
     others = before.select("siret", *conforming.CERTIFICATION_SPEC, *conforming.STOCK_SPEC, *conforming.LEAD_SPEC)
     records = materialize(resolve(filings.join(others, "siret", "left"), sources))
 
@@ -166,7 +172,8 @@ def refresh_consolidated(
     if not table.exists():
         table.commit(consolidate(earlier))
     changes = apply_filings(table, sources.registrations.where(in_month), earlier)
-    return changes.select("siret", "change_type", "new.company_name", "new.industry_code", "new.postal_code", "new.city")
+    new_values = [f"new.{name}" for name in ("company_name", "industry_code", "postal_code", "city")]
+    return changes.select("siret", "change_type", *new_values)
 
 
 def erase_withheld(table: VersionedTable, log: StepLog, establishments: DataFrame, legal_units: DataFrame) -> DataFrame:

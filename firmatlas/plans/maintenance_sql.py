@@ -63,7 +63,8 @@ _EARLIER_FILINGS = "(SELECT * FROM registrations WHERE coalesce(date_immatricula
 CONSOLIDATED_CHANGES_SQL = f"""
 WITH was AS MATERIALIZED ({consolidated_sql(registration_records_sql(_EARLIER_FILINGS))}),
 now AS MATERIALIZED ({CONSOLIDATED_SQL}),
-differing AS ((SELECT * FROM now EXCEPT ALL SELECT * FROM was) UNION ALL (SELECT * FROM was EXCEPT ALL SELECT * FROM now))
+differing AS (
+    (SELECT * FROM now EXCEPT ALL SELECT * FROM was) UNION ALL (SELECT * FROM was EXCEPT ALL SELECT * FROM now))
 SELECT DISTINCT siret, IF(siret IN (SELECT siret FROM was), 'update', 'insert') AS change_type, company_name,
        industry_code, postal_code, city
 FROM now SEMI JOIN differing USING (siret)
@@ -73,7 +74,8 @@ DELETIONS_SQL = f"""
 WITH sites AS (SELECT {pad("siret", 14)} FROM establishments WHERE statut_diffusion_etablissement = 'P'),
 companies AS (SELECT {pad("siren", 9)} FROM legal_units WHERE statut_diffusion_unite_legale = 'P')
 SELECT siret, reason, count(*) AS rows_deleted
-FROM (SELECT siret, CASE WHEN siret IN (FROM sites) THEN 'site' WHEN siren IN (FROM companies) THEN 'company' END AS reason
+FROM (SELECT siret,
+             CASE WHEN siret IN (FROM sites) THEN 'site' WHEN siren IN (FROM companies) THEN 'company' END AS reason
       FROM ({CONSOLIDATED_SQL}))
 WHERE reason IS NOT NULL
 GROUP BY ALL

@@ -63,7 +63,8 @@ def company_footprint(spark: SparkSession, tables_dir: str) -> DataFrame:
         F.struct("siret", "stock_company_name").alias("site"),
     )
     # One pass counts each company's sites both by industry and by department.
-    tallies = sites.groupingSets([["siren", "industry"], ["siren", "department"]], "siren", "industry", "department").agg(
+    groupings = [["siren", "industry"], ["siren", "department"]]
+    tallies = sites.groupingSets(groupings, "siren", "industry", "department").agg(
         (F.grouping("department") == 1).alias("by_industry"), F.count("*").alias("n"), F.min("site").alias("site")
     )
     companies = tallies.groupBy("siren").agg(

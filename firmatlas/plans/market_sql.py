@@ -50,7 +50,8 @@ HAVING companies >= 3
 STRATIFIED_SAMPLE_SQL = f"""
 SELECT siret, department, row_number() OVER (stratum ORDER BY sha256(siret))::INT AS draw_no,
        count(*) OVER stratum / least(count(*) OVER stratum, 25) AS weight
-FROM (SELECT siret, left(pros_postal_code, 2) AS department FROM ({LEAD_RECORDS_SQL}) WHERE pros_postal_code IS NOT NULL)
+FROM (SELECT siret, left(pros_postal_code, 2) AS department FROM ({LEAD_RECORDS_SQL}))
+WHERE department IS NOT NULL
 WINDOW stratum AS (PARTITION BY department)
 QUALIFY draw_no <= 25
 """

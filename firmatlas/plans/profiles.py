@@ -77,7 +77,8 @@ def duplicate_keys(spark: SparkSession, tables_dir: str, k: int = 20) -> DataFra
 def profile_raw_sources(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Count nulls and placeholders and find the longest value in every text column of the sources."""
     tables = zip(RAW_SOURCES, read_tables(spark, tables_dir, *RAW_SOURCES), strict=True)
-    return union_all([profiling.text_profile(rows).select(F.lit(name).alias("table_name"), "*") for name, rows in tables])
+    profiles = [profiling.text_profile(rows).select(F.lit(name).alias("table_name"), "*") for name, rows in tables]
+    return union_all(profiles)
 
 
 def preview_legal_units(spark: SparkSession, tables_dir: str, n: int = 5) -> DataFrame:

@@ -50,9 +50,8 @@ def pending_keys(spark: SparkSession, tables_dir: str, max_batches: int = 5, chu
     return (
         along_groups(chosen, ["file_name"], ["row_no"], position="line_no")
         .where("NOT processed")
-        .selectExpr(
-            "row_no", "file_name", "queried_siret AS siret", "line_no", f"(line_no - 1) DIV {chunk_size} + 1 AS chunk_no"
-        )
+        .selectExpr("row_no", "file_name", "queried_siret AS siret", "line_no")
+        .withColumn("chunk_no", F.expr(f"(line_no - 1) DIV {chunk_size} + 1"))
     )
 
 

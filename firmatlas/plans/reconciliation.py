@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from firmatlas.functions.codes import normalize_industry_code, normalize_postal_code, pad_siren, pad_siret, siren_of
 from firmatlas.functions.text import fold, matches
 from firmatlas.operators.conform import join_sources, key_universe, union_all
+from firmatlas.operators.profiling import frequency
 from firmatlas.plans import conforming
 from firmatlas.plans.consolidation import PRECEDENCE, read_sources, side_by_side, with_fallbacks
 from firmatlas.plans.leads import lead_sites
@@ -70,7 +71,8 @@ def collapse_conflicts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Measure, per column, the values that are lost when a site's certification rows become one."""
     certifications = read_table(spark, tables_dir, "certifications")
     columns = [name for name in certifications.columns if name not in ("row_no", "siret")]
-    cells = certifications.where("siret IS NOT NULL").select(pad_siret("siret").alias("siret"), F.posexplode(F.array(*columns)))
+    keyed = certifications.where("siret IS NOT NULL").withColumn("siret", pad_siret("siret"))
+    cells = keyed.select("siret", F.posexplode(F.array(*columns)))
     variety = cells.where("col IS NOT NULL").groupBy("siret", "pos").agg(F.count_distinct("col").alias("values"))
     # One empty group for each column keeps those that have no value at all in the result.
     unfilled = spark.range(len(columns), numPartitions=1).selectExpr("int(id) AS pos", "0L AS values")
@@ -99,9 +101,10 @@ def unmatched_references(spark: SparkSession, tables_dir: str) -> DataFrame:
     ]
     findings = []
     for name, normalize, column, known, known_column in checks:
-        used = establishments.where(F.isnotnull(column)).groupBy(normalize(column).alias("missing_value")).count()
-        missing = used.join(known.select(normalize(known_column).alias("missing_value")).distinct(), "missing_value", "left_anti")
-        findings.append(missing.select(F.lit(name).alias("check_name"), "missing_value", F.col("count").alias("row_count")))
+        used = frequency(establishments.where(F.isnotnull(column)).select(normalize(column).alias("value")), "value")
+        listed = known.select(normalize(known_column).alias("value")).distinct()
+        missing = used.join(listed, "value", "left_anti")
+        findings.append(missing.selectExpr(f"'{name}' AS check_name", "value AS missing_value", "row_count"))
     return union_all(findings)
 
 

@@ -36,9 +36,9 @@ def build_session(master: str | None = None, settings: Mapping[str, str] | None
 
 
 def prepare(spark: SparkSession) -> None:
-    """Apply the runtime settings to a session that somebody else started."""
+    """Apply the runtime settings to a session that somebody else started, unless they chose their own."""
     for name, value in RUNTIME_SETTINGS.items():
-        spark.conf.set(name, value)
+        spark.conf.set(name, spark.conf.get(name, value))
 
 
 def shuffle_partitions(spark: SparkSession) -> int:

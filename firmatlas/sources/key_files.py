@@ -34,11 +34,21 @@ def scan_key_batches(spark: SparkSession, path: str) -> DataFrame:
     """
     require_inputs(spark, [path])
     lines = spark.read.text(path, recursiveFileLookup=True, pathGlobFilter="*.txt")
+    in_order = F.struct("file_name", "_metadata.file_path", "_metadata.file_block_start")
+    return number_by_slices(_named(lines), in_order, "row_no").select("row_no", "file_name", "line_text")
+
+
+def stream_key_batches(spark: SparkSession, path: str, files_per_step: int) -> DataFrame:
+    """Follow such a folder as a stream of ``file_name`` and ``line_text``, oldest files first."""
+    require_inputs(spark, [path])
+    reader = spark.readStream.option("maxFilesPerTrigger", files_per_step)
+    return _named(reader.text(path, recursiveFileLookup=True, pathGlobFilter="*.txt"))
+
+
+def _named(lines: DataFrame) -> DataFrame:
     exported_name = F.when(_batch_id().isNotNull(), F.format_string(BATCH_FILE_NAME, _batch_id()))
     name = F.coalesce(exported_name, "_metadata.file_name")
-    in_order = F.struct(name.alias("name"), "_metadata.file_path", "_metadata.file_block_start")
-    named = lines.select(name.alias("file_name"), F.col("value").alias("line_text"))
-    return number_by_slices(named, in_order, "row_no").select("row_no", "file_name", "line_text")
+    return lines.select(name.alias("file_name"), F.col("value").alias("line_text"))
 
 
 def _batch_id() -> Column:

@@ -12,8 +12,10 @@ import time
 import urllib.error
 import urllib.parse
 import urllib.request
+import uuid
 from collections.abc import Callable
 from dataclasses import dataclass
+from functools import cached_property
 from typing import NamedTuple
 
 from pyarrow import fs
@@ -84,6 +86,7 @@ def remote_lookup(service: Service) -> Lookup:
 class _PacedClient:
     service: Service
     pause_folder: str
+    own_marker: str | None = None
 
     def fetch(self, key: str) -> tuple[int, str | None]:
         url = self.service.url_template
@@ -121,10 +124,18 @@ class _PacedClient:
         service.sleep(slot / service.requests_per_second - now)
 
     def _pause_everyone(self, seconds: int) -> None:
-        # The time is the marker's name, so no task can see a half-written one.
-        storage, folder = fs.FileSystem.from_uri(self.pause_folder)
-        storage.open_output_stream(f"{folder}/{self.service.now() + seconds:.3f}").close()
+        # The time is in the marker's name, so no task can see a half-written one.
+        storage, folder = self._storage
+        expired, self.own_marker = self.own_marker, f"{folder}/{self.service.now() + seconds:.3f}_{uuid.uuid4().hex}"
+        storage.open_output_stream(self.own_marker).close()
+        if expired:
+            storage.delete_file(expired)
 
     def _resume_time(self) -> float:
-        storage, folder = fs.FileSystem.from_uri(self.pause_folder)
-        return max((float(marker.base_name) for marker in storage.get_file_info(fs.FileSelector(folder))), default=0.0)
+        storage, folder = self._storage
+        markers = storage.get_file_info(fs.FileSelector(folder))
+        return max((float(marker.base_name.partition("_")[0]) for marker in markers), default=0.0)
+
+    @cached_property
+    def _storage(self) -> tuple[fs.FileSystem, str]:
+        return fs.FileSystem.from_uri(re.sub("^s3a:", "s3:", self.pause_folder))

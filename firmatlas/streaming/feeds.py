@@ -4,6 +4,7 @@ A job runs until it has seen all files that have landed, and then ends. Its chec
 run carry on from there, so it can be started by a timer or whenever a delivery arrives.
 """
 
+import uuid
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
@@ -12,9 +13,10 @@ from pyspark.sql.types import StructType
 
 from firmatlas.operators.collapse import last_row_by_key
 from firmatlas.operators.deliveries import split_deliveries
-from firmatlas.session import prepare, temporary_settings
+from firmatlas.operators.skew import join_lookup
+from firmatlas.session import prepare, shuffle_partitions, temporary_settings
 from firmatlas.sources.commits import StepLog
-from firmatlas.sources.storage import is_complete
+from firmatlas.sources.storage import exists, materialize
 
 # State grows with the keys seen, so it is kept on disk and saved as changes rather than whole.
 STATE_SETTINGS = {
@@ -25,6 +27,8 @@ STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
 
+PARTITIONS_SETTING = "spark.firmatlas.streamPartitions"
+
 
 @dataclass(frozen=True)
 class Feed:
@@ -46,9 +50,10 @@ def drain(stream: DataFrame, folder: str, on_step: Callable[[DataFrame, int], ob
 
     Progress is saved in the job's folder. After a stop, the last step may be passed again.
     """
-    prepare(stream.sparkSession)
+    spark = stream.sparkSession
+    prepare(spark)
     writer = stream.writeStream.outputMode(mode).option("checkpointLocation", f"{folder}/checkpoint")
-    with temporary_settings(stream.sparkSession, STATE_SETTINGS):
+    with temporary_settings(spark, {**STATE_SETTINGS, "spark.sql.shuffle.partitions": _stream_partitions(spark)}):
         writer.trigger(availableNow=True).foreachBatch(on_step).start().awaitTermination()
 
 
@@ -70,18 +75,26 @@ def keep_up_to_date(totals: DataFrame, keys: Sequence[str], folder: str) -> Data
 
 
 def backfill(
-    table: DataFrame, arrival: str, folder: str, job: Callable[[Feed, str], DataFrame], deliveries: int = 2
+    table: DataFrame, identity: str, folder: str, job: Callable[[Feed, str], DataFrame], deliveries: int = 2
 ) -> DataFrame:
     """Bring a streaming job up to date with a stored table, and return the job's result.
 
-    The table lands in the job's inbox in consecutive deliveries, and the job is started from its
-    checkpoint after each. Deliveries that have landed before are not landed again.
+    The rows whose whole-number ``identity`` is not in the job's inbox yet land there in consecutive
+    deliveries, and the job is started from its checkpoint after each.
     """
-    spark = table.sparkSession
-    feed = Feed(spark, f"{folder}/inbox", table.schema)
-    for number, delivery in enumerate(split_deliveries(table, arrival, deliveries), start=1):
-        landing = f"{feed.inbox}/backfill-{number:04d}"
-        if not is_complete(spark, landing):
-            delivery.write.mode("overwrite").parquet(landing)
+    feed = Feed(table.sparkSession, f"{folder}/inbox", table.schema)
+    if exists(feed.spark, feed.inbox):
+        landed = feed.spark.read.schema(feed.schema).parquet(feed.inbox, recursiveFileLookup=True)
+        table = materialize(join_lookup(table, landed.select(identity).distinct(), identity, "left_anti"))
+        if table.isEmpty():
+            return job(feed, folder)
+    for delivery in split_deliveries(table, identity, deliveries):
+        delivery.write.parquet(f"{feed.inbox}/backfill-{uuid.uuid4().hex}")
         result = job(feed, folder)
     return result
+
+
+def _stream_partitions(spark: SparkSession) -> str:
+    """Every partition saves its own state in every step, so by default there are no more than cores."""
+    default = min(shuffle_partitions(spark), spark.sparkContext.defaultParallelism)
+    return spark.conf.get(PARTITIONS_SETTING, str(default))

@@ -1,37 +1,47 @@
 """Enrich batch files of keys as they arrive."""
 
-from functools import partial
-
 from pyspark.sql import DataFrame, SparkSession
 
 from firmatlas.operators.lookups import Lookup
 from firmatlas.plans.enrichment import PENDING, line_results, resolve_lookup
 from firmatlas.plans.key_batches import keyed_lines
 from firmatlas.sources.commits import StepLog
+from firmatlas.sources.key_files import stream_key_batches
 from firmatlas.sources.storage import workspace
 from firmatlas.sources.tables import read_table
-from firmatlas.streaming.feeds import Feed, backfill, drain
-
-_RESULT_SCHEMA = "row_no bigint, file_name string, queried_siret string, api_status string, nom_complet string"
+from firmatlas.streaming.feeds import backfill, drain
 
 
-def enrich_incremental(feed: Feed, folder: str, lookup: Lookup) -> DataFrame:
-    """Look up the key lines that landed since the last run, and return all results stored so far."""
-    results = StepLog(feed.spark, f"{folder}/results")
+def enrich_incremental(key_lines: DataFrame, folder: str, lookup: Lookup) -> DataFrame:
+    """Look up the lines that a stream has brought since the last run, and return all stored results."""
+    lines = keyed_lines(key_lines)
+    results = StepLog(lines.sparkSession, f"{folder}/results")
 
-    def enrich(lines: DataFrame, step_no: int) -> None:
+    def enrich(step: DataFrame, step_no: int) -> None:
         if not results.has(step_no):
-            answered = line_results(lines, lookup, unanswered=PENDING, keep_errors=True)
+            answered = line_results(step, lookup, unanswered=PENDING, keep_errors=True)
             results.append(answered.select(*lines.columns, "api_status", "nom_complet"), step_no)
 
-    drain(keyed_lines(feed.stream()), folder, enrich)
-    return results.read(_RESULT_SCHEMA)
+    drain(lines, folder, enrich)
+    return results.read(f"{lines.schema.toDDL()}, api_status string, nom_complet string")
 
 
 def stream_enrich_key_files(
-    spark: SparkSession, tables_dir: str, out_dir: str | None = None, lookup: Lookup | None = None
+    spark: SparkSession,
+    tables_dir: str,
+    out_dir: str | None = None,
+    lookup: Lookup | None = None,
+    key_dir: str | None = None,
+    files_per_step: int = 5,
 ) -> DataFrame:
-    """Stream the key lines through the lookup, saving after each step, and return one result per line."""
-    job = partial(enrich_incremental, lookup=resolve_lookup(spark, tables_dir, lookup))
-    lines = read_table(spark, tables_dir, "key_lines")
-    return backfill(lines, "row_no", f"{workspace(spark, out_dir)}/enriched_key_files", job)
+    """Stream key lines through the lookup, saving after each step, and return one result per line.
+
+    The lines come from the table ``key_lines``. Given a ``key_dir``, they come from the text files
+    in that folder instead, ``files_per_step`` at a time.
+    """
+    folder = f"{workspace(spark, out_dir)}/enriched_key_files"
+    lookup = resolve_lookup(spark, tables_dir, lookup)
+    if key_dir:
+        return enrich_incremental(stream_key_batches(spark, key_dir, files_per_step), folder, lookup)
+    key_lines = read_table(spark, tables_dir, "key_lines")
+    return backfill(key_lines, "row_no", folder, lambda feed, _: enrich_incremental(feed.stream(), folder, lookup))

@@ -66,7 +66,8 @@ def monitor_rate_limit(feed: Feed, folder: str, max_delay: str | None = None) ->
     seconds = _per_window(attempts, "runner", timedelta(seconds=1), max_delay)
     # Counts only grow, so a second that is stored as a breach never has to be taken back.
     breaches = seconds.where(F.col("attempts") > REQUESTS_PER_SECOND_CEILING)
-    return keep_up_to_date(breaches.withColumnRenamed("window_start", "second_start"), ["runner", "second_start"], folder)
+    breaches = breaches.withColumnRenamed("window_start", "second_start")
+    return keep_up_to_date(breaches, ["runner", "second_start"], folder)
 
 
 def monitor_runs(feed: Feed, folder: str, max_delay: str | None = None) -> DataFrame:
@@ -77,7 +78,8 @@ def monitor_runs(feed: Feed, folder: str, max_delay: str | None = None) -> DataF
     bridges a pause unites its two sessions.
     """
     attempts = feed.stream().select("attempt_id", "requested_at", "runner", "status_code")
-    totals = _per_window(attempts, "runner", RUN_GAP, max_delay, first=F.min("requested_at"), last=F.max("requested_at"))
+    extremes = {"first": F.min("requested_at"), "last": F.max("requested_at")}
+    totals = _per_window(attempts, "runner", RUN_GAP, max_delay, **extremes)
     slots = keep_up_to_date(totals, ["runner", "window_start"], folder)
 
     in_order = Window.partitionBy("runner").orderBy("window_start")
@@ -123,7 +125,9 @@ def monitor_retries(feed: Feed, folder: str) -> DataFrame:
         "attempt_id bigint, queried_siret string, retry struct<requested_at: timestamp_ntz, attempt_id: bigint>"
     )
     best = stored.groupBy("attempt_id", "queried_siret").agg(F.min("retry").alias("retry"))
-    return best.selectExpr("attempt_id", "queried_siret", "retry.attempt_id AS retry_id", "retry.requested_at AS retried_at")
+    return best.selectExpr(
+        "attempt_id", "queried_siret", "retry.attempt_id AS retry_id", "retry.requested_at AS retried_at"
+    )
 
 
 def next_retries(attempts: DataFrame) -> DataFrame:
@@ -158,12 +162,16 @@ def stream_retry_matches(spark: SparkSession, tables_dir: str, out_dir: str | No
     return _backfill_log(spark, tables_dir, f"{workspace(spark, out_dir)}/retry_matches", monitor_retries)
 
 
-def _backfill_log(spark: SparkSession, tables_dir: str, folder: str, job: Callable[[Feed, str], DataFrame]) -> DataFrame:
+def _backfill_log(
+    spark: SparkSession, tables_dir: str, folder: str, job: Callable[[Feed, str], DataFrame]
+) -> DataFrame:
     log = read_table(spark, tables_dir, "responses").drop("body", "error_text", "retry_after")
     return backfill(log, "attempt_id", folder, job)
 
 
-def _per_window(attempts: DataFrame, key: str, length: timedelta, max_delay: str | None, **measures: Column) -> DataFrame:
+def _per_window(
+    attempts: DataFrame, key: str, length: timedelta, max_delay: str | None, **measures: Column
+) -> DataFrame:
     """Count distinct ``attempts`` and the ``throttled`` ones per key and ``window_start``."""
     # A watermark needs an instant, and the log's times are UTC whatever the session's zone is.
     since_epoch = "(requested_at - TIMESTAMP_NTZ '1970-01-01 00:00:00')"

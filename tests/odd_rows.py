@@ -17,7 +17,8 @@ TEXTS = [None, None, "", " ", "[ND]", "NA", "Été", " été ", "ÉTÉ", 'a,"b"\
 NAMES = [None, None, "", "[ND]", "Éco Toit", " éco  toit ", "ECO TOIT", "eco toits", "co toi", "ab", "b"]
 POSTAL_CODES = [None, "", "75001", "75001", "75 001", "1000", "01000", "2a-004", "[ND]", "123456", "2A001", "NA"]
 INDUSTRY_CODES = [None, "", "..", "43.22A", "43.22A", "43.22a", "4322A", "6.2.0", "62.01Z", "9"]
-COORDINATES = [None, "", "NaN", "12,5", "12345678", "7.", "500\n", *["0", "999.9", "1000", "3000", "4000.0", "5000"] * 5]
+COORDINATES = [None, "", "NaN", "12,5", "12345678", "7.", "500\n"]
+COORDINATES += ["0", "999.9", "1000", "3000", "4000.0", "5000"] * 5
 DATES = [None, "", "31/12/2025", "2025-02-30", "2025-1-1", "2025-12-01 ", "0000-01-01", "2099-12-31"] + 3 * [
     "2019-06-15",
     "2025-11-30",
@@ -27,7 +28,13 @@ DATES = [None, "", "31/12/2025", "2025-02-30", "2025-1-1", "2025-12-01 ", "0000-
     "2026-01-01",
     "2026-01-03",
 ]
-TIMES = [None, datetime(2024, 3, 31, 2, 30), datetime(2025, 12, 31, 23, 59, 59), datetime(2026, 1, 1), datetime(2026, 1, 9)]
+TIMES = [
+    None,
+    datetime(2024, 3, 31, 2, 30),
+    datetime(2025, 12, 31, 23, 59, 59),
+    datetime(2026, 1, 1),
+    datetime(2026, 1, 9),
+]
 KEYS = ["", "0" * 14, "42", *SIRETS[:20]]
 FAILED_BODIES = [
     None,
@@ -131,7 +138,8 @@ def odd_registry(seed: int) -> dict[str, list[dict]]:
     def key_line() -> dict:
         key = pick([pick(KEYS), pick(SIRETS), KEYS[1]])
         text = pick([key] * 5 + [f" {key} ", f"{key[:3]} {key[3:]}"])
-        return {"file_name": pick(["", "001", "1", "B.txt", "a b=c%.txt", "hot.txt", "hot.txt", "z/y"]), "line_text": text}
+        file_name = pick(["", "001", "1", "B.txt", "a b=c%.txt", "hot.txt", "hot.txt", "z/y"])
+        return {"file_name": file_name, "line_text": text}
 
     def postal_row() -> dict:
         return {"code_postal": pick(POSTAL_CODES)}
@@ -191,13 +199,14 @@ def _responses(rng: random.Random) -> list[dict]:
     def result() -> dict:
         figures = [0, 5, 120, -3, None, "7", 2.5]
         years = rng.sample(["2021", "2022", "2023", "2024", "24", "last"], rng.randint(0, 5))
+        accounts = {year: {"ca": pick(figures), "resultat_net": pick(figures)} for year in years}
         fields = {
             "siren": pick([*SIRENS, None, 7]),
             "nom_complet": pick([None, "", 'The "Été" \\ Co', 12]),
             "activite_principale": pick([None, "43.22A"]),
             "siege": pick([None, "moved", {"siret": None, "code_postal": "01000"}]),
             "dirigeants": pick([None, "none", *[[officer() for _ in range(rng.randint(0, 4))]] * 6]),
-            "finances": pick([None, [], *[{y: {"ca": pick(figures), "resultat_net": pick(figures)} for y in years}] * 6]),
+            "finances": pick([None, [], *[accounts] * 6]),
             "score": pick([4, 5.5, 6.0, 1e20, "4", True]),
             "Score": pick([None, [1, None], {}]),
         }

@@ -124,9 +124,11 @@ def test_delivered_files_become_tables(spark, tmp_path, out_dir):
         "sigleUniteLegale": ["not", "wanted"],
     }
     pq.write_table(pa.table(stock), tmp_path / "stock.PARQUET")
-    (tmp_path / "filings.csv").write_text(";".join(FILING_HEADERS.values()) + '\n"Two\nlines";007;1\n', encoding="utf-8")
+    header = ";".join(FILING_HEADERS.values())
+    (tmp_path / "filings.csv").write_text(f'{header}\n"Two\nlines";007;1\n', encoding="utf-8")
     files = {"legal_units": "stock.PARQUET", "registrations": "filings.csv", "csv_lines": "filings.csv"}
-    counts = ingestion.ingest(spark, out_dir, {table: str(tmp_path / name) for table, name in files.items()}, True)
+    paths = {table: str(tmp_path / name) for table, name in files.items()}
+    counts = ingestion.ingest(spark, out_dir, paths, multi_line=True)
 
     assert_same_rows(counts, [("legal_units", 2), ("registrations", 1), ("csv_lines", 3)])
     units = read_table(spark, out_dir, "legal_units").selectExpr("row_no", "siren", f"year({Unit.CREATED})")

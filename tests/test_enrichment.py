@@ -9,7 +9,14 @@ from firmatlas.operators.lookups import function_lookup, logged_lookup
 from firmatlas.plans import enrichment
 from firmatlas.plans.enrichment_sql import ANSWERS_SQL, EXPORTED_KEY_RESULTS_SQL, LINE_RESULTS_SQL
 from firmatlas.sources.tables import read_table
-from tests.helpers import assert_matches_sql, assert_same_rows, modification_times, sample_tables, sql_rows, write_tables
+from tests.helpers import (
+    assert_matches_sql,
+    assert_same_rows,
+    modification_times,
+    sample_tables,
+    sql_rows,
+    write_tables,
+)
 
 
 class Recording:
@@ -23,7 +30,9 @@ class Recording:
         if len(self.steps) + 1 == self.stop_at_step:
             raise InterruptedError
         self.steps.append("".join(sorted(row.queried_siret for row in keys.collect())))
-        return keys.selectExpr("*", "200 AS status_code", """'{"results": [{}]}' AS body""", "string(NULL) AS error_text")
+        return keys.selectExpr(
+            "*", "200 AS status_code", """'{"results": [{}]}' AS body""", "string(NULL) AS error_text"
+        )
 
 
 @pytest.fixture
@@ -43,7 +52,8 @@ def test_a_failed_lookup_becomes_a_row_and_a_throttled_one_waits(spark, three_fi
         return {"b": 404, "c": 429, "d": 500}.get(key, 200), json.dumps({"results": [{"nom_complet": key.upper()}]})
 
     results = enrichment.enrich_keys(spark, three_files, lookup=function_lookup(fetch, partitions=2))
-    failures = [("a", "network_error", None), ("b", "not_found", None), ("c", "pending", None), ("d", "api_error", None)]
+    statuses = {"a": "network_error", "b": "not_found", "c": "pending", "d": "api_error"}
+    failures = [(key, status, None) for key, status in statuses.items()]
     assert_same_rows(results, failures + [(key, "success", key.upper()) for key in "efg"])
 
 
@@ -99,7 +109,9 @@ def test_the_chain_skips_its_finished_stages(spark, tmp_path, odd_tables, out_di
         enrichment.run_leads_export_enrich(spark, odd_tables, out_dir, Recording(stop_at_step=1))
     finished = modification_times(out_dir)
 
-    assert_matches_sql(enrichment.run_leads_export_enrich(spark, odd_tables, out_dir), odd_tables, EXPORTED_KEY_RESULTS_SQL)
+    assert_matches_sql(
+        enrichment.run_leads_export_enrich(spark, odd_tables, out_dir), odd_tables, EXPORTED_KEY_RESULTS_SQL
+    )
     assert finished.items() < modification_times(out_dir).items()
     without_inputs = enrichment.run_leads_export_enrich(spark, str(tmp_path / "no tables"), out_dir)
     assert_matches_sql(without_inputs, odd_tables, EXPORTED_KEY_RESULTS_SQL)

@@ -23,7 +23,9 @@ def parse_files(tables_dir):
         short = [row_no for row_no, fields in data.items() if len(fields) < len(names)]
         long = [row_no for row_no, fields in data.items() if len(fields) > len(names)]
         first_bad = min(short + long, default=None)
-        verdicts.append((file_name, separator, len(names), len(data), len(short), len(long), first_bad, first_bad is None))
+        verdicts.append(
+            (file_name, separator, len(names), len(data), len(short), len(long), first_bad, first_bad is None)
+        )
     return records, verdicts
 
 

@@ -23,7 +23,12 @@ EXAMPLES = {
     codes.normalize_industry_code: {"62.01z": "6201Z", "..": "", "ß_1": "1", None: None},
     codes.pad_siren: {"7": "000000007", "": "000000000", "1234567890": "1234567890", "😀": "00000000😀", None: None},
     codes.compose_siret: {("1", "1"): "00000000100001", ("1", None): None, (None, "1"): None},
-    codes.clean_siret: {"123 456 789 00012": "12345678900012", "42": "00000000000042", "abc": "0" * 14, "1" * 15: "1" * 15},
+    codes.clean_siret: {
+        "123 456 789 00012": "12345678900012",
+        "42": "00000000000042",
+        "abc": "0" * 14,
+        "1" * 15: "1" * 15,
+    },
     codes.is_siret: {"1" * 14: True, "1" * 14 + "\n": False, "1" * 13: False, "٣" * 14: False},
     codes.strip_first_dot: {"62.01z": "6201z", "6.2.0": "62.0", "a\n.b": "a\nb", "62": "62"},
     text.strip: {" \t a b \x85": "a b", "\x1fa": "\x1fa", " ": ""},

@@ -53,7 +53,9 @@ def test_company_groups(spark, any_tables):
 
 def test_contact_clusters(spark, any_tables):
     contacts = []
-    for siret, phone, email in sql_rows(any_tables, "SELECT siret, telephone, email FROM certifications WHERE siret <> ''"):
+    for siret, phone, email in sql_rows(
+        any_tables, "SELECT siret, telephone, email FROM certifications WHERE siret <> ''"
+    ):
         phone, email = re.sub("[^0-9]", "", phone or ""), brute_force.strip(email).lower()
         contacts.append((siret.rjust(14, "0"), phone if len(phone) == 10 and int(phone) else None))
         contacts.append((siret.rjust(14, "0"), email if "@" in email else None))

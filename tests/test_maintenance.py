@@ -40,7 +40,8 @@ def test_order_repeats_and_failures_of_deliveries_do_not_matter(spark, odd_table
 def test_a_small_delivery_to_a_large_table(spark, out_dir):
     table = VersionedTable(spark, out_dir)
     table.commit(spark.range(50_000).selectExpr("5 AS version", "id"))
-    delivery = materialize(spark.createDataFrame([(6, 1), (4, 2), (1, -1), (2, -1)], "version int, id bigint").coalesce(1))
+    rows = [(6, 1), (4, 2), (1, -1), (2, -1)]
+    delivery = materialize(spark.createDataFrame(rows, "version int, id bigint").coalesce(1))
     with temporary_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "20000"}):
         assert is_small(delivery) and not is_small(table.read())
         merged = upsert(table, delivery, "id", ["version"])

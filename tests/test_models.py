@@ -8,11 +8,11 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.ml import PipelineModel
 
+from firmatlas.functions.sql_text import pad
 from firmatlas.models import industry, site_matching, site_scores, territories
 from firmatlas.models.scoring import with_score
 from firmatlas.plans.conforming_sql import REGISTRATION_RECORDS_SQL
 from firmatlas.plans.sites_sql import ACTIVE_SITES_SQL, LOCATED_SITES_SQL
-from firmatlas.functions.sql_text import pad
 from firmatlas.sources.tables import Site, table_path
 from tests.helpers import assert_same_rows, report, sample_tables, sql_rows, write_tables
 
@@ -35,8 +35,9 @@ def area_under_curve(labels: pd.Series, scores: pd.Series) -> float:
 def test_closure_scores(spark, tmp_path, out_dir):
     scored = site_scores.predict_site_closure(spark, sample_tables("sf0.01"), out_dir).toPandas()
     test = scored[scored.split == "test"]
-    assert area_under_curve(test.closed, test.score) >= 0.62
-    assert report(out_dir, "closure")["test_area_under_curve"] == pytest.approx(area_under_curve(test.closed, test.score))
+    quality = area_under_curve(test.closed, test.score)
+    assert quality >= 0.62
+    assert report(out_dir, "closure")["test_area_under_curve"] == pytest.approx(quality)
     assert test.score.mean() == pytest.approx(test.closed.mean(), abs=0.05)
 
     unseen = spark.createDataFrame([("new", "new", "new")], "division string, staff string, network string")
@@ -49,7 +50,8 @@ def test_closure_scores(spark, tmp_path, out_dir):
 
 
 def test_certification_scores(spark, out_dir):
-    test = site_scores.certification_propensity(spark, sample_tables("sf0.01"), out_dir).where("split = 'test'").toPandas()
+    scored = site_scores.certification_propensity(spark, sample_tables("sf0.01"), out_dir)
+    test = scored.where("split = 'test'").toPandas()
     quality = area_under_curve(test.certified, test.score)
     assert quality >= 0.8
     assert report(out_dir, "propensity")["test_area_under_curve"] == pytest.approx(quality)
@@ -73,7 +75,9 @@ def test_industry_predictions(spark, out_dir):
 
 def test_territories(spark, any_tables):
     result = territories.sales_territories(spark, any_tables)
-    assert_same_rows(result.select("siret", "x", "y"), sql_rows(any_tables, f"SELECT siret, x, y FROM ({LOCATED_SITES_SQL})"))
+    assert_same_rows(
+        result.select("siret", "x", "y"), sql_rows(any_tables, f"SELECT siret, x, y FROM ({LOCATED_SITES_SQL})")
+    )
     sites = result.toPandas()
     centres = sites[["territory", "centre_x", "centre_y"]].drop_duplicates()
     assert centres.territory.is_unique and centres.territory.between(1, 20).all()
@@ -98,7 +102,9 @@ def test_matching_recovers_identifiers_that_were_taken_away(spark, tmp_path, out
     found = {(row.source, row.row_no): row.matched_siret for row in matches}
     assert len(found) == len(matches) and hidden.keys() <= found.keys()
 
-    publishable = {row["siret"].zfill(14) for row in tables["establishments"] if row["siret"] and row[Site.DIFFUSION] == "O"}
+    publishable = {
+        row["siret"].zfill(14) for row in tables["establishments"] if row["siret"] and row[Site.DIFFUSION] == "O"
+    }
     right = sum(found[row] == siret for row, siret in hidden.items())
     assert right >= 0.95 * sum(found[row] is not None for row in hidden)
     assert right >= 0.9 * sum(siret in publishable for siret in hidden.values())
@@ -136,6 +142,9 @@ def test_every_odd_unkeyed_certificate_is_listed_once(spark, any_tables):
 
 
 def test_one_nameless_training_row_is_enough(spark, tmp_path):
-    filings = [{"siren": "2", "nic": "1", "denomination": "", "code_ape": "43.22A"}, {"siren": "3", "nic": "1", "denomination": "X"}]
+    filings = [
+        {"siren": "2", "nic": "1", "denomination": "", "code_ape": "43.22A"},
+        {"siren": "3", "nic": "1", "denomination": "X"},
+    ]
     predicted = industry.predict_industry(spark, write_tables(tmp_path, registrations=filings))
     assert_same_rows(predicted.drop("siret"), [("train", "43", "43"), ("unlabelled", None, "43")])

@@ -70,7 +70,9 @@ def test_sliced_groups_equal_a_plain_window(skewed, as_if_large):
         F.last("rare", True).over(earlier),
         F.first("value", True).over(later),
     )
-    sliced = along_groups(rows, ["key"], ["row_no"], "place", {"before": "value", "long_ago": "rare"}, {"after": "value"})
+    sliced = along_groups(
+        rows, ["key"], ["row_no"], "place", {"before": "value", "long_ago": "rare"}, {"after": "value"}
+    )
     assert_same_rows(sliced, expected)
 
 
@@ -81,7 +83,9 @@ def test_rows_are_numbered_across_slices(skewed, as_if_large):
 
 def test_only_the_last_batch_is_short(spark, as_if_large):
     keys = spark.createDataFrame([(key,) for key in "ecadb"], "key string")
-    assert_same_rows(assign_batches(keys, ["key"], 2), [("a", 1, 1), ("b", 1, 2), ("c", 2, 1), ("d", 2, 2), ("e", 3, 1)])
+    assert_same_rows(
+        assign_batches(keys, ["key"], 2), [("a", 1, 1), ("b", 1, 2), ("c", 2, 1), ("d", 2, 2), ("e", 3, 1)]
+    )
     with pytest.raises(ValueError, match="at least one"):
         assign_batches(keys, ["key"], 0)
 
@@ -107,7 +111,9 @@ def test_conforming_casts_normalises_and_fills_absent_columns(spark):
 
 
 def test_nested_columns_become_json(spark):
-    df = spark.sql("SELECT 1 AS n, struct(int(NULL) AS a) AS s, array(1) AS l, map('k', 2) AS m, parse_json('[true]') AS v")
+    df = spark.sql(
+        "SELECT 1 AS n, struct(int(NULL) AS a) AS s, array(1) AS l, map('k', 2) AS m, parse_json('[true]') AS v"
+    )
     assert_same_rows(conform.nested_to_json(df), [(1, '{"a":null}', "[1]", '{"k":2}', "[true]")])
 
 

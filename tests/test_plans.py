@@ -30,7 +30,8 @@ def consolidated(spark, tables_dir):
 def test_a_report_reads_only_its_columns_and_filters_in_the_scan(plan_of):
     [scan] = [line for line in plan_of(leads.top_industries).splitlines() if "establishments.parquet" in line]
     assert f"EqualTo({Site.DIFFUSION},O)" in scan and f"EqualTo({Site.STATE},A)" in scan
-    assert re.findall(r"(\w+):", scan.partition("ReadSchema:")[2]) == ["siren", Site.DIFFUSION, Site.STATE, Site.INDUSTRY]
+    columns = re.findall(r"(\w+):", scan.partition("ReadSchema:")[2])
+    assert columns == ["siren", Site.DIFFUSION, Site.STATE, Site.INDUSTRY]
 
 
 def test_the_merge_reads_each_source_once(plan_of):
@@ -53,6 +54,8 @@ def test_limits_apply_before_the_shuffle(plan_of):
     assert re.search("WindowGroupLimit.*Partial", plan_of(market.stratified_lead_sample))
 
 
-@pytest.mark.parametrize("job", [consolidated, leads.read_leads, endpoints.render_request_urls, market.lead_market_cube])
+@pytest.mark.parametrize(
+    "job", [consolidated, leads.read_leads, endpoints.render_request_urls, market.lead_market_cube]
+)
 def test_no_python_no_cross_join_and_no_single_task(plan_of, job):
     assert not re.search("Python|Pandas|Cartesian|NestedLoop|SinglePartition", plan_of(job))

@@ -54,7 +54,14 @@ def test_one_throttled_worker_pauses_all(look_up):
 
 
 def test_transient_failures_are_retried_until_the_tries_run_out(look_up):
-    scripts = {"flaky": [503, None], "down": [500] * 9, "cut": [None] * 9, "gone": [404], "busy": [502, 502, 429], "a b": []}
+    scripts = {
+        "flaky": [503, None],
+        "down": [500] * 9,
+        "cut": [None] * 9,
+        "gone": [404],
+        "busy": [502, 502, 429],
+        "a b": [],
+    }
     statuses, requests = look_up(scripts, requests_per_second=200, max_tries=3, first_backoff_seconds=0.01)
     assert statuses == {
         "flaky": "success",
@@ -69,7 +76,9 @@ def test_transient_failures_are_retried_until_the_tries_run_out(look_up):
 
 def test_a_refusal_is_a_reply_and_not_an_error(monkeypatch):
     def refuse(request, timeout):
-        raise urllib.error.HTTPError(request.full_url, 429, "Too Many Requests", {"Retry-After": "5"}, io.BytesIO(b"wait"))
+        raise urllib.error.HTTPError(
+            request.full_url, 429, "Too Many Requests", {"Retry-After": "5"}, io.BytesIO(b"wait")
+        )
 
     monkeypatch.setattr(urllib.request, "urlopen", refuse)
     assert http_get("https://a.example/") == Reply(429, "wait", "5")

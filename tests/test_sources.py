@@ -6,11 +6,11 @@ from types import SimpleNamespace
 import pytest
 from pyspark.sql import functions as F
 
+from firmatlas.session import temporary_settings
 from firmatlas.sources import readers, sinks
 from firmatlas.sources.commits import StepLog, VersionedTable
 from firmatlas.sources.key_files import scan_key_batches, sink_key_batches
 from firmatlas.sources.storage import OwnFolder, materialize, shared_root
-from firmatlas.session import temporary_settings
 from tests.helpers import assert_same_rows, failing, text_of
 
 
@@ -34,7 +34,9 @@ def test_a_tie_between_separators_goes_to_the_semicolon(spark, tmp_path):
 
 def test_null_tokens_and_strict_reading(spark, tmp_path):
     clean = write(tmp_path / "clean.csv", 'code;town\n2A001;[ND]\nNA;""\nna;01\n')
-    assert_same_rows(readers.scan_csv_null_tokens(spark, clean, strict=True), [(None, None), (None, None), ("na", "01")])
+    assert_same_rows(
+        readers.scan_csv_null_tokens(spark, clean, strict=True), [(None, None), (None, None), ("na", "01")]
+    )
     with pytest.raises(Exception, match="MALFORMED|FAILED_READ_FILE"):
         readers.scan_csv(spark, write(tmp_path / "ragged.csv", "code;town\n1;a;b\n"), strict=True)
 
@@ -61,7 +63,8 @@ def test_key_batches_read_back_in_both_layouts(spark, tmp_path):
 
 
 def test_any_text_survives_csv(spark, out_dir):
-    texts = [None, "", " a ", "007", "a,b", '"', '""', 'a"b', "\\", '\\"', "a\nb", "a\r\nb", "\r", "\t", "#", "😀", "x" * 9_000]
+    texts = [None, "", " a ", "007", "a,b", '"', '""', 'a"b', "\\", '\\"', "#", "😀", "x" * 9_000]
+    texts += ["a\nb", "a\r\nb", "\r", "\t"]
     df = spark.createDataFrame([(a, b) for a in texts for b in texts], "a string, b string")
     assert_same_rows(sinks.sink_csv(df, out_dir), df)
     assert '"a""b"' in text_of(out_dir)

@@ -15,7 +15,7 @@ from firmatlas.plans.enrichment_sql import LINE_STATUSES_SQL
 from firmatlas.sources.tables import SCHEMAS, read_table, read_tables, table_path
 from firmatlas.streaming import key_files, registrations, registrations_sql, request_log, request_log_sql
 from firmatlas.streaming.feeds import Feed
-from tests.helpers import assert_matches_sql, assert_same_rows, modification_times
+from tests.helpers import assert_matches_sql, assert_same_rows, modification_times, write_tables
 
 NOON = datetime(2026, 1, 10, 12)
 
@@ -23,7 +23,9 @@ NOON = datetime(2026, 1, 10, 12)
 def land(feed, rows):
     inbox = Path(feed.inbox)
     inbox.mkdir(parents=True, exist_ok=True)
-    pq.write_table(pa.Table.from_pylist(rows, to_arrow_schema(feed.schema)), inbox / f"{len(list(inbox.iterdir()))}.parquet")
+    pq.write_table(
+        pa.Table.from_pylist(rows, to_arrow_schema(feed.schema)), inbox / f"{len(list(inbox.iterdir()))}.parquet"
+    )
 
 
 def run_with_a_stop(spark, tables_dir, table, job, folder):
@@ -76,11 +78,25 @@ def test_a_replayed_step_spends_no_lookups(spark, odd_tables, out_dir):
         calls.append(keys)
         return logged_lookup(read_table(spark, odd_tables, "responses"))(keys)
 
-    results = run_with_a_stop(spark, odd_tables, "key_lines", partial(key_files.enrich_incremental, lookup=lookup), out_dir)
+    def job(feed, folder):
+        return key_files.enrich_incremental(feed.stream(), folder, lookup)
+
+    results = run_with_a_stop(spark, odd_tables, "key_lines", job, out_dir)
     assert_matches_sql(results, odd_tables, LINE_STATUSES_SQL)
     assert len(calls) == 3
 
 
+def test_text_files_are_enriched_as_they_arrive(spark, tmp_path, out_dir):
+    tables_dir = write_tables(tmp_path, responses=[{**attempt(1, 0), "queried_siret": "a", "status_code": 404}])
+    key_dir = tmp_path / "keys"
+    key_dir.mkdir()
+    for name, text in (("1.txt", " a\n\n"), ("2.txt", "a\n")):
+        (key_dir / name).write_text(text)
+        results = key_files.stream_enrich_key_files(spark, tables_dir, out_dir, key_dir=str(key_dir))
+    expected = [("1.txt", "a", "not_found"), ("1.txt", "", "pending"), ("2.txt", "a", "not_found")]
+    assert_same_rows(results.drop("nom_complet"), expected)
+
+
 def test_a_late_row_unites_two_runs(spark, out_dir):
     feed = Feed(spark, f"{out_dir}/inbox", SCHEMAS["responses"])
     land(feed, [attempt(1, 0), attempt(3, 60)])
@@ -91,17 +107,20 @@ def test_a_late_row_unites_two_runs(spark, out_dir):
 
 def test_a_maximum_delay_ignores_only_rows_later_than_it(spark, out_dir):
     feed = Feed(spark, f"{out_dir}/inbox", SCHEMAS["responses"])
-    for rows in ([attempt(1, 0), attempt(2, 600)], [attempt(3, 601)], [attempt(4, 1), attempt(5, 550), attempt(2, 600)]):
+    late = [attempt(4, 1), attempt(5, 550), attempt(2, 600)]
+    for rows in ([attempt(1, 0), attempt(2, 600)], [attempt(3, 601)], late):
         land(feed, rows)
         windows = request_log.monitor_health(feed, out_dir, max_delay="1 hour")
     expected = [(NOON + timedelta(minutes=start), attempts) for start, attempts in [(0, 1), (550, 1), (600, 2)]]
     assert_same_rows(windows.select("window_start", "attempts"), expected)
 
 
-def test_a_second_backfill_lands_and_counts_nothing(spark, odd_tables, out_dir):
+def test_a_backfill_lands_only_the_rows_that_are_new(spark, tmp_path, odd_tables, out_dir):
+    filings = pq.read_table(table_path(odd_tables, "registrations")).to_pylist()
+    registrations.stream_merge_registrations(spark, write_tables(tmp_path, registrations=filings[:50]), out_dir)
     registrations.stream_merge_registrations(spark, odd_tables, out_dir)
     steps = modification_times(f"{out_dir}/merged_registrations/updates")
-    assert len({path.parent for path in steps}) >= 2
+    assert len({path.parent for path in steps}) == 4
 
     again = registrations.stream_merge_registrations(spark, odd_tables, out_dir)
     assert modification_times(f"{out_dir}/merged_registrations/updates") == steps
