@@ -12,24 +12,23 @@ from firmatlas.models.scoring import TEST, TRAIN, split_of
 from firmatlas.plans.conforming import build_registrations
 from firmatlas.sources.storage import materialize, workspace, write_report
 
-VOCABULARY_SIZE = 2**16
-SMOOTHING = 0.1
+VOCABULARY_SIZE = 2**15
 
 
 def train_division_model(companies: DataFrame) -> PipelineModel | None:
-    """Fit naive Bayes from ``company_name`` to ``division``; None if there are no rows."""
-    count = companies.count()
-    if not count:
+    """Fit naive Bayes from ``company_name`` to ``division``; None if there are no rows.
+
+    The complement form copes far better with divisions that have only a few examples.
+    """
+    if companies.isEmpty():
         return None
     indexer = StringIndexer(inputCol="division", outputCol="label").fit(companies)
-    # A word that only one company uses is that company's own name and says nothing about others.
-    vocabulary = CountVectorizer(
-        inputCol="words", outputCol="features", vocabSize=VOCABULARY_SIZE, minDF=min(count, 2), binary=True
-    )
-    decoder = IndexToString(inputCol="prediction", outputCol="predicted_division", labels=indexer.labels)
-    return Pipeline(stages=[vocabulary, NaiveBayes(smoothing=SMOOTHING), decoder]).fit(
-        indexer.transform(_with_words(companies))
-    )
+    stages = [
+        CountVectorizer(inputCol="words", outputCol="features", vocabSize=VOCABULARY_SIZE, binary=True),
+        NaiveBayes(modelType="complement"),
+        IndexToString(inputCol="prediction", outputCol="predicted_division", labels=indexer.labels),
+    ]
+    return Pipeline(stages=stages).fit(indexer.transform(_with_words(companies)))
 
 
 def with_predicted_division(companies: DataFrame, model: PipelineModel) -> DataFrame:
@@ -55,6 +54,7 @@ def predict_industry(spark: SparkSession, tables_dir: str, out_dir: str | None =
     model.write().overwrite().save(f"{out_dir}/industry_model")
 
     predicted = with_predicted_division(companies, model).drop("company_name")
+    # The labels are in descending order of frequency.
     commonest = model.stages[-1].getLabels()[0]
     accuracy = predicted.where(F.col("split") == TEST).agg(
         F.avg((F.col("division") == F.col("predicted_division")).cast("int")).alias("test_accuracy"),

@@ -7,32 +7,26 @@ from pyspark.sql import functions as F
 
 from firmatlas.functions.text import quoted
 from firmatlas.operators.collapse import last_row_by_key
-from firmatlas.operators.skew import is_small, join_lookup
-from firmatlas.sources.commits import VersionedTable
+from firmatlas.sources.commits import KeyedTable
+from firmatlas.sources.storage import materialize
 
 
-def upsert(table: VersionedTable, delivery: DataFrame, key: str, order: Sequence[str]) -> DataFrame:
-    """Commit a version in which each non-null key has its row with the highest ``order`` values.
+def upsert(table: KeyedTable, delivery: DataFrame, order: Sequence[str]) -> None:
+    """Leave each key with the row that has the highest ``order`` values, stored or delivered.
 
     The winner does not depend on which delivery brought it. So deliveries may come in any order,
     and one that comes twice changes nothing.
     """
+    key = table.key
     if not table.exists():
-        return table.commit(last_row_by_key(delivery, [key], order))
-    stored = table.read()
-    keys = delivery.select(key).distinct()
-    if is_small(stored) or not is_small(keys):
-        return table.commit(last_row_by_key(stored.unionByName(delivery), [key], order))
-
-    # A small delivery to a large table: only the stored rows that it touches are shuffled.
-    touched = join_lookup(stored, keys, key, "left_semi")
-    return table.commit(replace_keys(stored, keys, last_row_by_key(touched.unionByName(delivery), [key], order)))
-
-
-def replace_keys(stored: DataFrame, keys: DataFrame, rows: DataFrame) -> DataFrame:
-    """The stored rows without those of the given distinct keys, and with the new rows."""
-    kept = join_lookup(stored, keys, keys.columns, "left_anti").select(*map(quoted, stored.columns))
-    return kept.unionByName(rows)
+        table.commit(last_row_by_key(delivery, [key], order))
+    elif table.can_patch(delivery.count()):
+        # Only the stored rows that a small delivery touches are shuffled and written.
+        keys = materialize(delivery.select(key).distinct())
+        touched = table.read().join(keys, key, "left_semi")
+        table.replace(keys, last_row_by_key(touched.unionByName(delivery), [key], order))
+    else:
+        table.commit(last_row_by_key(table.read().unionByName(delivery), [key], order))
 
 
 def row_changes(old: DataFrame, new: DataFrame, key: str) -> DataFrame:

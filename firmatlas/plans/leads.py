@@ -6,7 +6,8 @@ from pyspark.sql import functions as F
 from firmatlas.functions.codes import department_of, normalize_postal_code, strip_first_dot
 from firmatlas.functions.contacts import format_address, lead_name
 from firmatlas.operators.conform import rename_columns
-from firmatlas.operators.profiling import commonest_values, filled_counts
+from firmatlas.operators.profiling import filled_counts
+from firmatlas.operators.ranking import largest_first, top_k
 from firmatlas.operators.skew import join_lookup
 from firmatlas.plans.sites import live_sites, live_units
 from firmatlas.sources.sinks import materialize_if_absent, sink_parquet, sink_partitioned
@@ -62,6 +63,19 @@ def with_industry_labels(leads: DataFrame, industries: DataFrame) -> DataFrame:
     return join_lookup(english, labels, "industry_code").select(*english.columns, *labels.columns[1:])
 
 
+def leads_per_label(establishments: DataFrame, legal_units: DataFrame, industries: DataFrame) -> DataFrame:
+    """The number of labelled ``leads`` per ``industry_description``, without building the leads.
+
+    A site row makes as many leads as its company has live rows, so counts are joined, not rows.
+    """
+    companies = live_units(legal_units).groupBy("siren").agg(F.count("*").alias("leads"))
+    sites = join_lookup(live_sites(establishments), companies, "siren", "inner")
+    total = F.sum("leads").alias("leads")
+    codes = sites.groupBy(Site.INDUSTRY).agg(total).withColumn("industry_code", strip_first_dot(Site.INDUSTRY))
+    labelled = codes.join(rename_columns(industries, INDUSTRY_COLUMNS), "industry_code", "left")
+    return labelled.groupBy("industry_description").agg(total)
+
+
 def read_leads(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The leads as a plan over the stock, so that a job reads only the columns it uses."""
     return lead_table(*read_tables(spark, tables_dir, "establishments", "legal_units"))
@@ -81,14 +95,14 @@ def label_leads(spark: SparkSession, tables_dir: str, out_dir: str | None = None
 
 def top_industries(spark: SparkSession, tables_dir: str, k: int = 20) -> DataFrame:
     """Rank the industries with the most leads; leads without a label are a group of their own."""
-    labelled = with_industry_labels(read_leads(spark, tables_dir), read_table(spark, tables_dir, "industries"))
-    return commonest_values(labelled, "industry_description", k, "leads")
+    counts = leads_per_label(*read_tables(spark, tables_dir, "establishments", "legal_units", "industries"))
+    return top_k(counts, k, largest_first("leads", "industry_description"))
 
 
 def distinct_industry_labels(spark: SparkSession, tables_dir: str) -> DataFrame:
     """List the industry labels that occur among the leads, with null if some lead has none."""
-    labelled = with_industry_labels(read_leads(spark, tables_dir), read_table(spark, tables_dir, "industries"))
-    return labelled.select("industry_description").distinct()
+    counts = leads_per_label(*read_tables(spark, tables_dir, "establishments", "legal_units", "industries"))
+    return counts.select("industry_description")
 
 
 def distinct_non_null_counts(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -1,6 +1,7 @@
 """Keep stored tables up to date as deliveries arrive, without building them again.
 
-Every change commits a new version of a `VersionedTable`, so a stop leaves the last one readable.
+Each table is a `KeyedTable`: a small change writes only its own rows, and a stop at any moment
+leaves the table as it was.
 """
 
 from dataclasses import replace
@@ -14,15 +15,15 @@ from firmatlas.operators.collapse import first_row_by_key, last_row_by_key
 from firmatlas.operators.conform import filter_nonempty_key, rename_columns
 from firmatlas.operators.deliveries import split_deliveries
 from firmatlas.operators.lookups import settled_searches
-from firmatlas.operators.merge import replace_keys, row_changes, upsert
+from firmatlas.operators.merge import row_changes, upsert
 from firmatlas.operators.ordering import along_groups
 from firmatlas.operators.skew import hot_key_hashes, join_lookup
 from firmatlas.plans import conforming
 from firmatlas.plans.consolidation import INDUSTRY_LABELS, Sources, consolidate, read_sources, resolve
 from firmatlas.plans.enrichment import SUCCESS, extract_first_result
 from firmatlas.plans.leads import lead_table
-from firmatlas.plans.sites import NOT_PUBLISHABLE, live_units
-from firmatlas.sources.commits import StepLog, VersionedTable
+from firmatlas.plans.sites import NOT_PUBLISHABLE, live_sites, live_units
+from firmatlas.sources.commits import KeyedTable, StepLog
 from firmatlas.sources.sinks import sink_parquet
 from firmatlas.sources.storage import materialize, materialize_counted, workspace
 from firmatlas.sources.tables import Site, Unit, read_table, read_tables
@@ -38,16 +39,16 @@ TRACKED = {
 _NEWEST_LAST = [Site.PROCESSED_AT, "row_no"]
 
 
-def merge_establishments(table: VersionedTable, delivery: DataFrame) -> DataFrame:
+def merge_establishments(table: KeyedTable, delivery: DataFrame) -> None:
     """Merge rows of the stock so that each site keeps its latest one; a late, older row changes nothing."""
-    return upsert(table, _keyed_sites(delivery), "siret", _NEWEST_LAST)
+    upsert(table, _keyed_sites(delivery), _NEWEST_LAST)
 
 
 def upsert_establishments(
     spark: SparkSession, tables_dir: str, out_dir: str | None = None, deliveries: int = 3
 ) -> DataFrame:
     """Merge the stock, one delivery after another, into a stored table of each site's latest version."""
-    table = VersionedTable(spark, f"{workspace(spark, out_dir)}/current_establishments")
+    table = KeyedTable(spark, f"{workspace(spark, out_dir)}/current_establishments", "siret")
     for delivery in split_deliveries(read_table(spark, tables_dir, "establishments"), "row_no", deliveries):
         merge_establishments(table, delivery)
     table.drop_superseded()
@@ -55,7 +56,7 @@ def upsert_establishments(
     return rename_columns(table.read(), summary)
 
 
-def merge_lookup_results(table: VersionedTable, responses: DataFrame) -> DataFrame:
+def merge_lookup_results(table: KeyedTable, responses: DataFrame) -> None:
     """Merge logged searches so that each key keeps its latest success, or else its latest failure."""
     searches = settled_searches(responses).select("queried_siret", "attempt_id", "requested_at", "status_code", "body")
     results = extract_first_result(searches, keep_errors=False).select(
@@ -66,14 +67,14 @@ def merge_lookup_results(table: VersionedTable, responses: DataFrame) -> DataFra
         "nom_complet",
         (F.col("api_status") == SUCCESS).alias("succeeded"),
     )
-    return upsert(table, results, "queried_siret", ["succeeded", "requested_at", "attempt_id"])
+    upsert(table, materialize(results), ["succeeded", "requested_at", "attempt_id"])
 
 
 def upsert_lookup_results(
     spark: SparkSession, tables_dir: str, out_dir: str | None = None, deliveries: int = 3
 ) -> DataFrame:
     """Merge the request log, one delivery after another, into a stored table of each key's best result."""
-    table = VersionedTable(spark, f"{workspace(spark, out_dir)}/best_lookup_results")
+    table = KeyedTable(spark, f"{workspace(spark, out_dir)}/best_lookup_results", "queried_siret")
     for delivery in split_deliveries(read_table(spark, tables_dir, "responses"), "attempt_id", deliveries):
         merge_lookup_results(table, delivery)
     table.drop_superseded()
@@ -106,14 +107,13 @@ def current_leads(establishments: DataFrame, legal_units: DataFrame) -> DataFram
     return lead_table(materialize(live_sites(latest)), first_row_by_key(live_units(legal_units), ["siren"]))
 
 
-def apply_amendments(table: VersionedTable, amendments: DataFrame, legal_units: DataFrame) -> DataFrame:
+def apply_amendments(table: KeyedTable, amendments: DataFrame, legal_units: DataFrame) -> DataFrame:
     """Apply site rows that are newer than all behind a stored lead table, and return its `row_changes`."""
-    amended = amendments.select("siret").distinct()
+    amended = materialize(amendments.select("siret").distinct())
     before = table.read().join(amended, "siret", "left_semi")
     changes, count = materialize_counted(row_changes(before, current_leads(amendments, legal_units), "siret"))
     if count:
-        new_leads = changes.where("new IS NOT NULL").select("new.*")
-        table.commit(replace_keys(table.read(), changes.select("siret"), new_leads))
+        table.replace(changes.select("siret"), changes.where("new IS NOT NULL").select("new.*"))
     return changes
 
 
@@ -126,7 +126,7 @@ def refresh_leads(
     """
     establishments, legal_units = read_tables(spark, tables_dir, "establishments", "legal_units")
     is_amendment = F.col(Site.PROCESSED_AT) >= F.lit(since).cast("timestamp_ntz")
-    table = VersionedTable(spark, f"{workspace(spark, out_dir)}/current_leads")
+    table = KeyedTable(spark, f"{workspace(spark, out_dir)}/current_leads", "siret")
     if not table.exists():
         table.commit(current_leads(establishments.where(~is_amendment | F.isnull(Site.PROCESSED_AT)), legal_units))
     changes = apply_amendments(table, establishments.where(is_amendment), legal_units)
@@ -135,7 +135,7 @@ def refresh_leads(
     )
 
 
-def apply_filings(table: VersionedTable, delivery: DataFrame, sources: Sources) -> DataFrame:
+def apply_filings(table: KeyedTable, delivery: DataFrame, sources: Sources) -> DataFrame:
     """Merge new filings into a stored consolidated table, and return its `row_changes`.
 
     Only the sites that the delivery names are worked out again. Their filings are read anew, from
@@ -154,7 +154,7 @@ def apply_filings(table: VersionedTable, delivery: DataFrame, sources: Sources)
     # A site's records differ only in their industry labels, and those follow from its code.
     changes, count = materialize_counted(row_changes(before, records.drop(*INDUSTRY_LABELS).distinct(), "siret"))
     if count:
-        table.commit(replace_keys(stored, named, records))
+        table.replace(named, records)
     return changes
 
 
@@ -168,7 +168,7 @@ def refresh_consolidated(
     sources = read_sources(spark, tables_dir)
     in_month = F.col("date_immatriculation").startswith(month)
     earlier = replace(sources, registrations=sources.registrations.where(~in_month | F.isnull("date_immatriculation")))
-    table = VersionedTable(spark, f"{workspace(spark, out_dir)}/current_consolidated")
+    table = KeyedTable(spark, f"{workspace(spark, out_dir)}/current_consolidated", "siret")
     if not table.exists():
         table.commit(consolidate(earlier))
     changes = apply_filings(table, sources.registrations.where(in_month), earlier)
@@ -176,7 +176,7 @@ def refresh_consolidated(
     return changes.select("siret", "change_type", *new_values)
 
 
-def erase_withheld(table: VersionedTable, log: StepLog, establishments: DataFrame, legal_units: DataFrame) -> DataFrame:
+def erase_withheld(table: KeyedTable, log: StepLog, establishments: DataFrame, legal_units: DataFrame) -> DataFrame:
     """Delete the records of sites and companies that may not be published, and return what went.
 
     The deletions are logged first, so none can go unrecorded. Versions of the table that this run
@@ -202,7 +202,7 @@ def erase_non_public(spark: SparkSession, tables_dir: str, out_dir: str | None =
     """Keep a consolidated table that holds only publishable records, and list the deleted sites."""
     out_dir = workspace(spark, out_dir)
     sources = read_sources(spark, tables_dir)
-    table = VersionedTable(spark, f"{out_dir}/public_consolidated")
+    table = KeyedTable(spark, f"{out_dir}/public_consolidated", "siret")
     if not table.exists():
         table.commit(consolidate(sources))
     return erase_withheld(table, StepLog(spark, f"{out_dir}/deletion_log"), sources.establishments, sources.legal_units)

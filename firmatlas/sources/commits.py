@@ -1,6 +1,6 @@
 """Tables that change over time, kept as numbered Parquet folders.
 
-A folder counts once Spark has marked it complete, and a complete folder is never written again.
+A folder counts once Spark has marked it complete, and its files are never written again.
 So a job that is stopped at any moment leaves the table as it was. Each table has one writer.
 """
 
@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from firmatlas.functions.text import quoted
 from firmatlas.sources.storage import OwnFolder, is_complete, list_names
 
 logger = logging.getLogger(__name__)
@@ -59,10 +60,7 @@ class VersionedTable(_NumberedFolders):
 
     def read(self) -> DataFrame:
         """The current version."""
-        versions = self.committed()
-        if not versions:
-            raise FileNotFoundError(f"No complete version under {self.path}")
-        return self.spark.read.parquet(self.folder(versions[-1]))
+        return self.spark.read.parquet(self._current_folder())
 
     def commit(self, df: DataFrame) -> DataFrame:
         """Store the rows as the next version, and return that version."""
@@ -86,6 +84,12 @@ class VersionedTable(_NumberedFolders):
             logger.warning("Superseded versions from earlier runs are still stored: %s", ", ".join(kept))
         return kept
 
+    def _current_folder(self) -> str:
+        versions = self.committed()
+        if not versions:
+            raise FileNotFoundError(f"No complete version under {self.path}")
+        return self.folder(versions[-1])
+
 
 class StepLog(_NumberedFolders):
     """An append-only table whose every folder holds the rows of one step, marked with ``step_no``."""
@@ -112,3 +116,50 @@ class StepLog(_NumberedFolders):
         folders = [self.folder(number) for number in (self.committed() if steps is None else steps)]
         reader = self.spark.read.option("recursiveFileLookup", True)
         return (reader if schema is None else reader.schema(schema)).parquet(*folders)
+
+
+class KeyedTable(VersionedTable):
+    """A versioned table in which the rows of some keys can be replaced without writing the others.
+
+    Such a change is stored as a patch inside the current version and applied on reading. Once the
+    patches have grown large or many, the next change writes a whole version instead. The key is
+    never null and has few rows.
+    """
+
+    MAX_PATCHED_SHARE = 0.2
+    MAX_PATCHES = 30
+
+    def __init__(self, spark: SparkSession, path: str, key: str):
+        super().__init__(spark, path)
+        self.key = key
+
+    def read(self) -> DataFrame:
+        """The current version with its patches applied."""
+        version, patches = super().read(), self._patches()
+        if not patches.committed():
+            return version
+        patched = patches.read()
+        newest = patched.groupBy(self.key).agg(F.max("step_no").alias("step_no"))
+        rows = patched.join(newest, [self.key, "step_no"], "left_semi").where("_present")
+        return self._replaced(version, newest, rows)
+
+    def can_patch(self, rows: int) -> bool:
+        """Whether a change of so many rows would be stored as a patch."""
+        patches = self._patches()
+        if len(patches.committed()) >= self.MAX_PATCHES:
+            return False
+        return rows + patches.read("step_no bigint").count() <= self.MAX_PATCHED_SHARE * super().read().count()
+
+    def replace(self, keys: DataFrame, rows: DataFrame) -> None:
+        """Make ``rows`` the only rows of the distinct ``keys``; a key without one is deleted."""
+        if self.can_patch(keys.count()):
+            self._patches().append(keys.join(rows.withColumn("_present", F.lit(True)), self.key, "left"))
+        else:
+            self.commit(self._replaced(self.read(), keys, rows))
+
+    def _patches(self) -> StepLog:
+        return StepLog(self.spark, f"{self._current_folder()}/_patches")
+
+    def _replaced(self, stored: DataFrame, keys: DataFrame, rows: DataFrame) -> DataFrame:
+        columns = list(map(quoted, stored.columns))
+        return stored.join(keys, self.key, "left_anti").selectExpr(*columns).union(rows.selectExpr(*columns))

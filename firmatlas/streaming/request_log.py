@@ -114,9 +114,9 @@ def monitor_retries(feed: Feed, folder: str) -> DataFrame:
     def pair(step: DataFrame, step_no: int) -> None:
         seen.append(step, step_no)
         new = seen.read(attempts.schema, [step_no])
-        earliest, latest = (new.select(extreme("requested_at")).scalar() for extreme in (F.min, F.max))
-        reach = _interval(RETRY_WITHIN)
-        close = seen.read(attempts.schema).where(F.col("requested_at").between(earliest - reach, latest + reach))
+        earliest = new.select(F.min("requested_at") - _interval(RETRY_WITHIN)).scalar()
+        latest = new.select(F.max("requested_at") + _interval(RETRY_WITHIN)).scalar()
+        close = seen.read(attempts.schema).where(F.col("requested_at").between(earliest, latest))
         related = join_lookup(close, new.select(*_REQUEST).distinct(), _REQUEST, "left_semi", spread_by=["attempt_id"])
         pairings.append(next_retries(materialize(related.distinct())), step_no)
 

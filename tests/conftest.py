@@ -2,9 +2,8 @@
 
 import pytest
 
-from firmatlas.operators.skew import HOT_KEY_ROWS_SETTING
 from firmatlas.session import build_session, temporary_settings
-from tests.helpers import sample_tables, write_tables
+from tests.helpers import AS_IF_LARGE, sample_tables, write_tables
 from tests.odd_rows import odd_registry
 
 
@@ -28,13 +27,7 @@ def spark():
 
 @pytest.fixture
 def as_if_large(spark):
-    """Take the paths for large data: nothing is broadcast, and a key with a few rows counts as hot."""
-    settings = {
-        "spark.sql.autoBroadcastJoinThreshold": "-1",
-        "spark.sql.adaptive.coalescePartitions.enabled": "false",
-        HOT_KEY_ROWS_SETTING: "5",
-    }
-    with temporary_settings(spark, settings):
+    with temporary_settings(spark, AS_IF_LARGE):
         yield
 
 

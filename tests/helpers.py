@@ -12,8 +12,16 @@ import pyarrow.parquet as pq
 from pyspark.sql import DataFrame
 from pyspark.sql.pandas.types import to_arrow_schema
 
+from firmatlas.operators.skew import HOT_KEY_ROWS_SETTING
 from firmatlas.sources.tables import SCHEMAS, table_path
 
+# These take the paths for large data: nothing is broadcast, and a key with a few rows counts as hot.
+AS_IF_LARGE = {
+    "spark.sql.autoBroadcastJoinThreshold": "-1",
+    "spark.sql.adaptive.coalescePartitions.enabled": "false",
+    HOT_KEY_ROWS_SETTING: "5",
+}
+
 SPARK_TYPES = {
     "VARCHAR": "string",
     "BIGINT": "bigint",

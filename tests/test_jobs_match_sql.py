@@ -1,5 +1,7 @@
 """Every job that SQL can state returns the columns, types and rows of that statement."""
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
 from firmatlas.plans import (
@@ -36,8 +38,9 @@ from firmatlas.plans import (
     reconciliation,
     reconciliation_sql,
 )
+from firmatlas.session import temporary_settings
 from firmatlas.streaming import key_files, registrations, registrations_sql, request_log, request_log_sql
-from tests.helpers import assert_matches_sql
+from tests.helpers import AS_IF_LARGE, assert_matches_sql, sample_tables
 
 STATEMENTS = {
     leads.build_leads: leads_sql.LEADS_SQL,
@@ -116,6 +119,23 @@ STATEMENTS = {
 }
 
 
+@pytest.fixture(scope="module")
+def comparisons(request, spark, odd_tables, empty_tables):
+    """The selected comparisons, running side by side, because each leaves most cores idle."""
+    folders = {"sample": sample_tables("sf0.01"), "odd": odd_tables, "empty": empty_tables}
+
+    def compare(job, tables):
+        session = spark.newSession()
+        with temporary_settings(session, AS_IF_LARGE if tables == "odd" else {}):
+            assert_matches_sql(job(session, folders[tables]), folders[tables], STATEMENTS[job])
+
+    selected = [item for item in request.session.items if item.module is request.module]
+    pool = ThreadPoolExecutor(max_workers=5)
+    yield {item.name: pool.submit(compare, **item.callspec.params) for item in selected}
+    pool.shutdown(cancel_futures=True)
+
+
+@pytest.mark.parametrize("tables", ["sample", "odd", "empty"])
 @pytest.mark.parametrize("job", STATEMENTS)
-def test_job_matches_its_statement(spark, any_tables, job):
-    assert_matches_sql(job(spark, any_tables), any_tables, STATEMENTS[job])
+def test_job_matches_its_statement(request, comparisons, job, tables):
+    comparisons[request.node.name].result()

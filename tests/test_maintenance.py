@@ -4,67 +4,85 @@ import pytest
 
 from firmatlas.operators.deliveries import split_deliveries
 from firmatlas.operators.merge import upsert
-from firmatlas.operators.skew import is_small
 from firmatlas.plans import maintenance
 from firmatlas.plans.consolidation_sql import CONSOLIDATED_SQL
 from firmatlas.plans.maintenance_sql import DELETIONS_SQL
-from firmatlas.session import temporary_settings
-from firmatlas.sources.commits import StepLog, VersionedTable
-from firmatlas.sources.storage import materialize
+from firmatlas.sources.commits import KeyedTable, StepLog
 from firmatlas.sources.tables import read_table, read_tables
 from tests.helpers import assert_matches_sql, assert_same_rows, failing, modification_times, sample_tables
 
 
 @pytest.mark.parametrize(
-    ("merge", "source", "arrival"),
+    ("merge", "source", "key"),
     [
-        (maintenance.merge_establishments, "establishments", "row_no"),
-        (maintenance.merge_lookup_results, "responses", "attempt_id"),
+        (maintenance.merge_establishments, "establishments", "siret"),
+        (maintenance.merge_lookup_results, "responses", "queried_siret"),
     ],
 )
-def test_order_repeats_and_failures_of_deliveries_do_not_matter(spark, odd_tables, out_dir, merge, source, arrival):
+def test_order_repeats_and_failures_of_deliveries_do_not_matter(spark, odd_tables, out_dir, merge, source, key):
     rows = read_table(spark, odd_tables, source)
-    at_once = merge(VersionedTable(spark, f"{out_dir}/at_once"), rows)
+    at_once, piecemeal = (KeyedTable(spark, f"{out_dir}/{name}", key) for name in ("at_once", "piecemeal"))
+    merge(at_once, rows)
 
-    table = VersionedTable(spark, f"{out_dir}/piecemeal")
-    first, second, third = split_deliveries(rows, arrival, 3)
-    before_the_stop = merge(table, third)
+    first, second, third = split_deliveries(rows, rows.columns[0], 3)
+    merge(piecemeal, third)
+    before_the_stop = piecemeal.read().collect()
     with pytest.raises(Exception, match="stopped"):
-        merge(table, failing(first))
-    assert_same_rows(table.read(), before_the_stop)
+        merge(piecemeal, failing(first))
+    assert_same_rows(piecemeal.read(), before_the_stop)
     for delivery in (first, second, first):
-        merge(table, delivery)
-    assert_same_rows(table.read(), at_once)
+        merge(piecemeal, delivery)
+    assert_same_rows(piecemeal.read(), at_once.read())
 
 
-def test_a_small_delivery_to_a_large_table(spark, out_dir):
-    table = VersionedTable(spark, out_dir)
-    table.commit(spark.range(50_000).selectExpr("5 AS version", "id"))
-    rows = [(6, 1), (4, 2), (1, -1), (2, -1)]
-    delivery = materialize(spark.createDataFrame(rows, "version int, id bigint").coalesce(1))
-    with temporary_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "20000"}):
-        assert is_small(delivery) and not is_small(table.read())
-        merged = upsert(table, delivery, "id", ["version"])
-    assert merged.count() == 50_001
-    assert_same_rows(merged.where("version <> 5"), [(6, 1), (2, -1)])
+def test_small_changes_are_patches_until_they_add_up(spark, out_dir):
+    table = KeyedTable(spark, out_dir, "id")
+    expected = dict.fromkeys(range(100), 5)
+
+    def deliver(*rows):
+        upsert(table, spark.createDataFrame(list(rows), "id bigint, version int"), ["version"])
+
+    def check(versions):
+        assert_same_rows(table.read(), expected.items())
+        assert table.committed() == versions
+
+    deliver(*expected.items())
+    deliver((1, 6), (2, 4), (-1, 1), (-1, 2))
+    deliver((1, 7), (-1, 1))
+    expected |= {1: 7, -1: 2}
+    check(versions=[1])
+
+    with pytest.raises(Exception, match="stopped"):
+        table.replace(spark.range(5), failing(table.read()))
+    table.replace(spark.range(2), table.read().limit(0))
+    deliver((0, 1))
+    expected[0] = 1
+    del expected[1]
+    check(versions=[1])
+
+    deliver(*[(key, 9) for key in range(50, 65)])
+    expected |= dict.fromkeys(range(50, 65), 9)
+    check(versions=[1, 2])
 
 
 def test_refreshed_leads_equal_leads_built_anew(spark, any_tables, out_dir):
     maintenance.refresh_leads(spark, any_tables, out_dir)
     rebuilt = maintenance.current_leads(*read_tables(spark, any_tables, "establishments", "legal_units"))
-    assert_same_rows(VersionedTable(spark, f"{out_dir}/current_leads").read(), rebuilt)
+    assert_same_rows(KeyedTable(spark, f"{out_dir}/current_leads", "siret").read(), rebuilt)
 
     written = modification_times(out_dir)
     assert maintenance.refresh_leads(spark, any_tables, out_dir).isEmpty()
     assert modification_times(out_dir) == written
 
 
-def test_refreshed_records_equal_records_built_anew(spark, odd_tables, out_dir):
-    assert not maintenance.refresh_consolidated(spark, odd_tables, out_dir).isEmpty()
-    assert_matches_sql(VersionedTable(spark, f"{out_dir}/current_consolidated").read(), odd_tables, CONSOLIDATED_SQL)
+@pytest.mark.parametrize("any_tables", ["sample", "odd"], indirect=True)
+def test_refreshed_records_equal_records_built_anew(spark, any_tables, out_dir):
+    assert not maintenance.refresh_consolidated(spark, any_tables, out_dir).isEmpty()
+    stored = KeyedTable(spark, f"{out_dir}/current_consolidated", "siret").read()
+    assert_matches_sql(stored, any_tables, CONSOLIDATED_SQL)
 
     written = modification_times(out_dir)
-    assert maintenance.refresh_consolidated(spark, odd_tables, out_dir).isEmpty()
+    assert maintenance.refresh_consolidated(spark, any_tables, out_dir).isEmpty()
     assert modification_times(out_dir) == written
 
 
