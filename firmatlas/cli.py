@@ -11,6 +11,7 @@ from firmatlas.plans.ingestion import ingest
 from firmatlas.session import build_session
 from firmatlas.sources.remote import Service, remote_lookup
 from firmatlas.sources.sinks import sink_csv, sink_parquet
+from firmatlas.sources.storage import exists
 
 
 def build_parser() -> argparse.ArgumentParser:
@@ -20,7 +21,6 @@ def build_parser() -> argparse.ArgumentParser:
 
     loader = _add_command(commands, ingest)
     loader.add_argument("files", nargs="+", type=_table_and_path, metavar="TABLE=PATH")
-    loader.add_argument("--multi-line", action="store_true", help="CSV values may hold line breaks")
     loader.add_argument("--strict", action="store_true", help="fail on a CSV line that does not fit its header")
     loader.add_argument("--separator", help="the CSV separator (default: detected from each header)")
 
@@ -40,7 +40,13 @@ def main(argv: Sequence[str] | None = None) -> None:
 
     logging.basicConfig(format="%(asctime)s %(name)s: %(message)s")
     logging.getLogger("firmatlas").setLevel(logging.INFO)
-    result = job(build_session(), **options)
+    spark = build_session()
+    if result_path and exists(spark, result_path):
+        raise SystemExit(f"firmatlas: {result_path} exists already")
+    try:
+        result = job(spark, **options)
+    except (FileNotFoundError, FileExistsError) as problem:
+        raise SystemExit(f"firmatlas: {problem}") from problem
     if result_path:
         result = (sink_csv if result_path.lower().endswith(".csv") else sink_parquet)(result, result_path)
     result.show(rows, truncate=40)
@@ -51,7 +57,7 @@ def _add_command(commands, job: Callable) -> argparse.ArgumentParser:
     command = commands.add_parser(job.__name__, help=description.splitlines()[0], description=description)
     command.set_defaults(job=job)
     command.add_argument("tables_dir", help="the folder of the input tables")
-    command.add_argument("--save", metavar="PATH", help="write the result: as CSV if PATH ends in .csv, else Parquet")
+    command.add_argument("--save", metavar="PATH", help="a new path for the result: CSV if *.csv, else Parquet")
     command.add_argument("--show", type=int, default=20, metavar="ROWS", help="rows to print (default: 20)")
     return command
 

@@ -4,6 +4,7 @@ Every job takes a ``lookup`` (see `firmatlas.operators.lookups`). Without one it
 log of earlier requests. A key is looked up once per step, however many lines hold it.
 """
 
+import logging
 import math
 import time
 from collections.abc import Iterator
@@ -27,6 +28,8 @@ from firmatlas.sources.sinks import sink_parquet_or_csv, sink_partitioned
 from firmatlas.sources.storage import is_complete, materialize, materialize_counted, workspace
 from firmatlas.sources.tables import read_table
 
+logger = logging.getLogger(__name__)
+
 # The fields of a search result that get a column of their own: plain text, and nested JSON.
 TEXT_FIELDS = ("siren", "nom_complet", "activite_principale")
 NESTED_FIELDS = ("siege", "dirigeants", "finances")
@@ -111,7 +114,7 @@ class ResultStore:
         The run covers the first ``max_batches`` unfinished files, by default all. It commits once,
         or after every ``lines_per_step`` lines, and starts no new step after ``max_seconds``.
         """
-        deadline = time.monotonic() + max_seconds
+        started = time.monotonic()
         run_no = 1
         if self._steps.committed():
             stored = self.read()
@@ -121,11 +124,13 @@ class ResultStore:
             first_files = head(lines.select("file_name").distinct(), max_batches, ["file_name"])
             lines = join_lookup(lines, first_files, "file_name", "left_semi")
 
-        for step in _steps_of(lines, lines_per_step):
+        for number, step in enumerate(_steps_of(lines, lines_per_step), start=1):
             results = line_results(step, lookup, unanswered, keep_errors=False)
             marked = results.withColumns({"run_no": F.lit(run_no), "batch": F.col("file_name")})
             self._steps.append(marked, partition_by=["batch"])
-            if time.monotonic() >= deadline:
+            elapsed = time.monotonic() - started
+            logger.info("Run %d has stored %d step(s) in %.0f s", run_no, number, elapsed)
+            if elapsed >= max_seconds:
                 break
 
 

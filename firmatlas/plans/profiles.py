@@ -1,10 +1,11 @@
 """Profiles of the raw sources and of the consolidated table."""
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from firmatlas.operators import profiling
 from firmatlas.operators.conform import union_all
+from firmatlas.operators.ordering import along_groups
 from firmatlas.operators.ranking import head, largest_first, top_k_per_group
 from firmatlas.plans.consolidation import build_consolidated, consolidate, read_sources
 from firmatlas.sources.readers import without_tokens
@@ -36,16 +37,16 @@ def consolidated_profile(consolidated: DataFrame, k: int = 20) -> DataFrame:
         counts_of("industry_code", "postal_code").selectExpr("'unique_' || column_name AS label", "1L AS n"),
     ]
     as_section = ["replace(column_name, 'siret', 'duplicate_siret') AS section", "value AS label", "row_count AS n"]
-    order = largest_first("n", "label")
     commonest = counts_of("siret", "city", "industry_description").selectExpr(*as_section)
     sections = [
         union_all(terms).groupBy(F.lit("summary").alias("section"), "label").agg(F.sum("n").alias("n")),
         nulls.selectExpr("'nulls' AS section", "column_name AS label", "null_count AS n"),
-        top_k_per_group(commonest, ["section"], k, order).drop("rank_no"),
+        top_k_per_group(commonest, ["section"], k, largest_first("n", "label")).drop("rank_no"),
         counts_of("status").selectExpr(*as_section),
     ]
-    rank_no = F.row_number().over(Window.partitionBy("section").orderBy(*order))
-    return union_all(sections).select("section", rank_no.alias("rank_no"), "label", "n")
+    entries = union_all(sections).selectExpr("*", "struct(-n, label IS NULL, label) AS standing")
+    ranked = along_groups(entries, ["section"], ["standing"], position="rank_no")
+    return ranked.selectExpr("section", "int(rank_no) AS rank_no", "label", "n")
 
 
 def profile_consolidated(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from firmatlas.functions.text import quoted
-from firmatlas.sources.storage import OwnFolder, is_complete, list_names
+from firmatlas.sources.storage import OwnFolder, is_complete, list_names, replacing
 
 logger = logging.getLogger(__name__)
 
@@ -108,7 +108,7 @@ class StepLog(_NumberedFolders):
         rows = df.withColumn("step_no", F.lit(step_no).cast("bigint"))
         if partition_by:
             rows = rows.hint("rebalance", *partition_by)
-        rows.write.mode("overwrite").partitionBy(*partition_by).parquet(self.folder(step_no))
+        replacing(rows, self.folder(step_no)).partitionBy(*partition_by).parquet(self.folder(step_no))
         return True
 
     def read(self, schema: StructType | str | None = None, steps: Sequence[int] | None = None) -> DataFrame:

@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from firmatlas.operators.ordering import number_by_slices
-from firmatlas.sources.storage import require_inputs
+from firmatlas.sources.storage import replacing, require_inputs
 
 # The name of a batch, by its number.
 BATCH_FILE_NAME = "siret_batch_%05d.txt"
@@ -13,7 +13,7 @@ BATCH_FILE_NAME = "siret_batch_%05d.txt"
 def sink_key_batches(batches: DataFrame, path: str) -> None:
     """Replace the folder's batches with one sorted text file each, under ``batch_id=<n>``."""
     in_order = batches.select("batch_id", "siret").repartition("batch_id").sortWithinPartitions("batch_id", "siret")
-    in_order.write.mode("overwrite").option("partitionOverwriteMode", "static").partitionBy("batch_id").text(path)
+    replacing(in_order, path).partitionBy("batch_id").text(path)
 
 
 def read_key_batches(spark: SparkSession, path: str) -> DataFrame:

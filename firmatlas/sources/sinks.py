@@ -11,14 +11,14 @@ from pyspark.sql import functions as F
 from firmatlas.functions.text import quoted
 from firmatlas.operators.conform import nested_to_json
 from firmatlas.sources.readers import CSV_DIALECT
-from firmatlas.sources.storage import is_complete
+from firmatlas.sources.storage import is_complete, replacing
 
 logger = logging.getLogger(__name__)
 
 
 def sink_parquet(df: DataFrame, path: str) -> DataFrame:
     """Write a Parquet table."""
-    df.write.mode("overwrite").parquet(path)
+    replacing(df, path).parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
@@ -27,8 +27,7 @@ def sink_partitioned(df: DataFrame, path: str, column: str) -> DataFrame:
 
     Rebalancing gathers a small folder's rows in one file and splits a hot folder over many tasks.
     """
-    writer = df.hint("rebalance", column).write.mode("overwrite").option("partitionOverwriteMode", "static")
-    writer.partitionBy(column).parquet(path)
+    replacing(df.hint("rebalance", column), path).partitionBy(column).parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
@@ -38,7 +37,7 @@ def sink_csv(df: DataFrame, path: str) -> DataFrame:
     Nested columns are written as JSON text.
     """
     flat = nested_to_json(df)
-    flat.write.mode("overwrite").csv(
+    replacing(flat, path).csv(
         path, header=True, escape='"', lineSep="\n", ignoreLeadingWhiteSpace=False, ignoreTrailingWhiteSpace=False
     )
     return df.sparkSession.read.schema(flat.schema).csv(path, multiLine=True, lineSep="\n", **CSV_DIALECT)
@@ -48,7 +47,7 @@ def sink_parquet_or_csv(df: DataFrame, stem: str) -> DataFrame:
     """Write ``<stem>.parquet``, or ``<stem>.csv`` if that fails, so that costly rows are not lost."""
     try:
         return sink_parquet(df, f"{stem}.parquet")
-    except (PySparkException, Py4JJavaError):
+    except (PySparkException, Py4JJavaError, FileExistsError):
         logger.exception("Could not write %s.parquet, writing CSV instead", stem)
         return sink_csv(df, f"{stem}.csv")
 
@@ -56,7 +55,7 @@ def sink_parquet_or_csv(df: DataFrame, stem: str) -> DataFrame:
 def sink_delimited_lines(df: DataFrame, columns: Sequence[str], separator: str, path: str) -> DataFrame:
     """Write the columns as plain lines, without header or quoting. No rows give an empty file."""
     fields = [F.coalesce(F.col(quoted(name)).cast("string"), F.lit("")) for name in columns]
-    df.select(F.concat_ws(separator, *fields)).write.mode("overwrite").text(path)
+    replacing(df.select(F.concat_ws(separator, *fields)), path).text(path)
     return df.sparkSession.read.text(path)
 
 

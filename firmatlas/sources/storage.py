@@ -2,16 +2,20 @@
 
 import json
 import logging
+import re
 import tempfile
 import uuid
 from collections.abc import Iterable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 
 logger = logging.getLogger(__name__)
 
 SUCCESS_MARKER = "_SUCCESS"
 
+# How the entries of a folder that Spark wrote begin: data files, their checksums, markers and partitions.
+_SPARK_OUTPUT = re.compile(r"\.?part-|\.?_SUCCESS|_temporary|\.spark-staging|\w+=")
+
 
 def _locate(spark: SparkSession, path: str):
     location = spark._jvm.org.apache.hadoop.fs.Path(path)
@@ -44,6 +48,17 @@ def require_inputs(spark: SparkSession, paths: Iterable[str]) -> None:
         raise FileNotFoundError(f"{len(missing)} input(s) not found: {', '.join(missing)}")
 
 
+def replacing(df: DataFrame, path: str) -> DataFrameWriter:
+    """A writer whose output takes the place of an earlier Spark output at the path.
+
+    A path that holds anything else is refused, so a mistyped one cannot cost anybody their files.
+    """
+    foreign = [name for name in list_names(df.sparkSession, path) if not _SPARK_OUTPUT.match(name)]
+    if foreign:
+        raise FileExistsError(f"{path} holds {foreign[0]}, which is not Spark output")
+    return df.write.mode("overwrite").option("partitionOverwriteMode", "static")
+
+
 def shared_root(spark: SparkSession) -> str:
     """The folder that every executor can reach and that outlives them: ``spark.checkpoint.dir``."""
     context = spark.sparkContext

@@ -87,7 +87,7 @@ def test_the_csv_export_replaces_the_last_and_reads_back_unchanged(spark, tmp_pa
     consolidation.export_consolidated_csv(spark, write_tables(tmp_path, **REGISTRY), out_dir)
     consolidation.export_consolidated_csv(spark, odd_tables, out_dir)
     expected = sql_rows(odd_tables, CONSOLIDATED_SQL)
-    assert_same_rows(scan_csv(spark, f"{out_dir}/consolidated.csv", multi_line=True), expected)
+    assert_same_rows(scan_csv(spark, f"{out_dir}/consolidated.csv"), expected)
 
     records = []
     for part in Path(out_dir, "consolidated.csv").glob("part-*"):
@@ -128,7 +128,7 @@ def test_delivered_files_become_tables(spark, tmp_path, out_dir):
     (tmp_path / "filings.csv").write_text(f'{header}\n"Two\nlines";007;1\n', encoding="utf-8")
     files = {"legal_units": "stock.PARQUET", "registrations": "filings.csv", "csv_lines": "filings.csv"}
     paths = {table: str(tmp_path / name) for table, name in files.items()}
-    counts = ingestion.ingest(spark, out_dir, paths, multi_line=True)
+    counts = ingestion.ingest(spark, out_dir, paths)
 
     assert_same_rows(counts, [("legal_units", 2), ("registrations", 1), ("csv_lines", 3)])
     units = read_table(spark, out_dir, "legal_units").selectExpr("row_no", "siren", f"year({Unit.CREATED})")
@@ -153,3 +153,7 @@ def test_the_command_line_ingests_a_file_and_runs_a_job(spark, tmp_path, capsys)
     cli.main(["top_postal_codes", tables_dir, "--k", "1", "--save", result])
     assert text_of(result) == "rank_no,code_postal,row_count\n1,01000,2\n"
     assert "01000" in capsys.readouterr().out
+    with pytest.raises(SystemExit, match="exists already"):
+        cli.main(["top_postal_codes", tables_dir, "--save", tables_dir])
+    with pytest.raises(SystemExit, match="not found.*establishments.*legal_units"):
+        cli.main(["build_leads", tables_dir])

@@ -85,6 +85,14 @@ def test_plain_lines_have_no_header_or_quotes(spark, out_dir):
     assert [part.stat().st_size for part in Path(out_dir).glob("part-*")] == [0]
 
 
+def test_a_writer_replaces_nothing_but_spark_output(spark, tmp_path):
+    notes = write(tmp_path / "work/notes.txt", "keep me")
+    for path in (notes, str(tmp_path / "work"), str(tmp_path)):
+        with pytest.raises(FileExistsError, match="not Spark output"):
+            sinks.sink_parquet(spark.range(1), path)
+    assert Path(notes).read_text() == "keep me"
+
+
 def test_only_a_complete_output_skips_the_build(spark, out_dir):
     spark.range(1).write.parquet(out_dir)
     assert sinks.materialize_if_absent(spark, out_dir, pytest.fail).count() == 1
