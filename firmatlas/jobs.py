@@ -39,6 +39,8 @@ JOBS = (
     consolidation.export_consolidated_csv,
     profiles.profile_consolidated,
     profiles.null_profile,
+    profiles.preview_consolidated,
+    profiles.value_frequencies,
     profiles.coverage_summary,
     profiles.duplicate_keys,
     profiles.profile_raw_sources,

@@ -37,14 +37,13 @@ def nearest_of_other_owner(points: DataFrame, radius: int) -> DataFrame:
     points = materialize(points.selectExpr("id", "kind", "owner", "bigint(x) AS x", "bigint(y) AS y"))
     spots = materialize(_spots(points))
     nearest = _search(_with_reach(spots, radius).where("second_id IS NULL"), spots, radius)
-    answers = spots.join(nearest, _SPOT, "left").selectExpr(
-        *_SPOT, "id AS first_id", "owner AS first_owner", "second_id", "best"
-    )
-    return join_lookup(points, answers, _SPOT, "inner", spread_by=["id"]).selectExpr(
+    shared = spots.where("second_id IS NOT NULL").select(*_SPOT, F.struct("id", "owner", "second_id").alias("here"))
+
+    answered = join_lookup(points, nearest.unionByName(shared, allowMissingColumns=True), _SPOT, spread_by=["id"])
+    return answered.selectExpr(
         "id",
-        "CASE WHEN second_id IS NULL THEN best.id WHEN owner = first_owner THEN second_id ELSE first_id END"
-        " AS nearest_id",
-        "IF(second_id IS NULL, sqrt(best.squared), 0D) AS distance",
+        "coalesce(best.id, IF(here.owner <> owner, here.id, here.second_id)) AS nearest_id",
+        "IF(here IS NULL, sqrt(best.squared), 0D) AS distance",
     )
 
 
@@ -86,23 +85,22 @@ def _search(seekers: DataFrame, spots: DataFrame, radius: int) -> DataFrame:
     found = []
     while True:
         spots = spots.withColumns({f"cell_{axis}": F.expr(f"floor({axis} / {side})") for axis in "xy"})
-        crowded, crowded_count = materialize_counted(_crowded_cells(spots).where(F.lit(side > FINEST_SIDE)))
-        roomy = join_lookup(spots, crowded.select(*_CELL), _CELL, "left_anti", spread_by=["id"])
-        cells = roomy.groupBy(*_CELL).agg(F.collect_list(_member()).alias("members"), F.lit(False).alias("crowded"))
-        visits = _visit(probes, cells.unionByName(crowded))
+        over_capacity = (F.col("count") > CELL_CAPACITY) & F.lit(side > FINEST_SIDE)
+        crowded, crowded_count = materialize_counted(spots.groupBy(*_CELL).count().where(over_capacity).drop("count"))
+        cells = _whole_cells(join_lookup(spots, crowded, _CELL, "left_anti", spread_by=["id"]))
         if not crowded_count:
-            found.append(visits.select(*_SPOT, "best"))
+            found.append(_visit(probes, cells))
             break
 
-        visits = materialize(visits)
-        found.append(visits.select(*_SPOT, "best"))
-        # The window holds one row for each cell that one seeker visited.
+        spots = materialize(join_lookup(spots, crowded, _CELL, "left_semi", spread_by=["id"]))
+        visits = materialize(_visit(probes, cells.unionByName(_sampled_cells(spots))))
+        found.append(visits)
+        # The window holds one row for each crowded cell that one seeker visited.
         reach = F.least("reach", F.min("best.squared").over(Window.partitionBy(*_SPOT)))
-        spots = materialize(join_lookup(spots, crowded.select(*_CELL), _CELL, "left_semi", spread_by=["id"]))
         side //= SPLIT
-        probes = _probes(visits.where("crowded").select(*_SPOT, "owner", reach.alias("reach"), *_CELL[1:]), side)
+        probes = _probes(visits.where("crowded").withColumn("reach", reach).drop("crowded", "best"), side)
 
-    within = union_all(found).where(F.col("best.squared") <= radius * radius)
+    within = union_all(found).where(F.col("best.squared") <= F.col("reach"))
     return within.groupBy(*_SPOT).agg(F.min("best").alias("best"))
 
 
@@ -124,8 +122,13 @@ def _member() -> Column:
     return F.struct("x", "y", "owner", "id", "second_id")
 
 
-def _crowded_cells(spots: DataFrame) -> DataFrame:
-    """The cells over capacity, each with three of its members.
+def _whole_cells(spots: DataFrame) -> DataFrame:
+    """The cells of spots that are known not to be crowded, each with all its members."""
+    return spots.groupBy(*_CELL).agg(F.collect_list(_member()).alias("members"), F.lit(False).alias("crowded"))
+
+
+def _sampled_cells(spots: DataFrame) -> DataFrame:
+    """The cells of crowded spots, each with three of its members.
 
     If the cell has any rival for an owner, then so do these three: its smallest owner, its largest,
     and a place that two owners share.
@@ -133,17 +136,16 @@ def _crowded_cells(spots: DataFrame) -> DataFrame:
     samples = F.array(
         F.min_by(_member(), "owner"), F.max_by(_member(), "owner"), F.max_by(_member(), F.isnotnull("second_id"))
     )
-    cells = spots.groupBy(*_CELL).agg(samples.alias("members"), (F.count("*") > CELL_CAPACITY).alias("crowded"))
-    return cells.where("crowded")
+    return spots.groupBy(*_CELL).agg(samples.alias("members"), F.lit(True).alias("crowded"))
 
 
 def _visit(probes: DataFrame, cells: DataFrame) -> DataFrame:
-    """The probes whose cell offers a rival, each with the ``best`` of them."""
-    best = """
+    """The probes whose cell offers a rival within reach, or any if it is crowded, each with the ``best``."""
+    squared = "(m.x - x) * (m.x - x) + (m.y - y) * (m.y - y)"
+    best = f"""
         array_min(transform(
-            filter(members, m -> m.owner <> owner OR m.second_id IS NOT NULL),
-            m -> struct((m.x - x) * (m.x - x) + (m.y - y) * (m.y - y) AS squared,
-                        IF(m.owner <> owner, m.id, m.second_id) AS id)))"""
+            filter(members, m -> (crowded OR {squared} <= reach) AND (m.owner <> owner OR m.second_id IS NOT NULL)),
+            m -> struct({squared} AS squared, IF(m.owner <> owner, m.id, m.second_id) AS id)))"""
     met = join_lookup(probes, cells, _CELL, "inner", spread_by=["x", "y"])
     return evaluated_once(met, "best", F.expr(best)).drop("members").where("best IS NOT NULL")
 

@@ -10,8 +10,8 @@ from firmatlas.operators.profiling import key_stats
 from firmatlas.operators.skew import join_lookup
 from firmatlas.plans import conforming
 from firmatlas.plans.leads import INDUSTRY_COLUMNS
-from firmatlas.sources.sinks import materialize_if_absent, sink_csv
-from firmatlas.sources.storage import exists, workspace
+from firmatlas.sources.sinks import materialize_if_absent, sink_csv, sink_parquet
+from firmatlas.sources.storage import exists, workspace, write_report
 from firmatlas.sources.tables import read_table, read_tables, table_path
 
 # For each merged field, the columns that can supply it, the most trusted first. The first non-null
@@ -103,12 +103,26 @@ def consolidate(sources: Sources) -> DataFrame:
     return resolve(side_by_side(sources), sources)
 
 
-def build_consolidated(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Store the merged records as ``consolidated.parquet``, unless they are there, and return them."""
+def report_size(consolidated: DataFrame, out_dir: str) -> None:
+    """Report the records and sites of the table. They differ if the nomenclature repeats a code."""
+    size = key_stats(consolidated, "siret").first()
+    write_report(consolidated.sparkSession, f"{out_dir}/consolidated_report.json", **size.asDict())
+
+
+def stored_consolidated(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """The table that `build_consolidated` stored in a folder; it is built first if it is absent."""
     path = f"{workspace(spark, out_dir)}/consolidated.parquet"
     return materialize_if_absent(spark, path, lambda: consolidate(read_sources(spark, tables_dir)))
 
 
+def build_consolidated(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Merge all sources, store the records as ``consolidated.parquet``, and report how many there are."""
+    out_dir = workspace(spark, out_dir)
+    consolidated = sink_parquet(consolidate(read_sources(spark, tables_dir)), f"{out_dir}/consolidated.parquet")
+    report_size(consolidated, out_dir)
+    return consolidated
+
+
 def export_consolidated_csv(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
     """Deliver the merged records as ``consolidated.csv``, and count the records and sites written."""
     records = consolidate(read_sources(spark, tables_dir))

@@ -7,7 +7,7 @@ log of earlier requests. A key is looked up once per step, however many lines ho
 import logging
 import math
 import time
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -40,29 +40,33 @@ NO_DATA = "no_data"
 SUCCESS = "success"
 
 
-def extract_first_result(answers: DataFrame, keep_errors: bool = True) -> DataFrame:
+def extract_first_result(
+    answers: DataFrame,
+    keep_errors: bool = True,
+    text_fields: Sequence[str] = TEXT_FIELDS,
+    nested_fields: Sequence[str] = NESTED_FIELDS,
+) -> DataFrame:
     """Replace ``status_code`` and ``body`` by an ``api_status`` and the first result's fields.
 
     The first result is taken even if it is another company, and is kept whole in ``result_json``.
     With ``keep_errors`` the status of a failure says why it failed; without, it is ``no_data``.
     """
-    declared = [f"{name}: string" for name in TEXT_FIELDS] + [f"{name}: variant" for name in NESTED_FIELDS]
+    declared = [f"{name}: string" for name in text_fields] + [f"{name}: variant" for name in nested_fields]
     parsed = with_document(answers, F.when(F.col("status_code") == OK, F.col("body")))
     failure = search_failure("status_code") if keep_errors else F.lit(NO_DATA)
     return parsed.withColumn("result", document_value(".results[0]", f"struct<{', '.join(declared)}>")).select(
         *[name for name in answers.columns if name not in ("status_code", "body", "error_text")],
         F.when(F.isnotnull("result"), SUCCESS).otherwise(failure).alias("api_status"),
-        *[f"result.{name}" for name in TEXT_FIELDS],
-        *[json_text(f"result.{name}").alias(name) for name in NESTED_FIELDS],
+        *[f"result.{name}" for name in text_fields],
+        *[json_text(f"result.{name}").alias(name) for name in nested_fields],
         F.when(F.isnotnull("result"), document_value(".results[0]", "string")).alias("result_json"),
     )
 
 
 def key_results(keys: DataFrame, lookup: Lookup) -> DataFrame:
     """Add ``api_status`` and ``nom_complet`` to one row per ``queried_siret``, keeping failure reasons."""
-    results = extract_first_result(lookup(keys.select("queried_siret")))
-    answered = keys.join(results.select("queried_siret", "api_status", "nom_complet"), "queried_siret", "left")
-    return answered.fillna({"api_status": PENDING})
+    results = extract_first_result(lookup(keys.select("queried_siret")), text_fields=["nom_complet"], nested_fields=[])
+    return keys.join(results.drop("result_json"), "queried_siret", "left").fillna({"api_status": PENDING})
 
 
 def line_results(lines: DataFrame, lookup: Lookup, unanswered: str | None, keep_errors: bool) -> DataFrame:

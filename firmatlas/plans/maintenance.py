@@ -59,15 +59,9 @@ def upsert_establishments(
 def merge_lookup_results(table: KeyedTable, responses: DataFrame) -> None:
     """Merge logged searches so that each key keeps its latest success, or else its latest failure."""
     searches = settled_searches(responses).select("queried_siret", "attempt_id", "requested_at", "status_code", "body")
-    results = extract_first_result(searches, keep_errors=False).select(
-        "queried_siret",
-        "attempt_id",
-        "requested_at",
-        "api_status",
-        "nom_complet",
-        (F.col("api_status") == SUCCESS).alias("succeeded"),
-    )
-    upsert(table, materialize(results), ["succeeded", "requested_at", "attempt_id"])
+    results = extract_first_result(searches, keep_errors=False, text_fields=["nom_complet"], nested_fields=[])
+    ranked = results.drop("result_json").withColumn("succeeded", F.col("api_status") == SUCCESS)
+    upsert(table, materialize(ranked), ["succeeded", "requested_at", "attempt_id"])
 
 
 def upsert_lookup_results(
@@ -179,8 +173,9 @@ def refresh_consolidated(
 def erase_withheld(table: KeyedTable, log: StepLog, establishments: DataFrame, legal_units: DataFrame) -> DataFrame:
     """Delete the records of sites and companies that may not be published, and return what went.
 
-    The deletions are logged first, so none can go unrecorded. Versions of the table that this run
-    wrote are removed; any from earlier runs are named in a warning for their owner to remove.
+    The deletions are logged first, so a stop can at worst have one logged twice, but never lose it.
+    Older versions of the table that this run wrote are removed. Any from earlier runs are named in
+    a warning for their owner to remove.
     """
     sites = establishments.where(F.col(Site.DIFFUSION) == NOT_PUBLISHABLE)
     sites = sites.select(pad_siret("siret").alias("siret"), F.lit("site").alias("as_site")).distinct()

@@ -7,9 +7,9 @@ from firmatlas.operators import profiling
 from firmatlas.operators.conform import union_all
 from firmatlas.operators.ordering import along_groups
 from firmatlas.operators.ranking import head, largest_first, top_k_per_group
-from firmatlas.plans.consolidation import build_consolidated, consolidate, read_sources
+from firmatlas.plans.consolidation import INDUSTRY_LABELS, consolidate, read_sources, report_size, stored_consolidated
 from firmatlas.sources.readers import without_tokens
-from firmatlas.sources.storage import materialize, workspace, write_report
+from firmatlas.sources.storage import materialize, workspace
 from firmatlas.sources.tables import read_table, read_tables
 
 RAW_SOURCES = ("registrations", "certifications", "establishments", "legal_units")
@@ -51,18 +51,31 @@ def consolidated_profile(consolidated: DataFrame, k: int = 20) -> DataFrame:
 
 def profile_consolidated(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
     """Profile the stored consolidated table: size, coverage, nulls, repeated sites and common values."""
-    return consolidated_profile(build_consolidated(spark, tables_dir, out_dir))
+    return consolidated_profile(stored_consolidated(spark, tables_dir, out_dir))
 
 
 def null_profile(spark: SparkSession, tables_dir: str, out_dir: str | None = None, k: int = 20) -> DataFrame:
     """List the emptiest columns of the stored consolidated table, and report its rows and sites."""
     out_dir = workspace(spark, out_dir)
-    consolidated = build_consolidated(spark, tables_dir, out_dir)
-    size = profiling.key_stats(consolidated, "siret").first()
-    write_report(spark, f"{out_dir}/consolidated_report.json", **size.asDict())
+    consolidated = stored_consolidated(spark, tables_dir, out_dir)
+    report_size(consolidated, out_dir)
     return profiling.emptiest_columns(consolidated, k)
 
 
+def preview_consolidated(spark: SparkSession, tables_dir: str, out_dir: str | None = None, n: int = 10) -> DataFrame:
+    """Show the first records of the stored consolidated table, in order of siret."""
+    return head(stored_consolidated(spark, tables_dir, out_dir), n, ["siret", *INDUSTRY_LABELS])
+
+
+def value_frequencies(spark: SparkSession, tables_dir: str, column: str = "city") -> DataFrame:
+    """Count the consolidated records for every value of one column, commonest first.
+
+    Only what that column needs is read and merged.
+    """
+    counts = profiling.frequency(consolidate(read_sources(spark, tables_dir)), column)
+    return counts.orderBy(largest_first("row_count", column))
+
+
 def coverage_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Tell what a merge would cover without storing it: records, sites, codes and certified records."""
     records = consolidate(read_sources(spark, tables_dir))

@@ -39,6 +39,14 @@ ORDER BY null_pct DESC, column_name
 LIMIT 20
 """
 
+FIRST_RECORDS_SQL = f"""
+SELECT * FROM ({CONSOLIDATED_SQL})
+ORDER BY siret, industry_description NULLS FIRST, industry_group_65 NULLS FIRST, industry_sector_40 NULLS FIRST
+LIMIT 10
+"""
+
+CITY_FREQUENCIES_SQL = f"SELECT city, count(*) AS row_count FROM ({CONSOLIDATED_SQL}) GROUP BY city"
+
 REPEATED_SIRETS_SQL = """
 SELECT row_number() OVER (ORDER BY count(*) DESC, siret NULLS LAST)::INT AS rank_no, siret, count(*) AS row_count
 FROM establishments

@@ -28,21 +28,26 @@ def merge_filings(feed: Feed, folder: str) -> DataFrame:
 
 
 def announce_new_sites(feed: Feed, folder: str, establishments: DataFrame, legal_units: DataFrame) -> DataFrame:
-    """Append each filed site that the stock lacks to a stored table, once, and return that table."""
+    """Append each filed site that the stock lacks to a stored table, once, and return that table.
+
+    The table itself remembers what was announced, so the stream needs no state that would grow.
+    """
     announcements = StepLog(feed.spark, f"{folder}/announcements")
-    stock_sites = establishments.select(pad_siret("siret").alias("siret")).distinct()
-    stock_companies = legal_units.select(pad_siren("siren").alias("siren")).distinct()
-
-    def announce(first_seen: DataFrame, step_no: int) -> None:
-        # Once the step's size is known, a small step filters the stock where it is read.
-        filed = materialize(first_seen.withColumn("siren", siren_of("siret")))
-        known_sites = stock_sites.join(filed, "siret", "left_semi")
-        known_companies = stock_companies.join(filed.select("siren").distinct(), "siren", "left_semi")
+    stock_sites = establishments.select(pad_siret("siret").alias("siret"))
+    stock_companies = legal_units.select(pad_siren("siren").alias("siren"))
+
+    def announce(filings: DataFrame, step_no: int) -> None:
+        # Once the step's size is known, a small step filters the large tables where they are read.
+        filed = materialize(filings.distinct().withColumn("siren", siren_of("siret")))
+        old_sites = stock_sites.unionByName(announcements.read("siret string"))
+        known_sites = old_sites.distinct().join(filed, "siret", "left_semi")
+        known_companies = stock_companies.distinct().join(filed.select("siren").distinct(), "siren", "left_semi")
+
         flagged = join_lookup(filed, known_companies.withColumn("known", F.lit(True)), "siren")
         fresh = flagged.join(known_sites, "siret", "left_anti")
         announcements.append(fresh.selectExpr("siret", "known IS NOT NULL AS known_company"), step_no)
 
-    drain(keyed_filings(feed.stream()).select("siret").dropDuplicates(), folder, announce)
+    drain(keyed_filings(feed.stream()).select("siret"), folder, announce)
     return announcements.read("siret string, known_company boolean")
 
 

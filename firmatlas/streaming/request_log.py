@@ -7,6 +7,7 @@ means that no state is ever dropped. A deployment that runs for good passes ``ma
 
 from collections.abc import Callable
 from datetime import timedelta
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -142,19 +143,28 @@ def next_retries(attempts: DataFrame) -> DataFrame:
     return swept.where("throttled").select("attempt_id", "queried_siret", F.when(in_time, F.col("next")).alias("retry"))
 
 
-def stream_lookup_health(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+def stream_lookup_health(
+    spark: SparkSession, tables_dir: str, out_dir: str | None = None, max_delay: str | None = None
+) -> DataFrame:
     """Stream the request log into five-minute windows of speed, throttling and failures per endpoint."""
-    return _backfill_log(spark, tables_dir, f"{workspace(spark, out_dir)}/lookup_health", monitor_health)
+    job = partial(monitor_health, max_delay=max_delay)
+    return _backfill_log(spark, tables_dir, f"{workspace(spark, out_dir)}/lookup_health", job)
 
 
-def stream_rate_limit_breaches(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+def stream_rate_limit_breaches(
+    spark: SparkSession, tables_dir: str, out_dir: str | None = None, max_delay: str | None = None
+) -> DataFrame:
     """Stream the request log and list the seconds in which a runner broke the search rate limit."""
-    return _backfill_log(spark, tables_dir, f"{workspace(spark, out_dir)}/rate_limit_breaches", monitor_rate_limit)
+    job = partial(monitor_rate_limit, max_delay=max_delay)
+    return _backfill_log(spark, tables_dir, f"{workspace(spark, out_dir)}/rate_limit_breaches", job)
 
 
-def stream_lookup_runs(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+def stream_lookup_runs(
+    spark: SparkSession, tables_dir: str, out_dir: str | None = None, max_delay: str | None = None
+) -> DataFrame:
     """Stream the request log into each runner's working sessions, with their speed."""
-    return _backfill_log(spark, tables_dir, f"{workspace(spark, out_dir)}/lookup_runs", monitor_runs)
+    job = partial(monitor_runs, max_delay=max_delay)
+    return _backfill_log(spark, tables_dir, f"{workspace(spark, out_dir)}/lookup_runs", job)
 
 
 def stream_retry_matches(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:

@@ -59,6 +59,8 @@ STATEMENTS = {
     consolidation.export_consolidated_csv: consolidation_sql.CONSOLIDATED_SIZE_SQL,
     profiles.profile_consolidated: profiles_sql.CONSOLIDATED_PROFILE_SQL,
     profiles.null_profile: profiles_sql.EMPTIEST_COLUMNS_SQL,
+    profiles.preview_consolidated: profiles_sql.FIRST_RECORDS_SQL,
+    profiles.value_frequencies: profiles_sql.CITY_FREQUENCIES_SQL,
     profiles.coverage_summary: profiles_sql.COVERAGE_SUMMARY_SQL,
     profiles.duplicate_keys: profiles_sql.REPEATED_SIRETS_SQL,
     profiles.profile_raw_sources: profiles_sql.RAW_PROFILE_SQL,
