@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from firmatlas.functions.responses import OK, is_throttled
 from firmatlas.operators.lookups import SEARCH_ENDPOINT
 from firmatlas.operators.ordering import along_groups
-from firmatlas.operators.skew import join_lookup
+from firmatlas.operators.skew import hot_key_hashes, join_lookup
 from firmatlas.sources.commits import StepLog
 from firmatlas.sources.storage import materialize, workspace
 from firmatlas.sources.tables import read_table
@@ -176,6 +176,9 @@ def _backfill_log(
     spark: SparkSession, tables_dir: str, folder: str, job: Callable[[Feed, str], DataFrame]
 ) -> DataFrame:
     log = read_table(spark, tables_dir, "responses").drop("body", "error_text", "retry_after")
+    if hot_key_hashes(log, ["attempt_id"]):
+        # A stream drops copies only after its shuffle, so a flood of them is thinned before it lands.
+        log = log.distinct()
     return backfill(log, "attempt_id", folder, job)
 
 
