@@ -3,6 +3,8 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from firmatlas.session import prepare
+
 # JSON types, by the first three letters of the SQL type that Spark gives to a variant value.
 JSON_TYPES = {
     "OBJ": "object",
@@ -32,6 +34,7 @@ def with_document(df: DataFrame, text: Column | str = "body") -> DataFrame:
     as ``[text, seal]``, with its own hash as the seal: the parser only finds the seal in second
     place if the text was exactly one value. Read the column with `document_value`.
     """
+    prepare(df.sparkSession)
     seal = F.xxhash64(text)
     sealed = F.try_parse_json(F.concat(F.lit("["), text, F.lit(","), seal.cast("string"), F.lit("]")))
     intact = F.try_variant_get("_sealed", "$[1]", "bigint") == seal

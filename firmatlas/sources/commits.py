@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from firmatlas.functions.text import quoted
-from firmatlas.sources.storage import OwnFolder, is_complete, list_names, replacing
+from firmatlas.sources.storage import OwnFolder, is_complete, list_names, marking, replacing
 
 logger = logging.getLogger(__name__)
 
@@ -66,7 +66,7 @@ class VersionedTable(_NumberedFolders):
         """Store the rows as the next version, and return that version."""
         number = self._next_number()
         self._written[number] = OwnFolder(self.spark, self.folder(number))
-        df.write.mode("append").parquet(self.folder(number))
+        marking(df).mode("append").parquet(self.folder(number))
         return self.spark.read.schema(df.schema).parquet(self.folder(number))
 
     def drop_superseded(self) -> list[str]:

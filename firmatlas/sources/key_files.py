@@ -13,7 +13,7 @@ BATCH_FILE_NAME = "siret_batch_%05d.txt"
 def sink_key_batches(batches: DataFrame, path: str) -> None:
     """Replace the folder's batches with one sorted text file each, under ``batch_id=<n>``."""
     in_order = batches.select("batch_id", "siret").repartition("batch_id").sortWithinPartitions("batch_id", "siret")
-    replacing(in_order, path).partitionBy("batch_id").text(path)
+    replacing(in_order, path).option("maxRecordsPerFile", 0).partitionBy("batch_id").text(path)
 
 
 def read_key_batches(spark: SparkSession, path: str) -> DataFrame:

@@ -48,6 +48,11 @@ def require_inputs(spark: SparkSession, paths: Iterable[str]) -> None:
         raise FileNotFoundError(f"{len(missing)} input(s) not found: {', '.join(missing)}")
 
 
+def marking(df: DataFrame) -> DataFrameWriter:
+    """A writer that leaves the marker which `is_complete` looks for, even on a cluster that turned it off."""
+    return df.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True)
+
+
 def replacing(df: DataFrame, path: str) -> DataFrameWriter:
     """A writer whose output takes the place of an earlier Spark output at the path.
 
@@ -56,7 +61,7 @@ def replacing(df: DataFrame, path: str) -> DataFrameWriter:
     foreign = [name for name in list_names(df.sparkSession, path) if not _SPARK_OUTPUT.match(name)]
     if foreign:
         raise FileExistsError(f"{path} holds {foreign[0]}, which is not Spark output")
-    return df.write.mode("overwrite").option("partitionOverwriteMode", "static")
+    return marking(df).mode("overwrite").option("partitionOverwriteMode", "static")
 
 
 def shared_root(spark: SparkSession) -> str:

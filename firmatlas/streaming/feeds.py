@@ -54,7 +54,8 @@ def drain(stream: DataFrame, folder: str, on_step: Callable[[DataFrame, int], ob
     prepare(spark)
     writer = stream.writeStream.outputMode(mode).option("checkpointLocation", f"{folder}/checkpoint")
     with temporary_settings(spark, {**STATE_SETTINGS, "spark.sql.shuffle.partitions": _stream_partitions(spark)}):
-        writer.trigger(availableNow=True).foreachBatch(on_step).start().awaitTermination()
+        query = writer.trigger(availableNow=True).foreachBatch(on_step).start()
+    query.awaitTermination()
 
 
 def keep_up_to_date(totals: DataFrame, keys: Sequence[str], folder: str) -> DataFrame:

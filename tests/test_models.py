@@ -73,6 +73,16 @@ def test_industry_predictions(spark, out_dir):
     assert guesses.select("name", "predicted_division").distinct().count() == len(set(names))
 
 
+def test_held_out_divisions_do_not_reach_the_industry_model(spark, tmp_path):
+    def filing(siren, name, code):
+        return {"siren": siren, "nic": "1", "denomination": name, "code_ape": code}
+
+    train = [filing("12", "Toit Roy", "43.91B"), filing("13", "Pain Roy", "10.71C")]
+    held_out = [filing(f"{number}0", "Toit Neuf", "68.20B") for number in range(1, 9)]
+    predicted = industry.predict_industry(spark, write_tables(tmp_path, registrations=train + held_out))
+    assert_same_rows(predicted.where("split = 'test'").select("predicted_division"), [("43",)] * 8)
+
+
 def test_territories(spark, any_tables):
     result = territories.sales_territories(spark, any_tables)
     assert_same_rows(

@@ -134,6 +134,14 @@ def test_a_log_ignores_failed_steps_and_replays(spark, out_dir):
     assert_same_rows(log.read(), [(0, 0), (7, 1)])
 
 
+def test_commits_count_on_a_cluster_that_writes_no_markers(spark, out_dir):
+    log, table = StepLog(spark, f"{out_dir}/log"), VersionedTable(spark, f"{out_dir}/table")
+    with temporary_settings(spark, {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "false"}):
+        log.append(spark.range(1))
+        table.commit(spark.range(1))
+    assert log.committed() == table.committed() == [1]
+
+
 def test_intermediate_tables_lie_in_the_shared_folder(spark):
     drawn = materialize(spark.range(5).select(F.expr("uuid() AS token")))
     assert all(shared_root(spark).removeprefix("file:") in path for path in drawn.inputFiles())
