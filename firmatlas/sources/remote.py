@@ -107,21 +107,27 @@ class _PacedClient:
         return reply.status, reply.body
 
     def _send_in_turn(self, url: str) -> Reply:
-        self._wait_for_slot()
+        slot_end = self._wait_for_slot()
         while (resume_at := self._resume_time()) > self.service.now():
-            self._wait_for_slot(after=resume_at)
+            slot_end = self._wait_for_slot(after=resume_at)
+        if self.service.now() > slot_end:
+            # The shared folder was slow to answer, and the slot now belongs to another task.
+            self._wait_for_slot()
+
         reply = self.service.send(url)
         if reply.status == THROTTLED:
             stated = re.fullmatch(RETRY_AFTER_PATTERN, reply.retry_after or "")
             self._pause_everyone(int(stated[0]) if stated else DEFAULT_WAIT_SECONDS)
         return reply
 
-    def _wait_for_slot(self, after: float = 0.0) -> None:
+    def _wait_for_slot(self, after: float = 0.0) -> float:
+        """Sleep until this task's next slot begins, and return when it ends."""
         service = self.service
         now = service.now()
         slot = math.floor(max(now, after) * service.requests_per_second + 0.5) + 1
         slot += (TaskContext.get().partitionId() - slot) % service.workers
         service.sleep(slot / service.requests_per_second - now)
+        return (slot + 1) / service.requests_per_second
 
     def _pause_everyone(self, seconds: int) -> None:
         # The time is in the marker's name, so no task can see a half-written one.

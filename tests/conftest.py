@@ -6,6 +6,12 @@ from firmatlas.session import build_session, temporary_settings
 from tests.helpers import AS_IF_LARGE, sample_tables, write_tables
 from tests.odd_rows import odd_registry
 
+# These suit hundreds of short queries: quick compilation, a small nursery and cheap child processes.
+JVM_OPTIONS = (
+    "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC -Xmn400m"
+    " -Djdk.lang.Process.launchMechanism=vfork"
+)
+
 
 @pytest.fixture(scope="session")
 def spark():
@@ -13,9 +19,10 @@ def spark():
         "local[*]",
         {
             "spark.sql.shuffle.partitions": "4",
+            "spark.default.parallelism": "2",
             "spark.driver.memory": "3g",
-            # Hundreds of short queries finish sooner without the JVM's optimising compiler.
-            "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
+            "spark.driver.extraJavaOptions": JVM_OPTIONS,
+            "spark.sql.ui.explainMode": "simple",
             # No result may depend on the time zone, so the tests run in one with an odd offset.
             "spark.sql.session.timeZone": "Asia/Kathmandu",
         },
