@@ -21,6 +21,7 @@ SPLIT = 8
 # Cells of this side are not split again. Coordinates are whole numbers, so they hold 400 places at most.
 FINEST_SIDE = 20
 # The glance sorts the places of one square by ever smaller squares, which keeps close places together.
+# Its window is the largest square, and so never holds more than about a million places.
 GLANCE_SIDES = (1024, 256, 64, 16, 1)
 
 _SPOT = ["kind", "x", "y"]

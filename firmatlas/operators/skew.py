@@ -60,7 +60,9 @@ def join_lookup(
     keys = [on] if isinstance(on, str) else list(on)
     if is_small(lookup):
         return facts.join(F.broadcast(lookup), keys, how)
-    hot = hot_key_hashes(facts, keys)
+    # Both sides tell a hot key by its hash, and equal values of different types hash differently.
+    same_types = facts.select(*keys).dtypes == lookup.select(*keys).dtypes
+    hot = hot_key_hashes(facts, keys) if same_types else []
     if not hot:
         return facts.join(lookup, keys, how)
 

@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from firmatlas.operators.ordering import number_by_slices
-from firmatlas.sources.storage import replacing, require_inputs
+from firmatlas.sources.storage import following, replacing, require_inputs
 
 # The name of a batch, by its number.
 BATCH_FILE_NAME = "siret_batch_%05d.txt"
@@ -41,8 +41,7 @@ def scan_key_batches(spark: SparkSession, path: str) -> DataFrame:
 def stream_key_batches(spark: SparkSession, path: str, files_per_step: int) -> DataFrame:
     """Follow such a folder as a stream of ``file_name`` and ``line_text``, oldest files first."""
     require_inputs(spark, [path])
-    reader = spark.readStream.option("maxFilesPerTrigger", files_per_step)
-    return _named(reader.text(path, recursiveFileLookup=True, pathGlobFilter="*.txt"))
+    return _named(following(spark, files_per_step).text(path, pathGlobFilter="*.txt"))
 
 
 def _named(lines: DataFrame) -> DataFrame:

@@ -8,6 +8,7 @@ import uuid
 from collections.abc import Iterable
 
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
+from pyspark.sql.streaming import DataStreamReader
 
 logger = logging.getLogger(__name__)
 
@@ -64,6 +65,14 @@ def replacing(df: DataFrame, path: str) -> DataFrameWriter:
     return marking(df).mode("overwrite").option("partitionOverwriteMode", "static")
 
 
+def following(spark: SparkSession, files_per_step: int) -> DataStreamReader:
+    """A stream reader for all files under a folder, so many at a time.
+
+    By default Spark would skip a file that is dated a week before the newest, as a copied one can be.
+    """
+    return spark.readStream.options(maxFilesPerTrigger=files_per_step, recursiveFileLookup=True, maxFileAge="36500d")
+
+
 def shared_root(spark: SparkSession) -> str:
     """The folder that every executor can reach and that outlives them: ``spark.checkpoint.dir``."""
     context = spark.sparkContext

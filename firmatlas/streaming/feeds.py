@@ -16,7 +16,7 @@ from firmatlas.operators.deliveries import split_deliveries
 from firmatlas.operators.skew import join_lookup
 from firmatlas.session import prepare, shuffle_partitions, temporary_settings
 from firmatlas.sources.commits import StepLog
-from firmatlas.sources.storage import exists, materialize
+from firmatlas.sources.storage import exists, following, materialize
 
 # State grows with the keys seen, so it is kept on disk and saved as changes rather than whole.
 STATE_SETTINGS = {
@@ -41,8 +41,7 @@ class Feed:
 
     def stream(self) -> DataFrame:
         """The rows of the files, a bounded number of files at a time."""
-        reader = self.spark.readStream.schema(self.schema)
-        return reader.options(maxFilesPerTrigger=self.files_per_step, recursiveFileLookup=True).parquet(self.inbox)
+        return following(self.spark, self.files_per_step).schema(self.schema).parquet(self.inbox)
 
 
 def drain(stream: DataFrame, folder: str, on_step: Callable[[DataFrame, int], object], mode: str = "append") -> None:

@@ -49,6 +49,11 @@ def test_a_hot_key_is_joined_in_many_tasks(spark, skewed, as_if_large):
     assert max(map(tasks.count, set(tasks))) < 0.6 * len(tasks)
 
 
+def test_keys_of_different_types_still_meet(spark, as_if_large):
+    facts = spark.range(100).selectExpr("id AS row_no", "7L AS key")
+    assert join_lookup(facts, spark.sql("SELECT 7 AS key"), "key", "inner").count() == 100
+
+
 def test_a_small_table_is_not_searched_for_hot_keys(skewed):
     assert hot_key_hashes(skewed, ["key"]) == []
 

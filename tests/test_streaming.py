@@ -1,5 +1,6 @@
 """Streams give the batch answer when rows arrive shuffled, across restarts and after a replayed step."""
 
+import os
 import random
 from datetime import datetime, timedelta
 from functools import partial
@@ -105,6 +106,15 @@ def test_a_late_row_unites_two_runs(spark, out_dir):
     assert_same_rows(request_log.monitor_runs(feed, out_dir), [("r", NOON, NOON + timedelta(hours=1), 3, 0, 3 / 3600)])
 
 
+def test_a_file_with_an_old_date_is_still_read(spark, out_dir):
+    feed = Feed(spark, f"{out_dir}/inbox", SCHEMAS["responses"])
+    land(feed, [attempt(1, 0)])
+    request_log.monitor_health(feed, out_dir)
+    land(feed, [attempt(2, 0)])
+    os.utime(f"{feed.inbox}/1.parquet", (1e9, 1e9))
+    assert request_log.monitor_health(feed, out_dir).first().attempts == 2
+
+
 def test_a_maximum_delay_ignores_only_rows_later_than_it(spark, out_dir):
     feed = Feed(spark, f"{out_dir}/inbox", SCHEMAS["responses"])
     late = [attempt(4, 1), attempt(5, 550), attempt(2, 600)]
