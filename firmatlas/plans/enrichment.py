@@ -9,11 +9,12 @@ import math
 import time
 from collections.abc import Iterator, Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from firmatlas.functions.documents import document_value, json_text, with_document
 from firmatlas.functions.responses import OK, search_failure
+from firmatlas.functions.text import matches
 from firmatlas.operators.lookups import Lookup, logged_lookup
 from firmatlas.operators.ordering import along_groups, assign_batches
 from firmatlas.operators.ranking import head, top_k
@@ -130,7 +131,7 @@ class ResultStore:
 
         for number, step in enumerate(_steps_of(lines, lines_per_step), start=1):
             results = line_results(step, lookup, unanswered, keep_errors=False)
-            marked = results.withColumns({"run_no": F.lit(run_no), "batch": F.col("file_name")})
+            marked = results.withColumns({"run_no": F.lit(run_no), "batch": _folder_name("file_name")})
             self._steps.append(marked, partition_by=["batch"])
             elapsed = time.monotonic() - started
             logger.info("Run %d has stored %d step(s) in %.0f s", run_no, number, elapsed)
@@ -238,6 +239,12 @@ def run_leads_export_enrich(
     return stored.parquet(results_path).select("siret", "batch_id", "api_status", "nom_complet")
 
 
+def _folder_name(file_name: str) -> Column:
+    """A name that any file system takes: the file's own if it is plain, otherwise its hash."""
+    plain = matches(file_name, r"[\w-]{1,100}(?:\.[a-z]{1,10})?")
+    return F.when(plain, F.col(file_name)).otherwise(F.sha1(file_name))
+
+
 def _steps_of(lines: DataFrame, lines_per_step: int | None) -> Iterator[DataFrame]:
     if lines_per_step is None:
         if not lines.isEmpty():

@@ -79,6 +79,13 @@ def test_a_run_keeps_to_its_limits(spark, three_files, out_dir):
     assert {folder.name for folder in Path(out_dir).rglob("batch=*")} == {"batch=1.txt", "batch=2.txt"}
 
 
+def test_any_file_name_can_be_stored(spark, tmp_path):
+    names = ["été 😀.txt", "x" * 400, "..", "_hidden", "a:b[1]*", "x._COPYING_"]
+    tables_dir = write_tables(tmp_path, key_lines=[{"file_name": name, "line_text": "a"} for name in names])
+    stored = enrichment.enrich_key_batches(spark, tables_dir, lookup=Recording())
+    assert_same_rows(stored.select("file_name"), [(name,) for name in names])
+
+
 def test_results_that_were_never_committed_are_looked_up_again(spark, three_files, out_dir):
     enrichment.enrich_key_batches(spark, three_files, out_dir, Recording(), lines_per_step=4)
     Path(out_dir, "line_results/step-00000002/_SUCCESS").unlink()
