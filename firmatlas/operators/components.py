@@ -17,38 +17,52 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from firmatlas.operators.skew import join_lookup
-from firmatlas.sources.storage import materialize, materialize_counted
+from firmatlas.sources.storage import materialize, materialize_counted, scratch_scope
 
 # The code that runs in tasks travels with them, so executors don't need this package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
-EDGES_PER_TASK = 250_000
+EDGES_PER_TASK_SETTING = "spark.firmatlas.edgesPerTask"
+DEFAULT_EDGES_PER_TASK = 250_000
 
 
-def connected_components(edges: DataFrame, edges_per_task: int = EDGES_PER_TASK) -> DataFrame:
+def connected_components(edges: DataFrame, edges_per_task: int | None = None) -> DataFrame:
     """Label each ``node`` of the undirected edges ``(a, b)`` with a ``component``.
 
     The label is one of the component's nodes. A node that is linked only to itself gets no row.
+    ``edges_per_task`` defaults to the setting ``spark.firmatlas.edgesPerTask``.
     """
-    edges, count = materialize_counted(edges.select("a", "b").where("a <> b").distinct())
-    mappings: list[DataFrame] = []
-    while count > edges_per_task:
-        slices = edges.repartitionByRange(math.ceil(count / edges_per_task), "a", "b")
-        roots = materialize(_roots_within_slices(slices, seed=len(mappings)))
-        best = F.min_by("component", F.struct("priority", "component")).alias("component")
-        mappings.append(materialize(roots.groupBy("node").agg(best)))
-        edges, count = materialize_counted(_contract(roots, mappings[-1]))
-
-    # What is left has been counted and fits in one slice, so its roots are final.
-    labels = materialize(_roots_within_slices(edges.coalesce(1), seed=len(mappings)).drop("priority"))
-    for mapping in reversed(mappings):
-        later = labels.selectExpr("node AS component", "component AS final")
-        joined = join_lookup(mapping, later, "component")
-        labels = materialize(joined.selectExpr("node", "coalesce(final, component) AS component"))
-    return labels
-
-
-def group_by_shared_values(holdings: DataFrame, edges_per_task: int = EDGES_PER_TASK) -> DataFrame:
+    if edges_per_task is None:
+        edges_per_task = int(edges.sparkSession.conf.get(EDGES_PER_TASK_SETTING, str(DEFAULT_EDGES_PER_TASK)))
+    with scratch_scope() as scope:
+        edges, count = materialize_counted(edges.select("a", "b").where("a <> b").distinct())
+        mappings: list[DataFrame] = []
+        while count > edges_per_task:
+            slices = edges.repartitionByRange(math.ceil(count / edges_per_task), "a", "b")
+            roots = materialize(_roots_within_slices(slices, seed=len(mappings)))
+            best = F.min_by("component", F.struct("priority", "component")).alias("component")
+            mappings.append(materialize(roots.groupBy("node").agg(best)))
+            edges, count = materialize_counted(_contract(roots, mappings[-1]))
+
+        # What is left has been counted and fits in one slice, so its roots are final.
+        labels = _roots_within_slices(edges.coalesce(1), seed=len(mappings)).drop("priority")
+        for mapping in reversed(mappings):
+            later = materialize(labels.selectExpr("node AS component", "component AS final"))
+            joined = join_lookup(mapping, later, "component")
+            labels = joined.selectExpr("node", "coalesce(final, component) AS component")
+        return scope.keep(labels)
+
+
+def smallest_reachable(edges: DataFrame) -> DataFrame:
+    """`connected_components`, with the smallest node of each as its ``component``."""
+    with scratch_scope() as scope:
+        labels = connected_components(edges)
+        smallest = materialize(labels.groupBy("component").agg(F.min("node").alias("smallest")))
+        joined = join_lookup(labels, smallest, "component", "inner")
+        return scope.keep(joined.selectExpr("node", "smallest AS component"))
+
+
+def group_by_shared_values(holdings: DataFrame, edges_per_task: int | None = None) -> DataFrame:
     """Group each ``node`` with all that it reaches through chains of a shared, non-null ``value``.
 
     Returns every node with ``group_id``, the smallest node of its group, and ``group_size``. The
@@ -99,10 +113,14 @@ def _merge_slice(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     node_priority = np.empty(len(nodes), dtype=np.int64)
     node_priority[codes] = priorities
 
-    left, right = np.split(codes, 2)
-    root = np.arange(len(nodes))
+    root = merge_roots(np.arange(len(nodes)), *np.split(codes, 2))
+    yield pd.DataFrame({"node": nodes, "component": nodes[root], "priority": node_priority[root]})
+
+
+def merge_roots(root: np.ndarray, left: np.ndarray, right: np.ndarray) -> np.ndarray:
+    """Add edges to an array that gives each index the lowest one it reaches. The array is used up."""
     while (root[left] != root[right]).any():
         np.minimum.at(root, np.maximum(root[left], root[right]), np.minimum(root[left], root[right]))
         while (root != root[root]).any():
             root = root[root]
-    yield pd.DataFrame({"node": nodes, "component": nodes[root], "priority": node_priority[root]})
+    return root

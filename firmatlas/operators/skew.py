@@ -17,11 +17,30 @@ SIGHTINGS_OF_A_HOT_KEY = 100
 MAX_HOT_KEYS = 1_000
 SALTS_PER_PARTITION = 4
 
+# Steps of a plan that never return more rows than they are given.
+_NARROWING_STEPS = {"Project", "Filter", "Aggregate", "Union", "Sort", "Window", "LocalLimit", "GlobalLimit"}
+
 
 def is_small(df: DataFrame) -> bool:
-    """Whether the planner's size estimate is within ``spark.sql.autoBroadcastJoinThreshold``."""
+    """Whether a table is known to be small enough to broadcast.
+
+    That takes stored inputs that together are within ``spark.sql.autoBroadcastJoinThreshold``, and no
+    step that could multiply their rows. The planner's estimate for a derived table is not used: after
+    parsing or exploding it can be too low by a factor of hundreds.
+    """
+    plan = df._jdf.queryExecution().optimizedPlan()
+    return _reads_little(df) and _only_narrows(plan)
+
+
+def _reads_little(df: DataFrame) -> bool:
     limit = df.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-    return int(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()) <= limit
+    inputs = df._jdf.queryExecution().optimizedPlan().collectLeaves()
+    return sum(int(inputs.apply(index).stats().sizeInBytes()) for index in range(inputs.size())) <= limit
+
+
+def _only_narrows(plan) -> bool:
+    children = [plan.children().apply(index) for index in range(plan.children().size())]
+    return not children or plan.nodeName() in _NARROWING_STEPS and all(map(_only_narrows, children))
 
 
 def hot_key_hashes(df: DataFrame, keys: Sequence[str]) -> list[int]:
@@ -29,7 +48,7 @@ def hot_key_hashes(df: DataFrame, keys: Sequence[str]) -> list[int]:
 
     The answer only steers how work is spread. No result depends on it.
     """
-    if is_small(df):
+    if _reads_little(df):
         return []
     hot_rows = int(df.sparkSession.conf.get(HOT_KEY_ROWS_SETTING, str(DEFAULT_HOT_KEY_ROWS)))
     fraction = min(1.0, SIGHTINGS_OF_A_HOT_KEY / hot_rows)
@@ -47,9 +66,9 @@ def join_lookup(
 ) -> DataFrame:
     """Join a table that may have hot keys to one that has few rows per key.
 
-    A small lookup is broadcast. Otherwise the rows of each hot key are dealt to many tasks, and
-    the lookup rows of just those keys are copied to all of them. Adaptive execution cannot do this
-    by itself when the lookup comes straight from an aggregation.
+    A lookup that `is_small` is broadcast. Otherwise the rows of each hot key are dealt to many tasks,
+    and the lookup rows of just those keys are copied to all of them. Adaptive execution cannot do
+    this by itself when the lookup comes straight from an aggregation.
 
     ``how`` is ``inner``, ``left``, ``left_semi`` or ``left_anti``. The salt is a hash of the
     ``spread_by`` columns (by default ``row_no``, or else all), so a task that is run again sends
@@ -61,15 +80,16 @@ def join_lookup(
     if is_small(lookup):
         return facts.join(F.broadcast(lookup), keys, how)
     # Both sides tell a hot key by its hash, and equal values of different types hash differently.
-    same_types = facts.select(*keys).dtypes == lookup.select(*keys).dtypes
-    hot = hot_key_hashes(facts, keys) if same_types else []
+    common = facts.select(*keys).union(lookup.select(*keys)).schema
+    widened = [F.col(quoted(field.name)).cast(field.dataType) for field in common]
+    hot = hot_key_hashes(facts.select(*widened), keys)
     if not hot:
         return facts.join(lookup, keys, how)
 
     if spread_by is None:
         spread_by = ["row_no"] if "row_no" in facts.columns else facts.columns
     salts = SALTS_PER_PARTITION * shuffle_partitions(facts.sparkSession)
-    copies = F.when(F.xxhash64(*keys).isin(hot), salts).otherwise(1)
+    copies = F.when(F.xxhash64(*widened).isin(hot), salts).otherwise(1)
     dealt = facts.withColumn("_salt", F.pmod(F.xxhash64(*map(quoted, spread_by)), copies).cast("int"))
     copied = lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0), copies - 1)))
     return dealt.join(copied, [*keys, "_salt"], how).drop("_salt")

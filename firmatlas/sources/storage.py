@@ -5,7 +5,9 @@ import logging
 import re
 import tempfile
 import uuid
-from collections.abc import Iterable
+from collections.abc import Iterable, Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql.streaming import DataStreamReader
@@ -113,22 +115,60 @@ class OwnFolder:
         self._file_system.deleteOnExit(self._location)
 
 
-def scratch_folder(spark: SparkSession) -> str:
-    """A new, empty folder under the shared root that goes away when the application ends."""
+class ScratchScope:
+    """The intermediate tables of one step of a job. See `scratch_scope`."""
+
+    def __init__(self, outer: "ScratchScope | None"):
+        self._outer = outer
+        self.folders: list[OwnFolder] = []
+
+    def keep(self, df: DataFrame) -> DataFrame:
+        """`materialize` the step's result so that it outlives the step."""
+        return _written(df, _new_scratch_folder(df.sparkSession, self._outer))
+
+
+_current_scope: ContextVar[ScratchScope | None] = ContextVar("scratch_scope", default=None)
+
+
+@contextmanager
+def scratch_scope() -> Iterator[ScratchScope]:
+    """Remove the scratch folders that are made inside a ``with`` block as soon as it ends."""
+    scope = ScratchScope(_current_scope.get())
+    token = _current_scope.set(scope)
+    try:
+        yield scope
+    finally:
+        _current_scope.reset(token)
+        for folder in scope.folders:
+            folder.remove()
+
+
+def _new_scratch_folder(spark: SparkSession, scope: ScratchScope | None) -> str:
     folder = OwnFolder(spark, f"{shared_root(spark)}/firmatlas-scratch-{uuid.uuid4().hex}")
-    folder.remove_on_exit()
+    if scope:
+        scope.folders.append(folder)
+    else:
+        folder.remove_on_exit()
     return folder.path
 
 
+def _written(df: DataFrame, path: str) -> DataFrame:
+    df.write.mode("append").parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
+def scratch_folder(spark: SparkSession) -> str:
+    """A new, empty folder under the shared root that lasts as long as the `scratch_scope`, or else the application."""
+    return _new_scratch_folder(spark, _current_scope.get())
+
+
 def materialize(df: DataFrame) -> DataFrame:
-    """Write an intermediate result to shared storage and continue from the written table.
+    """Write an intermediate result to a `scratch_folder` and continue from the written table.
 
     This cuts the lineage in a way that survives the loss of executors. Compared with a checkpoint,
     later steps read only the columns they need, and the planner learns the real size.
     """
-    path = scratch_folder(df.sparkSession)
-    df.write.mode("append").parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
+    return _written(df, scratch_folder(df.sparkSession))
 
 
 def materialize_counted(df: DataFrame) -> tuple[DataFrame, int]:
