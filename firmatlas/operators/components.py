@@ -57,7 +57,7 @@ def smallest_reachable(edges: DataFrame) -> DataFrame:
     """`connected_components`, with the smallest node of each as its ``component``."""
     with scratch_scope() as scope:
         labels = connected_components(edges)
-        smallest = materialize(labels.groupBy("component").agg(F.min("node").alias("smallest")))
+        smallest = labels.groupBy("component").agg(F.min("node").alias("smallest"))
         joined = join_lookup(labels, smallest, "component", "inner")
         return scope.keep(joined.selectExpr("node", "smallest AS component"))
 
