@@ -32,6 +32,8 @@ logger = logging.getLogger(__name__)
 
 # Each further pass over a bucket takes so many times more centres than the one before.
 CENTRE_GROWTH = 32
+# A bucket is spread over one task for every so many members.
+MEMBERS_PER_PART = 256
 _DRAWS = 1 << 40
 
 
@@ -126,37 +128,49 @@ def _link_nodes(nodes: DataFrame, all_texts: DataFrame, similarity: Similarity)
     """The ``component`` of each ``node`` that has a link."""
     members = materialize(_shared_buckets(nodes))
     texts = all_texts.withColumnRenamed("doc_id", "node").dropDuplicates(["node", "text_hash"])
-    wanted = nodes.join(members, "node", "left_semi")
+    wanted = nodes.join(members.select("node").distinct(), "node", "left_semi")
     texts = materialize(texts.join(wanted, ["node", "text_hash"], "left_semi").drop("text_hash"))
 
-    links = materialize(_confirmed(materialize(_first_stars(members, similarity)), texts, similarity))
-    components = smallest_reachable(links)
+    components = smallest_reachable(_confirmed(_first_stars(members, similarity), texts, similarity))
     members, left = materialize_counted(_of_divided_buckets(members.drop("centrality"), components))
     if not left:
         return components
 
-    texts = materialize(texts.join(members, "node", "left_semi"))
-    members = members.join(_matchable_shingles(texts, similarity), "node")
-    members = materialize(members.where(similarity.is_met(F.col("matchable"), F.col("size"), F.col("matchable"))))
+    texts = materialize(texts.join(members.select("node").distinct(), "node", "left_semi"))
+    members = materialize(_matchable_members(members, texts, similarity))
     for number in itertools.count(1):
         # All buckets draw alike, so those with the same members choose the same centres and edges.
-        is_centre = F.pmod(F.xxhash64("node"), F.lit(_DRAWS)) / _DRAWS * F.col("members") < CENTRE_GROWTH**number
+        draw = F.pmod(F.xxhash64("node"), F.lit(_DRAWS)) / _DRAWS
+        is_centre = draw * F.col("members") < CENTRE_GROWTH**number
         edges, count = materialize_counted(_further_stars(members, members.where(is_centre), similarity))
-        logger.info("%d memberships of divided buckets give %d more candidate edges", left, count)
+        logger.info("%d places in divided buckets give %d more candidate edges", left, count)
         if count:
-            links = links.union(materialize(_confirmed(edges, texts, similarity)))
-            components = smallest_reachable(links)
+            known = components.selectExpr("node AS a", "component AS b")
+            components = smallest_reachable(known.union(_confirmed(edges, texts, similarity)))
         members, left = materialize_counted(_of_divided_buckets(members.where(~is_centre), components))
         if not left:
             return components
 
 
 def _shared_buckets(nodes: DataFrame) -> DataFrame:
-    """The members of all buckets with more than one. The ``centrality`` of a node counts its bucket mates."""
+    """The members of all buckets with more than one, and the number of ``parts`` that each bucket is cut into.
+
+    The ``centrality`` of a node counts its mates in all its buckets.
+    """
     placed = nodes.select("node", "size", F.explode("buckets").alias("bucket"))
     shared = materialize(placed.groupBy("bucket").count().where("count > 1"))
-    centrality = F.sum(F.col("count") - 1).over(Window.partitionBy("node"))
-    return join_lookup(placed, shared, "bucket", "inner").withColumn("centrality", centrality).drop("count")
+    return join_lookup(placed, shared, "bucket", "inner").select(
+        *placed.columns,
+        F.ceil(F.col("count") / MEMBERS_PER_PART).alias("parts"),
+        F.sum(F.col("count") - 1).over(Window.partitionBy("node")).alias("centrality"),
+    )
+
+
+def _join_by_bucket(members: DataFrame, of_buckets: DataFrame) -> DataFrame:
+    """Join members to rows about their bucket. Each part of a crowded bucket gets its own copy of those."""
+    dealt = members.withColumn("part", F.pmod(F.hash("node"), "parts"))
+    copied = of_buckets.withColumn("part", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)))
+    return dealt.join(copied, ["bucket", "parts", "part"]).drop("part")
 
 
 def _first_stars(members: DataFrame, similarity: Similarity) -> DataFrame:
@@ -164,56 +178,59 @@ def _first_stars(members: DataFrame, similarity: Similarity) -> DataFrame:
 
     The centre is the most central member, which among edited copies tends to be the original.
     """
-    centres = members.groupBy("bucket").agg(F.max(F.struct("centrality", "node", "size")).alias("centre"))
-    size, centre_size = F.col("size"), F.col("centre.size")
+    centres = members.groupBy("bucket", "parts").agg(F.max(F.struct("centrality", "node", "size")).alias("centre"))
+    could_match = similarity.is_met(F.least("size", "centre.size"), F.col("size"), F.col("centre.size"))
     return (
-        join_lookup(members, materialize(centres), "bucket", "inner")
-        .where((F.col("node") != F.col("centre.node")) & similarity.is_met(F.least(size, centre_size), size, centre_size))
-        .groupBy("node", "centre")
-        .count()
-        .groupBy("node")
-        .agg(F.max(F.struct("count", "centre")).alias("best"))
-        .selectExpr("node AS a", "best.centre.node AS b")
+        _join_by_bucket(members, centres)
+        .where((F.col("node") != F.col("centre.node")) & could_match)
+        .groupBy(F.col("node").alias("a"))
+        .agg(F.mode("centre.node", deterministic=True).alias("b"))
     )
 
 
 def _further_stars(members: DataFrame, centres: DataFrame, similarity: Similarity) -> DataFrame:
     """The edges from centres to those bucket mates in other components that they could possibly match."""
-    centres = centres.select("bucket", F.struct("node", "size", "matchable", "component").alias("centre"))
+    centres = centres.select("bucket", "parts", F.struct("node", "size", "matchable", "component").alias("centre"))
     could_match = similarity.is_met(F.least("matchable", "centre.matchable"), F.col("size"), F.col("centre.size"))
     return (
-        join_lookup(members, centres, "bucket", "inner")
+        _join_by_bucket(members, centres)
         .where((F.col("component") != F.col("centre.component")) & could_match)
         .selectExpr("least(node, centre.node) AS a", "greatest(node, centre.node) AS b")
         .distinct()
     )
 
 
-def _matchable_shingles(texts: DataFrame, similarity: Similarity) -> DataFrame:
-    """For each node, how many of its shingles another of the texts has too: a bound on any overlap.
+def _matchable_members(members: DataFrame, texts: DataFrame, similarity: Similarity) -> DataFrame:
+    """The members that can still have a link, given how many of their shingles are ``matchable`` at all.
 
-    It settles, without comparing them, the many documents that only share a stock passage.
+    A shingle that no other of the texts has is in no intersection. That settles, without comparing
+    them, the many documents that only share a stock passage or are too heavily edited.
     """
 
     def shingles(chunk: list[bytes]) -> pa.Array:
         sets = ShingleSets(chunk, similarity.shingle_words)
         return pa.ListArray.from_arrays(sets.bounds.astype(np.int32), sets.hashes.view(np.int64))
 
-    sets = texts.select("node", over_texts(shingles, "array<bigint>").alias("shingles"))
-    holders = sets.select("node", F.explode_outer("shingles").alias("shingle")).groupBy("shingle")
-    only_holders = holders.agg(F.min("node").alias("node"), F.count("*").alias("holders")).where("holders = 1")
-    sizes = sets.select("node", F.size("shingles").cast("bigint").alias("change"))
-    changes = sizes.union(only_holders.select("node", F.lit(-1)))
-    return changes.groupBy("node").agg(F.sum("change").alias("matchable"))
+    unshared = (
+        texts.select("node", F.explode_outer(over_texts(shingles, "array<bigint>")).alias("shingle"))
+        .groupBy("shingle")
+        .agg(F.min("node").alias("node"), F.count("*").alias("holders"))
+        .where("holders = 1")
+        .groupBy("node")
+        .count()
+    )
+    matchable = F.col("size") - F.coalesce("count", F.lit(0))
+    bounded = members.join(unshared, "node", "left").where(similarity.is_met(matchable, F.col("size"), matchable))
+    return bounded.withColumn("matchable", matchable).drop("count")
 
 
 def _of_divided_buckets(members: DataFrame, components: DataFrame) -> DataFrame:
     """The members of buckets that hold several components, with their own and the number of ``members``."""
-    labelled = materialize(_with_components(members.drop("component", "members"), components))
-    buckets = labelled.groupBy("bucket").agg(
+    labelled = _with_components(members.drop("component", "members"), components)
+    buckets = labelled.groupBy("bucket", "parts").agg(
         F.count("*").alias("members"), (F.min("component") != F.max("component")).alias("divided")
     )
-    return join_lookup(labelled, materialize(buckets.where("divided").drop("divided")), "bucket", "inner")
+    return _join_by_bucket(labelled, buckets.where("divided").drop("divided"))
 
 
 def _with_components(nodes: DataFrame, components: DataFrame) -> DataFrame:
