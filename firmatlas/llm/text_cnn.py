@@ -1,53 +1,59 @@
 """A small convolutional text classifier in NumPy (Kim, "CNNs for sentence classification", 2014).
 
-A word's embedding is the sum of three rows of one table: two chosen by its hash, so that words that
-collide in one row are still told apart, and one by its stem, which its inflections share. Filters of
-several widths slide over the whole text, each keeps its strongest response, and a logistic unit
-weighs those.
+A word's embedding is the sum of one table row for each of its hashes: that of the whole word, and
+those of its stems, which its inflections share. Filters of several widths slide over the whole text,
+and max pooling keeps the two strongest responses of each, which tells a stray word from a habit. A
+logistic unit weighs those.
+
+All hashes share a table of fixed size. Only the *markers*, the hashes that the examples tie to the
+positive label, get rows of their own: with max pooling, one harmless word that fell on such a row would
+condemn a whole text.
 """
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from itertools import pairwise
 
 import numpy as np
+import pandas as pd
 from numpy.lib.stride_tricks import sliding_window_view
 
-from firmatlas.llm.arrays import bounds_of, ranges, sigmoid
+from firmatlas.llm.arrays import bounds_of, owners_of, ranges, sigmoid
 from firmatlas.llm.words import Words
 
-TABLE_BITS = 19
+SHARED_ROWS = 1 << 17
 DIMENSIONS = 8
-STEM_BYTES = 4
+STEM_BYTES = (4, 5, 6, 7)
 FILTER_WIDTHS = (1, 2, 3)
-FILTERS_PER_WIDTH = 6
+FILTERS_PER_WIDTH = 5
+POOLED_RESPONSES = 2
 
-TRAINING_STEPS = 300
+TRAINING_STEPS = 200
 TEXTS_PER_STEP = 32
 FILTER_LEARNING_RATE = 0.02
 EMBEDDING_LEARNING_RATE = 0.05
-# The share of all words that are expected to mark a text as positive, and how reliably they do.
-MARKER_SHARE = 0.001
-MARKER_PRECISION = 0.95
 
-_TABLE_ROWS = 1 << TABLE_BITS
-_ROWS_PER_WORD = 3
+# The share of all hashes that are expected to be markers, and how reliably a marker's text is positive.
+MARKER_SHARE = 0.0001
+MARKER_PRECISION = 0.8
+MIN_MARKER_PROBABILITY = 0.02
+# What a positive text counts for a hash that it repeats, and for one that is not its most telling.
+REPEATED_WEIGHT = 1.5
+EXPLAINED_WEIGHT = 0.5
+
+_HASHES_PER_WORD = 1 + len(STEM_BYTES)
+_PADDING_ROW = SHARED_ROWS
 _WINDOW = max(FILTER_WIDTHS)
 _WINDOWS_AT_ONCE = 8192
 # Each filter spans the widest window, with zeros beyond its own width.
 _TAPS = np.arange(_WINDOW * DIMENSIONS) < np.repeat(FILTER_WIDTHS, FILTERS_PER_WIDTH)[:, None] * DIMENSIONS
 
 
-def word_codes(words: Words) -> np.ndarray:
-    """The numbers of each word's three table rows, packed in one integer. Zero is kept for padding."""
-    by_word = words.hashes() >> (64 - 2 * TABLE_BITS)
-    by_stem = words.stem_hashes(STEM_BYTES) >> (64 - TABLE_BITS)
-    return (by_word << TABLE_BITS | by_stem).astype(np.int64)
-
-
 @dataclass
 class TextCnn:
-    """The weights: 16 MB, whatever the data."""
+    """The weights. ``table`` has the shared rows, a row of zeros for padding, and a row for each of the ``markers``."""
 
+    markers: pd.Index
     table: np.ndarray
     filters: np.ndarray
     filter_biases: np.ndarray
@@ -56,110 +62,150 @@ class TextCnn:
 
     def probabilities(self, texts: Sequence[bytes]) -> np.ndarray:
         """The probability that each whole text is positive."""
-        words = Words(texts)
-        responses = self.pool(*_padded(word_codes(words), words.counts))
-        return sigmoid(self.activations(responses).astype(float) @ self.output_weights + self.output_bias)
+        return self.forward(self.pool(texts))[-1]
 
-    def embed(self, codes: np.ndarray) -> np.ndarray:
-        """The embedding of each word code."""
-        first, *others = (self.table.take(rows, axis=0) for rows in _table_rows(codes))
-        return sum(others, start=first)
+    def look_up(self, texts: Sequence[bytes]) -> tuple[np.ndarray, np.ndarray]:
+        """The table rows of all words, a column each, and where each text's windows begin.
 
-    def convolve(self, padded: np.ndarray) -> np.ndarray:
-        """The response of each filter (rows) to each window of a sequence of codes (columns)."""
-        windows = sliding_window_view(self.embed(padded).ravel(), _WINDOW * DIMENSIONS)[::DIMENSIONS]
+        There is enough padding between texts that no window sees two of them.
+        """
+        words = Words(texts)
+        bounds = bounds_of(words.counts + _WINDOW - 1)
+        places = ranges(bounds[:-1] + _WINDOW - 1, words.counts)
+        rows = np.full((_HASHES_PER_WORD, bounds[-1] + _WINDOW - 1), _PADDING_ROW)
+        for kind, of_kind in enumerate(rows):
+            hashes = _hashes(words, kind)
+            marker = self.markers.get_indexer(hashes)
+            of_kind[places] = np.where(marker < 0, hashes & SHARED_ROWS - 1, _PADDING_ROW + 1 + marker)
+        return rows, bounds
+
+    def embed(self, rows: np.ndarray) -> np.ndarray:
+        """The embedding of each word."""
+        return self.table.take(rows, axis=0).sum(axis=0)
+
+    def convolve(self, rows: np.ndarray) -> np.ndarray:
+        """The response of each filter (rows) to each window of a sequence of words (columns)."""
+        windows = sliding_window_view(self.embed(rows).ravel(), _WINDOW * DIMENSIONS)[::DIMENSIONS]
         return self.filters @ np.ascontiguousarray(windows).T
 
-    def pool(self, padded: np.ndarray, bounds: np.ndarray) -> np.ndarray:
-        """Each filter's strongest response in each text, in memory that does not grow with the texts."""
-        strongest = np.full((len(bounds) - 1, len(self.filters)), -np.inf, np.float32)
-        for start in range(0, bounds[-1], _WINDOWS_AT_ONCE):
-            end = min(start + _WINDOWS_AT_ONCE, bounds[-1])
-            texts = slice(np.searchsorted(bounds, start, "right") - 1, np.searchsorted(bounds, end))
-            responses = self.convolve(padded[start : end + _WINDOW - 1])
-            found = np.maximum.reduceat(responses, np.maximum(bounds[texts] - start, 0), axis=1)
-            np.maximum(strongest[texts], found.T, out=strongest[texts])
-        return strongest
-
-    def activations(self, responses: np.ndarray) -> np.ndarray:
-        """The rectified pooled responses."""
-        return np.maximum(responses + self.filter_biases, 0)
-
-
-def train(examples: Sequence[np.ndarray], labels: np.ndarray, steps: int = TRAINING_STEPS, seed: int = 0) -> TextCnn:
-    """Fit to the `word_codes` of some texts by minimising the log loss.
+    def pool(self, texts: Sequence[bytes]) -> np.ndarray:
+        """The table rows of the strongest windows, by hash, text, rank, filter and place in the window."""
+        rows, bounds = self.look_up(texts)
+        strongest = np.array([self._strongest_windows(rows, first, end) for first, end in pairwise(bounds.tolist())])
+        return rows[:, strongest[..., None] + np.arange(_WINDOW)]
+
+    def forward(self, pooled: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """The embedded windows, the rectified responses to them, and the probabilities."""
+        windows = self.embed(pooled).reshape(-1, POOLED_RESPONSES, *self.filters.shape)
+        activations = np.maximum((windows * self.filters).sum(axis=-1) + self.filter_biases, 0)
+        return windows, activations, sigmoid((activations * self.output_weights).sum(axis=(1, 2)) + self.output_bias)
+
+    def _strongest_windows(self, rows: np.ndarray, first: int, end: int) -> np.ndarray:
+        """For each rank and filter, a window of one text. A long text is embedded a stretch at a time."""
+        filters = np.arange(len(self.filters))
+        places, strengths = [], []
+        for start in range(first, end, _WINDOWS_AT_ONCE):
+            responses = self.convolve(rows[:, start : min(start + _WINDOWS_AT_ONCE, end) + _WINDOW - 1])
+            for _ in range(POOLED_RESPONSES):
+                best = responses.argmax(axis=1)
+                places.append(start + best)
+                strengths.append(responses[filters, best])
+                responses[filters, best] = -np.inf
+        ranking = np.argsort(np.negative(strengths), axis=0, kind="stable")
+        return np.array(places)[ranking[:POOLED_RESPONSES], filters]
+
+
+def train(texts: Sequence[bytes], labels: np.ndarray, steps: int = TRAINING_STEPS, seed: int = 0) -> TextCnn:
+    """Fit to texts labelled 0 or 1 by minimising the log loss.
 
     Unless both labels occur, the result gives every text the probability 0.
     """
     random = np.random.default_rng(seed)
-    filters = (random.normal(0, 0.1, _TAPS.shape) * _TAPS).astype(np.float32)
-    table = random.standard_normal((_TABLE_ROWS, DIMENSIONS), np.float32)
-    table *= 0.003
     if len(set(labels.tolist())) < 2:
-        return TextCnn(table, filters, np.zeros(len(filters)), np.zeros(len(filters)), np.array(-np.inf))
-
-    # Max pooling passes a gradient to one window per filter, and a telling word among thousands would
-    # rarely be that window by chance. So one dimension starts from counts, and the filters look at it.
-    table[:, 0] = _marker_probabilities(examples, labels) / _ROWS_PER_WORD
-    table[0] = 0
-    filters[:, 0] += 1
-    model = TextCnn(table, filters, -random.uniform(0, 0.5, len(filters)), np.ones(len(filters)), np.array(-4.0))
+        model = _initial_model([], random)
+        model.output_bias -= np.inf
+        return model
 
+    model = _initial_model([_marker_probabilities(texts, labels, kind) for kind in range(_HASHES_PER_WORD)], random)
     optimiser = _Adam([model.filters, model.filter_biases, model.output_weights, model.output_bias])
     for step in range(steps):
-        chosen = random.integers(len(examples), size=TEXTS_PER_STEP)
+        chosen = random.integers(len(texts), size=TEXTS_PER_STEP)
         remaining = 1 - step / steps
-        gradients, codes, of_embeddings = loss_gradients(model, [examples[i] for i in chosen], labels[chosen])
+        gradients, rows, of_embeddings = loss_gradients(model, [texts[i] for i in chosen], labels[chosen])
         optimiser.step(gradients, FILTER_LEARNING_RATE * remaining)
-        for rows in _table_rows(codes):
-            np.subtract.at(table, rows, EMBEDDING_LEARNING_RATE * remaining * of_embeddings)
-        table[0] = 0
+        np.subtract.at(model.table, rows, EMBEDDING_LEARNING_RATE * remaining * of_embeddings)
+        model.table[_PADDING_ROW] = 0
     return model
 
 
 def loss_gradients(
-    model: TextCnn, examples: Sequence[np.ndarray], labels: np.ndarray
+    model: TextCnn, texts: Sequence[bytes], labels: np.ndarray
 ) -> tuple[list[np.ndarray], np.ndarray, np.ndarray]:
     """Back-propagate the mean log loss.
 
     Returns the gradients of the filters, their biases, the output weights and the output bias, then
-    the codes of the words in the strongest windows, and the gradients of those words' embeddings.
+    the table rows of the words in the strongest windows, and the gradients of those words' embeddings.
+    """
+    pooled = model.pool(texts)
+    windows, activations, probabilities = model.forward(pooled)
+    errors = (probabilities - labels)[:, None, None] / len(texts)
+    of_responses = errors * model.output_weights * (activations > 0)
+    of_filters = np.einsum("trf,trfw->fw", of_responses, windows) * _TAPS
+    of_embeddings = (of_responses[..., None] * model.filters).reshape(-1, DIMENSIONS).astype(np.float32)
+    gradients = [of_filters, of_responses.sum(axis=(0, 1)), (errors * activations).sum(axis=0), errors.sum()]
+    return gradients, pooled.reshape(_HASHES_PER_WORD, -1), of_embeddings
+
+
+def _hashes(words: Words, kind: int) -> np.ndarray:
+    """Kind 0 is the whole word, and the others are its stems."""
+    hashes = words.stem_hashes(STEM_BYTES[kind - 1]) if kind else words.hashes()
+    return hashes.view(np.int64) + kind
+
+
+def _initial_model(markers: list[pd.Series], random: np.random.Generator) -> TextCnn:
+    """Random weights, but for the probabilities of the markers of each kind and the filters that read them.
+
+    Max pooling passes a gradient to one window per filter, and without this head start a telling word
+    among thousands would rarely be in that window.
     """
-    padded, bounds = _padded(np.concatenate(examples), np.array([len(codes) for codes in examples]))
-    responses = np.split(model.convolve(padded), bounds[1:-1], axis=1)
-    strongest = bounds[:-1, None] + np.array([of_text.argmax(axis=1) for of_text in responses])
-    codes = padded[strongest[:, :, None] + np.arange(_WINDOW)].ravel()
-    windows = model.embed(codes).reshape(len(examples), *model.filters.shape)
-
-    activations = model.activations((windows * model.filters).sum(axis=2))
-    errors = (sigmoid(activations @ model.output_weights + model.output_bias) - labels) / len(examples)
-    of_responses = np.outer(errors, model.output_weights) * (activations > 0)
-    of_filters = np.einsum("tf,tfw->fw", of_responses, windows) * _TAPS
-    of_embeddings = (of_responses[:, :, None] * model.filters).reshape(-1, DIMENSIONS).astype(np.float32)
-    return [of_filters, of_responses.sum(axis=0), errors @ activations, errors.sum()], codes, of_embeddings
-
-
-def _table_rows(codes: np.ndarray) -> list[np.ndarray]:
-    return [codes >> (TABLE_BITS * part) & (_TABLE_ROWS - 1) for part in range(_ROWS_PER_WORD)]
-
-
-def _padded(codes: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The codes with enough padding between texts that no window sees two, and each text's windows."""
-    bounds = bounds_of(counts + _WINDOW - 1)
-    padded = np.zeros(bounds[-1] + _WINDOW - 1, np.int64)
-    padded[ranges(bounds[:-1] + _WINDOW - 1, counts)] = codes
-    return padded, bounds
-
-
-def _marker_probabilities(examples: Sequence[np.ndarray], labels: np.ndarray) -> np.ndarray:
-    """For each table row, the posterior probability that it marks positive texts rather than being neutral."""
-    texts_with_row = np.zeros((2, _TABLE_ROWS), np.float32)
-    for codes, label in zip(examples, labels, strict=True):
-        texts_with_row[label, np.concatenate(_table_rows(codes))] += 1
-    neutral = (texts_with_row[1].sum() + 1) / (texts_with_row.sum() + 2)
-    marker = neutral + (1 - neutral) * MARKER_PRECISION
-    evidence = np.log([(1 - marker) / (1 - neutral), marker / neutral]) @ texts_with_row
-    return sigmoid(evidence + np.log(MARKER_SHARE))
+    index = pd.Index(np.concatenate([np.empty(0, np.int64), *(of_kind.index for of_kind in markers)])).unique()
+    table = 0.003 * random.standard_normal((SHARED_ROWS + 1 + len(index), DIMENSIONS), np.float32)
+    table[_PADDING_ROW] = 0
+    for kind, of_kind in enumerate(markers):
+        table[_PADDING_ROW + 1 + index.get_indexer(of_kind.index), kind] = of_kind
+    filters = (random.normal(0, 0.1, _TAPS.shape) * _TAPS).astype(np.float32)
+    numbers = np.arange(len(filters))
+    filters[numbers, numbers % _HASHES_PER_WORD] += 1
+    output_weights = np.full((POOLED_RESPONSES, len(filters)), 1 / POOLED_RESPONSES)
+    return TextCnn(index, table, filters, np.zeros(len(filters)), output_weights, np.array(-4.0))
+
+
+def _marker_probabilities(texts: Sequence[bytes], labels: np.ndarray, kind: int) -> pd.Series:
+    """By hash, the posterior probability that it marks positive texts rather than being neutral."""
+    held = [np.unique(_hashes(Words([texts[i]]), kind), return_counts=True) for i in np.flatnonzero(labels)]
+    holders = owners_of(np.array([len(hashes) for hashes, _ in held]))
+    hashes, occurrences = map(np.concatenate, zip(*held, strict=True))
+    candidates, distinct = pd.factorize(pd.Index(hashes))
+
+    in_negatives = np.zeros(len(distinct) + 1)
+    for negatives in np.array_split(np.flatnonzero(labels == 0), len(texts) // 100 + 1):
+        words = Words([texts[i] for i in negatives])
+        # The last entry takes the hashes that no positive text has.
+        for found in np.split(distinct.get_indexer(_hashes(words, kind)), words.bounds[1:-1]):
+            in_negatives[found] += 1
+
+    neutral = labels.mean()
+    marked = neutral + (1 - neutral) * MARKER_PRECISION
+
+    def log_odds(weights: np.ndarray) -> np.ndarray:
+        in_favour = np.bincount(candidates, weights) * np.log(marked / neutral)
+        return np.log(MARKER_SHARE) + in_favour + in_negatives[:-1] * np.log(1 - MARKER_PRECISION)
+
+    weights = np.where(occurrences > 1, REPEATED_WEIGHT, 1.0)
+    strength = log_odds(weights)[candidates]
+    is_most_telling = strength == pd.Series(strength).groupby(holders).transform("max")
+    probabilities = pd.Series(sigmoid(log_odds(weights * np.where(is_most_telling, 1, EXPLAINED_WEIGHT))), distinct)
+    return probabilities[probabilities >= MIN_MARKER_PROBABILITY]
 
 
 class _Adam:

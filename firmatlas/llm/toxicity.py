@@ -11,9 +11,9 @@ from pyspark.sql import functions as F
 
 from firmatlas.llm import text_cnn
 from firmatlas.llm.labels import binary_labels
+from firmatlas.llm.minhash import ShingleSets
 from firmatlas.llm.tasks import Shared, over_texts, text_chunks
 from firmatlas.llm.text_cnn import TextCnn
-from firmatlas.llm.words import Words, shingle_hashes
 from firmatlas.operators.skew import join_lookup
 from firmatlas.sources.storage import materialize
 
@@ -114,19 +114,19 @@ def _score(docs: DataFrame, model: TextCnn) -> Column:
     return over_texts(lambda texts: pa.array(shared.value.probabilities(texts)), "double")
 
 
-def _without_near_copies(sample: pa.Table) -> tuple[list[np.ndarray], np.ndarray]:
-    """The word codes and labels of a sample, leaving out texts that look like a copy of an earlier one.
+def _without_near_copies(sample: pa.Table) -> tuple[list[bytes], np.ndarray]:
+    """The texts and labels of a sample, leaving out texts that look like a copy of an earlier one.
 
     Every harmless word of a toxic text that was copied a hundred times would otherwise look toxic.
     """
-    examples, labels, seen = [], [], set()
-    texts = (text for chunk in text_chunks(sample["text"].combine_chunks()) for text in chunk)
-    for text, label in zip(texts, sample["label"].to_pylist(), strict=True):
-        words = Words([text])
-        shingles, _ = shingle_hashes(words, _COPY_SHINGLE_WORDS)
-        marks = {(label, shingles.min()), (label, shingles.max())} if len(shingles) else set()
-        if seen.isdisjoint(marks):
-            examples.append(text_cnn.word_codes(words))
-            labels.append(label)
-        seen |= marks
-    return examples, np.array(labels, np.int64)
+    texts, labels, seen = [], [], set()
+    unread_labels = iter(sample["label"].to_pylist())
+    for chunk in text_chunks(sample["text"]):
+        for text, shingles in zip(chunk, ShingleSets(chunk, _COPY_SHINGLE_WORDS).each(), strict=True):
+            label = next(unread_labels)
+            extremes = {(label, shingle) for shingle in [*shingles[:1], *shingles[-1:]]}
+            if seen.isdisjoint(extremes):
+                texts.append(text)
+                labels.append(label)
+            seen |= extremes
+    return texts, np.array(labels, np.int64)
