@@ -155,11 +155,12 @@ def _validated(calls: DataFrame, tools: DataFrame) -> DataFrame:
 
 def _linked_calls(calls: DataFrame, links: DataFrame) -> DataFrame:
     is_first = F.struct("place", "step") == F.col("first_call")
+    is_answered = F.col("result").isNotNull()
     problems = _problems(
         {
             "repeated id": ~is_first,
-            "no result": is_first & F.col("result").isNull(),
-            "result before call": is_first & (F.struct("result.place.turn") < F.struct("place.turn")),
+            "no result": is_first & ~is_answered,
+            "result before call": is_first & is_answered & (F.struct("result.place.turn") < F.struct("place.turn")),
         }
     )
     call = F.struct("step", "id", "name", "arguments", "depends_on", F.when(is_first, F.col("result.text")).alias("result"))
