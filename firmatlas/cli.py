@@ -22,6 +22,7 @@ def build_parser() -> argparse.ArgumentParser:
     loader = _add_command(commands, ingest)
     loader.add_argument("files", nargs="+", type=_table_and_path, metavar="TABLE=PATH")
     loader.add_argument("--strict", action="store_true", help="fail on a CSV line that does not fit its header")
+    loader.add_argument("--multi-line", action="store_true", help="allow line breaks in quotes (one task per file)")
     loader.add_argument("--separator", help="the CSV separator (default: detected from each header)")
 
     for job in JOBS:
@@ -56,7 +57,7 @@ def _add_command(commands, job: Callable) -> argparse.ArgumentParser:
     description = inspect.getdoc(job)
     command = commands.add_parser(job.__name__, help=description.splitlines()[0], description=description)
     command.set_defaults(job=job)
-    command.add_argument("tables_dir", help="the folder of the input tables")
+    command.add_argument(list(inspect.signature(job).parameters)[1], help="the folder that the job works on")
     command.add_argument("--save", metavar="PATH", help="a new path for the result: CSV if *.csv, else Parquet")
     command.add_argument("--show", type=int, default=20, metavar="ROWS", help="rows to print (default: 20)")
     return command
