@@ -1,39 +1,62 @@
 """Guess a company's division from the words of its name, for filings without an industry code."""
 
-from pyspark.ml import Pipeline, PipelineModel
-from pyspark.ml.classification import NaiveBayes
-from pyspark.ml.feature import CountVectorizer, IndexToString, StringIndexer
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from firmatlas.functions.codes import division_of
 from firmatlas.functions.text import words
 from firmatlas.models.scoring import TEST, TRAIN, split_of
+from firmatlas.operators.ranking import largest_first
+from firmatlas.operators.skew import join_lookup
 from firmatlas.plans.conforming import build_registrations
-from firmatlas.sources.storage import materialize, workspace, write_report
+from firmatlas.sources.sinks import sink_parquet
+from firmatlas.sources.storage import materialize, materialize_counted, workspace, write_report
 
-VOCABULARY_SIZE = 2**15
 
+class DivisionModel:
+    """A stored complement naive Bayes model (Rennie and others, 2003), which copes well with rare divisions.
 
-def train_division_model(companies: DataFrame) -> PipelineModel | None:
-    """Fit naive Bayes from ``company_name`` to ``division``; None if there are no rows.
-
-    The complement form copes far better with divisions that have only a few examples.
+    It is two tables: the ``divisions``, and one row of ``weights`` for every word ever seen, with a weight
+    per division. So the vocabulary can grow with the data.
     """
-    if companies.isEmpty():
-        return None
-    indexer = StringIndexer(inputCol="division", outputCol="label").fit(companies)
-    stages = [
-        CountVectorizer(inputCol="words", outputCol="features", vocabSize=VOCABULARY_SIZE, binary=True),
-        NaiveBayes(modelType="complement"),
-        IndexToString(inputCol="prediction", outputCol="predicted_division", labels=indexer.labels),
-    ]
-    return Pipeline(stages=stages).fit(indexer.transform(_with_words(companies)))
 
+    def __init__(self, spark: SparkSession, path: str):
+        divisions = spark.read.parquet(f"{path}/divisions").orderBy(*largest_first("companies", "division"))
+        # Two characters name a division, so there are few. The commonest comes first and wins ties.
+        self.divisions = [row["division"] for row in divisions.collect()]
+        self._weights = spark.read.parquet(f"{path}/weights")
+
+    @classmethod
+    def train(cls, companies: DataFrame, path: str) -> "DivisionModel":
+        """Learn ``division`` from ``company_name``, from at least one row, and store the model at a path."""
+        worded = companies.select("division", _distinct_words().alias("words"))
+        sizes = worded.groupBy("division").agg(F.count("*").alias("companies"), F.sum(F.size("words")).alias("uses"))
+        divisions = sink_parquet(sizes, f"{path}/divisions").orderBy(*largest_first("companies", "division")).collect()
+        all_uses = sum(row["uses"] for row in divisions)
+
+        pairs = worded.select("division", F.explode("words").alias("word")).groupBy("word", "division").count()
+        by_division = F.map_from_entries(F.collect_list(F.struct("division", "count"))).alias("by_division")
+        vocabulary, size = materialize_counted(pairs.groupBy("word").agg(F.sum("count").alias("uses"), by_division))
+
+        def weight(division: Column, words_elsewhere: Column) -> Column:
+            uses_elsewhere = F.col("uses") - F.coalesce(F.try_element_at("by_division", division), F.lit(0))
+            return F.log((words_elsewhere + size) / (uses_elsewhere + 1))
 
-def with_predicted_division(companies: DataFrame, model: PipelineModel) -> DataFrame:
-    """Add the ``predicted_division`` of each ``company_name``."""
-    return model.transform(_with_words(companies)).select(*companies.columns, "predicted_division")
+        names = F.lit([row["division"] for row in divisions])
+        elsewhere = F.lit([float(all_uses - row["uses"]) for row in divisions])
+        sink_parquet(vocabulary.select("word", F.zip_with(names, elsewhere, weight).alias("weights")), f"{path}/weights")
+        return cls(companies.sparkSession, path)
+
+    def predict(self, companies: DataFrame) -> DataFrame:
+        """Add the ``predicted_division`` of each ``company_name``; it is null only for a null name."""
+        names = companies.select("company_name").distinct().withColumn("word", F.explode(_distinct_words()))
+        # Sorting makes the sums independent of the order in which a name's words arrive.
+        weights = F.sort_array(F.collect_list("weights"))
+        totals = F.aggregate(weights, F.array_repeat(F.lit(0.0), len(self.divisions)), _add_arrays)
+        scored = join_lookup(names, self._weights, "word", "inner").groupBy("company_name").agg(totals.alias("totals"))
+        best = F.element_at(F.lit(self.divisions), F.array_position("totals", F.array_max("totals")).cast("int"))
+        guesses = scored.select("company_name", best.alias("predicted_division"))
+        return join_lookup(companies, guesses, "company_name").select(*companies.columns, "predicted_division")
 
 
 def predict_industry(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -48,14 +71,13 @@ def predict_industry(spark: SparkSession, tables_dir: str, out_dir: str | None =
     named = build_registrations(spark, tables_dir).where("company_name IS NOT NULL")
     companies = materialize(named.select("siret", split.alias("split"), division.alias("division"), "company_name"))
 
-    model = train_division_model(companies.where(F.col("split") == TRAIN))
-    if model is None:
+    train = companies.where(F.col("split") == TRAIN)
+    if train.isEmpty():
         return companies.drop("company_name").withColumn("predicted_division", F.lit(None).cast("string"))
-    model.write().overwrite().save(f"{out_dir}/industry_model")
+    model = DivisionModel.train(train, f"{out_dir}/industry_model")
 
-    predicted = with_predicted_division(companies, model).drop("company_name")
-    # The labels are in descending order of frequency.
-    commonest = model.stages[-1].getLabels()[0]
+    predicted = materialize(model.predict(companies).drop("company_name"))
+    commonest = model.divisions[0]
     accuracy = predicted.where(F.col("split") == TEST).agg(
         F.avg((F.col("division") == F.col("predicted_division")).cast("int")).alias("test_accuracy"),
         F.avg((F.col("division") == commonest).cast("int")).alias("baseline_accuracy"),
@@ -64,6 +86,10 @@ def predict_industry(spark: SparkSession, tables_dir: str, out_dir: str | None =
     return predicted
 
 
-def _with_words(companies: DataFrame) -> DataFrame:
-    # Every name also gets the empty word, so that the vocabulary is never empty.
-    return companies.withColumn("words", F.array_append(words(F.upper("company_name")), ""))
+def _distinct_words() -> Column:
+    # Every name also gets the empty word, so that each has a word that the model knows.
+    return F.array_distinct(F.array_append(words(F.upper("company_name")), ""))
+
+
+def _add_arrays(left: Column, right: Column) -> Column:
+    return F.zip_with(left, right, lambda a, b: a + b)

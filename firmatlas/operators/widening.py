@@ -4,9 +4,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from firmatlas.functions.documents import json_scalar
-from firmatlas.operators.ranking import head, largest_first
-
-MAX_COLUMNS = 500
 
 # The SQL type for a field whose values all have these variant types. Any other field is text.
 _COLUMN_TYPES = (
@@ -16,18 +13,15 @@ _COLUMN_TYPES = (
 )
 
 
-def widen_json(df: DataFrame, column: str, max_columns: int = MAX_COLUMNS) -> DataFrame:
-    """Replace a column of JSON objects by one column per field, in order of name.
+def widen_json(df: DataFrame, column: str) -> DataFrame:
+    """Replace a column of JSON objects by one column for every field that occurs, in order of name.
 
-    Nested values are JSON text. A name that is taken, even in another case, gets a number. Should
-    there be more than ``max_columns`` fields, the rarest stay together in ``other_fields``.
+    Nested values are JSON text. A name that is taken, even in another case, gets a number.
     """
     members = F.try_variant_get(F.try_parse_json(column), "$", "map<string, variant>")
     kind = F.regexp_extract(F.schema_of_variant("value"), "^[A-Z]+", 0)
-    values = df.select(F.explode(members))
-    seen = values.groupBy("key").agg(F.count("*").alias("rows"), F.collect_set(kind).alias("kinds"))
-    commonest = head(seen, max_columns + 1, largest_first("rows", "key")).collect()
-    fields = {row["key"]: set(row["kinds"]) - {"VOID"} for row in commonest[:max_columns]}
+    seen = df.select(F.explode(members)).groupBy("key").agg(F.collect_set(kind).alias("kinds"))
+    fields = {row["key"]: set(row["kinds"]) - {"VOID"} for row in seen.collect()}
 
     kept = [name for name in df.columns if name != column]
     taken = {name.lower() for name in kept}
@@ -35,9 +29,6 @@ def widen_json(df: DataFrame, column: str, max_columns: int = MAX_COLUMNS) -> Da
         json_scalar(F.try_element_at("_members", F.lit(name)), _column_type(kinds)).alias(_claim(name, taken))
         for name, kinds in sorted(fields.items())
     ]
-    if len(commonest) > max_columns:
-        others = F.map_filter("_members", lambda name, _: ~name.isin(*fields))
-        columns.append(F.to_json(others).alias(_claim("other_fields", taken)))
     return df.withColumn("_members", members).select(*kept, *columns)
 
 

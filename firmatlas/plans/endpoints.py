@@ -6,15 +6,12 @@ from pyspark.sql import functions as F
 from firmatlas.functions.documents import with_document
 from firmatlas.functions.responses import OK, classify_fetch, render_url, validate_response, wait_seconds
 from firmatlas.operators.collapse import first_row_by_key
-from firmatlas.operators.skew import join_lookup
+from firmatlas.operators.skew import is_small, join_lookup
 from firmatlas.plans.key_batches import sample_keys, well_formed_keys
 from firmatlas.sources.sinks import sink_csv, sink_delimited_lines
 from firmatlas.sources.storage import workspace
 from firmatlas.sources.tables import read_table, read_tables
 
-# The catalogue is configuration that people write. More rows than this mean a wrong table.
-MAX_ENDPOINTS = 1_000
-
 
 def judged(attempts: DataFrame, endpoints: DataFrame) -> DataFrame:
     """The attempts at known endpoints, with a ``reason`` that is ``ok`` or says what was wrong."""
@@ -44,11 +41,9 @@ def first_success(endpoints: DataFrame, keys: DataFrame, responses: DataFrame) -
 def render_request_urls(spark: SparkSession, tables_dir: str) -> DataFrame:
     """List the request address of every well-formed key at every endpoint."""
     key_lines, endpoints = read_tables(spark, tables_dir, "key_lines", "endpoints")
-    catalogue = endpoints.select("endpoint", "url_template").take(MAX_ENDPOINTS + 1)
-    if len(catalogue) > MAX_ENDPOINTS:
-        raise ValueError(f"The endpoint catalogue has more than {MAX_ENDPOINTS} rows")
-    templates = F.create_map(*[F.lit(text) for row in catalogue for text in row]).cast("map<string, string>")
-    requests = well_formed_keys(key_lines).select("siret", F.explode(templates).alias("endpoint", "url_template"))
+    catalogue = endpoints.select("endpoint", "url_template")
+    # Every combination is a row of the result.
+    requests = well_formed_keys(key_lines).crossJoin(F.broadcast(catalogue) if is_small(catalogue) else catalogue)
     return requests.select("endpoint", "siret", render_url("url_template", "siret").alias("url"))
 
 

@@ -69,7 +69,7 @@ def test_industry_predictions(spark, out_dir):
     names = [row["denomination"] for row in sample_rows("registrations") if row["denomination"]]
     spellings = [(name, spelling) for name in names for spelling in (name.upper(), f" {name.lower()} ")]
     filings = spark.createDataFrame(spellings, "name string, company_name string")
-    guesses = industry.with_predicted_division(filings, PipelineModel.load(f"{out_dir}/industry_model"))
+    guesses = industry.DivisionModel(spark, f"{out_dir}/industry_model").predict(filings)
     assert guesses.select("name", "predicted_division").distinct().count() == len(set(names))
 
 
@@ -83,6 +83,28 @@ def test_held_out_divisions_do_not_reach_the_industry_model(spark, tmp_path):
     assert_same_rows(predicted.where("split = 'test'").select("predicted_division"), [("43",)] * 8)
 
 
+def test_the_rarest_of_many_words_still_counts(spark, out_dir):
+    companies = spark.range(40_000).selectExpr("concat('w', id) AS company_name", "string(10 + id % 2) AS division")
+    predicted = industry.DivisionModel.train(companies, out_dir).predict(companies)
+    assert predicted.where("division = predicted_division").count() == 40_000
+
+
+def test_sites_that_share_a_signature_are_all_candidates_and_a_crowd_is_split(spark):
+    fields = "name_words array<string>, number string, street_words array<string>, postal_code string"
+
+    def described(rows, identity):
+        return spark.createDataFrame(rows, f"{identity}, {fields}").selectExpr("*", "street_words AS town_words")
+
+    twins = [(f"twin {n}", "A", ["twin"], "", [], "") for n in range(2)]
+    chain = [(f"chain {n}", "A", ["chain"], "", [], f"750{n // 2:02d}") for n in range(30)]
+    rows = [("filings", 1, None, ["twin"], "", [], ""), ("filings", 2, None, ["chain"], "", [], "75003")]
+    aliases = described(twins + chain, "site string, state string")
+    rows = described(rows, "source string, row_no bigint, siret string")
+    compared = site_matching.compare_candidates(rows, aliases, site_matching.learn_noise_words(rows, aliases))
+    expected = [(1, "twin 0", "1"), (1, "twin 1", "1"), (2, "chain 6", "1"), (2, "chain 7", "1")]
+    assert_same_rows(compared.select("row_no", "site", "rivals"), expected)
+
+
 def test_territories(spark, any_tables):
     result = territories.sales_territories(spark, any_tables)
     assert_same_rows(

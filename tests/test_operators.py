@@ -1,5 +1,6 @@
 """The generic table operators, against plain windows, joins and hand-worked results."""
 
+import json
 import random
 
 import pytest
@@ -146,6 +147,7 @@ def test_widening_follows_drifting_fields(spark):
     expected = [(1, None, None, "x", "1", 1, True, 4.0), (2, '{"a":null}', "[]", None, "one", None, None, 5.5)]
     assert_same_rows(wide, [*expected, (3, *[None] * 7)])
 
-    narrow = widen_json(df, "payload", max_columns=3)
-    assert narrow.columns == ["id", "mixed", "n", "score", "other_fields"]
-    assert narrow.first().other_fields == '{"id":"x","ok":true}'
+
+def test_six_hundred_fields_get_six_hundred_columns(spark):
+    fields = {f"f{number:03d}": number for number in range(600)}
+    assert widen_json(spark.range(1).select(F.lit(json.dumps(fields)).alias("text")), "text").first().asDict() == fields
