@@ -6,11 +6,13 @@ from firmatlas.plans import (
     conforming,
     consolidation,
     endpoints,
+    enriched_leads,
     enrichment,
     estimates,
     filings,
     geography,
     key_batches,
+    key_folder,
     leads,
     maintenance,
     market,
@@ -19,6 +21,7 @@ from firmatlas.plans import (
     profiles,
     progress,
     reconciliation,
+    stored_leads,
 )
 from firmatlas.streaming import key_files, registrations, request_log
 
@@ -65,6 +68,12 @@ JOBS = (
     enrichment.merge_batch_results,
     enrichment.resume_enrichment,
     enrichment.run_leads_export_enrich,
+    enriched_leads.build_enriched_leads,
+    key_folder.enrich_key_folder,
+    key_folder.key_folder_progress,
+    stored_leads.consolidate_stored_leads,
+    stored_leads.export_stored_lead_keys,
+    stored_leads.screen_stored_leads,
     progress.batch_progress,
     progress.pending_keys,
     progress.assign_retry_chunks,

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from firmatlas.functions.responses import is_throttled
 from firmatlas.operators.collapse import first_row_by_key
+from firmatlas.operators.skew import join_lookup
 from firmatlas.sources.storage import materialize
 
 # The code that runs in tasks travels with them, so executors don't need this package installed.
@@ -28,6 +29,10 @@ Lookup = Callable[[DataFrame], DataFrame]
 Fetch = Callable[[str], tuple[int, str | None]]
 
 
+class LookupAborted(Exception):
+    """The job itself cannot go on, which says nothing about the key that it was about to ask for."""
+
+
 def settled_searches(responses: DataFrame) -> DataFrame:
     """The logged searches that came to an end, well or badly. A throttled one will be asked again."""
     return responses.where((F.col("endpoint") == SEARCH_ENDPOINT) & ~is_throttled())
@@ -38,8 +43,8 @@ def logged_lookup(responses: DataFrame) -> Lookup:
 
     def lookup(keys: DataFrame) -> DataFrame:
         searches = settled_searches(responses).select("attempt_id", *ANSWER_COLUMNS)
-        answers = first_row_by_key(searches, ["queried_siret"], ["attempt_id"]).drop("attempt_id")
-        return answers.join(keys, "queried_siret", "left_semi")
+        asked = join_lookup(searches, keys, "queried_siret", "left_semi", spread_by=["attempt_id"])
+        return first_row_by_key(asked, ["queried_siret"], ["attempt_id"]).drop("attempt_id")
 
     return lookup
 
@@ -47,13 +52,16 @@ def logged_lookup(responses: DataFrame) -> Lookup:
 def function_lookup(fetch: Fetch, partitions: int) -> Lookup:
     """Answer keys by calling ``fetch(key)`` for a status and a body, in ``partitions`` tasks.
 
-    An error that it raises becomes a row without a status. The answers are saved before they are
-    used, so a key is fetched again only if its task is lost; ``fetch`` must tolerate that.
+    An error that it raises becomes a row without a status, except that `LookupAborted` fails the
+    task. The answers are saved before they are used, so a key is fetched again only if its task is
+    lost; ``fetch`` must tolerate that.
     """
 
     def answer(key: str) -> tuple:
         try:
             status, body = fetch(key)
+        except LookupAborted:
+            raise
         except Exception as error:
             return key, None, None, f"{type(error).__name__}: {error}"
         return key, status, body, None

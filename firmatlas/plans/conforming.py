@@ -121,9 +121,9 @@ def certification_records(certifications: DataFrame) -> DataFrame:
     return _records(certifications, CERTIFICATION_SPEC)
 
 
-def delivered_lead_records(delivered_leads: DataFrame) -> DataFrame:
+def stored_lead_records(stored_leads: DataFrame) -> DataFrame:
     """One conformed row per site of a lead table that was built elsewhere or earlier."""
-    return _records(delivered_leads, LEAD_SPEC)
+    return _records(stored_leads, LEAD_SPEC)
 
 
 def stock_records(establishments: DataFrame, legal_units: DataFrame) -> DataFrame:

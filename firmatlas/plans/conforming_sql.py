@@ -51,8 +51,11 @@ SELECT (e.row_no, u.row_no) AS place, {pad("siret", 14)} AS siret, {pad("e.siren
 FROM ({LIVE_SITES_SQL}) e LEFT JOIN ({LIVE_UNITS_SQL}) u ON {pad("e.siren", 9)} = {pad("u.siren", 9)}
 """)
 
-LEAD_RECORDS_SQL = _collapsed(f"""
-SELECT (site_row, unit_row) AS place, {pad("siret", 14)} AS siret, company_name AS pros_company_name,
+
+def lead_records_sql(leads: str, place: str) -> str:
+    """The conformed leads, given a table of leads and the expression that orders its rows."""
+    return _collapsed(f"""
+SELECT {place} AS place, {pad("siret", 14)} AS siret, company_name AS pros_company_name,
        {code("activite_principale_etablissement")} AS pros_industry_code,
        tranche_effectifs_etablissement AS pros_staff_size, categorie_entreprise AS pros_company_type,
        address AS pros_address, libelle_commune_etablissement AS pros_city,
@@ -60,9 +63,12 @@ SELECT (site_row, unit_row) AS place, {pad("siret", 14)} AS siret, company_name
        date_creation_unite_legale::VARCHAR AS pros_creation_date,
        coordonnee_lambert_abscisse_etablissement AS pros_x_lambert_93,
        coordonnee_lambert_ordonnee_etablissement AS pros_y_lambert_93
-FROM ({LEAD_PAIRS_SQL})
+FROM {leads}
 """)
 
+
+LEAD_RECORDS_SQL = lead_records_sql(f"({LEAD_PAIRS_SQL})", "(site_row, unit_row)")
+
 POSTAL_LOOKUP_SQL = _collapsed(
     f"""
 SELECT (list_no, row_no) AS place, {postal("code_postal")} AS postal_code, nom_de_la_commune AS city_ref,

@@ -11,8 +11,8 @@ from firmatlas.operators.skew import join_lookup
 from firmatlas.plans import conforming
 from firmatlas.plans.leads import INDUSTRY_COLUMNS
 from firmatlas.sources.sinks import materialize_if_absent, sink_csv, sink_parquet
-from firmatlas.sources.storage import exists, workspace, write_report
-from firmatlas.sources.tables import read_table, read_tables, table_path
+from firmatlas.sources.storage import workspace, write_report
+from firmatlas.sources.tables import read_tables
 
 # For each merged field, the columns that can supply it, the most trusted first. The first non-null
 # one wins, so an empty text hides what comes after it. Names without a prefix are the filings'.
@@ -46,7 +46,7 @@ CONSOLIDATED_COLUMNS = [
 
 @dataclass(frozen=True)
 class Sources:
-    """The inputs of the merge. Without ``delivered_leads``, the leads are derived from the stock."""
+    """The inputs of the merge. Without ``stored_leads``, the leads are derived from the stock."""
 
     registrations: DataFrame
     certifications: DataFrame
@@ -54,16 +54,15 @@ class Sources:
     legal_units: DataFrame
     industries: DataFrame
     postal_lists: list[DataFrame]
-    delivered_leads: DataFrame | None = None
+    stored_leads: DataFrame | None = None
 
 
-def read_sources(spark: SparkSession, tables_dir: str) -> Sources:
+def read_sources(spark: SparkSession, tables_dir: str, with_stored_leads: bool = False) -> Sources:
     """Open the inputs of the merge. One error names all that are missing."""
-    names = ("registrations", "certifications", "establishments", "legal_units", "industries")
+    names = ["registrations", "certifications", "establishments", "legal_units", "industries"]
+    names += ["stored_leads"] if with_stored_leads else []
     tables = read_tables(spark, tables_dir, *names, *conforming.POSTAL_TABLES)
-    has_leads = exists(spark, table_path(tables_dir, "delivered_leads"))
-    leads = read_table(spark, tables_dir, "delivered_leads") if has_leads else None
-    return Sources(*tables[: len(names)], tables[len(names) :], leads)
+    return Sources(**dict(zip(names, tables, strict=False)), postal_lists=tables[len(names) :])
 
 
 def side_by_side(sources: Sources) -> DataFrame:
@@ -72,10 +71,10 @@ def side_by_side(sources: Sources) -> DataFrame:
         conforming.registration_records(sources.registrations),
         conforming.certification_records(sources.certifications),
     ]
-    if sources.delivered_leads is None:
+    if sources.stored_leads is None:
         records.append(conforming.stock_and_lead_records(sources.establishments, sources.legal_units))
     else:
-        records.append(conforming.delivered_lead_records(sources.delivered_leads))
+        records.append(conforming.stored_lead_records(sources.stored_leads))
         records.append(conforming.stock_records(sources.establishments, sources.legal_units))
     return join_sources(records, "siret")
 
@@ -109,6 +108,13 @@ def report_size(consolidated: DataFrame, out_dir: str) -> None:
     write_report(consolidated.sparkSession, f"{out_dir}/consolidated_report.json", **size.asDict())
 
 
+def store_and_report(sources: Sources, out_dir: str) -> DataFrame:
+    """Store the merged records as ``consolidated.parquet``, and `report_size`."""
+    consolidated = sink_parquet(consolidate(sources), f"{out_dir}/consolidated.parquet")
+    report_size(consolidated, out_dir)
+    return consolidated
+
+
 def stored_consolidated(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
     """The table that `build_consolidated` stored in a folder; it is built first if it is absent."""
     path = f"{workspace(spark, out_dir)}/consolidated.parquet"
@@ -117,10 +123,7 @@ def stored_consolidated(spark: SparkSession, tables_dir: str, out_dir: str | Non
 
 def build_consolidated(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
     """Merge all sources, store the records as ``consolidated.parquet``, and report how many there are."""
-    out_dir = workspace(spark, out_dir)
-    consolidated = sink_parquet(consolidate(read_sources(spark, tables_dir)), f"{out_dir}/consolidated.parquet")
-    report_size(consolidated, out_dir)
-    return consolidated
+    return store_and_report(read_sources(spark, tables_dir), workspace(spark, out_dir))
 
 
 def export_consolidated_csv(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:

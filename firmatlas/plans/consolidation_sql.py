@@ -3,13 +3,13 @@
 from firmatlas.plans import conforming_sql as conformed
 
 
-def consolidated_sql(registration_records: str) -> str:
-    """The consolidated table, given a statement for the conformed filings."""
+def consolidated_sql(registration_records: str, lead_records: str = conformed.LEAD_RECORDS_SQL) -> str:
+    """The consolidated table, given statements for the conformed filings and leads."""
     return f"""
 WITH r AS ({registration_records}),
 c AS ({conformed.CERTIFICATION_RECORDS_SQL}),
 s AS ({conformed.STOCK_RECORDS_SQL}),
-l AS ({conformed.LEAD_RECORDS_SQL}),
+l AS ({lead_records}),
 universe AS (SELECT siret FROM r UNION SELECT siret FROM c UNION SELECT siret FROM s UNION SELECT siret FROM l),
 merged AS (
     SELECT * REPLACE (

@@ -4,33 +4,29 @@ Every job takes a ``lookup`` (see `firmatlas.operators.lookups`). Without one it
 log of earlier requests. A key is looked up once per step, however many lines hold it.
 """
 
-import logging
 import math
-import time
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Sequence
+from functools import partial
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from firmatlas.functions.documents import document_value, json_text, with_document
+from firmatlas.functions.documents import document_value, evaluated_once, json_text, with_document
 from firmatlas.functions.responses import OK, search_failure
-from firmatlas.functions.text import matches
-from firmatlas.operators.lookups import Lookup, logged_lookup
-from firmatlas.operators.ordering import along_groups, assign_batches
-from firmatlas.operators.ranking import head, top_k
+from firmatlas.operators.collapse import first_row_by_key
+from firmatlas.operators.lookups import Lookup, settled_searches
+from firmatlas.operators.ranking import top_k
 from firmatlas.operators.skew import join_lookup
 from firmatlas.operators.widening import widen_json
-from firmatlas.plans.key_batches import BATCH_SIZE, export_keys, keyed_lines
+from firmatlas.plans.key_batches import BATCH_SIZE, export_keys, keyed_lines, numbered_lines
 from firmatlas.plans.leads import build_leads
-from firmatlas.sources.commits import StepLog
+from firmatlas.plans.result_store import ResultStore, RunLimits, step_size
 from firmatlas.sources.key_files import read_key_batches
 from firmatlas.sources.remote import Service, remote_lookup
 from firmatlas.sources.sinks import sink_parquet_or_csv, sink_partitioned
-from firmatlas.sources.storage import is_complete, materialize, materialize_counted, workspace
+from firmatlas.sources.storage import is_complete, materialize, materialize_on_demand, workspace
 from firmatlas.sources.tables import read_table
 
-logger = logging.getLogger(__name__)
-
 # The fields of a search result that get a column of their own: plain text, and nested JSON.
 TEXT_FIELDS = ("siren", "nom_complet", "activite_principale")
 NESTED_FIELDS = ("siege", "dirigeants", "finances")
@@ -40,112 +36,87 @@ PENDING = "pending"
 NO_DATA = "no_data"
 SUCCESS = "success"
 
+# From distinct keys to a stored table of `extract_first_result` that covers all of them that have an answer.
+ResultSource = Callable[[DataFrame], DataFrame]
+
 
 def extract_first_result(
-    answers: DataFrame,
-    keep_errors: bool = True,
-    text_fields: Sequence[str] = TEXT_FIELDS,
-    nested_fields: Sequence[str] = NESTED_FIELDS,
+    answers: DataFrame, keep_errors: bool = True, text_fields: Sequence[str] = TEXT_FIELDS
 ) -> DataFrame:
-    """Replace ``status_code`` and ``body`` by an ``api_status`` and the first result's fields.
+    """Replace ``status_code`` and ``body`` by an ``api_status`` and the first result's text fields.
 
     The first result is taken even if it is another company, and is kept whole in ``result_json``.
     With ``keep_errors`` the status of a failure says why it failed; without, it is ``no_data``.
     """
-    declared = [f"{name}: string" for name in text_fields] + [f"{name}: variant" for name in nested_fields]
+    shape = f"struct<{', '.join(f'{name}: string' for name in text_fields)}>"
     parsed = with_document(answers, F.when(F.col("status_code") == OK, F.col("body")))
     failure = search_failure("status_code") if keep_errors else F.lit(NO_DATA)
-    return parsed.withColumn("result", document_value(".results[0]", f"struct<{', '.join(declared)}>")).select(
+    return parsed.withColumn("result", document_value(".results[0]", shape)).select(
         *[name for name in answers.columns if name not in ("status_code", "body", "error_text")],
         F.when(F.isnotnull("result"), SUCCESS).otherwise(failure).alias("api_status"),
         *[f"result.{name}" for name in text_fields],
-        *[json_text(f"result.{name}").alias(name) for name in nested_fields],
         F.when(F.isnotnull("result"), document_value(".results[0]", "string")).alias("result_json"),
     )
 
 
-def key_results(keys: DataFrame, lookup: Lookup) -> DataFrame:
-    """Add ``api_status`` and ``nom_complet`` to one row per ``queried_siret``, keeping failure reasons."""
-    results = extract_first_result(lookup(keys.select("queried_siret")), text_fields=["nom_complet"], nested_fields=[])
-    return keys.join(results.drop("result_json"), "queried_siret", "left").fillna({"api_status": PENDING})
+def looked_up_results(lookup: Lookup) -> ResultSource:
+    """Ask a lookup for each set of keys."""
+    return lambda keys: materialize(extract_first_result(lookup(keys)))
 
 
-def line_results(lines: DataFrame, lookup: Lookup, unanswered: str | None, keep_errors: bool) -> DataFrame:
-    """Add the result of its ``queried_siret`` to each line.
+def logged_results(responses: DataFrame) -> ResultSource:
+    """Take each key's first settled search from a log of requests.
 
-    A line whose key gets no answer has the status ``unanswered``, or is left out if that is None.
+    The log is parsed where it is read, so bodies are never shuffled, and only once however many steps ask.
     """
-    results = extract_first_result(lookup(lines.select("queried_siret").distinct()), keep_errors)
-    if unanswered is None:
-        return join_lookup(lines, results, "queried_siret", "inner")
-    return join_lookup(lines, results, "queried_siret").fillna({"api_status": unanswered})
+    parsed = extract_first_result(settled_searches(responses).select("attempt_id", "queried_siret", "status_code", "body"))
+    reduced = materialize_on_demand(first_row_by_key(parsed, ["queried_siret"], ["attempt_id"]).drop("attempt_id"))
+    return lambda keys: reduced()
 
 
-def resolve_lookup(spark: SparkSession, tables_dir: str, lookup: Lookup | None) -> Lookup:
-    """The caller's lookup, or else one that answers from the table ``responses``."""
-    return lookup or logged_lookup(read_table(spark, tables_dir, "responses"))
+def result_source(spark: SparkSession, tables_dir: str, lookup: Lookup | None) -> ResultSource:
+    """Results from the caller's lookup, or else from the table ``responses``."""
+    return looked_up_results(lookup) if lookup else logged_results(read_table(spark, tables_dir, "responses"))
 
 
-class ResultStore:
-    """The stored results of the lines of the batch files, with one folder per step and batch.
+def key_results(keys: DataFrame, source: ResultSource) -> DataFrame:
+    """Add the ``api_status``, ``nom_complet`` and ``result_json`` of its ``queried_siret`` to each row.
 
-    The results are their own progress marker: a line is done when, and only when, its result is
-    committed. So a stop at any moment can neither lose a line nor have it stored twice.
+    The status keeps the reason for a failure, and is ``pending`` for a key without an answer.
     """
+    results = source(keys.select("queried_siret").distinct())
+    joined = join_lookup(keys, results.select("queried_siret", "api_status", "nom_complet", "result_json"), "queried_siret")
+    return joined.fillna({"api_status": PENDING})
+
+
+def line_results(lines: DataFrame, source: ResultSource, keep_unanswered: bool) -> DataFrame:
+    """Add the `RESULT_COLUMNS` and ``result_json`` of its key to each line. Every failure is ``no_data``.
+
+    A line whose key gets no answer counts as a failure with ``keep_unanswered``, and is otherwise left out.
+    """
+    results = source(lines.select("queried_siret").distinct())
+    joined = join_lookup(lines, results, "queried_siret", "left" if keep_unanswered else "inner")
+    status = F.when(F.isnotnull("result_json"), SUCCESS).otherwise(NO_DATA)
+    nested = {name: json_text(F.try_variant_get("result", f"$.{name}", "variant")) for name in NESTED_FIELDS}
+    parsed = evaluated_once(joined, "result", F.try_parse_json("result_json"))
+    return parsed.withColumns({"api_status": status, **nested}).drop("result")
 
-    SCHEMA = ", ".join(
-        ["row_no bigint", "run_no int"]
-        + [f"{name} string" for name in ("file_name", "queried_siret", *RESULT_COLUMNS, "result_json")]
-    )
 
-    def __init__(self, spark: SparkSession, path: str):
-        self._steps = StepLog(spark, path)
-
-    def read(self) -> DataFrame:
-        """All committed results."""
-        return self._steps.read(self.SCHEMA)
-
-    def enrich(
-        self,
-        lines: DataFrame,
-        lookup: Lookup,
-        unanswered: str | None = None,
-        max_batches: int | None = None,
-        lines_per_step: int | None = None,
-        max_seconds: float = math.inf,
-    ) -> None:
-        """Look up and store the keyed lines that are not stored yet, as one numbered run.
-
-        The run covers the first ``max_batches`` unfinished files, by default all. It commits once,
-        or after every ``lines_per_step`` lines, and starts no new step after ``max_seconds``.
-        """
-        started = time.monotonic()
-        run_no = 1
-        if self._steps.committed():
-            stored = self.read()
-            run_no += stored.agg(F.max("run_no")).first()[0] or 0
-            lines = materialize(lines.join(stored, ["row_no", "file_name", "queried_siret"], "left_anti"))
-        if max_batches is not None:
-            first_files = head(lines.select("file_name").distinct(), max_batches, ["file_name"])
-            lines = join_lookup(lines, first_files, "file_name", "left_semi")
-
-        for number, step in enumerate(_steps_of(lines, lines_per_step), start=1):
-            results = line_results(step, lookup, unanswered, keep_errors=False)
-            marked = results.withColumns({"run_no": F.lit(run_no), "batch": _folder_name("file_name")})
-            self._steps.append(marked, partition_by=["batch"])
-            elapsed = time.monotonic() - started
-            logger.info("Run %d has stored %d step(s) in %.0f s", run_no, number, elapsed)
-            if elapsed >= max_seconds:
-                break
+def line_store(spark: SparkSession, path: str) -> ResultStore:
+    """The store of `line_results` at a path."""
+    return ResultStore(spark, path, (*RESULT_COLUMNS, "result_json"))
 
 
 def enrich_keys(
     spark: SparkSession, tables_dir: str, out_dir: str | None = None, lookup: Lookup | None = None
 ) -> DataFrame:
-    """Give each distinct key of the batch files one stored result that says why a lookup failed."""
+    """Give each distinct key of the batch files one stored result that says why a lookup failed.
+
+    The stored table also keeps the whole first result, as ``result_json``.
+    """
     keys = keyed_lines(read_table(spark, tables_dir, "key_lines")).select("queried_siret").distinct()
-    results = key_results(keys, resolve_lookup(spark, tables_dir, lookup))
-    return sink_parquet_or_csv(results, f"{workspace(spark, out_dir)}/key_results")
+    results = key_results(keys, result_source(spark, tables_dir, lookup))
+    return sink_parquet_or_csv(results, f"{workspace(spark, out_dir)}/key_results").drop("result_json")
 
 
 def lookup_keys_remote(
@@ -165,24 +136,21 @@ def enrich_key_batches(
     lines_per_step: int | None = None,
     max_seconds: float = math.inf,
 ) -> DataFrame:
-    """Store the first search result for every line of the batch files, and return all that is stored.
+    """Store the first search result for every line of the batch files, and return the lines that have one.
 
     Lines that are stored already are skipped, and those without an answer wait for a later run.
-    See `ResultStore.enrich` for the limits of one run.
+    See `RunLimits` and `step_size` for the limits of one run.
     """
-    store = ResultStore(spark, f"{workspace(spark, out_dir)}/line_results")
-    lines = keyed_lines(read_table(spark, tables_dir, "key_lines"))
-    store.enrich(lines, resolve_lookup(spark, tables_dir, lookup), None, max_batches, lines_per_step, max_seconds)
-    return store.read().select("row_no", "file_name", "queried_siret", *RESULT_COLUMNS)
+    limits = RunLimits(lines_per_step or step_size(lookup, max_seconds), max_batches, max_seconds=max_seconds)
+    stored = _enriched_lines(spark, tables_dir, out_dir, lookup, limits)
+    return stored.select("row_no", "file_name", "queried_siret", *RESULT_COLUMNS)
 
 
 def merge_batch_results(
     spark: SparkSession, tables_dir: str, out_dir: str | None = None, lookup: Lookup | None = None
 ) -> DataFrame:
     """Finish the enrichment and combine all batches in one table, with a column per field ever seen."""
-    out_dir = workspace(spark, out_dir)
-    enrich_key_batches(spark, tables_dir, out_dir, lookup)
-    stored = ResultStore(spark, f"{out_dir}/line_results").read()
+    stored = _enriched_lines(spark, tables_dir, out_dir, lookup, RunLimits(step_size(lookup)))
     return widen_json(stored.select("row_no", "file_name", "queried_siret", "api_status", "result_json"), "result_json")
 
 
@@ -200,14 +168,14 @@ def resume_enrichment(
     next. The second knows only the store and does the rest. A key without an answer is ``no_data``.
     """
     path = f"{workspace(spark, out_dir)}/resumed_results"
-    lookup = resolve_lookup(spark, tables_dir, lookup)
-    lines = keyed_lines(read_table(spark, tables_dir, "key_lines"))
-    ResultStore(spark, path).enrich(_leading_lines(lines, first_run_files, first_run_lines), lookup, NO_DATA)
-    ResultStore(spark, path).enrich(lines, lookup, NO_DATA)
+    answer = partial(line_results, source=result_source(spark, tables_dir, lookup), keep_unanswered=True)
+    lines = materialize(keyed_lines(numbered_lines(read_table(spark, tables_dir, "key_lines"))))
+    for of_run in (_leading_lines(lines, first_run_files, first_run_lines), lines):
+        line_store(spark, path).fill(of_run, answer, RunLimits(step_size(lookup)))
 
-    stored = ResultStore(spark, path).read().select("file_name", "row_no", "run_no", "api_status")
     return (
-        along_groups(stored, ["file_name"], ["row_no"], position="line_no")
+        line_store(spark, path)
+        .join_to(lines)
         .groupBy("file_name", "run_no")
         .agg(
             F.min("line_no").alias("first_line"),
@@ -233,31 +201,24 @@ def run_leads_export_enrich(
         export_keys(leads, out_dir, batch_size)
     if not is_complete(spark, results_path):
         keys = read_key_batches(spark, batches_path).selectExpr("siret AS queried_siret", "batch_id")
-        results = key_results(keys, resolve_lookup(spark, tables_dir, lookup))
+        results = key_results(keys, result_source(spark, tables_dir, lookup))
         sink_partitioned(results.withColumnRenamed("queried_siret", "siret"), results_path, "batch_id")
     stored = spark.read.schema("siret string, api_status string, nom_complet string, batch_id bigint")
     return stored.parquet(results_path).select("siret", "batch_id", "api_status", "nom_complet")
 
 
-def _folder_name(file_name: str) -> Column:
-    """A name that any file system takes: the file's own if it is plain, otherwise its hash."""
-    plain = matches(file_name, r"[\w-]{1,100}(?:\.[a-z]{1,10})?")
-    return F.when(plain, F.col(file_name)).otherwise(F.sha1(file_name))
-
-
-def _steps_of(lines: DataFrame, lines_per_step: int | None) -> Iterator[DataFrame]:
-    if lines_per_step is None:
-        if not lines.isEmpty():
-            yield lines
-        return
-    planned, count = materialize_counted(assign_batches(lines, ["file_name", "row_no"], lines_per_step))
-    for step_no in range(1, math.ceil(count / lines_per_step) + 1):
-        yield planned.where(F.col("batch_id") == step_no).select(*lines.columns)
+def _enriched_lines(
+    spark: SparkSession, tables_dir: str, out_dir: str | None, lookup: Lookup | None, limits: RunLimits
+) -> DataFrame:
+    store = line_store(spark, f"{workspace(spark, out_dir)}/line_results")
+    answer = partial(line_results, source=result_source(spark, tables_dir, lookup), keep_unanswered=False)
+    lines = materialize(keyed_lines(numbered_lines(read_table(spark, tables_dir, "key_lines"))))
+    store.fill(lines, answer, limits)
+    return store.join_to(lines)
 
 
 def _leading_lines(lines: DataFrame, whole_files: int, further_lines: int) -> DataFrame:
     """The lines of the first files by name, and the first lines of the file after those."""
     files = top_k(lines.select("file_name").distinct(), whole_files + 1, ["file_name"])
     ranked = join_lookup(lines, materialize(files), "file_name", "inner")
-    begun = head(ranked.where(F.col("rank_no") > whole_files), further_lines, ["row_no"])
-    return materialize(ranked.where(F.col("rank_no") <= whole_files).unionByName(begun).drop("rank_no"))
+    return ranked.where((F.col("rank_no") <= whole_files) | (F.col("line_no") <= further_lines)).drop("rank_no")

@@ -21,6 +21,11 @@ def keyed_lines(key_lines: DataFrame) -> DataFrame:
     return key_lines.withColumn("queried_siret", strip("line_text")).drop("line_text")
 
 
+def numbered_lines(key_lines: DataFrame) -> DataFrame:
+    """Add ``line_no``, the position in the file from 1. Unlike ``row_no``, it stays when other files arrive."""
+    return along_groups(key_lines, ["file_name"], ["row_no"], position="line_no")
+
+
 def well_formed_keys(key_lines: DataFrame) -> DataFrame:
     """The distinct ``siret`` of the lines that hold exactly 14 digits; nothing is padded."""
     keys = key_lines.select(clean_siret("line_text", pad=False).alias("siret"))

@@ -1,7 +1,7 @@
 """Keep stored tables up to date as deliveries arrive, without building them again.
 
-Each table is a `KeyedTable`: a small change writes only its own rows, and a stop at any moment
-leaves the table as it was.
+The tables are `KeyedTable`s: a small change writes only its own rows, and a stop at any moment
+leaves the table as it was. Only the table that rows are erased from keeps no versions.
 """
 
 from dataclasses import replace
@@ -24,8 +24,8 @@ from firmatlas.plans.enrichment import SUCCESS, extract_first_result
 from firmatlas.plans.leads import lead_table
 from firmatlas.plans.sites import NOT_PUBLISHABLE, live_sites, live_units
 from firmatlas.sources.commits import KeyedTable, StepLog
-from firmatlas.sources.sinks import sink_parquet
-from firmatlas.sources.storage import materialize, materialize_counted, workspace
+from firmatlas.sources.sinks import materialize_if_absent, sink_parquet
+from firmatlas.sources.storage import materialize, materialize_counted, scratch_scope, workspace
 from firmatlas.sources.tables import Site, Unit, read_table, read_tables
 
 # The columns of a site whose changes are followed over time, and their names in the results.
@@ -36,9 +36,15 @@ TRACKED = {
     Site.POSTAL_CODE: "postal_code",
 }
 
+BEST_SEARCH_LAST = ["succeeded", "requested_at", "attempt_id"]
 _NEWEST_LAST = [Site.PROCESSED_AT, "row_no"]
 
 
+def latest_sites(establishments: DataFrame) -> DataFrame:
+    """The latest row of each site, by padded ``siret``: what `merge_establishments` arrives at."""
+    return last_row_by_key(_keyed_sites(establishments), ["siret"], _NEWEST_LAST)
+
+
 def merge_establishments(table: KeyedTable, delivery: DataFrame) -> None:
     """Merge rows of the stock so that each site keeps its latest one; a late, older row changes nothing."""
     upsert(table, _keyed_sites(delivery), _NEWEST_LAST)
@@ -59,9 +65,9 @@ def upsert_establishments(
 def merge_lookup_results(table: KeyedTable, responses: DataFrame) -> None:
     """Merge logged searches so that each key keeps its latest success, or else its latest failure."""
     searches = settled_searches(responses).select("queried_siret", "attempt_id", "requested_at", "status_code", "body")
-    results = extract_first_result(searches, keep_errors=False, text_fields=["nom_complet"], nested_fields=[])
+    results = extract_first_result(searches, keep_errors=False, text_fields=["nom_complet"])
     ranked = results.drop("result_json").withColumn("succeeded", F.col("api_status") == SUCCESS)
-    upsert(table, materialize(ranked), ["succeeded", "requested_at", "attempt_id"])
+    upsert(table, materialize(ranked), BEST_SEARCH_LAST)
 
 
 def upsert_lookup_results(
@@ -170,37 +176,37 @@ def refresh_consolidated(
     return changes.select("siret", "change_type", *new_values)
 
 
-def erase_withheld(table: KeyedTable, log: StepLog, establishments: DataFrame, legal_units: DataFrame) -> DataFrame:
-    """Delete the records of sites and companies that may not be published, and return what went.
-
-    The deletions are logged first, so a stop can at worst have one logged twice, but never lose it.
-    Older versions of the table that this run wrote are removed. Any from earlier runs are named in
-    a warning for their owner to remove.
-    """
+def withheld_records(stored: DataFrame, establishments: DataFrame, legal_units: DataFrame) -> DataFrame:
+    """The sites of a consolidated table that may not be published, with the ``reason`` and their number of rows."""
     sites = establishments.where(F.col(Site.DIFFUSION) == NOT_PUBLISHABLE)
     sites = sites.select(pad_siret("siret").alias("siret"), F.lit("site").alias("as_site")).distinct()
     companies = legal_units.where(F.col(Unit.DIFFUSION) == NOT_PUBLISHABLE)
     companies = companies.select(pad_siren("siren").alias("siren"), F.lit("company").alias("as_company")).distinct()
 
-    stored = table.read()
     flagged = join_lookup(stored.select("siret", "siren"), companies, "siren").join(sites, "siret", "left")
     withheld = flagged.selectExpr("siret", "coalesce(as_site, as_company) AS reason").where("reason IS NOT NULL")
-    deletions, count = materialize_counted(withheld.groupBy("siret", "reason").agg(F.count("*").alias("rows_deleted")))
-    if count:
-        log.append(deletions)
-        table.commit(stored.join(deletions, "siret", "left_anti"))
-    table.drop_superseded()
-    return deletions
+    return withheld.groupBy("siret", "reason").agg(F.count("*").alias("rows_deleted"))
 
 
 def erase_non_public(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Keep a consolidated table that holds only publishable records, and list the deleted sites."""
+    """Keep a consolidated table that holds only publishable records, and list the deleted sites.
+
+    An old version would keep what was erased, so the table has none: the remaining rows are written in
+    its place. Deletions are logged first. If a stop leaves the table incomplete, the next run builds it
+    again, without the sites in the log.
+    """
     out_dir = workspace(spark, out_dir)
+    path, log = f"{out_dir}/public_consolidated", StepLog(spark, f"{out_dir}/deletion_log")
     sources = read_sources(spark, tables_dir)
-    table = KeyedTable(spark, f"{out_dir}/public_consolidated", "siret")
-    if not table.exists():
-        table.commit(consolidate(sources))
-    return erase_withheld(table, StepLog(spark, f"{out_dir}/deletion_log"), sources.establishments, sources.legal_units)
+    stored = materialize_if_absent(
+        spark, path, lambda: consolidate(sources).join(log.read("siret string"), "siret", "left_anti")
+    )
+    deletions, count = materialize_counted(withheld_records(stored, sources.establishments, sources.legal_units))
+    if count:
+        log.append(deletions)
+        with scratch_scope():
+            sink_parquet(materialize(stored.join(deletions, "siret", "left_anti")), path)
+    return deletions
 
 
 def _keyed_sites(establishments: DataFrame) -> DataFrame:

@@ -21,6 +21,8 @@ from firmatlas.operators.lookups import SEARCH_ENDPOINT
 from firmatlas.sources.storage import materialize
 from firmatlas.sources.tables import read_table
 
+FINANCES = "map<string, struct<ca: variant, resultat_net: variant>>"
+
 
 def search_hits(responses: DataFrame, shape: str) -> DataFrame:
     """The successful searches, with the first ``result`` as the SQL struct or map type ``shape``."""
@@ -58,11 +60,10 @@ def company_officers(spark: SparkSession, tables_dir: str) -> DataFrame:
     return current_officers(read_table(spark, tables_dir, "responses"))
 
 
-def company_financials(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Extract each company's latest revenue and profit, and its growth over the year before."""
-    shape = "struct<siren: string, finances: map<string, struct<ca: variant, resultat_net: variant>>>"
+def usable_years(finances: str) -> Column:
+    """The ``fiscal_year``, ``revenue`` and ``profit`` of the years of a `FINANCES` map with a revenue, latest first."""
     years = F.transform(
-        F.map_entries("result.finances"),
+        F.map_entries(finances),
         lambda entry: F.struct(
             F.when(matches(entry.key, "[0-9]{4}"), entry.key.try_cast("int")).alias("fiscal_year"),
             json_integer(entry.value.ca).alias("revenue"),
@@ -70,7 +71,13 @@ def company_financials(spark: SparkSession, tables_dir: str) -> DataFrame:
         ),
     )
     usable = F.filter(years, lambda year: year.fiscal_year.isNotNull() & year.revenue.isNotNull())
-    last_two = F.slice(F.sort_array(usable, asc=False), 1, 2)
+    return F.sort_array(usable, asc=False)
+
+
+def company_financials(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Extract each company's latest revenue and profit, and its growth over the year before."""
+    shape = f"struct<siren: string, finances: {FINANCES}>"
+    last_two = F.slice(usable_years("result.finances"), 1, 2)
     return (
         latest_per_company(search_hits(read_table(spark, tables_dir, "responses"), shape), last_two)
         .selectExpr("siren", "get(value, 0) AS latest", "get(value, 1) AS before")

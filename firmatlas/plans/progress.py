@@ -4,11 +4,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from firmatlas.functions.codes import is_siret
-from firmatlas.operators.lookups import logged_lookup, settled_searches
+from firmatlas.operators.lookups import settled_searches
 from firmatlas.operators.ordering import along_groups, assign_batches
 from firmatlas.operators.ranking import head
 from firmatlas.operators.skew import join_lookup
-from firmatlas.plans.enrichment import PENDING, key_results
+from firmatlas.plans.enrichment import PENDING, key_results, logged_results
 from firmatlas.plans.key_batches import keyed_lines
 from firmatlas.sources.storage import materialize
 from firmatlas.sources.tables import read_tables
@@ -59,8 +59,8 @@ def assign_retry_chunks(spark: SparkSession, tables_dir: str, chunk_size: int =
     """Queue the well-formed keys that were never answered or failed, in sorted chunks of equal size."""
     key_lines, responses = read_tables(spark, tables_dir, "key_lines", "responses")
     keys = keyed_lines(key_lines).where(is_siret("queried_siret")).select("queried_siret").distinct()
-    failed = key_results(keys, logged_lookup(responses)).where(F.col("api_status").isin(*WORTH_RETRYING))
-    # Sorting by range reads its input twice, and the bodies should be parsed only once.
+    failed = key_results(keys, logged_results(responses)).where(F.col("api_status").isin(*WORTH_RETRYING))
+    # Sorting by range reads its input twice.
     queue = materialize(failed.selectExpr("queried_siret AS siret", "api_status"))
     return assign_batches(queue, ["siret"], chunk_size).selectExpr(
         "siret", "api_status", "batch_id AS chunk_no", "int(line_no) AS line_no"

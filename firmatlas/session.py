@@ -41,6 +41,11 @@ def prepare(spark: SparkSession) -> None:
         spark.conf.set(name, spark.conf.get(name, value))
 
 
+def is_local(spark: SparkSession) -> bool:
+    """Whether all tasks run inside the process that submits them."""
+    return spark.sparkContext.master.partition("[")[0] == "local"
+
+
 def shuffle_partitions(spark: SparkSession) -> int:
     """The number of tasks that the session spreads a shuffle over."""
     return int(spark.conf.get("spark.sql.shuffle.partitions"))

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from firmatlas.functions.text import quoted
-from firmatlas.sources.storage import OwnFolder, is_complete, list_names, marking, replacing
+from firmatlas.sources.storage import SUCCESS_MARKER, OwnFolder, is_complete, marking, matching_paths, replacing
 
 logger = logging.getLogger(__name__)
 
@@ -35,14 +35,14 @@ class _NumberedFolders:
 
     def committed(self) -> list[int]:
         """The numbers of the complete folders, in ascending order."""
-        return [number for number in self._started() if self.has(number)]
-
-    def _started(self) -> list[int]:
-        found = (re.fullmatch(rf"{self.PREFIX}-(\d+)", name) for name in list_names(self.spark, self.path))
-        return sorted(int(match[1]) for match in found if match)
+        return self._numbers(f"/{SUCCESS_MARKER}")
 
     def _next_number(self) -> int:
-        return max(self._started(), default=0) + 1
+        return max(self._numbers(""), default=0) + 1
+
+    def _numbers(self, ending: str) -> list[int]:
+        paths = matching_paths(self.spark, f"{self.path}/{self.PREFIX}-*{ending}")
+        return sorted(int(found[1]) for path in paths if (found := re.search(rf"/{self.PREFIX}-(\d+){ending}$", path)))
 
 
 class VersionedTable(_NumberedFolders):
@@ -81,7 +81,7 @@ class VersionedTable(_NumberedFolders):
             else:
                 kept.append(self.folder(number))
         if kept:
-            logger.warning("Superseded versions from earlier runs are still stored: %s", ", ".join(kept))
+            logger.info("Superseded versions from earlier runs are still stored: %s", ", ".join(kept))
         return kept
 
     def _current_folder(self) -> str:

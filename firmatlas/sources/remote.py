@@ -13,7 +13,8 @@ import urllib.error
 import urllib.parse
 import urllib.request
 import uuid
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 from dataclasses import dataclass
 from functools import cached_property
 from typing import NamedTuple
@@ -24,7 +25,7 @@ from pyspark.sql import DataFrame
 
 from firmatlas.functions.codes import SIREN_WIDTH
 from firmatlas.functions.responses import DEFAULT_WAIT_SECONDS, RETRY_AFTER_PATTERN, THROTTLED
-from firmatlas.operators.lookups import Lookup, function_lookup
+from firmatlas.operators.lookups import Lookup, LookupAborted, function_lookup
 from firmatlas.sources.storage import scratch_folder
 
 # The code that runs in tasks travels with them, so executors don't need this package installed.
@@ -130,17 +131,26 @@ class _PacedClient:
         return (slot + 1) / service.requests_per_second
 
     def _pause_everyone(self, seconds: int) -> None:
-        # The time is in the marker's name, so no task can see a half-written one.
-        storage, folder = self._storage
-        expired, self.own_marker = self.own_marker, f"{folder}/{self.service.now() + seconds:.3f}_{uuid.uuid4().hex}"
-        storage.open_output_stream(self.own_marker).close()
-        if expired:
-            storage.delete_file(expired)
+        with self._shared_folder() as (storage, folder):
+            # The time is in the marker's name, so no task can see a half-written one.
+            marker = f"{folder}/{self.service.now() + seconds:.3f}_{uuid.uuid4().hex}"
+            storage.open_output_stream(marker).close()
+            if self.own_marker:
+                storage.delete_file(self.own_marker)
+            self.own_marker = marker
 
     def _resume_time(self) -> float:
-        storage, folder = self._storage
-        markers = storage.get_file_info(fs.FileSelector(folder))
-        return max((float(marker.base_name.partition("_")[0]) for marker in markers), default=0.0)
+        with self._shared_folder() as (storage, folder):
+            markers = storage.get_file_info(fs.FileSelector(folder))
+            return max((float(marker.base_name.partition("_")[0]) for marker in markers), default=0.0)
+
+    @contextmanager
+    def _shared_folder(self) -> Iterator[tuple[fs.FileSystem, str]]:
+        """Use the pause folder. A failure there must not pass for a failed request."""
+        try:
+            yield self._storage
+        except Exception as error:
+            raise LookupAborted(f"Cannot use {self.pause_folder}: {error}") from error
 
     @cached_property
     def _storage(self) -> tuple[fs.FileSystem, str]:

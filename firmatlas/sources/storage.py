@@ -5,13 +5,16 @@ import logging
 import re
 import tempfile
 import uuid
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
+from functools import cache
 
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql.streaming import DataStreamReader
 
+from firmatlas.session import is_local
+
 logger = logging.getLogger(__name__)
 
 SUCCESS_MARKER = "_SUCCESS"
@@ -44,6 +47,12 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
     return sorted(status.getPath().getName() for status in file_system.listStatus(location))
 
 
+def matching_paths(spark: SparkSession, pattern: str) -> list[str]:
+    """The paths that fit a glob pattern."""
+    file_system, location = _locate(spark, pattern)
+    return [status.getPath().toString() for status in file_system.globStatus(location) or []]
+
+
 def require_inputs(spark: SparkSession, paths: Iterable[str]) -> None:
     """Raise one error that names every missing input, before any work is spent."""
     missing = [path for path in paths if not exists(spark, path)]
@@ -81,7 +90,7 @@ def shared_root(spark: SparkSession) -> str:
     root = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if root:
         return root.rstrip("/")
-    if context.master.partition("[")[0] != "local":
+    if not is_local(spark):
         raise RuntimeError("Set spark.checkpoint.dir to a folder that all executors share")
     context.setCheckpointDir(tempfile.mkdtemp(prefix="firmatlas-"))
     return context.getCheckpointDir()
@@ -177,6 +186,15 @@ def materialize_counted(df: DataFrame) -> tuple[DataFrame, int]:
     return table, table.count()
 
 
+def materialize_on_demand(df: DataFrame) -> Callable[[], DataFrame]:
+    """A function that writes the table when it is first called, for the steps of a run to share.
+
+    The table lasts as long as one that was written here and now, whichever step asks for it.
+    """
+    scope = _current_scope.get()
+    return cache(lambda: _written(df, _new_scratch_folder(df.sparkSession, scope)))
+
+
 def write_report(spark: SparkSession, path: str, **figures) -> None:
     """Log a job's key figures and keep them as a small JSON file beside its outputs."""
     text = json.dumps(figures)

@@ -133,7 +133,7 @@ SCHEMAS = {
         "lien_date_debut",
         "lien_date_fin",
     ),
-    "delivered_leads": _schema(
+    "stored_leads": _schema(
         _ROW_NO,
         "siret",
         "company_name",

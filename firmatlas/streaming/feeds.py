@@ -9,14 +9,14 @@ from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from firmatlas.operators.collapse import last_row_by_key
 from firmatlas.operators.deliveries import split_deliveries
 from firmatlas.operators.skew import join_lookup
-from firmatlas.session import prepare, shuffle_partitions, temporary_settings
-from firmatlas.sources.commits import StepLog
-from firmatlas.sources.storage import exists, following, materialize
+from firmatlas.session import is_local, prepare, temporary_settings
+from firmatlas.sources.commits import KeyedTable
+from firmatlas.sources.storage import exists, following, materialize, materialize_counted, scratch_scope
 
 # State grows with the keys seen, so it is kept on disk and saved as changes rather than whole.
 STATE_SETTINGS = {
@@ -28,6 +28,7 @@ STATE_SETTINGS = {
 }
 
 PARTITIONS_SETTING = "spark.firmatlas.streamPartitions"
+LOCAL_PARTITIONS = 8
 
 
 @dataclass(frozen=True)
@@ -47,54 +48,81 @@ class Feed:
 def drain(stream: DataFrame, folder: str, on_step: Callable[[DataFrame, int], object], mode: str = "append") -> None:
     """Pass each step's rows and number to ``on_step`` until no unseen file is left.
 
-    Progress is saved in the job's folder. After a stop, the last step may be passed again.
+    Progress is saved in the job's folder. After a stop, the last step may be passed again. A step's
+    intermediate tables are removed as soon as it ends.
     """
+
+    def step(rows: DataFrame, step_no: int) -> None:
+        with scratch_scope():
+            on_step(rows, step_no)
+
     spark = stream.sparkSession
     prepare(spark)
     writer = stream.writeStream.outputMode(mode).option("checkpointLocation", f"{folder}/checkpoint")
     with temporary_settings(spark, {**STATE_SETTINGS, "spark.sql.shuffle.partitions": _stream_partitions(spark)}):
-        query = writer.trigger(availableNow=True).foreachBatch(on_step).start()
+        query = writer.trigger(availableNow=True).foreachBatch(step).start()
     query.awaitTermination()
 
 
 def keep_up_to_date(totals: DataFrame, keys: Sequence[str], folder: str) -> DataFrame:
     """Drain a streaming aggregation into a stored table, and return its current row for each key.
 
-    A step stores only the keys that it changed, so its cost does not grow with the table.
+    A step replaces only the keys that it changed, so replaying it does no harm.
     """
-    updates = StepLog(totals.sparkSession, f"{folder}/updates")
+    table = KeyedTable(totals.sparkSession, f"{folder}/totals", "_key")
 
     def store(changed: DataFrame, step_no: int) -> None:
-        if not updates.append(changed, step_no):
-            # The rows are stored already, but the state is saved only as they are computed.
-            changed.write.format("noop").mode("append").save()
+        rows, count = materialize_counted(changed.withColumn("_key", F.struct(*keys)))
+        if not table.exists():
+            table.commit(rows)
+        elif count:
+            table.replace(rows.select("_key"), rows)
+            table.drop_superseded()
 
     drain(totals, folder, store, "update")
-    stored = updates.read(StructType(list(totals.schema)).add("step_no", "long"))
-    return last_row_by_key(stored, keys, ["step_no"]).drop("step_no")
+    return table.read().drop("_key") if table.exists() else totals.sparkSession.createDataFrame([], totals.schema)
 
 
 def backfill(
-    table: DataFrame, identity: str, folder: str, job: Callable[[Feed, str], DataFrame], deliveries: int = 2
+    table: DataFrame,
+    arrival: str,
+    folder: str,
+    job: Callable[[Feed, str], DataFrame],
+    identity: Sequence[str] = (),
+    deliveries: int = 2,
 ) -> DataFrame:
     """Bring a streaming job up to date with a stored table, and return the job's result.
 
-    The rows whose whole-number ``identity`` is not in the job's inbox yet land there in consecutive
-    deliveries, and the job is started from its checkpoint after each.
+    The rows that are not in the job's inbox yet land there in consecutive deliveries, by the whole
+    number ``arrival``, and the job is started from its checkpoint after each. A row is known by its
+    ``identity`` columns, by default by that number. If a landed identity now belongs to another row,
+    the table was renumbered or rewritten, and an error is raised before anything lands.
     """
     feed = Feed(table.sparkSession, f"{folder}/inbox", table.schema)
     if exists(feed.spark, feed.inbox):
-        landed = feed.spark.read.schema(feed.schema).parquet(feed.inbox, recursiveFileLookup=True)
-        table = materialize(join_lookup(table, landed.select(identity).distinct(), identity, "left_anti"))
+        table = _not_landed(table, feed, list(identity) or [arrival], arrival)
         if table.isEmpty():
             return job(feed, folder)
-    for delivery in split_deliveries(table, identity, deliveries):
+    for delivery in split_deliveries(table, arrival, deliveries):
         delivery.write.parquet(f"{feed.inbox}/backfill-{uuid.uuid4().hex}")
         result = job(feed, folder)
     return result
 
 
+def _not_landed(table: DataFrame, feed: Feed, identity: list[str], arrival: str) -> DataFrame:
+    content = F.xxhash64(F.to_json(F.struct(*table.drop(arrival).columns)))
+    landed = feed.spark.read.schema(feed.schema).parquet(feed.inbox, recursiveFileLookup=True)
+    known = landed.groupBy(*identity).agg(F.min(content).alias("_landed"))
+    unknown = materialize(join_lookup(table, known, identity).where(~F.col("_landed").eqNullSafe(content)))
+    changed = unknown.where("_landed IS NOT NULL").select(*identity).first()
+    if changed:
+        raise ValueError(f"{changed} is not the row that landed in {feed.inbox}; start over in a new output folder")
+    return unknown.select(*table.columns)
+
+
 def _stream_partitions(spark: SparkSession) -> str:
-    """Every partition saves its own state in every step, so by default there are no more than cores."""
-    default = min(shuffle_partitions(spark), spark.sparkContext.defaultParallelism)
-    return spark.conf.get(PARTITIONS_SETTING, str(default))
+    """The checkpoint fixes this number for good, so it must not depend on the executors present at the start."""
+    shuffles = "spark.sql.shuffle.partitions"
+    # Every partition saves its own state in every step, which makes Spark's default slow on one machine.
+    default = spark.conf.get(shuffles, str(LOCAL_PARTITIONS)) if is_local(spark) else spark.conf.get(shuffles)
+    return spark.conf.get(PARTITIONS_SETTING, default)

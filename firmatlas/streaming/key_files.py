@@ -2,25 +2,29 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from firmatlas.functions.text import strip
 from firmatlas.operators.lookups import Lookup
-from firmatlas.plans.enrichment import PENDING, line_results, resolve_lookup
-from firmatlas.plans.key_batches import keyed_lines
+from firmatlas.plans.enrichment import ResultSource, key_results, result_source
+from firmatlas.plans.key_batches import keyed_lines, numbered_lines
+from firmatlas.plans.result_store import LINE_IDENTITY
 from firmatlas.sources.commits import StepLog
 from firmatlas.sources.key_files import stream_key_batches
-from firmatlas.sources.storage import workspace
+from firmatlas.sources.storage import materialize, workspace
 from firmatlas.sources.tables import read_table
 from firmatlas.streaming.feeds import backfill, drain
 
 
-def enrich_incremental(key_lines: DataFrame, folder: str, lookup: Lookup) -> DataFrame:
-    """Look up the lines that a stream has brought since the last run, and return all stored results."""
+def enrich_incremental(key_lines: DataFrame, folder: str, source: ResultSource) -> DataFrame:
+    """Look up the lines that a stream has brought since the last run, and return all stored results.
+
+    The stored table also keeps the whole first result, as ``result_json``.
+    """
     lines = keyed_lines(key_lines)
     results = StepLog(lines.sparkSession, f"{folder}/results")
 
     def enrich(step: DataFrame, step_no: int) -> None:
         if not results.has(step_no):
-            answered = line_results(step, lookup, unanswered=PENDING, keep_errors=True)
-            results.append(answered.select(*lines.columns, "api_status", "nom_complet"), step_no)
+            results.append(key_results(step, source), step_no)
 
     drain(lines, folder, enrich)
     return results.read(f"{lines.schema.toDDL()}, api_status string, nom_complet string")
@@ -40,8 +44,19 @@ def stream_enrich_key_files(
     in that folder instead, ``files_per_step`` at a time.
     """
     folder = f"{workspace(spark, out_dir)}/enriched_key_files"
-    lookup = resolve_lookup(spark, tables_dir, lookup)
+    source = result_source(spark, tables_dir, lookup)
     if key_dir:
-        return enrich_incremental(stream_key_batches(spark, key_dir, files_per_step), folder, lookup)
-    key_lines = read_table(spark, tables_dir, "key_lines")
-    return backfill(key_lines, "row_no", folder, lambda feed, _: enrich_incremental(feed.stream(), folder, lookup))
+        return enrich_incremental(stream_key_batches(spark, key_dir, files_per_step), folder, source)
+
+    key_lines = numbered_lines(read_table(spark, tables_dir, "key_lines"))
+    key_lines = materialize(key_lines.withColumn("line_text", strip("line_text")))
+    stored = backfill(
+        key_lines,
+        "row_no",
+        folder,
+        lambda feed, _: enrich_incremental(feed.stream().drop("row_no"), folder, source),
+        identity=["file_name", "line_no", "line_text"],
+    )
+    # A file that arrives late shifts the numbers of later rows, so they are taken from the present table.
+    current = keyed_lines(key_lines).join(stored, LINE_IDENTITY)
+    return current.select("row_no", "file_name", "queried_siret", "api_status", "nom_complet")

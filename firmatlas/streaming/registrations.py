@@ -10,7 +10,7 @@ from firmatlas.operators.collapse import first_non_null
 from firmatlas.operators.skew import join_lookup
 from firmatlas.plans.conforming import keyed_filings
 from firmatlas.sources.commits import StepLog
-from firmatlas.sources.storage import materialize, workspace
+from firmatlas.sources.storage import materialize_counted, materialize_on_demand, workspace
 from firmatlas.sources.tables import read_table, read_tables
 from firmatlas.streaming.feeds import Feed, backfill, drain, keep_up_to_date
 
@@ -30,24 +30,29 @@ def merge_filings(feed: Feed, folder: str) -> DataFrame:
 def announce_new_sites(feed: Feed, folder: str, establishments: DataFrame, legal_units: DataFrame) -> DataFrame:
     """Append each filed site that the stock lacks to a stored table, once, and return that table.
 
-    The table itself remembers what was announced, so the stream needs no state that would grow.
+    The stream's state remembers which sites were seen, so a step never reads earlier announcements,
+    and the stock is reduced to its distinct keys once per run.
     """
     announcements = StepLog(feed.spark, f"{folder}/announcements")
-    stock_sites = establishments.select(pad_siret("siret").alias("siret"))
-    stock_companies = legal_units.select(pad_siren("siren").alias("siren"))
-
-    def announce(filings: DataFrame, step_no: int) -> None:
-        # Once the step's size is known, a small step filters the large tables where they are read.
-        filed = materialize(filings.distinct().withColumn("siren", siren_of("siret")))
-        old_sites = stock_sites.unionByName(announcements.read("siret string"))
-        known_sites = old_sites.distinct().join(filed, "siret", "left_semi")
-        known_companies = stock_companies.distinct().join(filed.select("siren").distinct(), "siren", "left_semi")
-
+    stock_sites = materialize_on_demand(establishments.select(pad_siret("siret").alias("siret")).distinct())
+    stock_companies = materialize_on_demand(legal_units.select(pad_siren("siren").alias("siren")).distinct())
+
+    def announce(sites: DataFrame, step_no: int) -> None:
+        # Once the step's size is known, a small step filters the stock's keys where they are read.
+        filed, count = materialize_counted(sites.where("is_new").select("siret", siren_of("siret").alias("siren")))
+        if not count:
+            return
+        known_sites = stock_sites().join(filed, "siret", "left_semi")
+        known_companies = stock_companies().join(filed.select("siren").distinct(), "siren", "left_semi")
         flagged = join_lookup(filed, known_companies.withColumn("known", F.lit(True)), "siren")
         fresh = flagged.join(known_sites, "siret", "left_anti")
         announcements.append(fresh.selectExpr("siret", "known IS NOT NULL AS known_company"), step_no)
 
-    drain(keyed_filings(feed.stream()).select("siret"), folder, announce)
+    # In a stream the current time is that of the step, also when it is replayed. Unlike dropping
+    # duplicates, an aggregation reduces a site with very many filings before the shuffle.
+    sightings = keyed_filings(feed.stream()).select("siret", F.current_timestamp().alias("step_time"))
+    sites = sightings.groupBy("siret").agg((F.min("step_time") == F.max("step_time")).alias("is_new"))
+    drain(sites, folder, announce, "update")
     return announcements.read("siret string, known_company boolean")
 
 

@@ -5,19 +5,20 @@ means that no state is ever dropped. A deployment that runs for good passes ``ma
 ``"3 days"``: rows later than that are then ignored, and the state stays bounded.
 """
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 from datetime import timedelta
 from functools import partial
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from firmatlas.functions.responses import OK, is_throttled
 from firmatlas.operators.lookups import SEARCH_ENDPOINT
 from firmatlas.operators.ordering import along_groups
-from firmatlas.operators.skew import hot_key_hashes, join_lookup
+from firmatlas.operators.skew import join_lookup
 from firmatlas.sources.commits import StepLog
-from firmatlas.sources.storage import materialize, workspace
+from firmatlas.sources.storage import exists, materialize, workspace
 from firmatlas.sources.tables import read_table
 from firmatlas.streaming.feeds import Feed, backfill, drain, keep_up_to_date
 
@@ -104,20 +105,21 @@ def monitor_runs(feed: Feed, folder: str, max_delay: str | None = None) -> DataF
 def monitor_retries(feed: Feed, folder: str) -> DataFrame:
     """Keep each throttled request with its retry: the next unthrottled one within ten minutes.
 
-    Each step stores its attempts, and pairs them with the stored attempts at the same requests
-    that are close in time. A later step can only find an earlier retry, so the best of a request's
+    Each step stores its attempts by day, and pairs them with the stored attempts at the same requests
+    on the days that it touches. A later step can only find an earlier retry, so the best of a request's
     stored pairings is the true one, whichever of the two arrived first.
     """
     attempts = feed.stream().select("attempt_id", *_REQUEST, "requested_at", is_throttled().alias("throttled"))
-    seen = StepLog(feed.spark, f"{folder}/attempts")
     pairings = StepLog(feed.spark, f"{folder}/pairings")
 
     def pair(step: DataFrame, step_no: int) -> None:
-        seen.append(step, step_no)
-        new = seen.read(attempts.schema, [step_no])
-        earliest = new.select(F.min("requested_at") - _interval(RETRY_WITHIN)).scalar()
-        latest = new.select(F.max("requested_at") + _interval(RETRY_WITHIN)).scalar()
-        close = seen.read(attempts.schema).where(F.col("requested_at").between(earliest, latest))
+        if pairings.has(step_no):
+            return
+        new = materialize(step.distinct())
+        # A replayed step may store its attempts twice, which does no harm.
+        by_day = new.withColumn("day", F.to_date("requested_at")).hint("rebalance", "day")
+        by_day.write.mode("append").partitionBy("day").parquet(f"{folder}/attempts")
+        close = _attempts_around(new, f"{folder}/attempts")
         related = join_lookup(close, new.select(*_REQUEST).distinct(), _REQUEST, "left_semi", spread_by=["attempt_id"])
         pairings.append(next_retries(materialize(related.distinct())), step_no)
 
@@ -131,6 +133,15 @@ def monitor_retries(feed: Feed, folder: str) -> DataFrame:
     )
 
 
+def _attempts_around(new: DataFrame, path: str) -> DataFrame:
+    """The stored attempts of the days on which a partner of a new one could lie. No other day is opened."""
+    reach = [F.to_date(F.col("requested_at") + _interval(sign * RETRY_WITHIN)) for sign in (-1, 1)]
+    days = new.select(F.explode(F.array(*reach).cast("array<string>"))).distinct().collect()
+    folders = [f"{path}/day={day}" for (day,) in days]
+    spark = new.sparkSession
+    return spark.read.schema(new.schema).parquet(*[folder for folder in folders if exists(spark, folder)])
+
+
 def next_retries(attempts: DataFrame) -> DataFrame:
     """The ``throttled`` ones among distinct attempts, each with its ``retry`` or null.
 
@@ -176,9 +187,6 @@ def _backfill_log(
     spark: SparkSession, tables_dir: str, folder: str, job: Callable[[Feed, str], DataFrame]
 ) -> DataFrame:
     log = read_table(spark, tables_dir, "responses").drop("body", "error_text", "retry_after")
-    if hot_key_hashes(log, ["attempt_id"]):
-        # A stream drops copies only after its shuffle, so a flood of them is thinned before it lands.
-        log = log.distinct()
     return backfill(log, "attempt_id", folder, job)
 
 
@@ -188,7 +196,8 @@ def _per_window(
     """Count distinct ``attempts`` and the ``throttled`` ones per key and ``window_start``."""
     # A watermark needs an instant, and the log's times are UTC whatever the session's zone is.
     since_epoch = "(requested_at - TIMESTAMP_NTZ '1970-01-01 00:00:00')"
-    timed = attempts.withColumn("instant", F.expr(f"timestamp_seconds(CAST({since_epoch} AS DECIMAL(24, 6)))"))
+    instant = F.expr(f"timestamp_seconds(CAST({since_epoch} AS DECIMAL(24, 6)))")
+    timed = _with_fewer_copies(attempts).withColumn("instant", instant)
     if max_delay:
         timed = timed.withWatermark("instant", max_delay)
     totals = (
@@ -204,5 +213,15 @@ def _per_window(
     return totals.select(key, start.alias("window_start"), "attempts", "throttled", *measures)
 
 
+def _with_fewer_copies(rows: DataFrame) -> DataFrame:
+    """Drop the copies within each batch of rows. A stream drops the rest, but only after sending them to one task."""
+
+    def distinct(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield from pa.table(batch).group_by(batch.column_names, use_threads=False).aggregate([]).to_batches()
+
+    return rows.mapInArrow(distinct, rows.schema)
+
+
 def _interval(length: timedelta) -> Column:
     return F.make_dt_interval(secs=F.lit(int(length.total_seconds())))

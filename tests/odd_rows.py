@@ -141,6 +141,15 @@ def odd_registry(seed: int) -> dict[str, list[dict]]:
         file_name = pick(["", "001", "1", "B.txt", "a b=c%.txt", "hot.txt", "hot.txt", "z/y"])
         return {"file_name": file_name, "line_text": text}
 
+    def stored_lead() -> dict:
+        return {
+            "siret": spelling(pick([siret(), siret(), "00000009800011"])),
+            "company_name": pick(NAMES),
+            Site.INDUSTRY: pick(INDUSTRY_CODES),
+            Site.POSTAL_CODE: pick(POSTAL_CODES),
+            Unit.CREATED: pick([None, date(2001, 2, 3)]),
+        }
+
     def postal_row() -> dict:
         return {"code_postal": pick(POSTAL_CODES)}
 
@@ -156,6 +165,7 @@ def odd_registry(seed: int) -> dict[str, list[dict]]:
         "key_lines": table("key_lines", 150, key_line),
         "csv_lines": _csv_lines(rng),
         "responses": _responses(rng),
+        "stored_leads": table("stored_leads", 100, stored_lead),
         "endpoints": [
             {"endpoint": "search", "url_template": "https://a.example/?q={siret}", "kind": "json"},
             {"endpoint": "page", "url_template": 'https://b.example/{siren}/{siret}/{siren}?"$1,{x}', "kind": "html"},

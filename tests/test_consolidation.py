@@ -8,7 +8,7 @@ import pyarrow.parquet as pq
 import pytest
 
 from firmatlas import cli
-from firmatlas.plans import consolidation, ingestion, leads, profiles, reconciliation
+from firmatlas.plans import consolidation, ingestion, leads, profiles, reconciliation, stored_leads
 from firmatlas.plans.consolidation_sql import CONSOLIDATED_SIZE_SQL, CONSOLIDATED_SQL
 from firmatlas.sources.readers import scan_csv
 from firmatlas.sources.tables import FILING_HEADERS, Site, Unit, read_table
@@ -70,12 +70,13 @@ def test_leads_and_records_of_a_small_registry(spark, tmp_path):
     )
 
 
-def test_delivered_leads_replace_those_of_the_stock(spark, tmp_path):
-    delivered = [{"siret": "600001", "company_name": "OLD LEAD", Site.POSTAL_CODE: "1000"}]
-    tables_dir = write_tables(tmp_path, **REGISTRY, delivered_leads=delivered)
-    records = consolidation.build_consolidated(spark, tables_dir).where("pros_company_name IS NOT NULL")
-    expected = [("00000000600001", "000000006", "OLD LEAD", "BOURG EN BRESSE")]
-    assert_same_rows(records.select("siret", "siren", "company_name", "city"), expected)
+def test_a_site_that_only_stored_leads_know_is_consolidated(spark, tmp_path, out_dir):
+    old = [{"siret": "600001", "company_name": "OLD LEAD", Site.POSTAL_CODE: "1000"}]
+    records = stored_leads.consolidate_stored_leads(spark, write_tables(tmp_path, **REGISTRY, stored_leads=old), out_dir)
+    from_leads = records.where("pros_company_name IS NOT NULL")
+    expected = [("00000000600001", "000000006", "OLD LEAD", "01000", "BOURG EN BRESSE")]
+    assert_same_rows(from_leads.select("siret", "siren", "company_name", "pros_postal_code", "city"), expected)
+    assert len(spark.read.parquet(f"{out_dir}/consolidated.parquet").columns) == 68
 
 
 def test_one_error_names_every_missing_input(spark, tmp_path):
@@ -128,7 +129,7 @@ def test_delivered_files_become_tables(spark, tmp_path, out_dir):
     (tmp_path / "filings.csv").write_text(f'{header}\n"Two\nlines";007;1\n', encoding="utf-8")
     files = {"legal_units": "stock.PARQUET", "registrations": "filings.csv", "csv_lines": "filings.csv"}
     paths = {table: str(tmp_path / name) for table, name in files.items()}
-    counts = ingestion.ingest(spark, out_dir, paths)
+    counts = ingestion.ingest(spark, out_dir, paths, multi_line=True)
 
     assert_same_rows(counts, [("legal_units", 2), ("registrations", 1), ("csv_lines", 3)])
     units = read_table(spark, out_dir, "legal_units").selectExpr("row_no", "siren", f"year({Unit.CREATED})")

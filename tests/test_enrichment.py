@@ -1,14 +1,17 @@
 """Enrichment with lookups of the caller's own, with stops and with restarts. All answers are made up."""
 
 import json
+from functools import partial
 from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 
 from firmatlas.operators.lookups import function_lookup, logged_lookup
-from firmatlas.plans import enrichment
+from firmatlas.plans import enrichment, key_folder
 from firmatlas.plans.enrichment_sql import ANSWERS_SQL, EXPORTED_KEY_RESULTS_SQL, LINE_RESULTS_SQL
 from firmatlas.sources.tables import read_table
+from firmatlas.streaming.key_files import stream_enrich_key_files
 from tests.helpers import (
     assert_matches_sql,
     assert_same_rows,
@@ -79,6 +82,49 @@ def test_a_run_keeps_to_its_limits(spark, three_files, out_dir):
     assert {folder.name for folder in Path(out_dir).rglob("batch=*")} == {"batch=1.txt", "batch=2.txt"}
 
 
+@pytest.mark.parametrize("job", [enrichment.enrich_key_batches, stream_enrich_key_files, enrichment.resume_enrichment])
+def test_a_late_file_that_sorts_first_costs_only_its_own_lookups(spark, tmp_path, out_dir, job):
+    files = {"1.txt": "ab", "2.txt": "cd", "3.txt": "ef"}
+    for arrived in (["2.txt", "3.txt"], list(files)):
+        lookup, lines = Recording(), [{"file_name": name, "line_text": key} for name in arrived for key in files[name]]
+        results = job(spark, write_tables(tmp_path / str(len(arrived)), key_lines=lines), out_dir, lookup)
+    assert "".join(lookup.steps) == "ab"
+
+    stored = [row for part in Path(out_dir).rglob("step-*/**/*.parquet") for row in pq.read_table(part).to_pylist()]
+    assert sorted((row["queried_siret"], row["result_json"]) for row in stored) == [(key, "{}") for key in "abcdef"]
+    if job is not enrichment.resume_enrichment:
+        assert_same_rows(results.select("row_no", "queried_siret"), enumerate("abcdef", start=1))
+
+
+def test_a_lookup_or_a_time_budget_alone_gives_bounded_steps(spark, tmp_path, out_dir):
+    assert 0 < enrichment.enrich_key_batches(spark, sample_tables("sf0.01"), max_seconds=0).count() <= 200
+
+    tables_dir = write_tables(tmp_path, key_lines=[{"file_name": "f", "line_text": str(n)} for n in range(300)])
+    with pytest.raises(InterruptedError):
+        enrichment.enrich_key_batches(spark, tables_dir, out_dir, Recording(stop_at_step=2))
+    assert enrichment.line_store(spark, f"{out_dir}/line_results").read().count() == 200
+
+
+def test_a_growing_folder_is_enriched_and_reported_from_the_store_alone(spark, tmp_path, out_dir):
+    key_dir, lookup = tmp_path / "keys", Recording()
+    enrich = partial(key_folder.enrich_key_folder, spark, str(tmp_path / "no tables"), str(key_dir), out_dir, lookup)
+    key_dir.mkdir()
+    (key_dir / "2.txt").write_text("c\n\n")
+    (key_dir / "3.txt").write_text("d\n c \ne")
+    enrich(lines_per_step=3, max_seconds=0)
+    (key_dir / "1.txt").write_text("a\nd\n")
+
+    written = modification_times(out_dir)
+    progress = [("1.txt", 2, 0, 0, "pending", 1, "a"), ("2.txt", 2, 2, 2, "complete", None, None)]
+    progress.append(("3.txt", 3, 1, 1, "partial", 2, "c"))
+    assert_same_rows(key_folder.key_folder_progress(spark, str(key_dir), out_dir), progress)
+    assert modification_times(out_dir) == written
+
+    runs = [(row.queried_siret, row.run_no) for row in sorted(enrich().collect())]
+    assert runs == [("a", 2), ("d", 2), ("c", 1), ("", 1), ("d", 1), ("c", 2), ("e", 2)]
+    assert lookup.steps == ["cd", "acde"]
+
+
 def test_any_file_name_can_be_stored(spark, tmp_path):
     names = ["été 😀.txt", "x" * 400, "..", "_hidden", "a:b[1]*", "x._COPYING_"]
     tables_dir = write_tables(tmp_path, key_lines=[{"file_name": name, "line_text": "a"} for name in names])

@@ -8,10 +8,11 @@ from itertools import pairwise, product
 import pytest
 
 from firmatlas.operators.ancestors import top_ancestors
-from firmatlas.operators.components import connected_components
+from firmatlas.operators.components import EDGES_PER_TASK_SETTING, connected_components
 from firmatlas.plans import geography, networks
 from firmatlas.plans.payloads_sql import OFFICERS_SQL
 from firmatlas.plans.sites_sql import LOCATED_SITES_SQL
+from firmatlas.session import temporary_settings
 from tests import brute_force
 from tests.helpers import assert_same_rows, sql_rows
 
@@ -43,6 +44,13 @@ def test_ancestors_of_a_long_chain_and_of_rings(spark):
     assert_same_rows(top_ancestors(spark.createDataFrame(chain + endless, "node int, parent int")), expected)
 
 
+@pytest.fixture
+def any_tables(spark, any_tables):
+    """The usual tables, with slices so small that the sample graphs go through the contraction passes."""
+    with temporary_settings(spark, {EDGES_PER_TASK_SETTING: "60"}):
+        yield any_tables
+
+
 def test_company_groups(spark, any_tables):
     seats = []
     for siren, *fields in sql_rows(any_tables, f"SELECT siren, nom, prenoms, annee_de_naissance FROM ({OFFICERS_SQL})"):

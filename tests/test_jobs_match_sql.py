@@ -13,6 +13,8 @@ from firmatlas.plans import (
     consolidation_sql,
     endpoints,
     endpoints_sql,
+    enriched_leads,
+    enriched_leads_sql,
     enrichment,
     enrichment_sql,
     filings,
@@ -37,6 +39,8 @@ from firmatlas.plans import (
     progress_sql,
     reconciliation,
     reconciliation_sql,
+    stored_leads,
+    stored_leads_sql,
 )
 from firmatlas.session import temporary_settings
 from firmatlas.streaming import key_files, registrations, registrations_sql, request_log, request_log_sql
@@ -118,6 +122,10 @@ STATEMENTS = {
     request_log.stream_rate_limit_breaches: request_log_sql.RATE_LIMIT_BREACHES_SQL,
     request_log.stream_lookup_runs: request_log_sql.LOOKUP_RUNS_SQL,
     request_log.stream_retry_matches: request_log_sql.RETRY_MATCHES_SQL,
+    enriched_leads.build_enriched_leads: enriched_leads_sql.ENRICHED_LEADS_SQL,
+    stored_leads.consolidate_stored_leads: stored_leads_sql.MERGED_WITH_STORED_LEADS_SQL,
+    stored_leads.export_stored_lead_keys: stored_leads_sql.STORED_LEAD_KEYS_SQL,
+    stored_leads.screen_stored_leads: stored_leads_sql.LEAD_VERDICTS_SQL,
 }
 
 

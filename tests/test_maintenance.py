@@ -1,5 +1,8 @@
 """Maintained tables end up as if built from scratch, however deliveries repeat, reorder or fail."""
 
+from pathlib import Path
+
+import pyarrow.parquet as pq
 import pytest
 
 from firmatlas.operators.deliveries import split_deliveries
@@ -8,8 +11,8 @@ from firmatlas.plans import maintenance
 from firmatlas.plans.consolidation_sql import CONSOLIDATED_SQL
 from firmatlas.plans.maintenance_sql import DELETIONS_SQL
 from firmatlas.sources.commits import KeyedTable, StepLog
-from firmatlas.sources.tables import read_table, read_tables
-from tests.helpers import assert_matches_sql, assert_same_rows, failing, modification_times, sample_tables
+from firmatlas.sources.tables import Site, read_table, read_tables
+from tests.helpers import assert_matches_sql, assert_same_rows, failing, modification_times, sample_tables, write_tables
 
 
 @pytest.mark.parametrize(
@@ -94,3 +97,20 @@ def test_erased_records_are_in_no_file_of_the_table(spark, out_dir):
     all_files = spark.read.parquet(f"{out_dir}/public_consolidated", recursiveFileLookup=True)
     assert_matches_sql(all_files, tables_dir, f"FROM ({CONSOLIDATED_SQL}) ANTI JOIN ({DELETIONS_SQL}) USING (siret)")
     assert_matches_sql(StepLog(spark, f"{out_dir}/deletion_log").read().drop("step_no"), tables_dir, DELETIONS_SQL)
+
+
+def test_a_later_run_erases_from_every_file_and_a_stop_brings_nothing_back(spark, tmp_path, out_dir):
+    def erase(*withheld):
+        sites = [{"siret": siret, Site.DIFFUSION: "P"} for siret in withheld]
+        certificates = [{"siret": siret} for siret in "123"]
+        tables_dir = write_tables(tmp_path / "tables", certifications=certificates, establishments=sites)
+        deleted = [int(row.siret) for row in maintenance.erase_non_public(spark, tables_dir, out_dir).collect()]
+        files = Path(out_dir, "public_consolidated").rglob("*.parquet")
+        return deleted, sorted(int(siret) for file in files for siret in pq.read_table(file)["siret"].to_pylist())
+
+    assert erase() == ([], [1, 2, 3])
+    Path(out_dir, "notes.txt").write_text("somebody else's")
+    assert erase("2") == ([2], [1, 3])
+    Path(out_dir, "public_consolidated/_SUCCESS").unlink()
+    assert erase() == ([], [1, 3])
+    assert Path(out_dir, "notes.txt").read_text() == "somebody else's"

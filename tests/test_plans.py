@@ -3,10 +3,13 @@
 import re
 
 import pytest
+from pyspark.sql import functions as F
 
-from firmatlas.plans import conforming, consolidation, endpoints, leads, market, payloads, profiles
+from firmatlas.operators.skew import HOT_KEY_ROWS_SETTING, is_small
+from firmatlas.plans import conforming, consolidation, endpoints, enrichment, leads, market, payloads, profiles
+from firmatlas.plans.key_batches import keyed_lines
 from firmatlas.session import temporary_settings
-from firmatlas.sources.tables import Site
+from firmatlas.sources.tables import Site, read_tables
 from tests.helpers import sample_tables
 
 
@@ -54,8 +57,26 @@ def test_limits_apply_before_the_shuffle(plan_of):
     assert re.search("WindowGroupLimit.*Partial", plan_of(market.stratified_lead_sample))
 
 
-@pytest.mark.parametrize(
-    "job", [consolidated, leads.read_leads, endpoints.render_request_urls, market.lead_market_cube]
-)
+def test_the_catalogue_is_broadcast_only_while_it_is_small(spark, plan_of, as_if_large, capsys):
+    assert "BroadcastExchange" in plan_of(endpoints.render_request_urls)
+    endpoints.render_request_urls(spark, sample_tables("sf0.1")).explain()
+    assert "Broadcast" not in capsys.readouterr().out
+
+
+def test_parsed_results_are_not_broadcast_on_an_estimate_and_hot_keys_are_spread(spark, plan_of):
+    def enriched(spark, tables_dir):
+        key_lines, responses = read_tables(spark, tables_dir, "key_lines", "responses")
+        assert not is_small(enrichment.extract_first_result(responses))
+        # A third of the lines are made blank, and a third all zeros.
+        hot = key_lines.withColumn("line_text", F.expr("elt(int(pmod(row_no, 3)) + 1, line_text, '', repeat('0', 14))"))
+        return enrichment.line_results(keyed_lines(hot.union(hot)), enrichment.logged_results(responses), True)
+
+    with temporary_settings(spark, {HOT_KEY_ROWS_SETTING: "5000"}):
+        plan = plan_of(enriched)
+    assert "Broadcast" not in plan and "_salt" in plan
+    assert re.search(r" IN \(-?\d+,-?\d+\)", plan)
+
+
+@pytest.mark.parametrize("job", [consolidated, leads.read_leads, market.lead_market_cube])
 def test_no_python_no_cross_join_and_no_single_task(plan_of, job):
     assert not re.search("Python|Pandas|Cartesian|NestedLoop|SinglePartition", plan_of(job))

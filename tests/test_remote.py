@@ -9,7 +9,8 @@ from pathlib import Path
 
 import pytest
 
-from firmatlas.plans.enrichment import lookup_keys_remote
+from firmatlas.plans.enrichment import enrich_key_batches, lookup_keys_remote
+from firmatlas.sources import remote
 from firmatlas.sources.remote import Reply, Service, http_get
 from tests.helpers import write_tables
 
@@ -74,6 +75,15 @@ def test_transient_failures_are_retried_until_the_tries_run_out(look_up):
     assert sorted(key for _, key in requests) == sorted(["flaky", "down", "cut", "busy"] * 3 + ["gone", "a%20b"])
 
 
+def test_an_unreachable_pause_folder_fails_the_job_and_stores_nothing(spark, tmp_path, out_dir, monkeypatch):
+    monkeypatch.setattr(remote, "scratch_folder", lambda _: (tmp_path / "gone").as_uri())
+    tables_dir = write_tables(tmp_path, key_lines=[{"file_name": "f", "line_text": "a"}])
+    service = Service("https://a.example/?q={siret}", workers=1, send=lambda _: Reply(200, "{}"))
+    with pytest.raises(Exception, match="LookupAborted"):
+        enrich_key_batches(spark, tables_dir, out_dir, remote.remote_lookup(service))
+    assert not Path(out_dir).exists()
+
+
 def test_a_refusal_is_a_reply_and_not_an_error(monkeypatch):
     def refuse(request, timeout):
         raise urllib.error.HTTPError(

@@ -10,7 +10,7 @@ from firmatlas.session import temporary_settings
 from firmatlas.sources import readers, sinks
 from firmatlas.sources.commits import StepLog, VersionedTable
 from firmatlas.sources.key_files import scan_key_batches, sink_key_batches
-from firmatlas.sources.storage import OwnFolder, materialize, shared_root
+from firmatlas.sources.storage import OwnFolder, exists, materialize, materialize_on_demand, scratch_scope, shared_root
 from tests.helpers import assert_same_rows, failing, text_of
 
 
@@ -41,6 +41,40 @@ def test_null_tokens_and_strict_reading(spark, tmp_path):
         readers.scan_csv(spark, write(tmp_path / "ragged.csv", "code;town\n1;a;b\n"), strict=True)
 
 
+def test_a_quote_that_never_closes_spoils_only_its_own_line(spark, tmp_path):
+    names = {3: '"Chez Paul'}
+    path = write(tmp_path / "open.csv", "n;name\n" + "".join(f"{n};{names.get(n, 'x')}\n" for n in range(1000)))
+    assert_same_rows(readers.scan_csv(spark, path).select("n"), [(str(n),) for n in range(1000)])
+    for multi_line in (False, True):
+        with pytest.raises(ValueError, match="never closes"):
+            readers.scan_csv(spark, path, strict=True, multi_line=multi_line)
+
+
+def test_an_inch_mark_is_harmless_and_leaves_a_file_splittable(spark, tmp_path):
+    path = write(tmp_path / "pipes.csv", "n|name\n" + '1|pipe 12"\n"2|"""|""\n' * 200)
+    with temporary_settings(spark, {"spark.sql.files.maxPartitionBytes": "1000"}):
+        table = readers.scan_csv(spark, path, strict=True)
+        assert table.select(F.spark_partition_id()).distinct().count() > 3
+    assert_same_rows(table, [("1", 'pipe 12"'), ('2|"', "")] * 200)
+
+
+def test_line_breaks_in_quotes_are_read_on_request(spark, tmp_path):
+    path = write(tmp_path / "breaks.csv", 'n;name\n1;"two\nlines"\n2;NA\n')
+    table = readers.scan_csv_null_tokens(spark, path, strict=True, multi_line=True)
+    assert_same_rows(table, [("1", "two\nlines"), ("2", None)])
+
+
+def test_a_scope_removes_its_tables_but_not_its_result_or_those_of_the_run(spark):
+    def is_stored(table):
+        return all(exists(spark, file) for file in table.inputFiles())
+
+    of_the_run = materialize_on_demand(spark.range(2))
+    with scratch_scope() as scope:
+        intermediate = materialize(of_the_run())
+        result = scope.keep(intermediate)
+    assert list(map(is_stored, [intermediate, result, of_the_run()])) == [False, True, True]
+
+
 def test_rows_are_numbered_in_file_order_across_splits(spark, tmp_path):
     write(tmp_path / "parts/b.csv", "n\n" + "".join(f"{n}\n" for n in range(101, 3001)))
     write(tmp_path / "parts/a.csv", "n\n" + "".join(f"{n}\n" for n in range(1, 101)))

@@ -12,6 +12,8 @@ import pytest
 from pyspark.sql.pandas.types import to_arrow_schema
 
 from firmatlas.operators.lookups import logged_lookup
+from firmatlas.operators.skew import join_lookup
+from firmatlas.plans.enrichment import looked_up_results
 from firmatlas.plans.enrichment_sql import LINE_STATUSES_SQL
 from firmatlas.sources.tables import SCHEMAS, read_table, read_tables, table_path
 from firmatlas.streaming import key_files, registrations, registrations_sql, request_log, request_log_sql
@@ -80,7 +82,7 @@ def test_a_replayed_step_spends_no_lookups(spark, odd_tables, out_dir):
         return logged_lookup(read_table(spark, odd_tables, "responses"))(keys)
 
     def job(feed, folder):
-        return key_files.enrich_incremental(feed.stream(), folder, lookup)
+        return key_files.enrich_incremental(feed.stream(), folder, looked_up_results(lookup))
 
     results = run_with_a_stop(spark, odd_tables, "key_lines", job, out_dir)
     assert_matches_sql(results, odd_tables, LINE_STATUSES_SQL)
@@ -129,9 +131,34 @@ def test_a_backfill_lands_only_the_rows_that_are_new(spark, tmp_path, odd_tables
     filings = pq.read_table(table_path(odd_tables, "registrations")).to_pylist()
     registrations.stream_merge_registrations(spark, write_tables(tmp_path, registrations=filings[:50]), out_dir)
     registrations.stream_merge_registrations(spark, odd_tables, out_dir)
-    steps = modification_times(f"{out_dir}/merged_registrations/updates")
-    assert len({path.parent for path in steps}) == 4
+    folder = f"{out_dir}/merged_registrations"
+    assert spark.read.parquet(f"{folder}/inbox", recursiveFileLookup=True).count() == len(filings)
+    stored = modification_times(f"{folder}/totals")
 
     again = registrations.stream_merge_registrations(spark, odd_tables, out_dir)
-    assert modification_times(f"{out_dir}/merged_registrations/updates") == steps
+    assert stored and modification_times(f"{folder}/totals") == stored
     assert_matches_sql(again, odd_tables, registrations_sql.MERGED_FILINGS_SQL)
+    # One folder of state for each shuffle partition, although the session counts only two cores.
+    assert len(list(Path(folder, "checkpoint/state/0").glob("[0-9]*"))) == 4
+
+    renumbered = write_tables(tmp_path / "renumbered", registrations=[{**filings[0], "denomination": "ANOTHER"}])
+    with pytest.raises(ValueError, match="not the row that landed"):
+        registrations.stream_merge_registrations(spark, renumbered, out_dir)
+
+
+def test_a_late_step_opens_no_more_history_than_an_early_one(spark, out_dir, monkeypatch):
+    files_opened = []
+
+    def counting(history, *others, **options):
+        files_opened.append(len(history.inputFiles()))
+        return join_lookup(history, *others, **options)
+
+    monkeypatch.setattr(request_log, "join_lookup", counting)
+    feed = Feed(spark, f"{out_dir}/inbox", SCHEMAS["responses"], files_per_step=1)
+    for day in range(5):
+        # Each day's first request is the retry of the last request of the day before.
+        retry, throttled = attempt(2 * day, day * 1440 - 719), attempt(2 * day + 1, day * 1440 + 719)
+        land(feed, [{**retry, "queried_siret": "a"}, {**throttled, "queried_siret": "a", "status_code": 429}])
+    matches = request_log.monitor_retries(feed, out_dir)
+    assert_same_rows(matches.select("attempt_id", "retry_id"), [(1, 2), (3, 4), (5, 6), (7, 8), (9, None)])
+    assert len(files_opened) == 5 and max(files_opened) <= 3
