@@ -1,4 +1,4 @@
-"""A decision tree for yes-or-no labels, grown by Gini impurity (Breiman and others, 1984)."""
+"""A decision tree for yes-or-no labels, grown by Gini impurity and then pruned (Breiman and others, 1984)."""
 
 from dataclasses import dataclass
 
@@ -16,18 +16,12 @@ class DecisionTree:
     above: "DecisionTree | None" = None
 
     @classmethod
-    def fit(cls, rows: np.ndarray, labels: np.ndarray, max_depth: int, min_leaf_rows: int = 1) -> "DecisionTree":
-        """Grow a tree. Of equally good tests the first feature wins, and an even or empty leaf answers yes."""
-        leaf = cls(bool(2 * labels.sum() >= len(labels)))
-        if max_depth == 0 or labels.all() or not labels.any():
-            return leaf
-        tests = [test for feature in range(rows.shape[1]) if (test := _best_test(rows, labels, feature, min_leaf_rows))]
-        if not tests:
-            return leaf
-        _, feature, limit = min(tests)
-        is_low = rows[:, feature] <= limit
-        at_most, above = (cls.fit(rows[side], labels[side], max_depth - 1, min_leaf_rows) for side in (is_low, ~is_low))
-        return at_most if at_most == above else cls(leaf.answer, feature, limit, at_most, above)
+    def fit(cls, rows: np.ndarray, labels: np.ndarray, max_depth: int, leaf_cost: float = 1.0) -> "DecisionTree":
+        """Grow a tree, and keep a branch only if it saves more than ``leaf_cost`` errors for each leaf that it adds.
+
+        Of equally good tests the first feature wins, and an even or empty leaf answers yes.
+        """
+        return _grow(rows, labels, max_depth, leaf_cost)[0]
 
     def decide(self, row: tuple[float, ...]) -> bool:
         """The answer for one row of features."""
@@ -37,7 +31,22 @@ class DecisionTree:
         return node.answer
 
 
-def _best_test(rows: np.ndarray, labels: np.ndarray, feature: int, min_leaf_rows: int) -> tuple | None:
+def _grow(rows: np.ndarray, labels: np.ndarray, depth: int, leaf_cost: float) -> tuple[DecisionTree, float]:
+    """A pruned tree, with its errors plus the cost of its leaves."""
+    leaf = DecisionTree(bool(2 * labels.sum() >= len(labels)))
+    errors = int((labels != leaf.answer).sum())
+    tests = [test for feature in range(rows.shape[1]) if errors and depth and (test := _best_test(rows, labels, feature))]
+    if tests:
+        _, feature, limit = min(tests)
+        is_low = rows[:, feature] <= limit
+        at_most, low_cost = _grow(rows[is_low], labels[is_low], depth - 1, leaf_cost)
+        above, high_cost = _grow(rows[~is_low], labels[~is_low], depth - 1, leaf_cost)
+        if low_cost + high_cost < errors + leaf_cost:
+            return DecisionTree(leaf.answer, feature, limit, at_most, above), low_cost + high_cost
+    return leaf, errors + leaf_cost
+
+
+def _best_test(rows: np.ndarray, labels: np.ndarray, feature: int) -> tuple | None:
     """The impurity, feature and limit of the best cut between two different values."""
     order = np.argsort(rows[:, feature])
     values = rows[order, feature]
@@ -46,7 +55,7 @@ def _best_test(rows: np.ndarray, labels: np.ndarray, feature: int, min_leaf_rows
     yes_below = np.cumsum(labels[order])[:-1]
     yes_above = labels.sum() - yes_below
     impurity = yes_below * (1 - yes_below / below) + yes_above * (1 - yes_above / above)
-    cuts = np.flatnonzero((values[:-1] < values[1:]) & (np.minimum(below, above) >= min_leaf_rows))
+    cuts = np.flatnonzero(values[:-1] < values[1:])
     if not len(cuts):
         return None
     best = cuts[impurity[cuts].argmin()]

@@ -7,7 +7,7 @@ reader comment from a paragraph, so three more say where in the page the block s
 
 import html
 import re
-from collections import Counter
+from collections import Counter, defaultdict
 from dataclasses import dataclass, field
 from typing import NamedTuple
 
@@ -32,6 +32,8 @@ _FURNITURE_WORDS = frozenset(
     " subscribe toolbar topbar trending widget widgets".split()
 )
 _ARTICLE_WORDS = frozenset("article content entry main post story".split())
+# How many blocks, such as a byline and a summary, may stand between a headline and its text.
+_HEADLINE_REACH = 4
 
 _MARKUP = re.compile(
     rf"""<(?:
@@ -55,8 +57,9 @@ class Features(NamedTuple):
     """What the classifier knows of a block. Link density is the share of characters inside links.
 
     ``furniture`` is 1 inside an element that is marked as a menu, footer, advert, comment or the like.
-    ``article`` is 1 inside and -1 outside the elements marked as the article, or 0 if none is.
-    ``core`` says the same of the element that directly holds the most running text, and its like siblings.
+    ``article`` is 2 inside an article element, 1 inside one that is named like it, -1 outside these, and 0 if
+    the page has neither. ``core`` is 1 within the run of paragraphs that holds the most running text, -1
+    outside it, and 0 within it if no element sets it apart from the rest of the page.
     """
 
     furniture: int
@@ -75,6 +78,7 @@ class Features(NamedTuple):
 class _Element:
     tag: str
     parent: "_Element | None" = field(default=None, repr=False)
+    classes: str = ""
     names: frozenset[str] = frozenset()
     unseen: bool = False
     linked: bool = False
@@ -88,7 +92,6 @@ class _Element:
     holds_main: bool = False
     furniture: bool = False
     article_rank: int = 0
-    core: bool = False
 
 
 class _Block(NamedTuple):
@@ -114,19 +117,21 @@ def text_blocks(page: str) -> list[tuple[str, Features]]:
     reader = _PageReader()
     blocks = reader.read(page)
     _mark_regions(reader.elements, blocks)
-    has_core = _mark_core(reader.elements, blocks)
     best_rank = max((block.element.article_rank for block in blocks if not block.element.furniture), default=0)
+    core, is_set_apart = _find_core(blocks, best_rank)
 
     described = []
-    for previous, block, following in zip([_EDGE_OF_PAGE, *blocks], blocks, [*blocks[1:], _EDGE_OF_PAGE], strict=False):
+    padded = [_EDGE_OF_PAGE, *blocks, _EDGE_OF_PAGE]
+    for number in range(len(blocks)):
+        previous, block, following = padded[number : number + 3]
         element = block.element
         features = Features(
             int(element.furniture),
             *(block.link_density, block.words),
             *(previous.link_density, previous.words),
             *(following.link_density, following.words),
-            article=(1 if element.article_rank == best_rank else -1) if best_rank else 0,
-            core=(1 if element.core else -1) if has_core else 0,
+            article=best_rank if element.article_rank >= best_rank else -1,
+            core=int(is_set_apart) if number in core else -1,
             headline=int(element.headline),
         )
         described.append((block.text, features))
@@ -189,8 +194,8 @@ class _PageReader:
             return
 
         parent = self._open[-1]
-        names, is_hidden, has_target = _read_attributes(attributes)
-        element = _Element(tag, parent, names)
+        classes, names, is_hidden, has_target = _read_attributes(attributes)
+        element = _Element(tag, parent, classes, names)
         element.unseen = parent.unseen or is_hidden or tag in _UNSEEN
         element.linked = parent.linked or tag == "a" and has_target
         element.headline = parent.headline or tag == "h1"
@@ -220,14 +225,15 @@ class _PageReader:
         self._pieces, self._linked_characters, self._longest_piece = [], 0, (0, None)
 
 
-def _read_attributes(attributes: str) -> tuple[frozenset[str], bool, bool]:
-    """The words that name an element, whether it is hidden, and whether it points somewhere."""
+def _read_attributes(attributes: str) -> tuple[str, frozenset[str], bool, bool]:
+    """An element's classes, the words that name it, whether it is hidden, and whether it points somewhere."""
     if not attributes:
-        return frozenset(), False, False
+        return "", frozenset(), False, False
     values = {name.lower(): value for name, value in _ATTRIBUTE.findall(attributes)}
     names = " ".join(values[name] for name in ("class", "id", "role", "itemprop") if name in values)
     words = frozenset(map(str.lower, _NAME_WORD.findall(_STATE_NAME.sub("", names))))
-    return words, "hidden" in values or bool(_HIDING_STYLE.search(values.get("style", ""))), "href" in values
+    is_hidden = "hidden" in values or bool(_HIDING_STYLE.search(values.get("style", "")))
+    return values.get("class", ""), words, is_hidden, "href" in values
 
 
 def _mark_regions(elements: list[_Element], blocks: list[_Block]) -> None:
@@ -246,23 +252,39 @@ def _mark_regions(elements: list[_Element], blocks: list[_Block]) -> None:
         # A form or a "sidebar-layout" around the whole page is no furniture.
         wraps_page = element.holds_main or element.holds_headline and element.prose > elements[0].prose / 2
         element.furniture = parent.furniture or is_marked and not wraps_page
-        # An article element is a surer sign than a name, unless it is only a teaser for another page.
-        is_article = element.tag == "article" and (element.holds_headline or element.prose > elements[0].prose / 5)
-        own_rank = 2 if is_article else int(element.tag == "main" or bool(names & _ARTICLE_WORDS))
-        element.article_rank = max(parent.article_rank, own_rank)
+        # A teaser for another page, or a "post-date", is too small to be the article.
+        is_large = element.prose > elements[0].prose / 5 and element.tag in _CONTAINERS
+        is_article = element.tag == "article" and (is_large or element.holds_headline)
+        is_named_so = is_large and (element.tag == "main" or bool(names & _ARTICLE_WORDS))
+        element.article_rank = max(parent.article_rank, 2 * is_article, int(is_named_so))
 
 
-def _mark_core(elements: list[_Element], blocks: list[_Block]) -> bool:
-    """Mark the core of the page, and tell whether it has one. Text beside a headline counts threefold."""
-    prose = Counter()
-    for block in blocks:
-        if not block.element.furniture:
-            container = block.element.container
-            prose[container] += block.prose * (3 if container.holds_headline and container.parent else 1)
-    best = max(prose, key=prose.get, default=elements[0])
-    if best is elements[0]:
-        return False
-    for element in elements[1:]:
-        is_like_best = element.parent is best.parent and (element.tag, element.names) == (best.tag, best.names)
-        element.core = element.parent.core or element is best or is_like_best and bool(best.names or best.tag == "section")
-    return True
+def _find_core(blocks: list[_Block], article_rank: int) -> tuple[range, bool]:
+    """The numbers of the blocks in the page's core, and whether an element sets it apart.
+
+    Paragraphs belong together if they have the same container, or containers that are alike and side by
+    side. The core runs from the first to the last paragraph of the weightiest such family, and back to a
+    headline just before it. Text beside a headline weighs threefold.
+    """
+    sizes = Counter(block.element.container for block in blocks)
+    families, weights = defaultdict(list), Counter()
+    for number, block in enumerate(blocks):
+        if block.element.furniture or block.element.article_rank < article_rank:
+            continue
+        container = block.element.container
+        if container.tag in ("td", "th") and sizes[container] == 1:
+            # Such a cell holds data, not a column of the layout.
+            container = container.parent.container
+        is_paragraph = block.element.block is container and sizes[container] == 1
+        has_siblings = container.parent and (is_paragraph or container.classes or container.tag == "section")
+        family = (container.parent, container.tag, container.classes) if has_siblings else (container,)
+        families[family].append(number)
+        weights[family] += block.prose * (3 if container.holds_headline and container.parent else 1)
+    if not weights:
+        return range(0), False
+
+    best = max(weights, key=weights.get)
+    first, last = families[best][0], families[best][-1]
+    leading = range(max(first - _HEADLINE_REACH, 0), first + 1)
+    first = max((n for n in leading if blocks[n].element.headline and not blocks[n].element.furniture), default=first)
+    return range(first, last + 1), bool(best[0].parent or any(best[2:]))
