@@ -3,15 +3,14 @@
 1. Each text is sketched once. Documents with equal sets become one *node*, so a million copies cost
    no more than one.
 2. Nodes that agree in a band of their MinHash signatures share a bucket.
-3. The members of a bucket are joined to its centre, as a star, and not to each other. Every edge is
+3. The members of a bucket are joined to its centre, as a *star*, and not to each other. An edge is
    confirmed on the full sets before it counts.
-4. Two members may match each other but not the centre. So a bucket that still holds several
-   components gets further stars, until it holds one or no member is left that could link them. No
-   bucket is capped, and no link inside a bucket that would change a group is missed.
+4. Two members may match each other but not the centre. So where a star still holds several components,
+   the members outside the centre's are searched exactly, in parts of bounded size, and only links that
+   unite two components leave the task. Nothing is capped, and no link within a bucket that would change
+   a group is missed.
 """
 
-import itertools
-import logging
 from dataclasses import dataclass
 
 import numpy as np
@@ -28,13 +27,9 @@ from firmatlas.operators.components import smallest_reachable
 from firmatlas.operators.skew import join_lookup
 from firmatlas.sources.storage import materialize, materialize_counted, scratch_scope
 
-logger = logging.getLogger(__name__)
-
-# Each further pass over a bucket takes so many times more centres than the one before.
-CENTRE_GROWTH = 32
-# A bucket is spread over one task for every so many members.
-MEMBERS_PER_PART = 256
-_DRAWS = 1 << 40
+# A crowded bucket or star is cut into parts of about so many members, and so many shingles.
+PART_MEMBERS = 256
+PART_SHINGLES = 500_000
 
 
 @dataclass(frozen=True)
@@ -126,30 +121,24 @@ def _sketches(texts: DataFrame, similarity: Similarity) -> DataFrame:
 
 def _link_nodes(nodes: DataFrame, all_texts: DataFrame, similarity: Similarity) -> DataFrame:
     """The ``component`` of each ``node`` that has a link."""
-    members = materialize(_shared_buckets(nodes))
+    stars = materialize(_stars(materialize(_shared_buckets(nodes))))
     texts = all_texts.withColumnRenamed("doc_id", "node").dropDuplicates(["node", "text_hash"])
-    wanted = nodes.join(members.select("node").distinct(), "node", "left_semi")
+    wanted = nodes.join(stars, "node", "left_semi")
     texts = materialize(texts.join(wanted, ["node", "text_hash"], "left_semi").drop("text_hash"))
 
-    components = smallest_reachable(_confirmed(_first_stars(members, similarity), texts, similarity))
-    members, left = materialize_counted(_of_divided_buckets(members.drop("centrality"), components))
-    if not left:
-        return components
+    # One edge per node, to the centre that it shares most buckets with, settles nearly all groups.
+    nearest_centre = F.max_by("centre", F.struct("buckets", "centre")).alias("b")
+    edges = stars.where("node <> centre").groupBy(F.col("node").alias("a")).agg(nearest_centre)
+    components = smallest_reachable(_confirmed(edges, texts, similarity))
 
-    texts = materialize(texts.join(members.select("node").distinct(), "node", "left_semi"))
-    members = materialize(_matchable_members(members, texts, similarity))
-    for number in itertools.count(1):
-        # All buckets draw alike, so those with the same members choose the same centres and edges.
-        draw = F.pmod(F.xxhash64("node"), F.lit(_DRAWS)) / _DRAWS
-        is_centre = draw * F.col("members") < CENTRE_GROWTH**number
-        edges, count = materialize_counted(_further_stars(members, members.where(is_centre), similarity))
-        logger.info("%d places in divided buckets give %d more candidate edges", left, count)
-        if count:
-            known = components.selectExpr("node AS a", "component AS b")
-            components = smallest_reachable(known.union(_confirmed(edges, texts, similarity)))
-        members, left = materialize_counted(_of_divided_buckets(members.where(~is_centre), components))
-        if not left:
-            return components
+    members, count = materialize_counted(_of_divided_stars(_with_components(stars.drop("buckets"), components)))
+    if not count:
+        return components
+    tasks = _search_tasks(materialize(_matchable_members(members, texts, similarity))).join(texts, "node")
+    further = tasks.groupBy("centre", "pair").applyInArrow(
+        lambda task: _uniting_links(task, similarity), "a bigint, b bigint"
+    )
+    return smallest_reachable(further.union(components.select("node", "component")))
 
 
 def _shared_buckets(nodes: DataFrame) -> DataFrame:
@@ -161,49 +150,36 @@ def _shared_buckets(nodes: DataFrame) -> DataFrame:
     shared = materialize(placed.groupBy("bucket").count().where("count > 1"))
     return join_lookup(placed, shared, "bucket", "inner").select(
         *placed.columns,
-        F.ceil(F.col("count") / MEMBERS_PER_PART).alias("parts"),
+        F.ceil(F.col("count") / PART_MEMBERS).alias("parts"),
         F.sum(F.col("count") - 1).over(Window.partitionBy("node")).alias("centrality"),
     )
 
 
-def _join_by_bucket(members: DataFrame, of_buckets: DataFrame) -> DataFrame:
-    """Join members to rows about their bucket. Each part of a crowded bucket gets its own copy of those."""
-    dealt = members.withColumn("part", F.pmod(F.hash("node"), "parts"))
-    copied = of_buckets.withColumn("part", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)))
-    return dealt.join(copied, ["bucket", "parts", "part"]).drop("part")
+def _stars(members: DataFrame) -> DataFrame:
+    """Each ``node`` with the ``centre`` of each of its buckets, and the number of ``buckets`` that this centre leads.
 
-
-def _first_stars(members: DataFrame, similarity: Similarity) -> DataFrame:
-    """At most one edge per node: to the centre of most of its buckets.
-
-    The centre is the most central member, which among edited copies tends to be the original.
+    The centre is a bucket's most central member, which among edited copies tends to be the original.
     """
-    centres = members.groupBy("bucket", "parts").agg(F.max(F.struct("centrality", "node", "size")).alias("centre"))
-    could_match = similarity.is_met(F.least("size", "centre.size"), F.col("size"), F.col("centre.size"))
-    return (
-        _join_by_bucket(members, centres)
-        .where((F.col("node") != F.col("centre.node")) & could_match)
-        .groupBy(F.col("node").alias("a"))
-        .agg(F.mode("centre.node", deterministic=True).alias("b"))
-    )
+    centres = members.groupBy("bucket", "parts").agg(F.max_by("node", F.struct("centrality", "node")).alias("centre"))
+    copied = centres.withColumn("part", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)))
+    dealt = members.withColumn("part", F.pmod(F.xxhash64("node"), "parts"))
+    return dealt.join(copied, ["bucket", "part"]).groupBy("centre", "node", "size").agg(F.count("*").alias("buckets"))
 
 
-def _further_stars(members: DataFrame, centres: DataFrame, similarity: Similarity) -> DataFrame:
-    """The edges from centres to those bucket mates in other components that they could possibly match."""
-    centres = centres.select("bucket", "parts", F.struct("node", "size", "matchable", "component").alias("centre"))
-    could_match = similarity.is_met(F.least("matchable", "centre.matchable"), F.col("size"), F.col("centre.size"))
-    return (
-        _join_by_bucket(members, centres)
-        .where((F.col("component") != F.col("centre.component")) & could_match)
-        .selectExpr("least(node, centre.node) AS a", "greatest(node, centre.node) AS b")
-        .distinct()
+def _of_divided_stars(members: DataFrame) -> DataFrame:
+    """The members of stars with several components, and whether each is ``outside`` that of the centre."""
+    stars = members.groupBy("centre").agg(
+        F.max(F.when(F.col("node") == F.col("centre"), F.col("component"))).alias("central"),
+        (F.min("component") != F.max("component")).alias("divided"),
     )
+    joined = join_lookup(members, stars.where("divided"), "centre", "inner")
+    return joined.select(*members.columns, (F.col("component") != F.col("central")).alias("outside"))
 
 
 def _matchable_members(members: DataFrame, texts: DataFrame, similarity: Similarity) -> DataFrame:
-    """The members that can still have a link, given how many of their shingles are ``matchable`` at all.
+    """The members that can still have a link, given how many of their shingles could match at all.
 
-    A shingle that no other of the texts has is in no intersection. That settles, without comparing
+    A shingle that no other member has is in no intersection. That settles, without comparing
     them, the many documents that only share a stock passage or are too heavily edited.
     """
 
@@ -212,7 +188,8 @@ def _matchable_members(members: DataFrame, texts: DataFrame, similarity: Similar
         return pa.ListArray.from_arrays(sets.bounds.astype(np.int32), sets.hashes.view(np.int64))
 
     unshared = (
-        texts.select("node", F.explode_outer(over_texts(shingles, "array<bigint>")).alias("shingle"))
+        texts.join(members, "node", "left_semi")
+        .select("node", F.explode_outer(over_texts(shingles, "array<bigint>")).alias("shingle"))
         .groupBy("shingle")
         .agg(F.min("node").alias("node"), F.count("*").alias("holders"))
         .where("holders = 1")
@@ -221,16 +198,53 @@ def _matchable_members(members: DataFrame, texts: DataFrame, similarity: Similar
     )
     matchable = F.col("size") - F.coalesce("count", F.lit(0))
     bounded = members.join(unshared, "node", "left").where(similarity.is_met(matchable, F.col("size"), matchable))
-    return bounded.withColumn("matchable", matchable).drop("count")
+    return bounded.drop("count")
+
 
+def _search_tasks(members: DataFrame) -> DataFrame:
+    """Give each member a ``part`` of its star, and copy it to each ``pair`` of parts that must meet.
 
-def _of_divided_buckets(members: DataFrame, components: DataFrame) -> DataFrame:
-    """The members of buckets that hold several components, with their own and the number of ``members``."""
-    labelled = _with_components(members.drop("component", "members"), components)
-    buckets = labelled.groupBy("bucket", "parts").agg(
-        F.count("*").alias("members"), (F.min("component") != F.max("component")).alias("divided")
+    Members inside the centre's component have parts of their own, which need not meet each other. So
+    a million near copies with a few outsiders cost in proportion to the million.
+    """
+    load = F.greatest(F.lit(1 / PART_MEMBERS), F.col("size") / PART_SHINGLES)
+    loads = members.groupBy("centre").agg(
+        F.sum(F.when(F.col("outside"), load)).alias("outer_load"),
+        F.sum(F.when(F.col("outside"), 0).otherwise(load)).alias("inner_load"),
+        F.count("*").alias("members"),
+    )
+    cuts = loads.where("outer_load > 0 AND members > 1").selectExpr(
+        "centre",
+        "ceil(outer_load) AS outer_parts",
+        "IF(outer_load + inner_load <= 1, 0, ceil(inner_load)) AS inner_parts",
     )
-    return _join_by_bucket(labelled, buckets.where("divided").drop("divided"))
+    outer_parts, inner_parts, draw = F.col("outer_parts"), F.col("inner_parts"), F.xxhash64("node")
+    in_outer_part = F.col("outside") | (inner_parts == 0)
+    part = F.when(in_outer_part, F.pmod(draw, outer_parts)).otherwise(outer_parts + F.pmod(draw, inner_parts))
+    partners = F.sequence(F.lit(0), outer_parts + F.when(in_outer_part, inner_parts).otherwise(0) - 1)
+    return (
+        join_lookup(members, cuts, "centre", "inner")
+        .select("centre", "node", "component", "outside", part.alias("part"), F.explode(partners).alias("partner"))
+        .withColumn("pair", F.sort_array(F.array("part", "partner")))
+    )
+
+
+def _uniting_links(task: pa.Table, similarity: Similarity) -> pa.Table:
+    """Measure each outsider of a task against all its members, and keep the links that unite components."""
+    sets = ShingleSets(utf8_texts(task["text"]), similarity.shingle_words)
+    distinct, shingles = np.unique(sets.hashes, return_inverse=True)
+    nodes, components = task["node"].to_numpy(), task["component"].to_numpy()
+    leads_pair = task["part"].to_numpy() <= task["partner"].to_numpy()
+    links = []
+    for member in np.flatnonzero(task["outside"].to_numpy() & leads_pair):
+        is_own = np.zeros(len(distinct), bool)
+        is_own[shingles[sets.bounds[member] : sets.bounds[member + 1]]] = True
+        shared = np.add.reduceat(is_own.take(shingles), sets.bounds[:-1])
+        matches = similarity.is_met(shared, sets.sizes[member], sets.sizes) & (components != components[member])
+        united, first_match = np.unique(components[matches], return_index=True)
+        links += [(nodes[member], match) for match in nodes[matches][first_match]]
+        components = np.where(np.isin(components, united), components[member], components)
+    return pa.table(dict(zip("ab", np.array(links, np.int64).reshape(-1, 2).T, strict=True)))
 
 
 def _with_components(nodes: DataFrame, components: DataFrame) -> DataFrame:
