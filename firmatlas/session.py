@@ -12,6 +12,8 @@ RUNTIME_SETTINGS = {
     "spark.sql.icu.caseMappings.enabled": "false",
     # One generated method for all 68 columns of a record runs ten times slower than many short ones.
     "spark.sql.codegen.hugeMethodLimit": "2500",
+    # A task holds several copies of a batch outside the heap, and batches of long texts would reach 64 MB.
+    "spark.sql.execution.arrow.maxBytesPerBatch": "4m",
 }
 
 STARTUP_SETTINGS = {
