@@ -44,7 +44,9 @@ class DivisionModel:
 
         names = F.lit([row["division"] for row in divisions])
         elsewhere = F.lit([float(all_uses - row["uses"]) for row in divisions])
-        sink_parquet(vocabulary.select("word", F.zip_with(names, elsewhere, weight).alias("weights")), f"{path}/weights")
+        sink_parquet(
+            vocabulary.select("word", F.zip_with(names, elsewhere, weight).alias("weights")), f"{path}/weights"
+        )
         return cls(companies.sparkSession, path)
 
     def predict(self, companies: DataFrame) -> DataFrame:

@@ -47,7 +47,9 @@ def build_enriched_leads(spark: SparkSession, tables_dir: str, out_dir: str | No
     The first result is used even if it is another company; ``same_company`` tells. The stored table
     ``enriched_leads.parquet`` has all lead columns, and the result only the name.
     """
-    establishments, legal_units, responses = read_tables(spark, tables_dir, "establishments", "legal_units", "responses")
+    establishments, legal_units, responses = read_tables(
+        spark, tables_dir, "establishments", "legal_units", "responses"
+    )
     findings = materialize(lookup_findings(responses))
     enriched = lead_records(establishments, legal_units).join(findings, "siret", "left").fillna({"api_status": PENDING})
     stored = sink_parquet(enriched, f"{workspace(spark, out_dir)}/enriched_leads.parquet")

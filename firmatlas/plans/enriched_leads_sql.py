@@ -14,7 +14,8 @@ years AS MATERIALIZED (
     WHERE regexp_full_match(member.key, '[0-9]{{4}}') AND json_type(member.value, '$.ca') IN ('BIGINT', 'UBIGINT')),
 latest AS (SELECT siret, max(year) AS fiscal_year, max_by(ca, year) AS revenue FROM years GROUP BY siret)
 SELECT siret, pros_company_name AS company_name,
-       CASE WHEN requested_at IS NULL THEN 'pending' WHEN result IS NULL THEN 'no_data' ELSE 'success' END AS api_status,
+       CASE WHEN requested_at IS NULL THEN 'pending'
+            WHEN result IS NULL THEN 'no_data' ELSE 'success' END AS api_status,
        requested_at AS looked_up_at,
        CASE WHEN result IS NOT NULL THEN (result ->> 'siren') IS NOT DISTINCT FROM left(siret, 9) END AS same_company,
        result ->> 'nom_complet' AS official_name,

@@ -69,7 +69,9 @@ def logged_results(responses: DataFrame) -> ResultSource:
 
     The log is parsed where it is read, so bodies are never shuffled, and only once however many steps ask.
     """
-    parsed = extract_first_result(settled_searches(responses).select("attempt_id", "queried_siret", "status_code", "body"))
+    parsed = extract_first_result(
+        settled_searches(responses).select("attempt_id", "queried_siret", "status_code", "body")
+    )
     reduced = materialize_on_demand(first_row_by_key(parsed, ["queried_siret"], ["attempt_id"]).drop("attempt_id"))
     return lambda keys: reduced()
 
@@ -85,7 +87,9 @@ def key_results(keys: DataFrame, source: ResultSource) -> DataFrame:
     The status keeps the reason for a failure, and is ``pending`` for a key without an answer.
     """
     results = source(keys.select("queried_siret").distinct())
-    joined = join_lookup(keys, results.select("queried_siret", "api_status", "nom_complet", "result_json"), "queried_siret")
+    joined = join_lookup(
+        keys, results.select("queried_siret", "api_status", "nom_complet", "result_json"), "queried_siret"
+    )
     return joined.fillna({"api_status": PENDING})
 
 

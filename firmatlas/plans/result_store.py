@@ -79,7 +79,9 @@ class ResultStore:
             for number, step in enumerate(_steps_of(lines, limits), start=1):
                 with scratch_scope():
                     results = answer(step).withColumn("run_no", F.lit(run_no))
-                    self._steps.append(results.select(*self._types, _folder_name().alias("batch")), partition_by=["batch"])
+                    self._steps.append(
+                        results.select(*self._types, _folder_name().alias("batch")), partition_by=["batch"]
+                    )
                 elapsed = time.monotonic() - started
                 logger.info("Run %d has stored %d step(s) in %.0f s", run_no, number, elapsed)
                 if elapsed >= limits.max_seconds:

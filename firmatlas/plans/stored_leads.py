@@ -60,7 +60,9 @@ def export_stored_lead_keys(
 def with_verdicts(leads: DataFrame, establishments: DataFrame, legal_units: DataFrame) -> DataFrame:
     """Add to each lead a ``verdict``, ``keep`` or the first reason not to, and its site's latest ``site_row_no``."""
     companies = live_units(legal_units).select(pad_siren("siren").alias("siren"), F.lit(True).alias("live")).distinct()
-    sites = latest_sites(establishments.select("siret", "row_no", "siren", Site.DIFFUSION, Site.STATE, Site.PROCESSED_AT))
+    sites = latest_sites(
+        establishments.select("siret", "row_no", "siren", Site.DIFFUSION, Site.STATE, Site.PROCESSED_AT)
+    )
     site_verdict = (
         F.when(~F.col(Site.DIFFUSION).eqNullSafe(PUBLISHABLE), "not_public")
         .when(~F.col(Site.STATE).eqNullSafe(ACTIVE), "not_active")

@@ -72,7 +72,9 @@ def test_leads_and_records_of_a_small_registry(spark, tmp_path):
 
 def test_a_site_that_only_stored_leads_know_is_consolidated(spark, tmp_path, out_dir):
     old = [{"siret": "600001", "company_name": "OLD LEAD", Site.POSTAL_CODE: "1000"}]
-    records = stored_leads.consolidate_stored_leads(spark, write_tables(tmp_path, **REGISTRY, stored_leads=old), out_dir)
+    records = stored_leads.consolidate_stored_leads(
+        spark, write_tables(tmp_path, **REGISTRY, stored_leads=old), out_dir
+    )
     from_leads = records.where("pros_company_name IS NOT NULL")
     expected = [("00000000600001", "000000006", "OLD LEAD", "01000", "BOURG EN BRESSE")]
     assert_same_rows(from_leads.select("siret", "siren", "company_name", "pros_postal_code", "city"), expected)

@@ -31,7 +31,9 @@ def search(attempt_id, result, key="", status=200):
 def test_financials_come_from_the_latest_search_and_the_latest_usable_year(spark, tmp_path):
     responses = [
         search(1, {"siren": "a", "finances": {"2030": {"ca": 1}}}),
-        search(2, {"siren": "a", "finances": {"2022": {"ca": 80}, "2023": {"ca": 100, "resultat_net": -5}, "2024": {}}}),
+        search(
+            2, {"siren": "a", "finances": {"2022": {"ca": 80}, "2023": {"ca": 100, "resultat_net": -5}, "2024": {}}}
+        ),
         search(3, {"siren": "b", "finances": {"2020": {"ca": 10}, "2022": {"ca": 20, "resultat_net": "3"}}}),
         search(4, {"siren": "c", "finances": {"2021": {"ca": 0}, "2022": {"ca": 7}}}),
         search(5, {"siren": "d", "finances": {"22": {"ca": 7}, "2022": {"ca": "7"}}}),
@@ -117,7 +119,9 @@ def test_screening_goes_by_the_latest_version_of_each_site(spark, tmp_path, out_
 
 
 def test_keys_are_exported_from_a_maintained_table_in_place_of_an_earlier_export(spark, tmp_path, out_dir):
-    tables_dir = write_tables(tmp_path, stored_leads=[{"siret": key} for key in ("3", "x", "2 1", "03", None, "1" * 15)])
+    tables_dir = write_tables(
+        tmp_path, stored_leads=[{"siret": key} for key in ("3", "x", "2 1", "03", None, "1" * 15)]
+    )
     first, second = (f"siret_batch_0000{number}.txt" for number in (1, 2))
     exported = stored_leads.export_stored_lead_keys(spark, tables_dir, out_dir, batch_size=2)
     assert_same_rows(exported, [(siret(0), first, 1), (siret(3), first, 2), (siret(21), second, 1)])
