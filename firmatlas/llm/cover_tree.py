@@ -92,12 +92,12 @@ def close_nodes(left: CoverTree, right: CoverTree, threshold: float) -> Iterator
     otherwise has its wider node split. Points with extents are reported if their balls come close enough.
     """
     trees = left, right
+    widths = [np.where(tree.n_children, tree.radius, -1) for tree in trees]
     roots = np.zeros(1, np.int64)
     close, undecided = _compare(left, roots, right, roots, threshold)
     yield close
     while undecided.size:
-        widths = [np.where(tree.n_children[nodes], tree.radius[nodes], -1) for tree, nodes in zip(trees, undecided, strict=True)]
-        wider_side = np.argmax(widths, axis=0)
+        wider_side = widths[1][undecided[1]] > widths[0][undecided[0]]
         still_undecided = []
         for side in (0, 1):
             pairs = undecided[:, wider_side == side]

@@ -35,9 +35,9 @@ def _grow(rows: np.ndarray, labels: np.ndarray, depth: int, leaf_cost: float) ->
     """A pruned tree, with its errors plus the cost of its leaves."""
     leaf = DecisionTree(bool(2 * labels.sum() >= len(labels)))
     errors = int((labels != leaf.answer).sum())
-    tests = [test for feature in range(rows.shape[1]) if errors and depth and (test := _best_test(rows, labels, feature))]
-    if tests:
-        _, feature, limit = min(tests)
+    tests = [_best_test(rows, labels, feature) for feature in range(rows.shape[1])] if errors and depth else []
+    if any(tests):
+        _, feature, limit = min(filter(None, tests))
         is_low = rows[:, feature] <= limit
         at_most, low_cost = _grow(rows[is_low], labels[is_low], depth - 1, leaf_cost)
         above, high_cost = _grow(rows[~is_low], labels[~is_low], depth - 1, leaf_cost)

@@ -17,7 +17,9 @@ _VOID = frozenset("area base br col embed hr img input link meta param source tr
 _UNSEEN = frozenset("audio button canvas datalist object select svg template video".split())
 _PARAGRAPHS = frozenset("address caption dd dt figcaption h1 h2 h3 h4 h5 h6 legend li p pre summary".split())
 _GROUPS = frozenset("blockquote details dl figure hgroup hr ol table tbody tfoot thead tr ul".split())
-_CONTAINERS = frozenset("article aside center dialog div fieldset footer form header main menu nav section td th".split())
+_CONTAINERS = frozenset(
+    "article aside center dialog div fieldset footer form header main menu nav section td th".split()
+)
 _BLOCKS = _PARAGRAPHS | _GROUPS | _CONTAINERS
 # The open elements that a start tag ends if its writer left the end tag out.
 _ENDS = {"li": {"li"}, "dd": {"dd", "dt"}, "dt": {"dd", "dt"}, "td": {"td", "th"}, "th": {"td", "th"}}
@@ -25,11 +27,11 @@ _ENDS = {"li": {"li"}, "dd": {"dd", "dt"}, "dt": {"dd", "dt"}, "td": {"td", "th"
 # Tags, and words in class, id and role, that mark the parts around an article, or the article itself.
 _FURNITURE_TAGS = frozenset("aside dialog footer form menu nav".split())
 _FURNITURE_WORDS = frozenset(
-    "ad ads adsbygoogle advert advertisement advertising adverts alert banner breadcrumb breadcrumbs comment commentlist"
-    " comments complementary consent contentinfo cookie cookies copyright dialog disclaimer discussion disqus foot footer"
-    " gdpr legal login masthead menu modal nav navbar navigation newsletter notice pager pagination paywall popup promo"
-    " recommended related replies reply respond responses search share sharing sidebar signup social sponsor sponsored"
-    " subscribe toolbar topbar trending widget widgets".split()
+    "ad ads adsbygoogle advert advertisement advertising adverts alert banner breadcrumb breadcrumbs comment"
+    " commentlist comments complementary consent contentinfo cookie cookies copyright dialog disclaimer discussion"
+    " disqus foot footer gdpr legal login masthead menu modal nav navbar navigation newsletter notice pager pagination"
+    " paywall popup promo recommended related replies reply respond responses search share sharing sidebar signup"
+    " social sponsor sponsored subscribe toolbar topbar trending widget widgets".split()
 )
 _ARTICLE_WORDS = frozenset("article content entry main post story".split())
 # How many blocks, such as a byline and a summary, may stand between a headline and its text.
@@ -221,7 +223,8 @@ class _PageReader:
             length, element = self._longest_piece
             # An inline element speaks for a block only if it holds all of it.
             element = element if length >= len(text) else element.block
-            self._blocks.append(_Block(text, len(words), self._linked_characters / (len(text) - len(words) + 1), element))
+            link_density = self._linked_characters / sum(map(len, words))
+            self._blocks.append(_Block(text, len(words), link_density, element))
         self._pieces, self._linked_characters, self._longest_piece = [], 0, (0, None)
 
 
@@ -247,7 +250,8 @@ def _mark_regions(elements: list[_Element], blocks: list[_Block]) -> None:
 
     for element in elements[1:]:
         parent, names = element.parent, element.names
-        is_site_header = (element.tag == "header" or "header" in names) and not (parent.article_rank or names & _ARTICLE_WORDS)
+        is_header = element.tag == "header" or "header" in names
+        is_site_header = is_header and not (parent.article_rank or names & _ARTICLE_WORDS)
         is_marked = is_site_header or element.tag in _FURNITURE_TAGS or bool(names & _FURNITURE_WORDS)
         # A form or a "sidebar-layout" around the whole page is no furniture.
         wraps_page = element.holds_main or element.holds_headline and element.prose > elements[0].prose / 2

@@ -33,8 +33,10 @@ WITH RECURSIVE docs AS (SELECT doc_id, {_NON_SPACE_WORDS} AS words FROM document
 shingles AS MATERIALIZED (
     SELECT DISTINCT doc_id, unnest([words[i : i + 3] FOR i IN range(1, greatest(len(words) - 3, 1) + 1)]) AS shingle
     FROM docs WHERE len(words) > 0),
-sizes AS MATERIALIZED (SELECT doc_id, count(shingle) AS n FROM documents LEFT JOIN shingles USING (doc_id) GROUP BY ALL),
-shared AS (SELECT l.doc_id AS a, r.doc_id AS b, count(*) AS n FROM shingles l JOIN shingles r USING (shingle) GROUP BY ALL),
+sizes AS MATERIALIZED (
+    SELECT doc_id, count(shingle) AS n FROM documents LEFT JOIN shingles USING (doc_id) GROUP BY ALL),
+shared AS (
+    SELECT l.doc_id AS a, r.doc_id AS b, count(*) AS n FROM shingles l JOIN shingles r USING (shingle) GROUP BY ALL),
 links AS MATERIALIZED (
     SELECT a, b FROM shared JOIN sizes l ON l.doc_id = a JOIN sizes r ON r.doc_id = b
     WHERE 100 * shared.n >= 80 * (l.n + r.n - shared.n)),

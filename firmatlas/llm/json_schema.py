@@ -95,7 +95,9 @@ def _children(node: Column) -> Column:
         return _node(F.format_string("%s[%d]", node.path, index), value, _rule(node, "items"))
 
     members = let(_rule(node, "properties", "map<string, variant>"), of_members)
-    return F.filter(F.coalesce(members, F.transform(node.items, item), F.array()), lambda child: child.schema.isNotNull())
+    return F.filter(
+        F.coalesce(members, F.transform(node.items, item), F.array()), lambda child: child.schema.isNotNull()
+    )
 
 
 def _violations_at(node: Column) -> Column:
@@ -109,7 +111,9 @@ def _violations_at(node: Column) -> Column:
     is_integer = (node.type == "number") & (number == F.rint(number))
     options = F.transform(_rule(node, "enum", "array<variant>"), lambda option: F.to_json(option))
     broken = {
-        "type": ~F.arrays_overlap(allowed_types, F.array(node.type, F.when(is_integer, "integer").otherwise(node.type))),
+        "type": ~F.arrays_overlap(
+            allowed_types, F.array(node.type, F.when(is_integer, "integer").otherwise(node.type))
+        ),
         "enum": ~F.array_contains(options, node.text),
         "const": F.to_json(_rule(node, "const")) != node.text,
         "not allowed": node.forbidden,

@@ -90,8 +90,8 @@ _NOTICES = (
     Template(
         "zlib notice",
         "zlib",
-        "Permission is granted to anyone to use this software for any purpose, including commercial applications, and to"
-        " alter it and redistribute it freely, subject to the following restrictions",
+        "Permission is granted to anyone to use this software for any purpose, including commercial applications,"
+        " and to alter it and redistribute it freely, subject to the following restrictions",
         ("permission is granted to anyone", "redistribute it freely"),
     ),
     Template(

@@ -12,7 +12,6 @@ import numpy as np
 import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import StructType
 
@@ -30,7 +29,9 @@ SLACK_WORDS = 12
 _FINDINGS = "n_words bigint, matches array<struct<first_word: bigint, template: string, label: string, score: double>>"
 
 
-def find_licences(docs: DataFrame, templates: Sequence[Template] = TEMPLATES, min_score: float = MIN_SCORE) -> DataFrame:
+def find_licences(
+    docs: DataFrame, templates: Sequence[Template] = TEMPLATES, min_score: float = MIN_SCORE
+) -> DataFrame:
     """For each row, ``doc_id``, ``n_words`` and all ``matches`` in its whole ``text``, in order of place.
 
     A match has the name of its ``template``, its ``label``, the ``first_word`` of its first key phrase
@@ -79,8 +80,9 @@ def inverse_frequencies(docs: DataFrame, vocabulary: Vocabulary) -> np.ndarray:
             holders += np.append(np.bincount(held % size, minlength=size), len(texts))
         yield pa.record_batch({"term": np.arange(size + 1), "holders": holders})
 
+    of_tasks = docs.select("text").mapInArrow(count, "term bigint, holders bigint")
     holders = np.zeros(size + 1)
-    for term, total in docs.select("text").mapInArrow(count, "term bigint, holders bigint").groupBy("term").sum("holders").collect():
+    for term, total in of_tasks.groupBy("term").sum("holders").collect():
         holders[term] = total
     return 1 + np.log((1 + holders[size]) / (1 + holders[:size]))
 
@@ -164,4 +166,6 @@ class AnchorIndex:
 
 
 def _places(terms: list[int], phrase: list[int]) -> list[int]:
-    return [place for place, term in enumerate(terms) if term == phrase[0] and terms[place : place + len(phrase)] == phrase]
+    return [
+        place for place, term in enumerate(terms) if term == phrase[0] and terms[place : place + len(phrase)] == phrase
+    ]

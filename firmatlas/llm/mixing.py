@@ -140,7 +140,9 @@ def _permuted_blocks(dealt: DataFrame, seed: int) -> DataFrame:
     """Where each block starts in its source's stream in each epoch that the budget reaches."""
     blocks = dealt.groupBy("origin", "block", "tokens", "budget").agg(F.sum("n_tokens").alias("block_tokens"))
     epochs = F.sequence(F.lit(0), F.floor((F.col("budget") - 1) / F.col("tokens")).cast("int"))
-    in_epoch = Window.partitionBy("origin", "epoch").orderBy(F.xxhash64(F.lit(seed), "origin", "epoch", "block"), "block")
+    in_epoch = Window.partitionBy("origin", "epoch").orderBy(
+        F.xxhash64(F.lit(seed), "origin", "epoch", "block"), "block"
+    )
     before = F.col("epoch") * F.col("tokens") + F.sum("block_tokens").over(in_epoch) - F.col("block_tokens")
     repeated = blocks.where("budget > 0").withColumn("epoch", F.explode(epochs))
     return repeated.select("origin", "block", "epoch", before.alias("block_offset"))

@@ -108,26 +108,31 @@ def _ordered_calls(parsed: DataFrame) -> DataFrame:
 def _topologically_sorted(calls: Column) -> Column:
     """Kahn's algorithm on an array: wave after wave, take the calls that wait for no other. The rest are ``stuck``."""
 
+    def state_of(placed: Column, waiting: Column) -> Column:
+        return F.struct(placed.alias("placed"), waiting.alias("waiting"))
+
+    def is_blocked(entry: Column) -> Column:
+        return F.size(entry.needs) > 0
+
+    def all_waiting(ids: Column) -> Column:
+        entries = F.transform(calls, lambda call: call.withField("needs", F.array_intersect(call.depends_on, ids)))
+        return state_of(F.slice(entries, 1, 0), entries)
+
+    def freed_from(entries: Column, ids: Column) -> Column:
+        return F.transform(entries, lambda entry: entry.withField("needs", F.array_except(entry.needs, ids)))
+
     def next_wave(state: Column, _: Column) -> Column:
         def release(ready: Column) -> Column:
-            blocked = F.filter(state.waiting, lambda entry: F.size(entry.needs) > 0)
-            waiting = let(
-                ready.call.id,
-                lambda ids: F.transform(blocked, lambda entry: entry.withField("needs", F.array_except(entry.needs, ids))),
-            )
-            return F.struct(F.concat(state.placed, ready).alias("placed"), waiting.alias("waiting"))
+            waiting = let(ready.id, lambda ids: freed_from(F.filter(state.waiting, is_blocked), ids))
+            return state_of(F.concat(state.placed, ready), waiting)
 
-        return let(F.filter(state.waiting, lambda entry: F.size(entry.needs) == 0), release)
-
-    def with_needs(ids: Column) -> Column:
-        return F.transform(calls, lambda c: F.struct(c.alias("call"), F.array_intersect(c.depends_on, ids).alias("needs")))
+        return let(F.filter(state.waiting, lambda entry: ~is_blocked(entry)), release)
 
     def finish(state: Column) -> Column:
         entries = F.concat(state.placed, state.waiting)
-        return F.transform(entries, lambda entry: entry.call.withField("stuck", F.size(entry.needs) > 0))
+        return F.transform(entries, lambda entry: entry.withField("stuck", is_blocked(entry)).dropFields("needs"))
 
-    start = let(let(calls.id, with_needs), lambda waiting: F.struct(F.slice(waiting, 1, 0).alias("placed"), waiting.alias("waiting")))
-    return F.aggregate(calls, start, next_wave, finish)
+    return F.aggregate(calls, let(calls.id, all_waiting), next_wave, finish)
 
 
 def _validated(calls: DataFrame, tools: DataFrame) -> DataFrame:
@@ -163,7 +168,9 @@ def _linked_calls(calls: DataFrame, links: DataFrame) -> DataFrame:
             "result before call": is_first & is_answered & (F.struct("result.place.turn") < F.struct("place.turn")),
         }
     )
-    call = F.struct("step", "id", "name", "arguments", "depends_on", F.when(is_first, F.col("result.text")).alias("result"))
+    call = F.struct(
+        "step", "id", "name", "arguments", "depends_on", F.when(is_first, F.col("result.text")).alias("result")
+    )
     return join_lookup(calls, links, _CALL_KEY, spread_by=["place", "step"]).select(
         *_MESSAGE_KEY, call.alias("call"), _of_call(F.concat("problems", problems)).alias("problems")
     )
@@ -188,7 +195,9 @@ def _assembled(facts: DataFrame) -> DataFrame:
         F.sort_array(F.collect_list("call")).alias("calls"),
         F.sort_array(F.array_distinct(F.flatten(F.collect_set("problems")))).alias("problems"),
     )
-    calls = F.transform("calls", lambda call: call.dropFields("step").withField("arguments", F.parse_json(call.arguments)))
+    calls = F.transform(
+        "calls", lambda call: call.dropFields("step").withField("arguments", F.parse_json(call.arguments))
+    )
     plain = F.struct("role", F.col("text").alias("content"))
     # A variant keeps the keys of its objects sorted.
     with_calls = F.to_variant_object(plain.withField("tool_calls", calls))

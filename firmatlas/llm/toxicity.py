@@ -41,7 +41,9 @@ def fit_classifier(
     toxic and clean examples, every score is 0.
     """
     text = F.coalesce("text", F.lit(""))
-    texts = docs.select("doc_id", text.alias("text"), F.xxhash64(text).alias("draw"), F.octet_length(text).alias("size"))
+    texts = docs.select(
+        "doc_id", text.alias("text"), F.xxhash64(text).alias("draw"), F.octet_length(text).alias("size")
+    )
     drawn = (
         texts.drop("text")
         .where(F.col("size") <= max_example_bytes)
@@ -93,7 +95,9 @@ def calibrate_thresholds(
         return F.struct(errors, F.abs(threshold - DEFAULT_THRESHOLD), threshold.alias("threshold"))
 
     best = F.array_min(F.transform(F.sequence(F.lit(1), F.lit(THRESHOLD_STEPS - 1)), judged))
-    return materialize(languages.where(F.col("rarer_class") >= min_rows).select("lang", best.threshold.alias("threshold")))
+    return materialize(
+        languages.where(F.col("rarer_class") >= min_rows).select("lang", best.threshold.alias("threshold"))
+    )
 
 
 def apply_thresholds(scores: DataFrame, thresholds: DataFrame) -> DataFrame:

@@ -7,7 +7,9 @@ from tests.llm.helpers import made_up_text, write_corpus
 
 
 def test_each_stage_removes_its_planted_cases_and_nothing_else(spark, tmp_path, out_dir):
-    clean = [(n, made_up_text(80, n), "en", "large" if n % 4 else "small") for n in range(160)] + [(160, None), (161, "")]
+    clean = [
+        (n, made_up_text(80, n), "en", "large" if n % 4 else "small") for n in range(160)
+    ] + [(160, None), (161, "")]
     toxic = [(n, f"{made_up_text(40, n)} blorfish snarkwit", "en", "large") for n in range(200, 230)]
     copies = [(300, clean[0][1].upper().replace("É", "é"), "de", "small"), (301, f"{clean[1][1]} and more", None, None)]
     item = made_up_text(15, seed=999)

@@ -35,7 +35,9 @@ def test_the_job_matches_its_statement(spark, tmp_path):
 
 def test_spans_point_into_the_original_text(spark):
     [found] = find_contamination(frame(spark, DOCUMENTS[:1]), frame(spark, BENCHMARK, "benchmark")).collect()
-    passages = [(span.first_word, span.n_words, DOCUMENTS[0][1][span.start_char : span.end_char]) for span in found.spans]
+    passages = [
+        (span.first_word, span.n_words, DOCUMENTS[0][1][span.start_char : span.end_char]) for span in found.spans
+    ]
     assert passages == [(2, 10, "WHICH café, in the old-town\nopens first on a"), (14, 2, "blue  whale")]
     assert (found.n_words, found.n_hit, found.item_ids) == (16, 12, ["10", "2", "9"])
 
@@ -50,7 +52,9 @@ def test_a_benchmark_in_several_parts_gives_the_same_result(spark):
 def test_questions_and_answers_are_separate_texts(spark):
     benchmark = frame(spark, [(1, "largest animal", "blue whale")], "item_id bigint, question string, answer string")
     docs = frame(spark, [(1, "the blue whale"), (2, "animal blue")])
-    assert_same_rows(find_contamination(docs, benchmark, ["question", "answer"]).select("doc_id", "n_hit"), [(1, 2), (2, 0)])
+    assert_same_rows(
+        find_contamination(docs, benchmark, ["question", "answer"]).select("doc_id", "n_hit"), [(1, 2), (2, 0)]
+    )
 
 
 def test_dropping_keeps_every_clean_row_unchanged(spark):

@@ -38,7 +38,9 @@ def test_every_template_is_found_at_the_end_of_one_long_file(spark):
 
 
 def test_an_edited_notice_matches_unless_a_key_phrase_or_the_order_is_lost(spark):
-    edited = NOTICE.replace("associated documentation files", "the Acme manuals that come with it").replace("merge, ", "")
+    edited = NOTICE.replace(
+        "associated documentation files", "the Acme manuals that come with it"
+    ).replace("merge, ", "")
     texts = [
         f"Copyright Acme. {edited}",
         NOTICE.replace("free of charge", "for a fee"),

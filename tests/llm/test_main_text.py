@@ -24,21 +24,21 @@ from firmatlas.llm.main_text import (
 from tests.helpers import assert_same_rows, sample_tables
 from tests.llm.helpers import frame, made_up_text, sample_rows
 
-PARAGRAPHS = ["A headline", made_up_text(40, 1), "No.", f"{made_up_text(5, 2)} a link", "Subheading", made_up_text(25, 3), "End."]
-STORY = "<h1>{}</h1><p>{}</p><p>{}<p>{}<h2>{}</h2><ul><li>{}</ul><p>{}</p>".format(*PARAGRAPHS).replace(
-    "a link", "<a href=/x>a link</a>"
-)
+PARAGRAPHS = ["A headline", made_up_text(40, 1), "No.", f"{made_up_text(5, 2)} a link", "Subheading"]
+PARAGRAPHS += [made_up_text(25, 3), "End."]
+STORY = "<h1>{}</h1><p>{}</p><p>{}<p>{}<h2>{}</h2><ul><li>{}</ul><p>{}</p>".format(*PARAGRAPHS)
+STORY = STORY.replace("a link", "<a href=/x>a link</a>")
 MENU = "<ul><li><a href=/>Home</a><li><a href=/b>Weather and travel</a></ul>"
-CHATTER = f"<div><a href=/u>someone</a><p>{made_up_text(60, 4)}</p></div><div><b>other</b><p>{made_up_text(50, 5)}</p></div>"
+CHATTER = "".join(f"<div><a href=/u>someone</a><p>{made_up_text(60, seed)}</p></div>" for seed in (4, 5))
 BLURB = made_up_text(25, 6)
 LAYOUTS = {
-    "elements": f"<header>{BLURB}</header><nav>{MENU}</nav><article>{STORY}</article><aside>{BLURB}</aside><footer>{BLURB}",
+    "elements": f"<header>{BLURB}</header><nav>{MENU}</nav><article>{STORY}</article><aside>{BLURB}<footer>{BLURB}",
     "names": f"<div id=header>{BLURB}</div><div class=postBody>{STORY}</div><div id=comments>{CHATTER}</div>",
     "roles": f"<div role=navigation>{MENU}</div><div role=main>{STORY}</div><div role=contentinfo>{BLURB}</div>",
     "no hints": f"<div>{MENU}</div><div>{BLURB}</div><div>{STORY}</div><div>{CHATTER}</div><div>{BLURB}</div>",
     "table": f"<table><tr><td>{MENU}<td>{STORY}<td>{BLURB}</table>",
     "flat": f"{MENU}{STORY}{MENU}",
-    "furniture within": f"<article>{STORY}<div class=ad>{BLURB}</div><form>{BLURB}</form><ol class=comments>{CHATTER}</ol>",
+    "interrupted": f"<article>{STORY}<div class=ad>{BLURB}</div><form>{BLURB}</form><ol class=comments>{CHATTER}</ol>",
     "wrapped": f"<form><div class=sidebar-layout><main>{STORY}</main><div class=sidebar>{BLURB}</div></div></form>",
     "comments in main": f"<main><article>{STORY}</article><section>{CHATTER}</section></main>",
 }
@@ -84,7 +84,7 @@ def test_the_job_returns_the_article_of_every_sample_page(spark):
         ("<div>a<div>b</div>c</div></div></b>d<hr>e", list("abcde")),
         ("<p hidden>a<p style='display: none'>b<p>c<svg/>d<svg><text>e</text></svg><button>f</button>", ["cd"]),
         ("a<!-- never closed <p>b", ["a"]),
-        (f"a&#{'9' * 5000};&#{'0' * 5000}98;", ["a�b"]),
+        (f"a&#{'9' * 5000};&#{'0' * 5000}98;", ["a\ufffdb"]),
     ],
     ids=["references", "raw text", "angle brackets", "nesting", "unseen", "open comment", "long numbers"],
 )
@@ -100,7 +100,9 @@ def test_hostile_markup_takes_linear_time(piece):
 
 
 @settings(deadline=None)
-@given(st.lists(st.sampled_from("<p> </p> <a~href> </a> <li> <h1> <main> </div> <div> < > ' = x ~ &#32; <!-- -->".split())))
+@given(
+    st.lists(st.sampled_from("<p> </p> <a~href> </a> <li> <h1> <main> </div> <div> < > ' = x ~ &#32; <!-- -->".split()))
+)
 def test_any_markup_gives_trimmed_blocks(pieces):
     for text, features in text_blocks("".join(pieces).replace("~", " ")):
         assert text == " ".join(text.split()) != "" and 0 <= features.link_density <= 1
@@ -108,7 +110,7 @@ def test_any_markup_gives_trimmed_blocks(pieces):
 
 def test_odd_rows_and_no_rows(spark, tree):
     long_text = made_up_text(200_000, seed=7)
-    rows = [(1, None, None), (1, None, None), (None, "u", ""), (2, "v", MENU), (3, "w", f"﻿<p>{long_text}")]
+    rows = [(1, None, None), (1, None, None), (None, "u", ""), (2, "v", MENU), (3, "w", f"\ufeff<p>{long_text}")]
     expected = [(*row[:2], "") for row in rows[:4]] + [(3, "w", long_text)]
     assert_same_rows(extract_main_text(frame(spark, rows, "pages"), tree), expected)
     assert extract_main_text(frame(spark, [], "pages"), tree).isEmpty()

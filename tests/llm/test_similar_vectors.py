@@ -1,7 +1,6 @@
 """Cover trees and the links that they find, against all pairs."""
 
 import math
-from collections import Counter
 
 import numpy as np
 import pytest
@@ -82,5 +81,7 @@ def test_pairs_link_distinct_vectors(spark):
 
 def test_no_embeddings_give_no_rows(spark, tmp_path):
     result = embedding_groups(spark, write_corpus(tmp_path))
-    assert result.dtypes == [("vec_id", "bigint"), ("n_links", "bigint"), ("component_id", "bigint"), ("kept", "boolean")]
+    assert result.dtypes == [
+        ("vec_id", "bigint"), ("n_links", "bigint"), ("component_id", "bigint"), ("kept", "boolean")
+    ]
     assert result.isEmpty()

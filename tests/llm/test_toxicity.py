@@ -27,14 +27,18 @@ def test_held_out_documents_are_judged_rightly_without_their_labels(spark, tmp_p
     held_out = {doc_id for doc_id, *_ in documents if zlib.crc32(str(doc_id).encode()) % 4 == 2}
     labels = [(doc_id, None, 1 - label if doc_id in held_out else label) for doc_id, label in truth.items()]
     result = toxicity_scores(spark, write_corpus(tmp_path, documents=documents, labels=labels))
-    assert result.dtypes[:4] == [("doc_id", "bigint"), ("held_out", "boolean"), ("score", "double"), ("predicted", "int")]
+    assert result.dtypes[:4] == [
+        ("doc_id", "bigint"), ("held_out", "boolean"), ("score", "double"), ("predicted", "int")
+    ]
 
     rows = result.collect()
     assert len(rows) == len(documents)
     assert {row.doc_id for row in rows if row.held_out} == held_out
     assert all(0 <= row.score <= 1 and row.predicted == (row.score >= 0.3) for row in rows)
     for decision in ("predicted", "rejected"):
-        rates = [np.mean([r[decision] for r in rows if r.held_out and truth.get(r.doc_id) == label]) for label in (0, 1)]
+        rates = [
+            np.mean([r[decision] for r in rows if r.held_out and truth.get(r.doc_id) == label]) for label in (0, 1)
+        ]
         assert rates[0] <= 0.02 and rates[1] >= 0.88
 
 
@@ -89,7 +93,9 @@ def test_each_language_gets_the_threshold_that_separates_its_labels(spark):
     cases = {"high": (0.555, 0.9), "low": (0.01, 0.125), "easy": (0.0, 1.0), None: (0.6, 0.9), "rare": (0.6, 0.9)}
     rows = [(lang, pair[n % 2], n % 2) for lang, pair in cases.items() for n in range(6 if lang == "rare" else 40)]
     scores = frame(spark, [(n, *row[:2]) for n, row in enumerate(rows)], "doc_id bigint, lang string, score double")
-    thresholds = toxicity.calibrate_thresholds(scores, frame(spark, [(n, None, r[2]) for n, r in enumerate(rows)], "labels"))
+    thresholds = toxicity.calibrate_thresholds(
+        scores, frame(spark, [(n, None, r[2]) for n, r in enumerate(rows)], "labels")
+    )
     applied = toxicity.apply_thresholds(scores, thresholds).select("lang", "threshold").distinct()
     assert_same_rows(applied, [("high", 0.56), ("low", 0.12), ("easy", 0.3), (None, 0.3), ("rare", 0.3)])
 
