@@ -12,7 +12,7 @@ from functools import cached_property
 import numpy as np
 import pandas as pd
 
-from firmatlas.llm.arrays import bounds_of
+from firmatlas.llm.arrays import bounds_of, scramble
 
 # A rule takes the room of about three symbols, so it pays from the fourth use on.
 MIN_USES = 4
@@ -65,9 +65,9 @@ def compress(ids: np.ndarray, min_uses: int = MIN_USES, min_gain: float = MIN_GA
     lengths = np.ones(n_terminals, np.int64)
     rules = [np.empty((0, 2), np.uint32)]
     while len(sequence) > 1:
-        places, numbers, pairs = _choose_pairs(sequence, min_uses)
+        places, numbers, pairs = _choose_pairs(sequence, len(lengths), min_uses)
         sequence[places] = len(lengths) + numbers
-        rules.append(pairs)
+        rules.append(pairs.astype(np.uint32))
         lengths = np.concatenate([lengths, lengths[pairs].sum(axis=1)])
         gain = len(places) / len(sequence)
         sequence = np.delete(sequence, places + 1)
@@ -76,25 +76,27 @@ def compress(ids: np.ndarray, min_uses: int = MIN_USES, min_gain: float = MIN_GA
     return Grammar(n_terminals, np.concatenate(rules), lengths[n_terminals:], sequence)
 
 
-def _choose_pairs(sequence: np.ndarray, min_uses: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+def _choose_pairs(sequence: np.ndarray, n_symbols: int, min_uses: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Places that don't overlap, the number of the new rule for each, and the pairs of those rules."""
-    # Two neighbouring 32-bit symbols, read as one 64-bit number.
-    neighbours = np.ndarray(len(sequence) - 1, np.int64, sequence, strides=(4,)).copy()
-    codes, distinct = pd.factorize(neighbours, size_hint=len(neighbours) // 4)
-    counts = np.bincount(codes)
-    # Equally frequent pairs are ranked by first appearance, and in a run of one symbol even places win.
-    rank = np.where(counts >= min_uses, (counts << 32) - 2 * np.arange(len(counts)), -2).take(codes)
-    rank[::2] += 1
-    wins = rank > 0
-    wins[1:] &= rank[1:] > rank[:-1]
-    wins[:-1] &= rank[:-1] > rank[1:]
+    # Two neighbouring symbols as one number, in the narrowest type that holds it, which sorts fastest.
+    neighbours = sequence[:-1].astype(np.min_scalar_type(n_symbols**2)) * n_symbols + sequence[1:]
+    pairs, counts = np.unique(neighbours, return_counts=True)
+    pairs, counts = pairs[counts >= min_uses], counts[counts >= min_uses]
+    # A hash breaks ties, so that about every third pair of a repeated passage beats both its neighbours.
+    pairs = pairs[np.lexsort([scramble(pairs.astype(np.uint64)), counts])]
+    ranks = pd.Index(pairs).get_indexer(neighbours).astype(np.int32)
+
+    # Neighbouring pairs have the same rank only in a run of one symbol. There the even places win.
+    strength = 2 * ranks
+    strength[::2] += 1
+    wins = ranks >= 0
+    wins[1:] &= strength[1:] > strength[:-1]
+    wins[:-1] &= strength[:-1] > strength[1:]
 
     places = np.flatnonzero(wins)
-    winners = codes[places]
-    is_rule = np.bincount(winners, minlength=len(counts)) >= min_uses
-    replaced = np.flatnonzero(is_rule[winners])
-    numbers = (np.cumsum(is_rule) - 1)[winners[replaced]]
-    return places[replaced], numbers, distinct[is_rule].view(np.uint32).reshape(-1, 2)
+    is_rule = np.bincount(ranks[places], minlength=len(pairs)) >= min_uses
+    places = places[is_rule[ranks[places]]]
+    return places, (np.cumsum(is_rule) - 1)[ranks[places]], np.column_stack(np.divmod(pairs[is_rule], n_symbols))
 
 
 def pack_bits(values: np.ndarray) -> bytes:

@@ -1,34 +1,65 @@
 """Turn texts into token ids with a vocabulary file of the ``tokenizers`` library."""
 
+import string
 from array import array
-from collections.abc import Sequence
+from collections.abc import Callable, Iterator, Sequence
 from functools import cached_property
-from itertools import batched, islice
+from itertools import pairwise
 
 import numpy as np
-import pyarrow as pa
-import pyarrow.compute as pc
+from numpy.lib.stride_tricks import sliding_window_view
 from tokenizers import Tokenizer
 
-from firmatlas.llm.arrays import bounds_of
+from firmatlas.llm.arrays import GOLDEN, bounds_of, ranges, scramble
 
-MAX_CACHED_WORDS = 700_000
+# 48 MB in each Python worker.
+CACHE_SLOTS = 1_500_000
+_BYTES_AT_ONCE = 1 << 17
 
+# The marks before which a word is cut if they follow a letter.
+_MARKS = '.,;:!?"()#$%&*'
+# The letters of the Latin blocks of Unicode.
+_LATIN_LETTERS = "".join(filter(str.isalpha, map(chr, range(0x250))))
 # A tokenizer that gives this text the ids of its `_cut_words` looks at no context and ignores case.
-_PROBE = "The  Cat's hat,\tand 12.5 Éclairs.\r\nIt ends... Here!, New\x0bYork.\x0cin the U.S., of the ".encode()
+_PROBE = f"The  Cat's hat,\tand 12.5 Éclairs.\r\nIt is... Here!, New\vYork.\fU.S. {'x'.join(_MARKS)} {_LATIN_LETTERS} "
+
+# A cache key is a word filled up with zeros, and its length in the last byte.
+_KEY_BYTES = 24
+_KEY_MASKS = (np.tri(_KEY_BYTES + 1, _KEY_BYTES, -1, np.uint8) * 255).view(np.uint64)
+
+_WordEncoder = Callable[[Sequence[bytes]], Iterator[list[int]]]
 
 
 class TextEncoder:
     """Encodes whole texts without special tokens, exactly as the library does.
 
     Most words of a corpus have been seen before. So where the tokenizer treats each word by itself, only
-    new words are passed to it, which is about ten times faster. Any other tokenizer gets whole texts.
+    new words are passed to it, which is many times faster. Any other tokenizer gets whole texts.
     """
 
-    def __init__(self, definition: str, max_cached_words: int = MAX_CACHED_WORDS):
+    def __init__(self, definition: str, cache_slots: int = CACHE_SLOTS):
         self._definition = definition
-        self._max_cached_words = max_cached_words
-        self._known: dict[bytes, bytes] = {}
+        self._cache_slots = cache_slots
+
+    def encode(self, texts: Sequence[bytes]) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of all UTF-8 texts in a row, and how many each text has."""
+        if self.works_by_word:
+            stretches = np.cumsum([len(text) for text in texts]) // _BYTES_AT_ONCE
+            cuts = [0, *np.flatnonzero(np.diff(stretches)) + 1, len(texts)]
+            encoded = [self._cache.encode(texts[first:end], self._encode_words) for first, end in pairwise(cuts)]
+            return tuple(map(np.concatenate, zip(*encoded, strict=True)))
+        encoded = [np.array(self._encode_text(text.decode(errors="replace")), np.uint32) for text in texts]
+        return np.concatenate(encoded), np.array(list(map(len, encoded)))
+
+    @cached_property
+    def works_by_word(self) -> bool:
+        """Whether the ids of a text are those of its words."""
+        added = [token.content for token in self._tokenizer.get_added_tokens_decoder().values()]
+        cuts = set(string.whitespace + _MARKS)
+        if not all(token.startswith(("<", "[")) and cuts.isdisjoint(token) for token in added):
+            return False
+        probe = _PROBE + "".join(self._plain_letters)
+        return self._cache.encode([probe.encode()], self._encode_words)[0].tolist() == self._encode_text(probe)
 
     @cached_property
     def _tokenizer(self) -> Tokenizer:
@@ -38,61 +69,92 @@ class TextEncoder:
         return tokenizer
 
     @cached_property
-    def works_by_word(self) -> bool:
-        """Whether the ids of a text are those of its words."""
-        return self._encode_by_word([_PROBE])[0].tobytes() == self._encode_each([_PROBE])[0]
+    def _cache(self) -> "_WordCache":
+        return _WordCache(self._cache_slots)
 
-    def encode(self, texts: Sequence[bytes]) -> tuple[np.ndarray, np.ndarray]:
-        """The ids of all UTF-8 texts in a row, and how many each text has."""
-        if self.works_by_word:
-            return self._encode_by_word(texts)
-        encoded = self._encode_each(texts)
-        return np.frombuffer(b"".join(encoded), np.uint32), np.array([len(ids) // 4 for ids in encoded])
-
-    def _encode_each(self, texts: Sequence[bytes]) -> list[bytes]:
-        encoded = []
-        for batch in batched((text.decode(errors="replace") for text in texts), 256):
-            encodings = self._tokenizer.encode_batch_fast(list(batch), add_special_tokens=False)
-            encoded += [array("I", encoding.ids).tobytes() for encoding in encodings]
-        return encoded
-
-    def _encode_by_word(self, texts: Sequence[bytes]) -> tuple[np.ndarray, np.ndarray]:
-        words, bounds = _cut_words(texts)
-        coded = words.dictionary_encode()
-        distinct = coded.dictionary.to_numpy(zero_copy_only=False).tolist()
-        of_words = pa.array(self._ids_of_words(distinct), pa.large_binary()).take(coded.indices)
-        ids_before = bounds_of(pc.binary_length(of_words).to_numpy())[bounds] // 4
-        return np.frombuffer(of_words.buffers()[2] or b"", np.uint32, ids_before[-1]), np.diff(ids_before)
-
-    def _ids_of_words(self, words: list[bytes]) -> list[bytes]:
-        if len(self._known) > self._max_cached_words:
-            # The words that were met first are mostly the common ones.
-            self._known = dict(islice(self._known.items(), self._max_cached_words * 3 // 4))
-        found = list(map(self._known.get, words))
-        new = [place for place, ids in enumerate(found) if ids is None]
-        for place, ids in zip(new, self._encode_each([words[place] for place in new]), strict=True):
-            found[place] = self._known[words[place]] = ids
-        return found
-
-
-def _cut_words(texts: Sequence[bytes]) -> tuple[pa.Array, np.ndarray]:
-    """The words of all texts, and where those of each text begin.
-
-    Words end at ASCII white space and before a full stop or comma that follows a letter, and an
-    initial capital is lowered. So "The" and "the," need no cache entries of their own.
+    @cached_property
+    def _plain_letters(self) -> dict[str, str]:
+        """How the tokenizer's normaliser and pre-tokenizer spell each Latin letter for its model."""
+        normalizer, pre_tokenizer = self._tokenizer.normalizer, self._tokenizer.pre_tokenizer
+        if normalizer is None or pre_tokenizer is None:
+            return {}
+        pieces = {letter: pre_tokenizer.pre_tokenize_str(normalizer.normalize_str(letter)) for letter in _LATIN_LETTERS}
+        return {letter: of_letter[0][0] for letter, of_letter in pieces.items() if len(of_letter) == 1}
+
+    def _encode_text(self, text: str) -> list[int]:
+        return self._tokenizer.encode(text, add_special_tokens=False).ids
+
+    def _encode_words(self, words: Sequence[bytes]) -> Iterator[list[int]]:
+        """A word of plain letters goes straight to the model, which saves three quarters of the time."""
+        letters, spelling = frozenset(self._plain_letters), str.maketrans(self._plain_letters)
+        tokenize = self._tokenizer.model.tokenize
+        for word in (word.decode(errors="replace") for word in words):
+            if letters.issuperset(word):
+                yield [token.id for token in tokenize(word.translate(spelling))]
+            else:
+                yield self._encode_text(word)
+
+
+class _WordCache:
+    """Remembers the ids of words in a table of fixed size, which NumPy can probe for a whole chunk at once.
+
+    A word has one possible slot, and takes it from whichever word was there. A slot holds the word
+    itself, so there are no false hits, and where its ids are in a pool. Very long words are not kept.
     """
-    data = np.frombuffer(b" ".join([b"", *texts]), np.uint8)
-
-    def within(first: str, last: str) -> np.ndarray:
-        return (data >= ord(first)) & (data <= ord(last))
 
-    is_space = within(" ", " ") | within("\t", "\r")
-    is_stop = within(".", ".") | within(",", ",")
-    is_letter = within("a", "z") | within("A", "Z")
-    begins = np.append(False, is_space[:-1] & ~is_space[1:] | is_letter[:-1] & is_stop[1:])
-    lowered = data + (begins & within("A", "Z")) * np.uint8(ord("a") - ord("A"))
-
-    content = lowered[~is_space]
-    offsets = np.append(np.flatnonzero(begins[~is_space]), len(content))
-    words = pa.Array.from_buffers(pa.large_binary(), len(offsets) - 1, [None, *map(pa.py_buffer, (offsets, content))])
-    return words, np.searchsorted(np.flatnonzero(begins), bounds_of([len(text) + 1 for text in texts]))
+    def __init__(self, slots: int):
+        self._slots = np.zeros((slots, 4), np.uint64)
+        self._pool = array("I")
+
+    def encode(self, texts: Sequence[bytes], encode_words: _WordEncoder) -> tuple[np.ndarray, np.ndarray]:
+        if len(self._pool) > 4 * len(self._slots):
+            self._slots[:] = 0
+            self._pool = array("I")
+        data, starts, lengths = _cut_words(texts)
+        keys = sliding_window_view(data, _KEY_BYTES)[starts].view(np.uint64)
+        keys &= _KEY_MASKS.take(lengths, axis=0, mode="clip")
+        keys.view(np.uint8)[:, -1] = np.minimum(lengths, _KEY_BYTES)
+        slots = (scramble((scramble(keys[:, 0]) + keys[:, 1]) * GOLDEN + keys[:, 2]) % len(self._slots)).view(np.int64)
+
+        entries = self._slots.take(slots, axis=0)
+        differs = entries[:, :3] != keys
+        missed = np.flatnonzero(differs[:, 0] | differs[:, 1] | differs[:, 2])
+        places = entries[:, 3].astype(np.int64)
+        text, spans = data.tobytes(), zip(starts[missed].tolist(), lengths[missed].tolist(), strict=True)
+        places[missed] = self._add_to_pool([text[start : start + length] for start, length in spans], encode_words)
+        kept = missed[lengths[missed] < _KEY_BYTES]
+        self._slots[slots[kept]] = np.column_stack([keys[kept], places[kept].view(np.uint64)])
+
+        counts = places & 0xFFFFFFFF
+        first_words = np.searchsorted(starts, bounds_of([len(text) + 1 for text in texts]))
+        ids = np.frombuffer(self._pool, np.uint32).take(ranges(places >> 32, counts))
+        return ids, np.diff(bounds_of(counts)[first_words])
+
+    def _add_to_pool(self, words: list[bytes], encode_words: _WordEncoder) -> list[int]:
+        """For each word, the start of its ids in the high half of a number and their count in the low half."""
+        places = dict.fromkeys(words, 0)
+        for word, ids in zip(places, encode_words(list(places)), strict=True):
+            places[word] = len(self._pool) << 32 | len(ids)
+            self._pool.fromlist(ids)
+        return [places[word] for word in words]
+
+
+def _cut_words(texts: Sequence[bytes]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The bytes of all texts with a space before each, and the starts and lengths of their words.
+
+    Words end at ASCII white space and before one of the `_MARKS` that follows a letter, and an initial
+    capital is lowered. So "The" and "the," need no cache entries of their own.
+    """
+    joined = bytearray(b" ").join([b"", *texts, b" " * _KEY_BYTES])
+
+    def among(characters: str) -> np.ndarray:
+        return np.frombuffer(joined.translate(bytes(chr(byte) in characters for byte in range(256))), bool)
+
+    in_word = ~among(string.whitespace)
+    cut = among(string.ascii_letters)[:-1] & among(_MARKS)[1:]
+    starts = np.flatnonzero(cut | ~in_word[:-1] & in_word[1:]) + 1
+    ends = np.flatnonzero(cut | in_word[:-1] & ~in_word[1:]) + 1
+    data = np.frombuffer(joined, np.uint8)
+    initials = data[starts]
+    data[starts[(initials >= ord("A")) & (initials <= ord("Z"))]] += ord("a") - ord("A")
+    return data, starts, ends - starts
