@@ -31,7 +31,7 @@ from firmatlas.llm.tokenizing import TextEncoder
 from firmatlas.operators.skew import join_lookup
 from firmatlas.sources.storage import marking
 
-SHARD_BYTES = 2 << 20
+SHARD_BYTES = 1 << 20
 
 _SHARD = pa.schema(
     {
@@ -85,7 +85,8 @@ def write_token_shards(
     # The hash spreads a repeated id over many parts, and fixes the order of its rows.
     order = "doc_id", F.xxhash64("text")
     texts = docs.select(F.col("doc_id").cast("bigint"), "text").repartitionByRange(*order).sortWithinPartitions(*order)
-    marking(texts.mapInArrow(write_part, from_arrow_schema(_SHARD))).options(**_SHARD_OPTIONS).parquet(f"{folder}/shards")
+    shards = texts.mapInArrow(write_part, from_arrow_schema(_SHARD))
+    marking(shards).options(**_SHARD_OPTIONS).parquet(f"{folder}/shards")
 
     sizes = _stored_shards(spark, folder).groupBy("part").agg(F.sum("n_tokens").alias("size"))
     # This window has no partitions, but it runs over one row per task.
