@@ -19,7 +19,9 @@ from firmatlas.llm.arrays import owners_of
 LEAF_POINTS = 32
 # Added to the radius of inner nodes, so that rounding can never prune or accept a pair wrongly.
 _SLACK = 1e-6
-_PRODUCTS_AT_ONCE = 1 << 17
+# More than single precision can be off by, for each term of a product.
+_SINGLE_PRECISION_ERROR = 1e-5
+_PRODUCTS_AT_ONCE = 1 << 19
 
 
 @dataclass(frozen=True)
@@ -94,7 +96,8 @@ def close_nodes(left: CoverTree, right: CoverTree, threshold: float) -> Iterator
     trees = left, right
     widths = [np.where(tree.n_children, tree.radius, -1) for tree in trees]
     roots = np.zeros(1, np.int64)
-    close, undecided = _compare(left, roots, right, roots, threshold)
+    bounds = _Bounds(left, right, threshold)
+    close, undecided = bounds.compare(roots, roots)
     yield close
     while undecided.size:
         wider_side = widths[1][undecided[1]] > widths[0][undecided[0]]
@@ -103,7 +106,7 @@ def close_nodes(left: CoverTree, right: CoverTree, threshold: float) -> Iterator
             pairs = undecided[:, wider_side == side]
             for children, partners in _with_children(trees[side], pairs[side], pairs[1 - side]):
                 of_left, of_right = (partners, children) if side else (children, partners)
-                close, open_pairs = _compare(left, of_left, right, of_right, threshold)
+                close, open_pairs = bounds.compare(of_left, of_right)
                 still_undecided.append(open_pairs)
                 if close.size:
                     yield close
@@ -121,23 +124,48 @@ def _with_children(tree: CoverTree, nodes: np.ndarray, partners: np.ndarray) ->
             yield children, of_node[start : start + at_once]
 
 
-def _compare(
-    left: CoverTree, of_left: np.ndarray, right: CoverTree, of_right: np.ndarray, threshold: float
-) -> tuple[np.ndarray, np.ndarray]:
-    """Of all pairs of the given nodes, those that are wholly close and those that are undecided.
+class _Bounds:
+    """What the centres and radii of two nodes say about the cosines between their points.
 
-    Unit vectors at the distance ``d`` have the cosine ``1 - d * d / 2``. The bounds put ``reach`` plus or
-    minus both radii in the place of ``d``; for two single points they are exactly the threshold.
+    Unit vectors at the distance ``d`` have the cosine ``1 - d * d / 2``. The bounds put ``reach``, the
+    distance at the threshold, plus or minus both radii in the place of ``d``.
     """
-    reach = math.sqrt(2 - 2 * threshold)
-    cosines = left.points[left.first[of_left]] @ right.points[right.first[of_right]].T
-    radii = left.radius[of_left, None] + right.radius[of_right]
-    near = np.flatnonzero(cosines >= threshold - radii * (reach + radii / 2))
-    cosines, radii = cosines.ravel()[near], radii.ravel()[near]
-    pairs = np.array([of_left[near // len(of_right)], of_right[near % len(of_right)]])
-    both_leaves = (left.n_children[pairs[0]] == 0) & (right.n_children[pairs[1]] == 0)
-    settled = both_leaves | (radii < reach) & (cosines >= threshold + radii * (reach - radii / 2))
-    return pairs[:, settled], pairs[:, ~settled]
+
+    def __init__(self, left: CoverTree, right: CoverTree, threshold: float):
+        self._left, self._right, self._threshold = left, right, threshold
+        self._reach = math.sqrt(2 - 2 * threshold)
+        # With three more columns, one product gives the cosine of the centres plus all that the radii allow.
+        self._left_rows = self._extended(left)
+        self._right_rows = self._extended(right)
+        self._right_rows[:, [-2, -1]] = self._right_rows[:, [-1, -2]]
+
+    def compare(self, of_left: np.ndarray, of_right: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Of all pairs of the given nodes, those that are wholly close and those that are undecided.
+
+        Single precision only prunes, with a safe margin. Whatever is accepted is judged in double precision.
+        """
+        left, right, threshold, reach = self._left, self._right, self._threshold, self._reach
+        allowed = self._left_rows[of_left] @ self._right_rows[of_right].T
+        near = np.flatnonzero(allowed >= threshold - _SINGLE_PRECISION_ERROR * self._left_rows.shape[1])
+        pairs = np.array([of_left[near // len(of_right)], of_right[near % len(of_right)]])
+
+        radii = left.radius[pairs[0]] + right.radius[pairs[1]]
+        both_leaves = (left.n_children[pairs[0]] == 0) & (right.n_children[pairs[1]] == 0)
+        needed = threshold + np.where(both_leaves, -radii * (reach + radii / 2), radii * (reach - radii / 2))
+        judged = np.flatnonzero(both_leaves | (radii < reach))
+        is_close = np.zeros(len(near), bool)
+        is_close[judged] = self._cosines(pairs[:, judged]) >= needed[judged]
+        return pairs[:, is_close], pairs[:, ~is_close & ~both_leaves]
+
+    def _extended(self, tree: CoverTree) -> np.ndarray:
+        allowance = tree.radius * (self._reach + tree.radius / 2)
+        columns = [tree.points[tree.first], tree.radius, allowance, np.ones_like(allowance)]
+        return np.column_stack(columns).astype(np.float32)
+
+    def _cosines(self, pairs: np.ndarray) -> np.ndarray:
+        rows, row_of_pair = np.unique(self._left.first[pairs[0]], return_inverse=True)
+        columns, column_of_pair = np.unique(self._right.first[pairs[1]], return_inverse=True)
+        return (self._left.points[rows] @ self._right.points[columns].T)[row_of_pair, column_of_pair]
 
 
 def _greedy_cover(points: np.ndarray, radius: float) -> np.ndarray:

@@ -50,16 +50,16 @@ def group_similar_vectors(
     greatest usable one. Rows with a null ``vec_id`` are left out; other columns are ignored.
     """
     with scratch_scope() as scope:
-        vectors, nodes = _distinct_vectors(embeddings)
+        membership, nodes = _distinct_vectors(embeddings)
         found = _traverse(nodes, threshold, block_vectors, _count_links, "node bigint, close bigint, root bigint")
         found = materialize(found)
-        totals = found.groupBy("node").agg(F.sum("close").alias("close"))
+        totals = found.groupBy("node").agg(F.sum("close").alias("close")).where("close > 1")
         components = smallest_reachable(found.selectExpr("node AS a", "root AS b"))
-        linked = materialize(nodes.join(totals, "node").join(components, "node", "left"))
+        linked = totals.join(components, "node", "left")
 
         component_id = F.coalesce("component", "node", "vec_id")
         return scope.keep(
-            join_lookup(vectors, linked, "embedding", spread_by=["vec_id"]).select(
+            join_lookup(materialize(membership), linked, "node").select(
                 "vec_id",
                 F.coalesce(F.col("close") - 1, F.lit(0)).alias("n_links"),
                 component_id.alias("component_id"),
@@ -75,13 +75,13 @@ def similar_pairs(
 
     Odd rows are treated as in `group_similar_vectors`.
     """
-    vectors, nodes = _distinct_vectors(embeddings)
-    membership = join_lookup(vectors, nodes, "embedding", "inner", spread_by=["vec_id"]).select("vec_id", "node")
-    return _traverse(nodes, threshold, block_vectors, _list_links, "a bigint, b bigint"), membership
+    membership, nodes = _distinct_vectors(embeddings)
+    links = _traverse(nodes, threshold, block_vectors, _list_links, "a bigint, b bigint")
+    return links, membership.where("node IS NOT NULL")
 
 
 def _distinct_vectors(embeddings: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """One ``embedding`` or null per ``vec_id``; and the ``node`` and ``copies`` of each distinct embedding."""
+    """The ``node`` of each ``vec_id``, null if it is unusable; and the ``embedding`` and ``copies`` of each node."""
 
     def is_finite(value: Column) -> Column:
         return F.coalesce(F.abs(value) < math.inf, F.lit(False))
@@ -90,7 +90,11 @@ def _distinct_vectors(embeddings: DataFrame) -> tuple[DataFrame, DataFrame]:
     identified = embeddings.where("vec_id IS NOT NULL").groupBy(F.col("vec_id").cast("bigint").alias("vec_id"))
     vectors = materialize(identified.agg(F.max(usable).alias("embedding")))
     equal = vectors.where("embedding IS NOT NULL").groupBy("embedding")
-    return vectors, materialize(equal.agg(F.min("vec_id").alias("node"), F.count("*").alias("copies")))
+    nodes = materialize(equal.agg(F.min("vec_id").alias("node"), F.count("*").alias("copies")))
+    # Joining on whole vectors is slow, so only those with copies look their node up.
+    joined = join_lookup(vectors, materialize(nodes.where("copies > 1")), "embedding", spread_by=["vec_id"])
+    node = F.when(F.isnotnull("embedding"), F.coalesce("node", "vec_id"))
+    return joined.select("vec_id", node.alias("node")), nodes
 
 
 def _traverse(nodes: DataFrame, threshold: float, block_vectors: int, visit: _Visitor, schema: str) -> DataFrame:
