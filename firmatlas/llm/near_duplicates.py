@@ -172,7 +172,8 @@ def _of_divided_stars(members: DataFrame) -> DataFrame:
         F.max(F.when(F.col("node") == F.col("centre"), F.col("component"))).alias("central"),
         (F.min("component") != F.max("component")).alias("divided"),
     )
-    joined = join_lookup(members, stars.where("divided"), "centre", "inner")
+    # With the stars stored, adaptive execution can also split those that are too small to be salted.
+    joined = join_lookup(members, materialize(stars.where("divided")), "centre", "inner")
     return joined.select(*members.columns, (F.col("component") != F.col("central")).alias("outside"))
 
 
@@ -223,7 +224,7 @@ def _search_tasks(members: DataFrame) -> DataFrame:
     part = F.when(in_outer_part, F.pmod(draw, outer_parts)).otherwise(outer_parts + F.pmod(draw, inner_parts))
     partners = F.sequence(F.lit(0), outer_parts + F.when(in_outer_part, inner_parts).otherwise(0) - 1)
     return (
-        join_lookup(members, cuts, "centre", "inner")
+        join_lookup(members, materialize(cuts), "centre", "inner")
         .select("centre", "node", "component", "outside", part.alias("part"), F.explode(partners).alias("partner"))
         .withColumn("pair", F.sort_array(F.array("part", "partner")))
     )
@@ -264,6 +265,7 @@ def _confirmed(edges: DataFrame, texts: DataFrame, similarity: Similarity) -> Da
                 measures.append((overlap(one, other), len(one), len(other)))
         return pa.array(similarity.is_met(*np.array(measures).T))
 
+    # Both sides of both joins are freshly shuffled, so adaptive execution splits a centre with many edges.
     with_member = edges.join(texts.selectExpr("node AS a", "text AS a_text"), "a")
     with_both = with_member.join(texts.selectExpr("node AS b", "text AS b_text"), "b")
     return with_both.where(F.arrow_udf(measure, "boolean")("a_text", "b_text")).select("a", "b")
