@@ -36,7 +36,7 @@ PENDING = "pending"
 NO_DATA = "no_data"
 SUCCESS = "success"
 
-# From distinct keys to a stored table of `extract_first_result` that covers all of them that have an answer.
+# From distinct keys to a table of `extract_first_result` that covers all of them that have an answer.
 ResultSource = Callable[[DataFrame], DataFrame]
 
 
@@ -64,21 +64,24 @@ def looked_up_results(lookup: Lookup) -> ResultSource:
     return lambda keys: materialize(extract_first_result(lookup(keys)))
 
 
-def logged_results(responses: DataFrame) -> ResultSource:
+def logged_results(responses: DataFrame, in_steps: bool = True) -> ResultSource:
     """Take each key's first settled search from a log of requests.
 
-    The log is parsed where it is read, so bodies are never shuffled, and only once however many steps ask.
+    The log is parsed where it is read, so bodies are never shuffled. A job that works ``in_steps`` stores
+    the outcome once for all of them.
     """
-    parsed = extract_first_result(
-        settled_searches(responses).select("attempt_id", "queried_siret", "status_code", "body")
-    )
-    reduced = materialize_on_demand(first_row_by_key(parsed, ["queried_siret"], ["attempt_id"]).drop("attempt_id"))
-    return lambda keys: reduced()
+    searches = settled_searches(responses).select("attempt_id", "queried_siret", "status_code", "body")
+    reduced = first_row_by_key(extract_first_result(searches), ["queried_siret"], ["attempt_id"]).drop("attempt_id")
+    if not in_steps:
+        # The planner underestimates parsed text and would broadcast it. It is sorted by key already.
+        return lambda keys: reduced.hint("merge")
+    stored = materialize_on_demand(reduced)
+    return lambda keys: stored()
 
 
-def result_source(spark: SparkSession, tables_dir: str, lookup: Lookup | None) -> ResultSource:
-    """Results from the caller's lookup, or else from the table ``responses``."""
-    return looked_up_results(lookup) if lookup else logged_results(read_table(spark, tables_dir, "responses"))
+def result_source(spark: SparkSession, tables_dir: str, lookup: Lookup | None, in_steps: bool = True) -> ResultSource:
+    """Results from the caller's lookup, or else the `logged_results` of the table ``responses``."""
+    return looked_up_results(lookup) if lookup else logged_results(read_table(spark, tables_dir, "responses"), in_steps)
 
 
 def key_results(keys: DataFrame, source: ResultSource) -> DataFrame:
@@ -119,7 +122,7 @@ def enrich_keys(
     The stored table also keeps the whole first result, as ``result_json``.
     """
     keys = keyed_lines(read_table(spark, tables_dir, "key_lines")).select("queried_siret").distinct()
-    results = key_results(keys, result_source(spark, tables_dir, lookup))
+    results = key_results(keys, result_source(spark, tables_dir, lookup, in_steps=False))
     return sink_parquet_or_csv(results, f"{workspace(spark, out_dir)}/key_results").drop("result_json")
 
 
@@ -205,7 +208,7 @@ def run_leads_export_enrich(
         export_keys(leads, out_dir, batch_size)
     if not is_complete(spark, results_path):
         keys = read_key_batches(spark, batches_path).selectExpr("siret AS queried_siret", "batch_id")
-        results = key_results(keys, result_source(spark, tables_dir, lookup))
+        results = key_results(keys, result_source(spark, tables_dir, lookup, in_steps=False))
         sink_partitioned(results.withColumnRenamed("queried_siret", "siret"), results_path, "batch_id")
     stored = spark.read.schema("siret string, api_status string, nom_complet string, batch_id bigint")
     return stored.parquet(results_path).select("siret", "batch_id", "api_status", "nom_complet")

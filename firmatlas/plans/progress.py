@@ -59,7 +59,8 @@ def assign_retry_chunks(spark: SparkSession, tables_dir: str, chunk_size: int =
     """Queue the well-formed keys that were never answered or failed, in sorted chunks of equal size."""
     key_lines, responses = read_tables(spark, tables_dir, "key_lines", "responses")
     keys = keyed_lines(key_lines).where(is_siret("queried_siret")).select("queried_siret").distinct()
-    failed = key_results(keys, logged_results(responses)).where(F.col("api_status").isin(*WORTH_RETRYING))
+    results = key_results(keys, logged_results(responses, in_steps=False))
+    failed = results.where(F.col("api_status").isin(*WORTH_RETRYING))
     # Sorting by range reads its input twice.
     queue = materialize(failed.selectExpr("queried_siret AS siret", "api_status"))
     return assign_batches(queue, ["siret"], chunk_size).selectExpr(

@@ -63,13 +63,15 @@ def test_the_catalogue_is_broadcast_only_while_it_is_small(spark, plan_of, as_if
     assert "Broadcast" not in capsys.readouterr().out
 
 
-def test_parsed_results_are_not_broadcast_on_an_estimate_and_hot_keys_are_spread(spark, plan_of):
+@pytest.mark.parametrize("in_steps", [True, False])
+def test_parsed_results_are_not_broadcast_on_an_estimate_and_hot_keys_are_spread(spark, plan_of, in_steps):
     def enriched(spark, tables_dir):
         key_lines, responses = read_tables(spark, tables_dir, "key_lines", "responses")
         assert not is_small(enrichment.extract_first_result(responses))
         # A third of the lines are made blank, and a third all zeros.
         hot = key_lines.withColumn("line_text", F.expr("elt(int(pmod(row_no, 3)) + 1, line_text, '', repeat('0', 14))"))
-        return enrichment.line_results(keyed_lines(hot.union(hot)), enrichment.logged_results(responses), True)
+        source = enrichment.logged_results(responses, in_steps)
+        return enrichment.line_results(keyed_lines(hot.union(hot)), source, keep_unanswered=True)
 
     with temporary_settings(spark, {HOT_KEY_ROWS_SETTING: "5000"}):
         plan = plan_of(enriched)
