@@ -121,6 +121,12 @@ def certification_records(certifications: DataFrame) -> DataFrame:
     return _records(certifications, CERTIFICATION_SPEC)
 
 
+def registration_and_certification_records(registrations: DataFrame, certifications: DataFrame) -> DataFrame:
+    """Both kinds of record side by side. They share no column but the key, so one aggregation does for both."""
+    rows = _keyed_rows(certifications, CERTIFICATION_SPEC)
+    return first_non_null_by_key(keyed_filings(registrations).unionByName(rows, allowMissingColumns=True), "siret")
+
+
 def stored_lead_records(stored_leads: DataFrame) -> DataFrame:
     """One conformed row per site of a lead table that was built elsewhere or earlier."""
     return _records(stored_leads, LEAD_SPEC)
@@ -201,9 +207,12 @@ def build_industry_lookup(spark: SparkSession, tables_dir: str) -> DataFrame:
     return industry_lookup(read_table(spark, tables_dir, "industries"))
 
 
+def _keyed_rows(rows: DataFrame, spec: ColumnSpec) -> DataFrame:
+    return conform(rows.where("siret IS NOT NULL"), {"siret": ("siret", pad_siret), **spec}, keep=["row_no"])
+
+
 def _records(rows: DataFrame, spec: ColumnSpec) -> DataFrame:
-    conformed = conform(rows.where("siret IS NOT NULL"), {"siret": ("siret", pad_siret), **spec}, keep=["row_no"])
-    return first_non_null_by_key(conformed, "siret")
+    return first_non_null_by_key(_keyed_rows(rows, spec), "siret")
 
 
 def _site_rows(establishments: DataFrame) -> DataFrame:

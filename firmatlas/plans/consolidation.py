@@ -67,10 +67,7 @@ def read_sources(spark: SparkSession, tables_dir: str, with_stored_leads: bool =
 
 def side_by_side(sources: Sources) -> DataFrame:
     """One row per site of any source, with each source's own values in its own columns."""
-    records = [
-        conforming.registration_records(sources.registrations),
-        conforming.certification_records(sources.certifications),
-    ]
+    records = [conforming.registration_and_certification_records(sources.registrations, sources.certifications)]
     if sources.stored_leads is None:
         records.append(conforming.stock_and_lead_records(sources.establishments, sources.legal_units))
     else:
