@@ -1,8 +1,9 @@
 """Joins that choose their strategy by size, and that split hot keys over many tasks."""
 
+import math
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from firmatlas.functions.text import quoted
@@ -79,9 +80,7 @@ def join_lookup(
     keys = [on] if isinstance(on, str) else list(on)
     if is_small(lookup):
         return facts.join(F.broadcast(lookup), keys, how)
-    # Both sides tell a hot key by its hash, and equal values of different types hash differently.
-    common = facts.select(*keys).union(lookup.select(*keys)).schema
-    widened = [F.col(quoted(field.name)).cast(field.dataType) for field in common]
+    widened = _in_common_types(facts, lookup, keys)
     hot = hot_key_hashes(facts.select(*widened), keys)
     if not hot:
         return facts.join(lookup, keys, how)
@@ -90,6 +89,44 @@ def join_lookup(
         spread_by = ["row_no"] if "row_no" in facts.columns else facts.columns
     salts = SALTS_PER_PARTITION * shuffle_partitions(facts.sparkSession)
     copies = F.when(F.xxhash64(*widened).isin(hot), salts).otherwise(1)
-    dealt = facts.withColumn("_salt", F.pmod(F.xxhash64(*map(quoted, spread_by)), copies).cast("int"))
-    copied = lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0), copies - 1)))
+    dealt = facts.withColumn("_salt", _one_of(copies, spread_by))
+    copied = lookup.withColumn("_salt", _each_of(copies))
     return dealt.join(copied, [*keys, "_salt"], how).drop("_salt")
+
+
+def join_spread(left: DataFrame, right: DataFrame, key: str, spread_by: str = "row_no") -> DataFrame:
+    """Inner-join two tables of which either may have hot keys.
+
+    A key's rows are dealt into parts on each side where it is hot, and each part is copied to meet every
+    part of the other side. Both tables need the ``spread_by`` column; the result has that of ``left``.
+    """
+    if is_small(right):
+        return left.join(F.broadcast(right.drop(spread_by)), key)
+    widened = _in_common_types(left, right, [key])
+    hot = [hot_key_hashes(side.select(*widened), [key]) for side in (left, right)]
+    if not any(hot):
+        return left.join(right.drop(spread_by), key)
+
+    salts = SALTS_PER_PARTITION * shuffle_partitions(left.sparkSession)
+    hot_left, hot_right = (F.xxhash64(*widened).isin(hashes) for hashes in hot)
+    left_parts, right_parts = (
+        F.when(hot_left & hot_right, math.isqrt(salts)).when(is_hot, salts).otherwise(1)
+        for is_hot in (hot_left, hot_right)
+    )
+    left = left.withColumns({"_left_part": _one_of(left_parts, [spread_by]), "_right_part": _each_of(right_parts)})
+    right = right.withColumns({"_left_part": _each_of(left_parts), "_right_part": _one_of(right_parts, [spread_by])})
+    return left.join(right.drop(spread_by), [key, "_left_part", "_right_part"]).drop("_left_part", "_right_part")
+
+
+def _in_common_types(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> list[Column]:
+    """Both sides tell a hot key by its hash, and equal values of different types hash differently."""
+    common = left.select(*keys).union(right.select(*keys)).schema
+    return [F.col(quoted(field.name)).cast(field.dataType) for field in common]
+
+
+def _one_of(parts: Column, spread_by: Sequence[str]) -> Column:
+    return F.pmod(F.xxhash64(*map(quoted, spread_by)), parts).cast("int")
+
+
+def _each_of(parts: Column) -> Column:
+    return F.explode(F.sequence(F.lit(0), parts - 1))

@@ -8,7 +8,7 @@ from firmatlas.functions.contacts import format_address, lead_name
 from firmatlas.operators.conform import rename_columns
 from firmatlas.operators.profiling import filled_counts
 from firmatlas.operators.ranking import largest_first, top_k
-from firmatlas.operators.skew import join_lookup
+from firmatlas.operators.skew import join_lookup, join_spread
 from firmatlas.plans.sites import live_sites, live_units
 from firmatlas.sources.sinks import materialize_if_absent, sink_parquet, sink_partitioned
 from firmatlas.sources.storage import workspace
@@ -42,7 +42,7 @@ UNKNOWN_DEPARTMENT = "unknown"
 
 def lead_table(establishments: DataFrame, legal_units: DataFrame) -> DataFrame:
     """One lead per pair of a live site row and a live company row with the same raw siren."""
-    pairs = join_lookup(live_sites(establishments), live_units(legal_units).drop("row_no"), "siren", "inner")
+    pairs = join_spread(live_sites(establishments), live_units(legal_units), "siren")
     derived = {
         "company_name": lead_name(Unit.DENOMINATION, Site.SIGN, Unit.FIRST_NAME, Unit.LAST_NAME),
         "address": format_address(*Site.ADDRESS),

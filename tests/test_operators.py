@@ -12,7 +12,7 @@ from firmatlas.operators.collapse import first_non_null_by_key, first_row_by_key
 from firmatlas.operators.deliveries import split_deliveries
 from firmatlas.operators.intervals import merge_intervals
 from firmatlas.operators.ordering import along_groups, assign_batches, number_rows
-from firmatlas.operators.skew import hot_key_hashes, join_lookup
+from firmatlas.operators.skew import hot_key_hashes, join_lookup, join_spread
 from firmatlas.operators.widening import widen_json
 from firmatlas.sources.storage import materialize
 from tests.helpers import assert_same_rows
@@ -50,6 +50,20 @@ def test_a_hot_key_is_joined_in_many_tasks(spark, skewed, as_if_large):
     assert max(map(tasks.count, set(tasks))) < 0.6 * len(tasks)
 
 
+def test_a_key_is_spread_on_whichever_side_it_is_hot(spark, as_if_large):
+    def table(name, keys):
+        return spark.createDataFrame([(n, key, n) for n, key in enumerate(keys)], f"row_no int, key string, {name} int")
+
+    left = table("site", [*["left", "both", None] * 60, "right", "cold", "lonely"])
+    right = table("company", [*["right", "both", None] * 60, "left", "cold", "cold"])
+    joined = join_spread(left, right, "key")
+    assert_same_rows(joined, left.join(right.drop("row_no"), "key"))
+    rows = joined.withColumn("task", F.spark_partition_id()).collect()
+    for key in ("left", "right", "both"):
+        tasks = [row.task for row in rows if row.key == key]
+        assert max(map(tasks.count, set(tasks))) < 0.6 * len(tasks)
+
+
 def test_keys_of_different_types_still_meet(spark, as_if_large):
     facts = spark.range(100).selectExpr("id AS row_no", "7L AS key")
     assert join_lookup(facts, spark.sql("SELECT 7 AS key"), "key", "inner").count() == 100
