@@ -24,6 +24,8 @@ LINE_IDENTITY = ["file_name", "line_no", "queried_siret"]
 
 CAUTIOUS_STEP_LINES = 200
 BULK_STEP_LINES = 50_000_000
+# Larger steps are read efficiently as they are, and are not worth copying into bundles.
+BUNDLED_STEP_LINES = 100_000
 
 
 def step_size(lookup: Lookup | None, max_seconds: float = math.inf) -> int:
@@ -55,10 +57,11 @@ class ResultStore:
         self._steps = StepLog(spark, path)
         self._types = {"file_name": "string", "line_no": "bigint", "queried_siret": "string", "run_no": "int"}
         self._types |= dict.fromkeys(result_columns, "string")
+        self._schema = ", ".join(f"{name} {kind}" for name, kind in self._types.items())
 
     def read(self) -> DataFrame:
         """All committed results, also those of lines that have since been edited."""
-        return self._steps.read(", ".join(f"{name} {kind}" for name, kind in self._types.items()))
+        return self._steps.read(self._schema)
 
     def join_to(self, lines: DataFrame, how: str = "inner") -> DataFrame:
         """Lines with their stored results."""
@@ -76,14 +79,14 @@ class ResultStore:
                 first_files = head(lines.select("file_name").distinct(), limits.max_batches, ["file_name"])
                 lines = join_lookup(lines, first_files, "file_name", "left_semi")
 
-            for number, step in enumerate(_steps_of(lines, limits), start=1):
+            for step_no, step in enumerate(_steps_of(lines, limits), start=self._steps.next_number()):
                 with scratch_scope():
-                    results = answer(step).withColumn("run_no", F.lit(run_no))
-                    self._steps.append(
-                        results.select(*self._types, _folder_name().alias("batch")), partition_by=["batch"]
-                    )
+                    results = answer(step).withColumns({"run_no": F.lit(run_no), "batch": _folder_name()})
+                    self._steps.append(results.select(*self._types, "batch"), step_no, partition_by=["batch"])
+                if limits.lines_per_step <= BUNDLED_STEP_LINES:
+                    self._steps.bundle(step_no, f"{self._schema}, step_no bigint")
                 elapsed = time.monotonic() - started
-                logger.info("Run %d has stored %d step(s) in %.0f s", run_no, number, elapsed)
+                logger.info("Run %d has stored step %d after %.0f s", run_no, step_no, elapsed)
                 if elapsed >= limits.max_seconds:
                     break
 

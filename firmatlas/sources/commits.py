@@ -5,8 +5,9 @@ So a job that is stopped at any moment leaves the table as it was. Each table ha
 """
 
 import logging
+import math
 import re
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -37,7 +38,8 @@ class _NumberedFolders:
         """The numbers of the complete folders, in ascending order."""
         return self._numbers(f"/{SUCCESS_MARKER}")
 
-    def _next_number(self) -> int:
+    def next_number(self) -> int:
+        """The first number after those of all folders, complete or not."""
         return max(self._numbers(""), default=0) + 1
 
     def _numbers(self, ending: str) -> list[int]:
@@ -64,7 +66,7 @@ class VersionedTable(_NumberedFolders):
 
     def commit(self, df: DataFrame) -> DataFrame:
         """Store the rows as the next version, and return that version."""
-        number = self._next_number()
+        number = self.next_number()
         self._written[number] = OwnFolder(self.spark, self.folder(number))
         marking(df).mode("append").parquet(self.folder(number))
         return self.spark.read.schema(df.schema).parquet(self.folder(number))
@@ -95,6 +97,7 @@ class StepLog(_NumberedFolders):
     """An append-only table whose every folder holds the rows of one step, marked with ``step_no``."""
 
     PREFIX = "step"
+    BUNDLE_SIZE = 16
 
     def append(self, df: DataFrame, step_no: int | None = None, partition_by: Sequence[str] = ()) -> bool:
         """Store the rows as a step, by default the next one.
@@ -102,7 +105,7 @@ class StepLog(_NumberedFolders):
         A step that is stored already is left alone, so a replay adds no second copy. Returns
         whether anything was written.
         """
-        step_no = self._next_number() if step_no is None else step_no
+        step_no = self.next_number() if step_no is None else step_no
         if self.has(step_no):
             return False
         rows = df.withColumn("step_no", F.lit(step_no).cast("bigint"))
@@ -113,7 +116,41 @@ class StepLog(_NumberedFolders):
 
     def read(self, schema: StructType | str | None = None, steps: Sequence[int] | None = None) -> DataFrame:
         """The rows of the given steps, by default all. With a schema, a log may have no step yet."""
-        folders = [self.folder(number) for number in (self.committed() if steps is None else steps)]
+        return self._read_folders(self._fewest_folders() if steps is None else map(self.folder, steps), schema)
+
+    def bundle(self, last_step: int, schema: StructType | str) -> None:
+        """Copy the steps up to ``last_step`` into bundles, so that a read opens few folders after many small steps.
+
+        A bundle holds `BUNDLE_SIZE` steps, or as many smaller bundles, so a row is copied a logarithmic number
+        of times. The steps' own folders stay. No step up to ``last_step`` may be appended afterwards.
+        """
+        span = self.BUNDLE_SIZE
+        while span <= last_step:
+            in_larger_bundles = last_step - last_step % (span * self.BUNDLE_SIZE)
+            for last in range(in_larger_bundles + span, last_step + 1, span):
+                first = last - span + 1
+                folder = self._bundle_folder(first, last)
+                if not is_complete(self.spark, folder):
+                    rows = self._read_folders(self._fewest_folders(first, last), schema)
+                    replacing(rows.hint("rebalance"), folder).parquet(folder)
+            span *= self.BUNDLE_SIZE
+
+    def _bundle_folder(self, first: int, last: int) -> str:
+        # Readers of the whole log folder skip names with an underscore, and so see each row once.
+        return f"{self.path}/_bundles/{first:08d}-{last:08d}"
+
+    def _fewest_folders(self, first: int = 0, last: float = math.inf) -> list[str]:
+        """Complete folders that hold each step of a range once: the widest bundles, and the steps outside them."""
+        markers = matching_paths(self.spark, f"{self.path}/_bundles/*-*/{SUCCESS_MARKER}")
+        bundles = [tuple(map(int, marker.split("/")[-2].split("-"))) for marker in markers]
+        folders, covered = [], set()
+        for low, high in sorted(bundles, key=lambda ends: ends[0] - ends[1]):
+            if first <= low and high <= last and covered.isdisjoint(range(low, high + 1)):
+                folders.append(self._bundle_folder(low, high))
+                covered.update(range(low, high + 1))
+        return folders + [self.folder(n) for n in self.committed() if first <= n <= last and n not in covered]
+
+    def _read_folders(self, folders: Iterable[str], schema: StructType | str | None) -> DataFrame:
         reader = self.spark.read.option("recursiveFileLookup", True)
         return (reader if schema is None else reader.schema(schema)).parquet(*folders)
 
