@@ -3,12 +3,12 @@
 Items and documents are normalised alike: lower-cased words with one space around each. Every window
 of consecutive item words is a pattern of one automaton, so a document is scanned once however many
 items there are. Matches are then mapped back to words and to characters of the original text.
-Nothing is shuffled.
+Nothing is shuffled as long as the benchmark fits one automaton.
 """
 
 from collections import defaultdict
 from collections.abc import Iterator, Sequence
-from functools import cached_property
+from functools import cached_property, reduce
 
 import ahocorasick
 import numpy as np
@@ -20,6 +20,7 @@ from pyspark.sql.types import StructType
 
 from firmatlas.llm.tasks import Shared, utf8_texts
 from firmatlas.llm.words import ALPHANUMERIC, split_words
+from firmatlas.operators.skew import join_lookup
 from firmatlas.sources.storage import materialize
 
 WINDOW_WORDS = 10
@@ -73,14 +74,36 @@ def _scan(
 ) -> DataFrame:
     """Each ``row`` with what was ``found`` in it.
 
-    A benchmark too large for one automaton is taken in parts. Each part is one more pass, which adds
-    to the findings of the pass before, so the result is the same.
+    A benchmark too large for one automaton is taken in parts, with the same result. Each part but the
+    last is one more read of the texts that stores only its hits, so the corpus is never copied.
     """
-    scanned = docs.select(F.struct("*").alias("row"), F.lit(None).cast(StructType.fromDDL(_FINDINGS)).alias("found"))
-    for number, items in enumerate(_parts(benchmark, item_texts, automaton_text_bytes)):
-        matcher = Shared(docs.sparkSession, WindowMatcher(items, window_words))
-        scanned = (materialize(scanned) if number else scanned).withColumn("found", _with_findings_of(matcher))
-    return scanned
+    rows = docs.select("doc_id", F.struct("*").alias("row"))
+    scanned = rows.withColumn("found", F.lit(None).cast(StructType.fromDDL(_FINDINGS)))
+    parts = _parts(benchmark, item_texts, automaton_text_bytes)
+    matchers = (Shared(docs.sparkSession, WindowMatcher(items, window_words)) for items in parts)
+    matcher, hits = next(matchers), []
+    for following in matchers:
+        hits.append(materialize(_hits(scanned, matcher)))
+        matcher = following
+    if hits:
+        scanned = join_lookup(rows.withColumn("digest", _text_digest()), _merged(hits), "digest", spread_by=["doc_id"])
+    return scanned.select("row", _with_findings_of(matcher).alias("found"))
+
+
+def _text_digest() -> Column:
+    return F.unhex(F.sha2("row.text", 256))
+
+
+def _hits(unscanned: DataFrame, matcher: "Shared[WindowMatcher]") -> DataFrame:
+    """The ``digest``, ``item_ids`` and ``spans`` of each distinct text in which the matcher finds something."""
+    scanned = unscanned.withColumn("found", _with_findings_of(matcher)).where("found.n_hit > 0")
+    return scanned.select(_text_digest().alias("digest"), "found.item_ids", "found.spans").distinct()
+
+
+def _merged(hits: list[DataFrame]) -> DataFrame:
+    """What all parts have ``found`` in each text. A text has one row per part at most, and spans may overlap."""
+    gathered = [F.flatten(F.collect_list(name)).alias(name) for name in ("item_ids", "spans")]
+    return materialize(reduce(DataFrame.union, hits).groupBy("digest").agg(F.struct(*gathered).alias("found")))
 
 
 def _parts(benchmark: DataFrame, item_texts: Sequence[str], max_bytes: int) -> Iterator[list[tuple[str | None, bytes]]]:
@@ -129,11 +152,11 @@ class WindowMatcher:
         return automaton
 
     def scan(self, text: bytes, earlier: dict | None) -> dict:
-        """The findings in one text, together with those of an earlier scan."""
+        """The findings in one text, together with the ``item_ids`` and ``spans`` of earlier scans."""
         words = split_words(text)
-        found = earlier or {"n_words": len(words), "n_hit": 0, "item_ids": [], "spans": []}
+        found = {"n_words": len(words), "n_hit": 0, "item_ids": [], "spans": []} | (earlier or {})
         matches = list(self._automaton.iter(_normalised(words))) if len(self._automaton) else []
-        if not matches:
+        if not matches and not earlier:
             return found
 
         space_after = np.cumsum([len(word) + 1 for word in words])

@@ -5,6 +5,7 @@ import pytest
 from firmatlas.llm.decontamination import drop_contaminated, find_contamination
 from firmatlas.llm.jobs import benchmark_contamination
 from firmatlas.llm.jobs_sql import CONTAMINATION_SQL
+from firmatlas.sources.storage import materialize
 from tests.helpers import assert_same_rows
 from tests.llm.helpers import assert_starts_like_sql, frame, made_up_text, sample_rows, write_corpus
 
@@ -68,3 +69,19 @@ def test_dropping_keeps_every_clean_row_unchanged(spark):
 def test_empty_tables(spark, documents, benchmark):
     found = find_contamination(frame(spark, documents), frame(spark, benchmark, "benchmark"))
     assert [row.n_hit for row in found.collect()] == [0] * len(documents)
+
+
+def test_a_benchmark_in_parts_stores_only_hits_and_finds_the_same(spark, as_if_large, monkeypatch):
+    benchmark = frame(spark, [(1, "a b c"), (2, "c d"), (3, "f"), (4, "never seen")], "benchmark")
+    docs = frame(spark, [*[(n, "A b c d e f") for n in range(30)], (30, "clean"), (31, None), (None, "c d")])
+    stored = []
+
+    def recorded(df):
+        stored.append(materialize(df))
+        return stored[-1]
+
+    monkeypatch.setattr("firmatlas.llm.decontamination.materialize", recorded)
+    in_parts = find_contamination(docs, benchmark, automaton_text_bytes=1).orderBy("doc_id").collect()
+    assert in_parts == find_contamination(docs, benchmark).orderBy("doc_id").collect()
+    assert (in_parts[1].n_hit, in_parts[1].item_ids, len(in_parts[1].spans)) == (5, ["1", "2", "3"], 2)
+    assert sorted(table.count() for table in stored) == [1, 1, 2, 2]
