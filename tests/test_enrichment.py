@@ -105,6 +105,17 @@ def test_a_lookup_or_a_time_budget_alone_gives_bounded_steps(spark, tmp_path, ou
     assert enrichment.line_store(spark, f"{out_dir}/line_results").read().count() == 200
 
 
+def test_a_run_resumes_from_the_bundled_steps_of_an_earlier_one(spark, tmp_path, out_dir, monkeypatch):
+    monkeypatch.setattr("firmatlas.sources.commits.StepLog.BUNDLE_SIZE", 2)
+    tables_dir = write_tables(tmp_path, key_lines=[{"file_name": "f", "line_text": str(n)} for n in range(4)])
+    with pytest.raises(InterruptedError):
+        enrichment.enrich_key_batches(spark, tables_dir, out_dir, Recording(stop_at_step=3), lines_per_step=1)
+    enrichment.enrich_key_batches(spark, tables_dir, out_dir, Recording(), lines_per_step=1)
+    stored = enrichment.line_store(spark, f"{out_dir}/line_results").read()
+    assert_same_rows(stored.select("queried_siret", "run_no"), [("0", 1), ("1", 1), ("2", 2), ("3", 2)])
+    assert len(stored.inputFiles()) == 1
+
+
 def test_a_growing_folder_is_enriched_and_reported_from_the_store_alone(spark, tmp_path, out_dir):
     key_dir, lookup = tmp_path / "keys", Recording()
     enrich = partial(key_folder.enrich_key_folder, spark, str(tmp_path / "no tables"), str(key_dir), out_dir, lookup)
