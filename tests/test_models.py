@@ -105,6 +105,31 @@ def test_sites_that_share_a_signature_are_all_candidates_and_a_crowd_is_split(sp
     assert_same_rows(compared.select("row_no", "site", "rivals"), expected)
 
 
+def test_a_typo_in_a_crowd_meets_every_site_that_it_could_mean(spark):
+    def described(entries, identity):
+        fields = "name_words array<string>, street_words array<string>, town_words array<string>"
+        rows = [(*entry[:-3], *(text.split() for text in entry[-3:])) for entry in entries]
+        return spark.createDataFrame(rows, f"{identity}, {fields}").selectExpr("*", "'' AS number", "'' AS postal_code")
+
+    # The names and addresses, and their misspellings, are made up for the test.
+    mailbox = [(f"box {letter}", "A", letter * 6, "rue haute", "paris") for letter in "abcdefghijkl"]
+    namesakes = [(f"namesake {n}", "A", "velmora", "rue haute", "paris") for n in range(40)]
+    chain = [(f"chain {letter}", "A", "chain", f"rue {letter * 5}", letter * 4) for letter in "abcdefghijkl"]
+    rows = [
+        ("filings", 1, None, "aaaxaaa", "rue haute", "paris"),
+        ("filings", 2, None, "velmroa", "rue haute", "paris"),
+        ("filings", 3, None, "chain", "rue bbxbb", ""),
+        ("filings", 4, None, "chain", "", "ccc"),
+        ("filings", 5, None, "dddxyz", "rue haute", "paris"),
+    ]
+    aliases = described(mailbox + namesakes + chain, "site string, state string")
+    rows = described(rows, "source string, row_no bigint, siret string")
+    compared = site_matching.compare_candidates(rows, aliases, site_matching.learn_noise_words(rows, aliases))
+    expected = [(1, "box a", "0", "34400"), (3, "chain b", "0", "43000"), (4, "chain c", "0", "40300")]
+    expected += [(2, site, "3", "34400") for site, *_ in namesakes]
+    assert_same_rows(compared.select("row_no", "site", "rivals", "pattern"), expected)
+
+
 def test_territories(spark, any_tables):
     result = territories.sales_territories(spark, any_tables)
     assert_same_rows(
