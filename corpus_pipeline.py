@@ -16,7 +16,9 @@ from firmatlas.llm.tables import read_corpus_table
 from firmatlas.sources.storage import scratch_scope, workspace
 
 # A corpus that was just freed of copies should not get new ones, so the mix only thins large sources.
-MIX = MixTarget(entropy=0.98, max_epochs=1.0, budget=0.85)
+# It is as large as the weights allow, which keeps a balanced corpus whole. The budget is its least size,
+# without which one tiny source would shrink all others to its own scale.
+MIX = MixTarget(entropy=0.98, max_epochs=1.0, budget=0.85, grow=True)
 
 
 def remove_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

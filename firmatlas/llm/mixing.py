@@ -29,13 +29,15 @@ class MixTarget:
 
     ``entropy`` is how even the weights should be, as a share of the entropy of equal weights.
     ``max_epochs`` is how often a document may be used, and prevails where both cannot hold.
-    ``budget`` is the size of the mix as a multiple of the corpus's tokens.
+    ``budget`` is the size of the mix as a multiple of the corpus's tokens. With ``grow`` that is only its
+    least size: the mix becomes as large as its weights allow within ``max_epochs``.
     """
 
     entropy: float = 0.98
     max_epochs: float = 4.0
     budget: float = 1.0
     seed: int = 0
+    grow: bool = False
 
     def __post_init__(self):
         if not 0 <= self.entropy <= 1:
@@ -69,7 +71,11 @@ def source_weights(sizes: DataFrame, target: MixTarget = DEFAULT_TARGET) -> Data
     totals = materialize(totals)
     exponent, corpus_tokens, normaliser = _bisect_exponent(totals, target)
     weight = F.pow("tokens", exponent) / normaliser
-    budget = F.least(F.round(weight * target.budget * corpus_tokens), F.col("tokens") * target.max_epochs)
+    size = target.budget
+    if target.grow and corpus_tokens:
+        # The source that runs out first decides.
+        size = target.max_epochs * totals.agg(F.min(F.col("tokens") / weight)).first()[0] / corpus_tokens
+    budget = F.least(F.round(weight * size * corpus_tokens), F.col("tokens") * target.max_epochs)
     return totals.withColumns({"exponent": F.lit(exponent), "weight": weight, "budget": budget.cast("bigint")})
 
 

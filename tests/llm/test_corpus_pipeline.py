@@ -1,9 +1,10 @@
 """The whole pipeline on a made-up corpus with planted cases."""
 
 import pyarrow.parquet as pq
+import pytest
 
 import corpus_pipeline
-from tests.llm.helpers import made_up_text, write_corpus
+from tests.llm.helpers import frame, made_up_text, write_corpus
 
 
 def test_each_stage_removes_its_planted_cases_and_nothing_else(spark, tmp_path, out_dir):
@@ -31,5 +32,22 @@ def test_each_stage_removes_its_planted_cases_and_nothing_else(spark, tmp_path,
     assert index[-1].start == sum(row.n_tokens for row in index[:-1])
 
 
+@pytest.mark.parametrize(
+    "sizes, kept",
+    [
+        ({"a": 50, "b": 47, None: 44}, {"a": 50, "b": 47, None: 44}),
+        ({"a": 30}, {"a": 30}),
+        ({"a": 60, "b": 40}, {"a": 56, "b": 40}),
+        ({"a": 99, "b": 1}, {"a": 84, "b": 1}),
+    ],
+)
+def test_the_mix_drops_only_what_reweighting_needs(spark, tmp_path, sizes, kept):
+    sources = [source for source, size in sizes.items() for _ in range(size)]
+    docs = frame(spark, [(n, "word " * 9, "en", source) for n, source in enumerate(sources)])
+    mixed = corpus_pipeline.mix_sources(spark, docs, str(tmp_path)).collect()
+    assert len({row.doc_id for row in mixed}) == len(mixed)
+    assert {source: sum(row.source == source for row in mixed) for source in sizes} == kept
+
+
 def test_an_empty_corpus_gives_no_rows(spark, tmp_path):
     assert corpus_pipeline.run(spark, write_corpus(tmp_path)).isEmpty()
