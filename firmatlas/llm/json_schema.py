@@ -1,7 +1,8 @@
 """Validate JSON values against JSON Schemas with built-in Spark functions.
 
 The keywords checked are ``type``, ``enum``, ``const``, ``required``, ``properties``,
-``additionalProperties``, ``items`` and those in `_LIMITS`, at any depth. Others are ignored.
+``additionalProperties``, ``items`` and those in `_LIMITS`, at any depth. Those in `_ANNOTATIONS` ask
+nothing of a value. Any other is reported as unsupported, so a value never passes for valid unchecked.
 """
 
 import operator
@@ -21,6 +22,13 @@ _LIMITS = {
     "minItems": ("array", operator.lt),
     "maxItems": ("array", operator.gt),
 }
+_CHECKED = ("type", "enum", "const", "required", "properties", "additionalProperties", "items", *_LIMITS)
+_ANNOTATIONS = (
+    *("$schema", "$id", "$anchor", "$comment", "$defs", "definitions"),
+    *("title", "description", "default", "examples", "deprecated", "readOnly", "writeOnly"),
+)
+# Older drafts give these keywords another meaning if their JSON text starts like this.
+_OLDER_FORMS = {"items": r"^\[", "exclusiveMinimum": "^[tf]", "exclusiveMaximum": "^[tf]", "required": "^[tf]"}
 _TYPE_BY_FIRST_CHARACTER = {"{": "object", "[": "array", '"': "string", "t": "boolean", "f": "boolean", "n": "null"}
 
 
@@ -33,6 +41,7 @@ def schema_violations(value: Column, schema_text: Column) -> Column:
     """An array of texts such as ``$.stops[1].city: type``, each naming a place and the keyword it breaks.
 
     ``value`` is a variant. The array is empty if the value is valid, or the schema is null or not JSON.
+    A place with a rule that cannot be checked gets a text such as ``$.code: unsupported schema keyword pattern``.
     """
 
     def descend(state: Column, _: Column) -> Column:
@@ -120,8 +129,22 @@ def _violations_at(node: Column) -> Column:
     }
     for keyword, (json_type, breaks) in _LIMITS.items():
         broken[keyword] = (node.type == json_type) & breaks(measures[json_type], _rule(node, keyword, "double"))
+        if keyword in _OLDER_FORMS:
+            broken[keyword] &= ~_has_older_form(node, keyword)
     own = F.array(*[F.when(is_broken, F.concat(node.path, F.lit(f": {name}"))) for name, is_broken in broken.items()])
 
     absent = F.array_except(_rule(node, "required", "array<string>"), F.map_keys(node.members))
     missing = F.transform(absent, lambda name: F.concat(node.path, F.lit("."), name, F.lit(": required")))
-    return F.array_compact(F.concat(own, F.coalesce(missing, F.array())))
+    return F.array_compact(F.concat(own, F.coalesce(missing, F.array()), F.coalesce(_unsupported(node), F.array())))
+
+
+def _has_older_form(node: Column, keyword: str) -> Column:
+    return F.to_json(_rule(node, keyword)).rlike(_OLDER_FORMS[keyword])
+
+
+def _unsupported(node: Column) -> Column:
+    unknown = F.filter(F.map_keys(node.rules), lambda keyword: ~keyword.isin(*_CHECKED, *_ANNOTATIONS))
+    older = F.array(*[F.when(_has_older_form(node, keyword), keyword) for keyword in _OLDER_FORMS])
+    return F.transform(
+        F.concat(unknown, older), lambda keyword: F.concat(node.path, F.lit(": unsupported schema keyword "), keyword)
+    )

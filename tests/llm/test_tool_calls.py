@@ -141,3 +141,20 @@ def test_schema_keywords_at_any_depth(spark):
     rows = frame(spark, [(json.dumps(s), json.dumps(v)) for s, v, _ in cases], "schema string, value string")
     found = rows.select(F.sort_array(schema_violations(F.parse_json("value"), F.col("schema"))))
     assert [violations for (violations,) in found.collect()] == [expected for *_, expected in cases]
+
+
+def test_a_rule_that_cannot_be_checked_is_reported(spark):
+    unsupported = "{}: unsupported schema keyword {}".format
+    cases = [
+        *[({name: [{"type": "string"}]}, 1, [unsupported("$", name)]) for name in ("anyOf", "oneOf", "allOf")],
+        ({"properties": {"code": {"pattern": "^a$"}}}, {"code": "b"}, [unsupported("$.code", "pattern")]),
+        ({"items": {"$ref": "#/$defs/a"}, "$defs": {"a": False}}, [1], [unsupported("$[0]", "$ref")]),
+        ({"maximum": 1, "multipleOf": 2}, 3, ["$: maximum", unsupported("$", "multipleOf")]),
+        ({"items": [{"type": "string"}]}, [1], [unsupported("$", "items")]),
+        ({"maximum": 9, "exclusiveMaximum": True}, 5, [unsupported("$", "exclusiveMaximum")]),
+        ({"properties": {"code": {"pattern": "^a$"}}}, {}, []),
+        ({"title": "t", "properties": {"pattern": {"description": "d", "default": {"not": 1}}}}, {"pattern": 1}, []),
+    ]
+    rows = frame(spark, [(json.dumps(s), json.dumps(v)) for s, v, _ in cases], "schema string, value string")
+    found = rows.select(F.sort_array(schema_violations(F.parse_json("value"), F.col("schema"))))
+    assert [violations for (violations,) in found.collect()] == [expected for *_, expected in cases]
