@@ -49,12 +49,12 @@ def logged_lookup(responses: DataFrame) -> Lookup:
     return lookup
 
 
-def function_lookup(fetch: Fetch, partitions: int) -> Lookup:
+def function_lookup(fetch: Fetch, partitions: int, keep_throttled: bool = False) -> Lookup:
     """Answer keys by calling ``fetch(key)`` for a status and a body, in ``partitions`` tasks.
 
     An error that it raises becomes a row without a status, except that `LookupAborted` fails the
     task. The answers are saved before they are used, so a key is fetched again only if its task is
-    lost; ``fetch`` must tolerate that.
+    lost; ``fetch`` must tolerate that. A throttled key gets a row only with ``keep_throttled``.
     """
 
     def answer(key: str) -> tuple:
@@ -72,6 +72,7 @@ def function_lookup(fetch: Fetch, partitions: int) -> Lookup:
 
     def lookup(keys: DataFrame) -> DataFrame:
         spread = keys.select("queried_siret").repartition(partitions, "queried_siret")
-        return materialize(spread.mapInPandas(answer_batches, ANSWER_SCHEMA).where(~is_throttled()))
+        answers = spread.mapInPandas(answer_batches, ANSWER_SCHEMA)
+        return materialize(answers if keep_throttled else answers.where(~is_throttled()))
 
     return lookup

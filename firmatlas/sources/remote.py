@@ -1,32 +1,33 @@
 """Look keys up at a live search service from many tasks, within the service's rate limit.
 
-The tasks cannot talk to each other, so they cooperate through two things that they all see. The
-clock is divided into slots, and each task sends only in its own. And a task that is throttled
-leaves a marker in a shared folder, which makes every task wait.
+Tasks only send single requests. The keys go out in steps of one second's allowance, and the job waits
+between steps, for longer if the service asked for that. To try again, it anti-joins the keys with the
+stored answers and sends those that are left.
 """
 
 import math
-import re
 import sys
 import time
 import urllib.error
 import urllib.parse
 import urllib.request
-import uuid
-from collections.abc import Callable, Iterator
-from contextlib import contextmanager
+from collections.abc import Callable
 from dataclasses import dataclass
-from functools import cached_property
+from functools import partial
+from itertools import batched
 from typing import NamedTuple
 
-from pyarrow import fs
-from pyspark import TaskContext, cloudpickle
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from firmatlas.functions.codes import SIREN_WIDTH
-from firmatlas.functions.responses import DEFAULT_WAIT_SECONDS, RETRY_AFTER_PATTERN, THROTTLED
-from firmatlas.operators.lookups import Lookup, LookupAborted, function_lookup
-from firmatlas.sources.storage import scratch_folder
+from firmatlas.functions.responses import THROTTLED, is_throttled, wait_seconds
+from firmatlas.operators.conform import union_all
+from firmatlas.operators.lookups import ANSWER_SCHEMA, Lookup, function_lookup
+from firmatlas.operators.ordering import assign_batches
+from firmatlas.sources.commits import StepLog
+from firmatlas.sources.storage import materialize, materialize_counted, scratch_folder, scratch_scope
 
 # The code that runs in tasks travels with them, so executors don't need this package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
@@ -34,6 +35,8 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 # Statuses with which a service says that the same request may work a little later.
 TRANSIENT_STATUSES = (500, 502, 503, 504)
 TIMEOUT_SECONDS = 30
+# Steps are tiny, so the answers of this many are stored together.
+STEPS_PER_FOLDER = 50
 
 
 class Reply(NamedTuple):
@@ -72,86 +75,51 @@ class Service:
     now: Callable[[], float] = time.time
     sleep: Callable[[float], None] = time.sleep
 
+    @property
+    def keys_per_step(self) -> int:
+        """How many requests may go out at once."""
+        return max(1, math.floor(self.requests_per_second))
+
 
 def remote_lookup(service: Service) -> Lookup:
     """Answer keys from a live service. A key that is throttled on its last try stays pending."""
 
     def lookup(keys: DataFrame) -> DataFrame:
-        client = _PacedClient(service, scratch_folder(keys.sparkSession))
-        return function_lookup(client.fetch, service.workers)(keys)
+        log, schema = StepLog(keys.sparkSession, scratch_folder(keys.sparkSession)), f"{ANSWER_SCHEMA}, try_no int"
+        transient = F.isnull("status_code") | F.col("status_code").isin(*TRANSIENT_STATUSES)
+        is_final = ~is_throttled() & (~transient | (F.col("try_no") == service.max_tries))
+        pending = keys.select("queried_siret")
+        for try_no in range(1, service.max_tries + 1):
+            stored = log.read(schema)
+            pending, count = materialize_counted(pending.join(stored.where(is_final), "queried_siret", "left_anti"))
+            if not count:
+                break
+            if not stored.where(transient & (F.col("try_no") == try_no - 1)).isEmpty():
+                service.sleep(service.first_backoff_seconds * 2 ** (try_no - 2))
+            queue = materialize(assign_batches(pending, ["queried_siret"], service.keys_per_step))
+            for steps in batched(range(1, math.ceil(count / service.keys_per_step) + 1), STEPS_PER_FOLDER):
+                with scratch_scope():
+                    answers = union_all([_ask(service, queue.where(F.col("batch_id") == step)) for step in steps])
+                    log.append(answers.withColumn("try_no", F.lit(try_no)).hint("rebalance"))
+        return log.read(schema).where(is_final).drop("try_no")
 
     return lookup
 
 
-@dataclass
-class _PacedClient:
-    service: Service
-    pause_folder: str
-    own_marker: str | None = None
-
-    def fetch(self, key: str) -> tuple[int, str | None]:
-        url = self.service.url_template
-        for placeholder, value in (("{siret}", key), ("{siren}", key[:SIREN_WIDTH])):
-            url = url.replace(placeholder, urllib.parse.quote(value, safe=""))
-
-        for tries in range(self.service.max_tries - 1):
-            try:
-                reply = self._send_in_turn(url)
-            except OSError:
-                reply = None
-            if reply is None or reply.status in TRANSIENT_STATUSES:
-                self.service.sleep(self.service.first_backoff_seconds * 2**tries)
-            elif reply.status != THROTTLED:
-                break
-        else:
-            reply = self._send_in_turn(url)
-        return reply.status, reply.body
-
-    def _send_in_turn(self, url: str) -> Reply:
-        slot_end = self._wait_for_slot()
-        while (resume_at := self._resume_time()) > self.service.now():
-            slot_end = self._wait_for_slot(after=resume_at)
-        if self.service.now() > slot_end:
-            # The shared folder was slow to answer, and the slot now belongs to another task.
-            self._wait_for_slot()
-
-        reply = self.service.send(url)
-        if reply.status == THROTTLED:
-            stated = re.fullmatch(RETRY_AFTER_PATTERN, reply.retry_after or "")
-            self._pause_everyone(int(stated[0]) if stated else DEFAULT_WAIT_SECONDS)
-        return reply
-
-    def _wait_for_slot(self, after: float = 0.0) -> float:
-        """Sleep until this task's next slot begins, and return when it ends."""
-        service = self.service
-        now = service.now()
-        slot = math.floor(max(now, after) * service.requests_per_second + 0.5) + 1
-        slot += (TaskContext.get().partitionId() - slot) % service.workers
-        service.sleep(slot / service.requests_per_second - now)
-        return (slot + 1) / service.requests_per_second
-
-    def _pause_everyone(self, seconds: int) -> None:
-        with self._shared_folder() as (storage, folder):
-            # The time is in the marker's name, so no task can see a half-written one.
-            marker = f"{folder}/{self.service.now() + seconds:.3f}_{uuid.uuid4().hex}"
-            storage.open_output_stream(marker).close()
-            if self.own_marker:
-                storage.delete_file(self.own_marker)
-            self.own_marker = marker
-
-    def _resume_time(self) -> float:
-        with self._shared_folder() as (storage, folder):
-            markers = storage.get_file_info(fs.FileSelector(folder))
-            return max((float(marker.base_name.partition("_")[0]) for marker in markers), default=0.0)
-
-    @contextmanager
-    def _shared_folder(self) -> Iterator[tuple[fs.FileSystem, str]]:
-        """Use the pause folder. A failure there must not pass for a failed request."""
-        try:
-            yield self._storage
-        except Exception as error:
-            raise LookupAborted(f"Cannot use {self.pause_folder}: {error}") from error
-
-    @cached_property
-    def _storage(self) -> tuple[fs.FileSystem, str]:
-        return fs.FileSystem.from_uri(re.sub("^s3a:", "s3:", self.pause_folder))
+def _ask(service: Service, keys: DataFrame) -> DataFrame:
+    """Send one request for each key of a step, and wait until the next step may start."""
+    fetch = partial(_fetch, service.url_template, service.send)
+    answers = function_lookup(fetch, service.workers, keep_throttled=True)(keys)
+    ended = service.now()
+    demanded = answers.agg(F.max(wait_seconds("status_code", "body"))).first()[0] or 0
+    pause = max(demanded, service.keys_per_step / service.requests_per_second)
+    service.sleep(max(0.0, ended + pause - service.now()))
+    return answers
+
+
+def _fetch(url: str, send: Callable[[str], Reply], key: str) -> tuple[int, str | None]:
+    """The status and body of one request. Of a throttled one only ``Retry-After`` matters, which replaces its body."""
+    for placeholder, value in (("{siret}", key), ("{siren}", key[:SIREN_WIDTH])):
+        url = url.replace(placeholder, urllib.parse.quote(value, safe=""))
+    reply = send(url)
+    return reply.status, reply.retry_after if reply.status == THROTTLED else reply.body

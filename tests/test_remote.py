@@ -9,6 +9,7 @@ from pathlib import Path
 
 import pytest
 
+from firmatlas.operators.lookups import LookupAborted
 from firmatlas.plans.enrichment import enrich_key_batches, lookup_keys_remote
 from firmatlas.sources import remote
 from firmatlas.sources.remote import Reply, Service, http_get
@@ -25,7 +26,9 @@ def look_up(spark, tmp_path):
             key = url.rpartition("=")[2]
             with open(journal, "a") as lines:
                 lines.write(json.dumps([time.time(), key]) + "\n")
-            status = scripts[key].pop(0) if scripts.get(key) else 200
+            # A key's requests may come from different tasks, which share only the journal.
+            earlier = Path(journal).read_text().count(json.dumps(key)) - 1
+            status = next(iter(scripts.get(key, [])[earlier:]), 200)
             if status is None:
                 raise ConnectionError("reset")
             return Reply(status, '{"results": [{}]}', "1")
@@ -75,10 +78,32 @@ def test_transient_failures_are_retried_until_the_tries_run_out(look_up):
     assert sorted(key for _, key in requests) == sorted(["flaky", "down", "cut", "busy"] * 3 + ["gone", "a%20b"])
 
 
-def test_an_unreachable_pause_folder_fails_the_job_and_stores_nothing(spark, tmp_path, out_dir, monkeypatch):
-    monkeypatch.setattr(remote, "scratch_folder", lambda _: (tmp_path / "gone").as_uri())
+def test_the_job_waits_between_steps_and_retries_only_the_unsettled_keys(look_up):
+    pauses = []
+    clock = {"now": lambda: 0.0, "sleep": pauses.append}
+    scripts = {"a": [503], "b": [429], "c": []}
+    statuses, requests = look_up(scripts, requests_per_second=1.25, workers=1, first_backoff_seconds=7, **clock)
+    assert set(statuses.values()) == {"success"}
+    assert [key for _, key in requests] == list("abcab")
+    assert pauses == [0.8, 1, 0.8, 7, 0.8, 0.8]
+
+
+def test_an_unusable_scratch_folder_fails_the_job_and_stores_nothing(spark, tmp_path, out_dir, monkeypatch):
+    (tmp_path / "not_a_folder").touch()
+    monkeypatch.setattr(remote, "scratch_folder", lambda _: (tmp_path / "not_a_folder" / "answers").as_uri())
     tables_dir = write_tables(tmp_path, key_lines=[{"file_name": "f", "line_text": "a"}])
     service = Service("https://a.example/?q={siret}", workers=1, send=lambda _: Reply(200, "{}"))
+    with pytest.raises(Exception, match="not_a_folder"):
+        enrich_key_batches(spark, tables_dir, out_dir, remote.remote_lookup(service))
+    assert not Path(out_dir).exists()
+
+
+def test_an_aborted_lookup_fails_the_job_and_stores_nothing(spark, tmp_path, out_dir):
+    def abort(_):
+        raise LookupAborted("stop")
+
+    tables_dir = write_tables(tmp_path, key_lines=[{"file_name": "f", "line_text": "a"}])
+    service = Service("https://a.example/?q={siret}", workers=1, send=abort)
     with pytest.raises(Exception, match="LookupAborted"):
         enrich_key_batches(spark, tables_dir, out_dir, remote.remote_lookup(service))
     assert not Path(out_dir).exists()
