@@ -83,12 +83,12 @@ class ResultStore:
                 with scratch_scope():
                     results = answer(step).withColumns({"run_no": F.lit(run_no), "batch": _folder_name()})
                     self._steps.append(results.select(*self._types, "batch"), step_no, partition_by=["batch"])
-                if limits.lines_per_step <= BUNDLED_STEP_LINES:
-                    self._steps.bundle(step_no, f"{self._schema}, step_no bigint")
                 elapsed = time.monotonic() - started
                 logger.info("Run %d has stored step %d after %.0f s", run_no, step_no, elapsed)
                 if elapsed >= limits.max_seconds:
                     break
+            if limits.lines_per_step <= BUNDLED_STEP_LINES:
+                self._steps.bundle(f"{self._schema}, step_no bigint")
 
 
 def _folder_name() -> Column:

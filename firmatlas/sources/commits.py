@@ -5,7 +5,6 @@ So a job that is stopped at any moment leaves the table as it was. Each table ha
 """
 
 import logging
-import math
 import re
 from collections.abc import Iterable, Sequence
 
@@ -93,6 +92,10 @@ class VersionedTable(_NumberedFolders):
         return self.folder(versions[-1])
 
 
+class _Bundles(_NumberedFolders):
+    PREFIX = "through"
+
+
 class StepLog(_NumberedFolders):
     """An append-only table whose every folder holds the rows of one step, marked with ``step_no``."""
 
@@ -116,39 +119,33 @@ class StepLog(_NumberedFolders):
 
     def read(self, schema: StructType | str | None = None, steps: Sequence[int] | None = None) -> DataFrame:
         """The rows of the given steps, by default all. With a schema, a log may have no step yet."""
-        return self._read_folders(self._fewest_folders() if steps is None else map(self.folder, steps), schema)
+        if steps is not None:
+            return self._read_folders(map(self.folder, steps), schema)
+        bundle, later = self._bundle_and_later_steps()
+        return self._read_folders([*bundle, *map(self.folder, later)], schema)
 
-    def bundle(self, last_step: int, schema: StructType | str) -> None:
-        """Copy the steps up to ``last_step`` into bundles, so that a read opens few folders after many small steps.
+    def bundle(self, schema: StructType | str) -> None:
+        """Copy all committed steps into one table, named after the last, so that a read opens few folders.
 
-        A bundle holds `BUNDLE_SIZE` steps, or as many smaller bundles, so a row is copied a logarithmic number
-        of times. The steps' own folders stay. No step up to ``last_step`` may be appended afterwards.
+        Nothing is done until `BUNDLE_SIZE` steps have come since the latest bundle. The steps' own folders
+        and earlier bundles stay. No step before the last may be appended afterwards.
         """
-        span = self.BUNDLE_SIZE
-        while span <= last_step:
-            in_larger_bundles = last_step - last_step % (span * self.BUNDLE_SIZE)
-            for last in range(in_larger_bundles + span, last_step + 1, span):
-                first = last - span + 1
-                folder = self._bundle_folder(first, last)
-                if not is_complete(self.spark, folder):
-                    rows = self._read_folders(self._fewest_folders(first, last), schema)
-                    replacing(rows.hint("rebalance"), folder).parquet(folder)
-            span *= self.BUNDLE_SIZE
-
-    def _bundle_folder(self, first: int, last: int) -> str:
+        _, later = self._bundle_and_later_steps()
+        if len(later) >= self.BUNDLE_SIZE:
+            folder = self._bundles().folder(later[-1])
+            replacing(self.read(schema).hint("rebalance"), folder).parquet(folder)
+
+    def _bundles(self) -> _Bundles:
         # Readers of the whole log folder skip names with an underscore, and so see each row once.
-        return f"{self.path}/_bundles/{first:08d}-{last:08d}"
-
-    def _fewest_folders(self, first: int = 0, last: float = math.inf) -> list[str]:
-        """Complete folders that hold each step of a range once: the widest bundles, and the steps outside them."""
-        markers = matching_paths(self.spark, f"{self.path}/_bundles/*-*/{SUCCESS_MARKER}")
-        bundles = [tuple(map(int, marker.split("/")[-2].split("-"))) for marker in markers]
-        folders, covered = [], set()
-        for low, high in sorted(bundles, key=lambda ends: ends[0] - ends[1]):
-            if first <= low and high <= last and covered.isdisjoint(range(low, high + 1)):
-                folders.append(self._bundle_folder(low, high))
-                covered.update(range(low, high + 1))
-        return folders + [self.folder(n) for n in self.committed() if first <= n <= last and n not in covered]
+        return _Bundles(self.spark, f"{self.path}/_bundles")
+
+    def _bundle_and_later_steps(self) -> tuple[list[str], list[int]]:
+        """The folder of the latest complete bundle, if there is one, and the numbers of the steps after it."""
+        bundles = self._bundles()
+        last = max(bundles.committed(), default=None)
+        if last is None:
+            return [], self.committed()
+        return [bundles.folder(last)], [number for number in self.committed() if number > last]
 
     def _read_folders(self, folders: Iterable[str], schema: StructType | str | None) -> DataFrame:
         reader = self.spark.read.option("recursiveFileLookup", True)

@@ -172,18 +172,23 @@ def test_bundled_steps_are_read_once_and_from_few_folders(spark, out_dir, monkey
     monkeypatch.setattr(StepLog, "BUNDLE_SIZE", 3)
     log, stored = StepLog(spark, out_dir), [number for number in range(1, 14) if number != 3]
     # A stop has left one step and one bundle unfinished.
-    for unfinished in (log.folder(3), f"{out_dir}/_bundles/00000004-00000006"):
+    for unfinished in (log.folder(3), f"{out_dir}/_bundles/through-00000007"):
         spark.range(5).write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", False).parquet(unfinished)
     for number in stored:
         log.append(spark.range(number, number + 1), number)
-        log.bundle(number, "id bigint, step_no bigint")
+        log.bundle("id bigint, step_no bigint")
 
     expected = [(number, number) for number in stored]
     assert_same_rows(log.read(), expected)
     assert_same_rows(spark.read.parquet(out_dir, recursiveFileLookup=True).where("step_no > 0"), expected)
     assert_same_rows(log.read(steps=[2]), [(2, 2)])
     opened = {path.split("/")[-2] for path in log.read().inputFiles()}
-    assert opened == {"00000001-00000009", "00000010-00000012", "step-00000013"}
+    assert opened == {"through-00000013"}
+
+    log.append(spark.range(14, 15))
+    log.bundle("id bigint, step_no bigint")
+    assert_same_rows(log.read(), [*expected, (14, 14)])
+    assert {path.split("/")[-2] for path in log.read().inputFiles()} == {"through-00000013", "step-00000014"}
 
 
 def test_commits_count_on_a_cluster_that_writes_no_markers(spark, out_dir):
