@@ -13,6 +13,7 @@ from firmatlas.models import industry, site_matching, site_scores, territories
 from firmatlas.models.scoring import with_score
 from firmatlas.plans.conforming_sql import REGISTRATION_RECORDS_SQL
 from firmatlas.plans.sites_sql import ACTIVE_SITES_SQL, LOCATED_SITES_SQL
+from firmatlas.sources import storage
 from firmatlas.sources.tables import Site, table_path
 from tests.helpers import assert_same_rows, report, sample_tables, sql_rows, write_tables
 
@@ -130,6 +131,33 @@ def test_a_typo_in_a_crowd_meets_every_site_that_it_could_mean(spark):
     assert_same_rows(compared.select("row_no", "site", "rivals", "pattern"), expected)
 
 
+def test_neither_the_pairs_of_a_chain_nor_unasked_signatures_are_stored(spark, monkeypatch):
+    stored, write = [], storage._written
+
+    def counting(df, path):
+        table = write(df, path)
+        stored.append(table.count())
+        return table
+
+    # The names and addresses are made up for the test: a chain of 100 sites in one street, and 900 other sites.
+    address = ["array('rue', 'haute') AS street_words", "array('paris') AS town_words", "'' AS postal_code"]
+    site = ["string(1000 + id) AS site", "'A' AS state", "string(id) AS number"]
+    chain = spark.range(100).selectExpr(*site, "array('chain') AS name_words", *address)
+    unique = [f"array(md5(string(id))) AS {field}_words" for field in site_matching.TEXT_FIELDS]
+    aliases = chain.unionByName(spark.range(100, 1000).selectExpr(*site, *unique, "'01000' AS postal_code"))
+    filing = ["'filings' AS source", "id AS row_no", "'1007' AS siret", "IF(id = 0, '7', '') AS number"]
+    rows = spark.range(60).selectExpr(*filing, "array('chain') AS name_words", *address)
+
+    monkeypatch.setattr(storage, "_written", counting)
+    compared = site_matching.compare_candidates(rows, aliases, site_matching.learn_noise_words(rows, aliases))
+    assert max(stored) <= 1000
+
+    expected = [(0, True, "1007", 1, "0")] + [(row_no, True, "1007", 1, "3") for row_no in range(1, 60)]
+    expected += [(row_no, False, "1000", 99, "3") for row_no in range(60)]
+    tallied = site_matching.tally_candidates(compared)
+    assert_same_rows(tallied.select("row_no", "same", "site", "sites", "rivals"), expected)
+
+
 def test_territories(spark, any_tables):
     result = territories.sales_territories(spark, any_tables)
     assert_same_rows(

@@ -12,6 +12,7 @@ from firmatlas.operators.collapse import first_non_null_by_key, first_row_by_key
 from firmatlas.operators.deliveries import split_deliveries
 from firmatlas.operators.intervals import merge_intervals
 from firmatlas.operators.ordering import along_groups, assign_batches, number_rows
+from firmatlas.operators.sieve import sieve
 from firmatlas.operators.skew import hot_key_hashes, join_lookup, join_spread
 from firmatlas.operators.widening import widen_json
 from firmatlas.sources.storage import materialize
@@ -165,3 +166,11 @@ def test_widening_follows_drifting_fields(spark):
 def test_six_hundred_fields_get_six_hundred_columns(spark):
     fields = {f"f{number:03d}": number for number in range(600)}
     assert widen_json(spark.range(1).select(F.lit(json.dumps(fields)).alias("text")), "text").first().asDict() == fields
+
+
+@pytest.mark.parametrize(("max_pages", "most_others"), [(1_000, 500), (2, 49_000)])
+def test_a_sieve_loses_no_wanted_key_even_when_it_is_too_small(spark, monkeypatch, max_pages, most_others):
+    monkeypatch.setattr("firmatlas.operators.sieve.MAX_PAGES", max_pages)
+    passed = [row.id for row in sieve(spark.range(52_000), spark.range(2_000), "id").collect()]
+    assert sorted(passed)[:2_000] == list(range(2_000))
+    assert len(passed) <= 2_000 + most_others
