@@ -17,6 +17,18 @@ def number_by_slices(df: DataFrame, slice_key: Column, name: str) -> DataFrame:
     """Number rows from 1, given a sortable key for slices that tasks read in one ordered run each."""
     # The written table fixes both marks, so that the offsets and the rows agree after any retry.
     marked = materialize(df.withColumns({"_slice": slice_key, "_seen": F.monotonically_increasing_id()}))
+    return _number_marked(marked, name)
+
+
+def number_by_places(df: DataFrame, slice_key: Column, place: Column, name: str) -> DataFrame:
+    """`number_by_slices` for rows that know their ``place`` in their slice, which spares a copy of the table.
+
+    The places of a slice must be consecutive, and the same whenever the table is read.
+    """
+    return _number_marked(df.withColumns({"_slice": slice_key, "_seen": place}), name)
+
+
+def _number_marked(marked: DataFrame, name: str) -> DataFrame:
     sizes = marked.groupBy("_slice").agg(F.count("*").alias("rows"), F.min("_seen").alias("first_seen"))
     # This window has no partitions, but it runs over one row per slice.
     rows_before = F.sum("rows").over(Window.orderBy("_slice")) - F.col("rows")

@@ -5,7 +5,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 
 from firmatlas.functions.codes import siren_of
-from firmatlas.operators.conform import join_sources, resolve_precedence
+from firmatlas.operators.conform import join_sources, pack, resolve_precedence, unpack
 from firmatlas.operators.profiling import key_stats
 from firmatlas.operators.skew import join_lookup
 from firmatlas.plans import conforming
@@ -89,9 +89,11 @@ def resolve(records: DataFrame, sources: Sources) -> DataFrame:
 
     A site has one record for each nomenclature row with its industry code, and one if there is none.
     """
-    resolved = resolve_precedence(with_fallbacks(records, sources), PRECEDENCE)
+    packed = pack(records, ["siret", *PRECEDENCE["postal_code"], *PRECEDENCE["industry_code"]], "_record")
+    coded = resolve_precedence(with_fallbacks(packed, sources), {"industry_code": PRECEDENCE["industry_code"]})
     industries = conforming.industry_lookup(sources.industries)
-    return join_lookup(resolved, industries, "industry_code", spread_by=["siret"]).selectExpr(*CONSOLIDATED_COLUMNS)
+    labelled = unpack(join_lookup(coded, industries, "industry_code", spread_by=["siret"]), "_record")
+    return resolve_precedence(labelled, PRECEDENCE).selectExpr(*CONSOLIDATED_COLUMNS)
 
 
 def consolidate(sources: Sources) -> DataFrame:

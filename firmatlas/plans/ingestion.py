@@ -1,17 +1,19 @@
 """Turn files as their publishers deliver them into the tables that all other jobs read."""
 
 import re
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from firmatlas.functions.text import quoted
 from firmatlas.operators.conform import union_all
+from firmatlas.session import run_overlapping
 from firmatlas.sources.key_files import scan_key_batches
-from firmatlas.sources.readers import in_file_order, scan_lines, scan_table
+from firmatlas.sources.readers import in_file_order, is_parquet, scan_lines, scan_table
 from firmatlas.sources.sinks import sink_parquet
-from firmatlas.sources.storage import require_inputs
+from firmatlas.sources.storage import exists, materialize, require_inputs
 from firmatlas.sources.tables import FILING_HEADERS, SCHEMAS, table_path
 
 
@@ -49,12 +51,21 @@ def ingest(spark: SparkSession, tables_dir: str, files: Mapping[str, str], **csv
     if unknown or not files:
         raise ValueError(f"Name one or more of the tables {', '.join(SCHEMAS)}; got {', '.join(unknown) or 'none'}")
     require_inputs(spark, files.values())
+    # Only the writes overlap. Deliveries are opened in turn, because a strict read changes a session setting.
+    writes = (_table_write(spark, tables_dir, table, path, **csv_options) for table, path in files.items())
     counts = []
-    for table, path in files.items():
-        stored = sink_parquet(read_delivery(spark, table, path, **csv_options), table_path(tables_dir, table))
+    for table, stored in zip(files, run_overlapping(spark, writes), strict=True):
         counts.append(stored.agg(F.lit(table).alias("table_name"), F.count("*").alias("row_count")))
     return union_all(counts)
 
 
+def _table_write(spark: SparkSession, tables_dir: str, table: str, path: str, **csv_options) -> Callable[[], DataFrame]:
+    rows, target = read_delivery(spark, table, path, **csv_options), table_path(tables_dir, table)
+    # A delivery is read whole before it replaces a table: it may be damaged, or be that very table.
+    if is_parquet(path) and exists(spark, target):
+        rows = materialize(rows)
+    return partial(sink_parquet, rows, target)
+
+
 def _comparable(name: str) -> str:
     return re.sub(r"[\W_]", "", name).lower()

@@ -139,6 +139,13 @@ def test_delivered_files_become_tables(spark, tmp_path, out_dir):
     assert read_table(spark, out_dir, "registrations").first()[:5] == (1, "Two\nlines", "007", "1", None)
 
 
+def test_a_table_can_be_ingested_in_its_own_place(spark, out_dir):
+    path = f"{out_dir}/postal_c.parquet"
+    spark.sql("SELECT '01000' AS codePostal, 'BOURG' AS nomDeLaCommune").write.parquet(path)
+    ingestion.ingest(spark, out_dir, {"postal_c": path})
+    assert_same_rows(spark.read.parquet(path), [(1, "01000", "BOURG")])
+
+
 def test_ingestion_says_what_is_wrong(spark, tmp_path, out_dir):
     (tmp_path / "codes.csv").write_text("Code_postal\n01000\n")
     with pytest.raises(ValueError, match="lacks columns of postal_b: nom_de_la_commune, departement"):

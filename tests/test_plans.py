@@ -42,6 +42,12 @@ def test_the_merge_reads_each_source_once(plan_of):
     assert len(scanned) == len(set(scanned)) == 8
 
 
+def test_the_merge_reads_only_the_columns_that_are_asked_for(plan_of):
+    plan = plan_of(lambda spark, tables_dir: consolidated(spark, tables_dir).select("siret", "rge_email"))
+    [scan] = [line for line in plan.splitlines() if "certifications.parquet" in line]
+    assert re.findall(r"(\w+):", scan.partition("ReadSchema:")[2]) == ["row_no", "siret", "email"]
+
+
 def test_a_source_is_reduced_before_its_only_shuffle(plan_of):
     _, below_the_shuffle = plan_of(conforming.build_certifications).split("Exchange")
     assert "partial_min_by" in below_the_shuffle

@@ -3,6 +3,8 @@
 from pathlib import Path
 from types import SimpleNamespace
 
+import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
@@ -83,6 +85,15 @@ def test_rows_are_numbered_in_file_order_across_splits(spark, tmp_path):
     assert_same_rows(numbered, [(n, str(n)) for n in range(1, 3001)])
 
 
+def test_parquet_is_numbered_in_file_order_without_a_copy(spark, tmp_path):
+    for name, numbers in (("b", range(101, 3001)), ("a", range(1, 101))):
+        pq.write_table(pa.table({"n": numbers}), tmp_path / f"{name}.parquet", row_group_size=200)
+    with temporary_settings(spark, {"spark.sql.files.maxPartitionBytes": "3000"}), scratch_scope() as scope:
+        numbered = readers.in_file_order(readers.scan_parquet(spark, str(tmp_path)))
+        assert_same_rows(numbered, [(n, n) for n in range(1, 3001)])
+        assert sum(spark.read.parquet(folder.path).count() for folder in scope.folders) == 2
+
+
 def test_key_batches_read_back_in_both_layouts(spark, tmp_path):
     write(tmp_path / "flat/siret_batch_00002.txt", "c\n")
     write(tmp_path / "flat/siret_batch_00001.txt", " b \r\n\na")
