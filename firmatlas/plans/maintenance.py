erase_non_public: write a new table twice instead of three times

Symptom: A first run built the 68-column table in place, copied the remaining rows to scratch and then copied them back.
Evidence: On 0.08 GB the copy back read and wrote 750,763 rows and took 15 s of JVM CPU; the job read 8,674,784 rows in 27 stages, 16 of them scans.
Fix: A new table is built in scratch and its remaining rows go straight to their place. An existing table is erased from as before. A first run with nothing to delete now writes twice, not once.
Effect: at 1 GB of input CPU 1588 -> 1694 s, shuffle 4.77 -> 4.77 GB, spill 0.00 -> 0.00 GB, read 4.00 -> 2.57 GB, longest task 21 -> 25 s, peak JVM execution memory of a task 361 -> 361 MB; at 6 GB of input CPU 7241 -> 5660 s, shuffle 28.69 -> 28.69 GB, spill 0.00 -> 0.00 GB, read 24.03 -> 15.39 GB, longest task 23 -> 22 s, peak JVM execution memory of a task 419 -> 419 MB; with hot keys, at 1 GB of input CPU 1928 -> 1529 s, shuffle 4.73 -> 4.73 GB, spill 0.00 -> 0.00 GB, read 3.95 -> 2.54 GB, longest task 27 -> 24 s, peak JVM execution memory of a task 394 -> 394 MB.

@@ -25,7 +25,14 @@ from firmatlas.plans.leads import lead_table
 from firmatlas.plans.sites import NOT_PUBLISHABLE, live_sites, live_units
 from firmatlas.sources.commits import KeyedTable, StepLog
 from firmatlas.sources.sinks import materialize_if_absent, sink_parquet
-from firmatlas.sources.storage import materialize, materialize_counted, scratch_scope, workspace
+from firmatlas.sources.storage import (
+    is_complete,
+    materialize,
+    materialize_counted,
+    scratch_folder,
+    scratch_scope,
+    workspace,
+)
 from firmatlas.sources.tables import Site, Unit, read_table, read_tables
 
 # The columns of a site whose changes are followed over time, and their names in the results.
@@ -194,19 +201,28 @@ def erase_non_public(spark: SparkSession, tables_dir: str, out_dir: str | None =
     An old version would keep what was erased, so the table has none: the remaining rows are written in
     its place. Deletions are logged first. If a stop leaves the table incomplete, the next run builds it
     again, without the sites in the log.
+
+    Spark cannot write over a table that it reads, so the remaining rows of an existing table pass through
+    a scratch copy. A new table is built in scratch to begin with, and needs no such copy.
     """
     out_dir = workspace(spark, out_dir)
     path, log = f"{out_dir}/public_consolidated", StepLog(spark, f"{out_dir}/deletion_log")
     sources = read_sources(spark, tables_dir)
-    stored = materialize_if_absent(
-        spark, path, lambda: consolidate(sources).join(log.read("siret string"), "siret", "left_anti")
-    )
-    deletions, count = materialize_counted(withheld_records(stored, sources.establishments, sources.legal_units))
-    if count:
-        log.append(deletions)
-        with scratch_scope():
-            sink_parquet(materialize(stored.join(deletions, "siret", "left_anti")), path)
-    return deletions
+    is_new = not is_complete(spark, path)
+    with scratch_scope():
+        stored = materialize_if_absent(
+            spark,
+            scratch_folder(spark) if is_new else path,
+            lambda: consolidate(sources).join(log.read("siret string"), "siret", "left_anti"),
+        )
+        deletions, count = materialize_counted(withheld_records(stored, sources.establishments, sources.legal_units))
+        step_no = log.next_number()
+        if count:
+            log.append(deletions, step_no)
+        if count or is_new:
+            remaining = stored.join(deletions, "siret", "left_anti")
+            sink_parquet(remaining if is_new else materialize(remaining), path)
+    return log.read(deletions.schema, [step_no] if count else [])
 
 
 def _keyed_sites(establishments: DataFrame) -> DataFrame:

@@ -4,14 +4,17 @@ from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import DataFrameWriter
 
 from firmatlas.operators.deliveries import split_deliveries
 from firmatlas.operators.merge import upsert
 from firmatlas.plans import maintenance
+from firmatlas.plans.consolidation import CONSOLIDATED_COLUMNS
 from firmatlas.plans.consolidation_sql import CONSOLIDATED_SQL
 from firmatlas.plans.maintenance_sql import DELETIONS_SQL
 from firmatlas.sources.commits import KeyedTable, StepLog
-from firmatlas.sources.tables import Site, read_table, read_tables
+from firmatlas.sources.storage import exists
+from firmatlas.sources.tables import Site, Unit, read_table, read_tables
 from tests.helpers import assert_matches_sql, assert_same_rows, failing, modification_times, sample_tables, write_tables
 
 
@@ -114,3 +117,35 @@ def test_a_later_run_erases_from_every_file_and_a_stop_brings_nothing_back(spark
     Path(out_dir, "public_consolidated/_SUCCESS").unlink()
     assert erase() == ([], [1, 3])
     assert Path(out_dir, "notes.txt").read_text() == "somebody else's"
+
+
+def test_a_first_erasure_writes_the_records_twice_and_keeps_only_the_public_ones(spark, out_dir, monkeypatch):
+    written, write = [], DataFrameWriter.parquet
+
+    def noting(writer, path):
+        write(writer, path)
+        if spark.read.parquet(path).columns == CONSOLIDATED_COLUMNS:
+            written.append(path)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", noting)
+    assert not maintenance.erase_non_public(spark, sample_tables("sf0.001"), out_dir).isEmpty()
+    assert len(written) == 2
+    assert [path for path in written if exists(spark, path)] == [f"{out_dir}/public_consolidated"]
+
+
+def test_erasure_with_null_short_and_repeated_identifiers(spark, tmp_path, out_dir, as_if_large):
+    filed = [("1", "1"), ("1", "2"), ("2", "1"), ("2", "2"), ("2", None), (None, "1")]
+    tables_dir = write_tables(
+        tmp_path / "tables",
+        registrations=[{"siren": siren, "nic": nic, "code_ape": f"{nic}Z"} for siren, nic in filed] * 2,
+        establishments=[{"siret": siret, Site.DIFFUSION: "P"} for siret in ("100002", "200001", "", None)] * 2,
+        legal_units=[*({"siren": siren, Unit.DIFFUSION: "P"} for siren in ("1", "1", "01", None)), {"siren": "2"}],
+        industries=[{"code_naf": "1Z"}] * 2,
+    )
+    expected = [("00000000100001", "company", 2), ("00000000100002", "site", 1), ("00000000200001", "site", 2)]
+    assert_same_rows(maintenance.erase_non_public(spark, tables_dir, out_dir), expected)
+    assert_same_rows(spark.read.parquet(f"{out_dir}/public_consolidated").select("siret"), [("00000000200002",)])
+
+    written = modification_times(out_dir)
+    assert maintenance.erase_non_public(spark, tables_dir, out_dir).isEmpty()
+    assert modification_times(out_dir) == written
