@@ -13,7 +13,7 @@ from dataclasses import dataclass
 
 import numpy as np
 
-from firmatlas.llm.arrays import owners_of
+from firmatlas.llm.arrays import owners_of, ranges
 
 # Below this many points, one matrix product is cheaper than another level.
 LEAF_POINTS = 32
@@ -22,6 +22,8 @@ _SLACK = 1e-6
 # More than single precision can be off by, for each term of a product.
 _SINGLE_PRECISION_ERROR = 1e-5
 _PRODUCTS_AT_ONCE = 1 << 19
+# Splitting a node in a step of its own costs at least as much as so many multiplications in a matrix product.
+_STEP_COST = 1 << 21
 
 
 @dataclass(frozen=True)
@@ -97,6 +99,7 @@ def close_nodes(left: CoverTree, right: CoverTree, threshold: float) -> Iterator
     widths = [np.where(tree.n_children, tree.radius, -1) for tree in trees]
     roots = np.zeros(1, np.int64)
     bounds = _Bounds(left, right, threshold)
+    loose = _loose_nodes(left, right, bounds.reach), _loose_nodes(right, left, bounds.reach)
     close, undecided = bounds.compare(roots, roots)
     yield close
     while undecided.size:
@@ -104,7 +107,7 @@ def close_nodes(left: CoverTree, right: CoverTree, threshold: float) -> Iterator
         still_undecided = []
         for side in (0, 1):
             pairs = undecided[:, wider_side == side]
-            for children, partners in _with_children(trees[side], pairs[side], pairs[1 - side]):
+            for children, partners in _with_children(trees[side], loose[side], pairs[side], pairs[1 - side]):
                 of_left, of_right = (partners, children) if side else (children, partners)
                 close, open_pairs = bounds.compare(of_left, of_right)
                 still_undecided.append(open_pairs)
@@ -113,12 +116,32 @@ def close_nodes(left: CoverTree, right: CoverTree, threshold: float) -> Iterator
         undecided = np.hstack(still_undecided)
 
 
-def _with_children(tree: CoverTree, nodes: np.ndarray, partners: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """The children of each distinct node with its partners, so few at a time that a product stays small."""
+def _loose_nodes(tree: CoverTree, other: CoverTree, reach: float) -> np.ndarray:
+    """Whether each node is too wide and too small to be worth a step of its own.
+
+    Two such nodes are undecided even at a right angle, so they are nearly always split. And their points
+    are so few that comparing them with the whole other tree costs less than that step.
+    """
+    is_wide = 2 * tree.radius + reach > math.sqrt(2)
+    is_small = tree.end - tree.first <= min(LEAF_POINTS, 1 + _STEP_COST // other.points.size)
+    return is_wide & is_small & (tree.n_children > 0)
+
+
+def _with_children(
+    tree: CoverTree, loose: np.ndarray, nodes: np.ndarray, partners: np.ndarray
+) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """The children of each distinct node with its partners, so few at a time that a product stays small.
+
+    A ``loose`` child is replaced by its own children.
+    """
     by_node = np.argsort(nodes)
     distinct, firsts = np.unique(nodes[by_node], return_index=True)
     for node, of_node in zip(distinct, np.split(partners[by_node], firsts)[1:], strict=True):
         children = tree.first_child[node] + np.arange(tree.n_children[node])
+        skipped = children[loose[children]]
+        if skipped.size:
+            grandchildren = ranges(tree.first_child[skipped], tree.n_children[skipped])
+            children = np.concatenate([children[~loose[children]], grandchildren])
         at_once = max(_PRODUCTS_AT_ONCE // len(children), 64)
         for start in range(0, len(of_node), at_once):
             yield children, of_node[start : start + at_once]
@@ -133,7 +156,7 @@ class _Bounds:
 
     def __init__(self, left: CoverTree, right: CoverTree, threshold: float):
         self._left, self._right, self._threshold = left, right, threshold
-        self._reach = math.sqrt(2 - 2 * threshold)
+        self.reach = math.sqrt(2 - 2 * threshold)
         # With three more columns, one product gives the cosine of the centres plus all that the radii allow.
         self._left_rows = self._extended(left)
         self._right_rows = self._extended(right)
@@ -144,7 +167,7 @@ class _Bounds:
 
         Single precision only prunes, with a safe margin. Whatever is accepted is judged in double precision.
         """
-        left, right, threshold, reach = self._left, self._right, self._threshold, self._reach
+        left, right, threshold, reach = self._left, self._right, self._threshold, self.reach
         allowed = self._left_rows[of_left] @ self._right_rows[of_right].T
         near = np.flatnonzero(allowed >= threshold - _SINGLE_PRECISION_ERROR * self._left_rows.shape[1])
         pairs = np.array([of_left[near // len(of_right)], of_right[near % len(of_right)]])
@@ -154,11 +177,12 @@ class _Bounds:
         needed = threshold + np.where(both_leaves, -radii * (reach + radii / 2), radii * (reach - radii / 2))
         judged = np.flatnonzero(both_leaves | (radii < reach))
         is_close = np.zeros(len(near), bool)
-        is_close[judged] = self._cosines(pairs[:, judged]) >= needed[judged]
+        if judged.size:
+            is_close[judged] = self._cosines(pairs[:, judged]) >= needed[judged]
         return pairs[:, is_close], pairs[:, ~is_close & ~both_leaves]
 
     def _extended(self, tree: CoverTree) -> np.ndarray:
-        allowance = tree.radius * (self._reach + tree.radius / 2)
+        allowance = tree.radius * (self.reach + tree.radius / 2)
         columns = [tree.points[tree.first], tree.radius, allowance, np.ones_like(allowance)]
         return np.column_stack(columns).astype(np.float32)
 

@@ -5,7 +5,7 @@ import math
 import numpy as np
 import pytest
 
-from firmatlas.llm.cover_tree import LEAF_POINTS, CoverTree, close_nodes
+from firmatlas.llm.cover_tree import LEAF_POINTS, CoverTree, _Bounds, close_nodes
 from firmatlas.llm.jobs import embedding_groups
 from firmatlas.llm.similar_vectors import group_similar_vectors, similar_pairs
 from tests.helpers import assert_same_rows
@@ -23,6 +23,27 @@ def clustered(count, dimensions, seed):
     return points / np.linalg.norm(points, axis=1, keepdims=True)
 
 
+def scattered(count, seed):
+    """Unit vectors spread over 48 dimensions, of which every tenth has a partner near the threshold."""
+    random = np.random.default_rng(seed)
+    points = random.normal(size=(count, 48))
+    points[1::10] = points[::10] + random.normal(0, 0.33, (count // 10, 48))
+    return points / np.linalg.norm(points, axis=1, keepdims=True)
+
+
+@pytest.fixture
+def steps(monkeypatch):
+    """The number of node pairs that each step of a traversal compares."""
+    sizes, compare = [], _Bounds.compare
+
+    def counting(bounds, of_left, of_right):
+        sizes.append(len(of_left) * len(of_right))
+        return compare(bounds, of_left, of_right)
+
+    monkeypatch.setattr(_Bounds, "compare", counting)
+    return sizes
+
+
 @pytest.mark.parametrize(("dimensions", "threshold"), [(1, 0.95), (2, 0.999), (3, 0.5), (8, 0.95), (64, 0.95)])
 def test_the_traversal_reports_each_close_pair_once(dimensions, threshold):
     points = clustered(700, dimensions, seed=dimensions)
@@ -54,6 +75,34 @@ def test_distant_and_tight_nodes_are_settled_at_their_roots():
     assert [batch.size for batch in close_nodes(here, opposite, 0.95)] == [0]
 
 
+def test_scattered_points_are_traversed_in_few_steps(steps):
+    tree = CoverTree.build(scattered(1000, seed=4), np.arange(1000))
+    found = np.zeros((1000, 1000), int)
+    for a, b in np.hstack(list(close_nodes(tree, tree, 0.95))).T:
+        found[tree.first[a] : tree.end[a], tree.first[b] : tree.end[b]] += 1
+    assert (found == (tree.points @ tree.points.T >= 0.95)).all()
+    assert np.count_nonzero(tree.n_children) > 100 and len(steps) < 10
+
+
+def test_small_clusters_that_lie_apart_are_pruned_whole(steps):
+    random = np.random.default_rng(5)
+    points = np.repeat(random.normal(size=(100, 64)), 20, axis=0) + random.normal(0, 0.25, (2000, 64))
+    points /= np.linalg.norm(points, axis=1, keepdims=True)
+    left, right = (CoverTree.build(half, np.arange(1000)) for half in np.split(points, 2))
+    assert not np.hstack(list(close_nodes(left, right, 0.95))).size
+    assert sum(steps) < 1000 * 1000 / 20
+
+
+def test_scattered_vectors_among_null_and_repeated_rows_match_all_pairs(spark):
+    points = scattered(600, seed=6)
+    close = points @ points.T >= 0.95
+    groups = smallest_reachable(range(600), np.argwhere(close).tolist())
+    expected = [(n, close[n].sum() - 1, groups[n], groups[n] == n) for n in groups]
+    expected += [(600, 0, 600, True), (601, 0, 601, True)]
+    rows = [*enumerate(points.tolist()), (0, None), (600, None), (601, []), (None, points[0].tolist())] * 2
+    assert_same_rows(group_similar_vectors(frame(spark, rows, SCHEMA), block_vectors=300), expected)
+
+
 def test_groups_and_link_counts_match_all_pairs(spark):
     points = clustered(300, 8, seed=2)
     points = np.vstack([points, points[:20], np.tile(points[7], (150, 1))])
