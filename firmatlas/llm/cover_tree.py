op8_embedding_near_dedup: open small nodes together within one tree

Symptom: When a tree was traversed with itself, every small node of near vectors took Python steps of its own, and the test on the number of steps failed.
Evidence: A node that is not close as a whole is always undecided against itself, so its own step can prune nothing.
Fix: In a traversal with itself such small nodes are opened together with their parent, as wide ones already were.
Effect, together with 2 more commits on this code: at 0.6 GB of input CPU 318 -> 271 s, shuffle 0.71 -> 0.26 GB, spill 0.00 -> 0.00 GB, read 0.23 -> 0.19 GB, longest task 7 -> 4 s, peak JVM execution memory of a task 101 -> 67 MB; at 6 GB of input CPU 9649 -> 1194 s, shuffle 55.74 -> 15.07 GB, spill 4.04 -> 0.00 GB, read 2.26 -> 1.86 GB, longest task 168 -> 26 s, peak JVM execution memory of a task 940 -> 671 MB; with hot keys, at 0.6 GB of input CPU 279 -> 271 s, shuffle 0.52 -> 0.22 GB, spill 0.00 -> 0.00 GB, read 0.19 -> 0.16 GB, longest task 4 -> 3 s, peak JVM execution memory of a task 101 -> 36 MB.

@@ -119,10 +119,13 @@ def close_nodes(left: CoverTree, right: CoverTree, threshold: float) -> Iterator
 def _loose_nodes(tree: CoverTree, other: CoverTree, reach: float) -> np.ndarray:
     """Whether each node is too wide and too small to be worth a step of its own.
 
-    Two such nodes are undecided even at a right angle, so they are nearly always split. And their points
-    are so few that comparing them with the whole other tree costs less than that step.
+    Two such nodes are undecided even at a right angle, so they are nearly always split. So is any node that
+    meets itself without being close as a whole. And their points are so few that comparing them with the
+    whole other tree costs less than that step.
     """
     is_wide = 2 * tree.radius + reach > math.sqrt(2)
+    if tree is other:
+        is_wide |= 2 * tree.radius >= reach
     is_small = tree.end - tree.first <= min(LEAF_POINTS, 1 + _STEP_COST // other.points.size)
     return is_wide & is_small & (tree.n_children > 0)
 
