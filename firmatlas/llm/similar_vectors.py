op8_embedding_near_dedup: send a tree once per team of blocks

Symptom: Every pair of blocks shuffled its own copy of a tree, and both trees crossed to Python and were unpacked again for each pair.
Evidence: On 0.02 GB the traversal was the costliest stage; it read 296 MB of shuffle for 27 MB of trees and held 84 MB in a task.
Fix: Up to four blocks form a team in one task, and each other tree is sent there once for all of them. The same pairs are traversed.
Effect, together with 2 more commits on this code: at 0.6 GB of input CPU 318 -> 271 s, shuffle 0.71 -> 0.26 GB, spill 0.00 -> 0.00 GB, read 0.23 -> 0.19 GB, longest task 7 -> 4 s, peak JVM execution memory of a task 101 -> 67 MB; at 6 GB of input CPU 9649 -> 1194 s, shuffle 55.74 -> 15.07 GB, spill 4.04 -> 0.00 GB, read 2.26 -> 1.86 GB, longest task 168 -> 26 s, peak JVM execution memory of a task 940 -> 671 MB; with hot keys, at 0.6 GB of input CPU 279 -> 271 s, shuffle 0.52 -> 0.22 GB, spill 0.00 -> 0.00 GB, read 0.19 -> 0.16 GB, longest task 4 -> 3 s, peak JVM execution memory of a task 101 -> 36 MB.

@@ -5,6 +5,8 @@
    builds its cover tree in one task.
 3. The cells form a cover tree too. Traversing it gives the pairs of blocks that their radii cannot
    rule out, and a task traverses the two trees of each such pair.
+4. A few blocks form a *team* that hosts its pairs in one task. Any other tree is sent there once, however
+   many of the team it has to meet.
 
 The pivots are a bounded sample, but they only steer the work: every row is indexed and no link is
 missed. How much is pruned depends on the data. Clustered embeddings leave few pairs of blocks, while
@@ -14,6 +16,8 @@ vectors spread evenly over many dimensions leave all of them, and the work is th
 import math
 from collections.abc import Callable, Iterator
 from functools import reduce
+from itertools import groupby
+from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
@@ -30,6 +34,7 @@ from firmatlas.sources.storage import materialize, scratch_scope
 THRESHOLD = 0.95
 BLOCK_VECTORS = 4096
 MAX_PIVOTS = 8192
+TEAM_BLOCKS = 4
 
 # Makes up for rounding in radii that are derived from cosines.
 _RADIUS_MARGIN = 1e-6
@@ -103,10 +108,15 @@ def _traverse(nodes: DataFrame, threshold: float, block_vectors: int, visit: _Vi
         raise ValueError(f"The threshold must lie strictly between -1 and 1, not at {threshold}")
 
     def visit_pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for stored, other in zip(batch["tree"], batch["other_tree"], strict=True):
-                tree = CoverTree.from_bytes(stored.as_py())
-                yield from visit(tree, tree if other == stored else CoverTree.from_bytes(other.as_py()), threshold)
+        rows = (row for batch in batches for row in batch.to_pylist())
+        for _, of_team in groupby(rows, itemgetter("team")):
+            members = {}
+            for row in of_team:
+                tree = CoverTree.from_bytes(row.pop("tree"))
+                if not row["is_guest"]:
+                    members[row["block"]] = tree
+                for host in row["hosts"]:
+                    yield from visit(members[host], tree, threshold)
 
     results = [nodes.sparkSession.createDataFrame([], schema).limit(0)]
     for length, count in nodes.groupBy(F.size("embedding")).count().collect():
@@ -116,7 +126,7 @@ def _traverse(nodes: DataFrame, threshold: float, block_vectors: int, visit: _Vi
 
 
 def _block_pairs(nodes: DataFrame, count: int, threshold: float, block_vectors: int) -> DataFrame:
-    """``tree`` and ``other_tree`` for the pairs of blocks that survive the traversal of the cells."""
+    """The pairs of blocks that survive the traversal of the cells, as rows of `_trees_by_team`."""
     n_pivots = min(MAX_PIVOTS, math.ceil(1.5 * count / block_vectors))
     sample = nodes.orderBy(F.xxhash64("node")).limit(n_pivots).select("embedding")
     pivots = _unit_vectors(sample.toArrow()["embedding"].combine_chunks())
@@ -130,21 +140,38 @@ def _block_pairs(nodes: DataFrame, count: int, threshold: float, block_vectors:
     def find_cells(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         centres, cells = top.value
         for batch in batches:
-            own = CoverTree.build(centres[batch["cell"]], batch["block"].to_numpy(), batch["radius"].to_numpy())
+            labels = np.column_stack([batch["block"], batch["team"]])
+            own = CoverTree.build(centres[batch["cell"]], labels, batch["radius"].to_numpy())
             for rows, columns in _close_points(own, cells, threshold):
-                yield pa.record_batch({"other_block": own.labels[rows], "cell": cells.labels[columns]})
+                block, team = own.labels[rows].T
+                yield pa.record_batch({"block": block, "own_team": team, "cell": cells.labels[columns]})
+
+    reachable = blocks.drop("tree").mapInArrow(find_cells, "block bigint, own_team bigint, cell bigint")
+    return _trees_by_team(reachable.join(blocks.selectExpr("cell", "team", "block AS host"), "cell"), blocks)
+
 
-    reachable = blocks.drop("tree").mapInArrow(find_cells, "other_block bigint, cell bigint")
-    # A pair with a link is found from both ends. A hash picks one, so that all blocks get as many partners.
-    ends = F.least("block", "other_block"), F.greatest("block", "other_block")
+def _trees_by_team(pairs: DataFrame, blocks: DataFrame) -> DataFrame:
+    """One row for each ``team`` and each ``block`` that it meets, with its ``tree`` and its ``hosts`` in the team.
+
+    The rows of a team are adjacent, and no block comes before any of its hosts.
+    """
+    # A pair with a link is found from both ends. A hash picks the host, so that all teams get as many guests.
+    ends = F.least("team", "own_team"), F.greatest("team", "own_team")
     chosen = F.when(F.xxhash64(*ends) > 0, ends[0]).otherwise(ends[1])
-    pairs = reachable.join(blocks.select("cell", "block"), "cell").where(F.col("block") == chosen)
-    others = blocks.selectExpr("block AS other_block", "tree AS other_tree")
-    return pairs.join(others, "other_block").join(blocks.select("block", "tree"), "block").select("tree", "other_tree")
+    return (
+        pairs.withColumn("is_guest", F.col("team") != F.col("own_team"))
+        .where(F.col("team") == chosen)
+        .where("is_guest OR host <= block")
+        .groupBy("team", "is_guest", "block")
+        .agg(F.collect_list("host").alias("hosts"))
+        .join(blocks.select("block", "tree"), "block")
+        .repartition("team")
+        .sortWithinPartitions("team", "is_guest", "block")
+    )
 
 
 def _build_blocks(nodes: DataFrame, pivots: Shared[np.ndarray], block_vectors: int) -> DataFrame:
-    """One row per ``block`` with its ``cell``, its ``radius`` around that cell's pivot and its ``tree``."""
+    """One row per ``block`` with its ``cell``, its ``radius`` around that cell's pivot, its ``team`` and ``tree``."""
 
     def nearest_pivot(vectors: pa.Array) -> pa.Array:
         parts = np.array_split(_unit_vectors(vectors), math.ceil(len(vectors) / 256))
@@ -155,7 +182,8 @@ def _build_blocks(nodes: DataFrame, pivots: Shared[np.ndarray], block_vectors: i
         points, cell = _unit_vectors(block["embedding"].combine_chunks()), block["cell"][0].as_py()
         tree = CoverTree.build(points, np.column_stack([block["node"], block["copies"]]))
         radius = np.linalg.norm(points - pivots.value[cell], axis=1).max() + _RADIUS_MARGIN
-        return pa.table({"block": block["node"][:1], "cell": [cell], "radius": [radius], "tree": [tree.to_bytes()]})
+        place = {"cell": [cell], "radius": [radius], "team": [_team_of(cell, block["part"][0].as_py())]}
+        return pa.table({"block": block["node"][:1], **place, "tree": [tree.to_bytes()]})
 
     routed = materialize(nodes.withColumn("cell", F.arrow_udf(nearest_pivot, "bigint")("embedding")))
     parts = materialize(routed.groupBy("cell").agg(F.ceil(F.count("*") / block_vectors).alias("parts")))
@@ -163,10 +191,17 @@ def _build_blocks(nodes: DataFrame, pivots: Shared[np.ndarray], block_vectors: i
         join_lookup(routed, parts, "cell", "inner", spread_by=["node"])
         .withColumn("part", F.pmod(F.xxhash64("node"), "parts"))
         .groupBy("cell", "part")
-        .applyInArrow(build, "block bigint, cell bigint, radius double, tree binary")
+        .applyInArrow(build, "block bigint, cell bigint, radius double, team bigint, tree binary")
     )
 
 
+def _team_of(cell: int, part: int) -> int:
+    """A cell's first block joins those of other cells. The further blocks of a crowded cell form their own teams."""
+    if part == 0:
+        return cell // TEAM_BLOCKS
+    return math.ceil(part / TEAM_BLOCKS) * MAX_PIVOTS + cell
+
+
 def _unit_vectors(vectors: pa.Array) -> np.ndarray:
     matrix = vectors.flatten().to_numpy().astype(float).reshape(len(vectors), -1)
     # Scaling by a power of two is exact, and keeps the squares from overflowing or vanishing.

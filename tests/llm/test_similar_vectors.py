@@ -1,13 +1,15 @@
 """Cover trees and the links that they find, against all pairs."""
 
 import math
+from collections import Counter
+from itertools import combinations_with_replacement
 
 import numpy as np
 import pytest
 
 from firmatlas.llm.cover_tree import LEAF_POINTS, CoverTree, _Bounds, close_nodes
 from firmatlas.llm.jobs import embedding_groups
-from firmatlas.llm.similar_vectors import group_similar_vectors, similar_pairs
+from firmatlas.llm.similar_vectors import TEAM_BLOCKS, _block_pairs, group_similar_vectors, similar_pairs
 from tests.helpers import assert_same_rows
 from tests.llm.helpers import frame, smallest_reachable, write_corpus
 
@@ -103,6 +105,30 @@ def test_scattered_vectors_among_null_and_repeated_rows_match_all_pairs(spark):
     assert_same_rows(group_similar_vectors(frame(spark, rows, SCHEMA), block_vectors=300), expected)
 
 
+@pytest.mark.parametrize("spread", [9, 1e-9], ids=["scattered", "crowded"])
+def test_a_tree_is_sent_once_to_each_small_team_and_every_pair_meets_once(spark, spread):
+    points = np.eye(48)[0] + np.random.default_rng(7).normal(0, spread, (400, 48))
+    rows = [(n, point, 1) for n, point in enumerate(points.tolist())]
+    nodes = frame(spark, rows, "node bigint, embedding array<double>, copies bigint")
+    sent = _block_pairs(nodes, len(rows), 0.95, block_vectors=25).collect()
+
+    blocks = sorted({row.block for row in sent})
+    pairs = list(combinations_with_replacement(blocks, 2))
+    assert len(sent) < len(pairs) / 2
+    assert sorted(tuple(sorted((host, row.block))) for row in sent for host in row.hosts) == pairs
+    assert max(Counter(row.team for row in sent if not row.is_guest).values()) == TEAM_BLOCKS
+
+
+def test_a_crowded_cell_among_null_and_repeated_rows_matches_all_pairs(spark):
+    points = scattered(300, seed=8)
+    points[100:] = points[0] + np.random.default_rng(8).normal(0, 1e-10, (200, 48))
+    close = points @ points.T >= 0.95
+    groups = smallest_reachable(range(300), np.argwhere(close).tolist())
+    expected = [*((n, close[n].sum() - 1, groups[n], groups[n] == n) for n in groups), (300, 0, 300, True)]
+    rows = [*enumerate(points.tolist()), (150, None), (300, []), (None, points[0].tolist())] * 2
+    assert_same_rows(group_similar_vectors(frame(spark, rows, SCHEMA), block_vectors=12), expected)
+
+
 def test_groups_and_link_counts_match_all_pairs(spark):
     points = clustered(300, 8, seed=2)
     points = np.vstack([points, points[:20], np.tile(points[7], (150, 1))])
